@@ -12,6 +12,12 @@ def number(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def numbers(texts: str) -> Column:
+    """The ``number`` of each text in an array. Arrays of plain digits, the usual case, are cast in one go."""
+    plain = ~F.array_join(texts, "").rlike("[^0-9.]")
+    return F.when(plain, F.col(texts).try_cast("array<double>")).otherwise(F.transform(texts, number))
+
+
 def best_quote(side: str) -> Column:
     """The price text of the first level of 'bids' or 'asks'; null if the side is empty."""
     return F.get(F.col(f"{side}.px"), 0)

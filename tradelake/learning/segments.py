@@ -1,6 +1,6 @@
 """Sorting traders into behavioural segments with k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,12 +34,15 @@ def trader_segments(fills: DataFrame, segments: int = 5) -> DataFrame:
     K-means runs on standardised features from a few seeds at once, and the tightest result is kept.
     """
     moments = [F.array(*map(statistic, FEATURES)) for statistic in (F.avg, F.stddev_pop)]
-    traders, (count, means, deviations) = durable_with_totals(trader_features(fills), F.count("*"), *moments)
-    if not count:
+    traders, (means, deviations) = durable_with_totals(trader_features(fills), *moments)
+    # K-means fails when asked for more segments than there are different traders.
+    segments = traders.select(*FEATURES).distinct().limit(segments).count()
+    if segments < 2:
         return traders.withColumn("segment", F.lit(1).cast("long"))
-    points = traders.withColumn("features", array_to_vector(F.array(*map(_standardised, FEATURES, means, deviations))))
+    standardised = F.array(*map(_standardised, FEATURES, means, deviations))
+    points = traders.withColumn("features", array_to_vector(standardised))
 
-    def fit(seed: int):
+    def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
 
     model = min(in_parallel(fills.sparkSession, fit, SEEDS), key=lambda fitted: fitted.summary.trainingCost)

@@ -1,13 +1,15 @@
 """Quotes, depth and trading cost from order books. Levels are worked on in place, within their row."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.money import AMOUNT, PRODUCT, exact_product
 from tradelake.functions.names import book_coin
-from tradelake.functions.quotes import best_price, best_quote, mid_price, number, spread
+from tradelake.functions.quotes import best_price, best_quote, mid_price, numbers, spread
 from tradelake.operators.rows import BOOK_KEY, unique_books
 
 SIDES = ("bids", "asks")
@@ -35,11 +37,11 @@ def book_depth(books: DataFrame, bps: int) -> DataFrame:
     lowest, highest = (F.col("mid") * ((10_000 + offset) / 10_000) for offset in (-bps, bps))
 
     def depth(side: str) -> Column:
-        def add(total: Column, level: Column) -> Column:
-            near = level["px"] >= lowest if side == "bids" else level["px"] <= highest
-            return total + F.coalesce(F.when(near, level["sz"] * level["px"]), F.lit(0.0))
+        def worth_if_near(price: Column, size: Column) -> Column:
+            return F.when(price >= lowest if side == "bids" else price <= highest, size * price)
 
-        return F.when(F.size(side) > 0, F.aggregate(_numeric_levels(side), F.lit(0.0), add))
+        near = F.array_compact(F.zip_with(numbers(f"{side}.px"), numbers(f"{side}.sz"), worth_if_near))
+        return F.when(F.size(f"{side}.px") > 0, _total(near))
 
     return books.withColumn("mid", mid_price()).select(
         *_identity(), "mid", depth("bids").alias(f"bid_{bps}bps_usd"), depth("asks").alias(f"ask_{bps}bps_usd")
@@ -72,8 +74,12 @@ def book_sweep_cost(books: DataFrame, order_sizes: Sequence[int]) -> DataFrame:
     Books with an empty side or a level that is not positive are left out. Repeats are removed after
     the costs are known, so the levels never enter a shuffle.
     """
-    parsed = books.select(*BOOK_KEY, *SIDES, F.inline(F.array(_parsed_sides())))
-    usable = parsed.where(_all_positive(F.col("bids_levels")) & _all_positive(F.col("asks_levels")))
+    levels = {f"{side}_{part}": numbers(f"{side}.{part}") for side in SIDES for part in ("px", "sz")}
+    # Unpacking the numbers with a generator keeps Spark from parsing them again for the filter.
+    parsed = books.select("*", F.inline(F.array(F.struct(*(array.alias(name) for name, array in levels.items())))))
+    usable = parsed.where(reduce(and_, map(_all_positive, levels))).withColumns(
+        {f"{side}_worth": _total(F.zip_with(f"{side}_px", f"{side}_sz", lambda px, sz: px * sz)) for side in SIDES}
+    )
     outcomes = [
         F.struct(
             F.lit(order_side).alias("side"),
@@ -99,35 +105,28 @@ def _identity() -> list[Column]:
     return [F.col("dex"), book_coin().alias("coin"), F.col("block_time_ms")]
 
 
-def _numeric_levels(side: str) -> Column:
-    return F.transform(side, lambda level: F.struct(*(number(level[f]).alias(f) for f in ("px", "sz"))))
-
-
-def _parsed_sides() -> Column:
-    """Both sides as numbers. Unpacking this with a generator keeps Spark from parsing them once per use."""
-    return F.struct(*(_numeric_levels(side).alias(f"{side}_levels") for side in SIDES))
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _all_positive(levels: Column) -> Column:
-    return (F.size(levels) > 0) & F.forall(levels, lambda level: (level["px"] > 0) & (level["sz"] > 0))
+def _all_positive(values: str) -> Column:
+    return (F.size(values) > 0) & F.forall(values, lambda value: value > 0)
 
 
 def _average_price(side: str, dollars: int) -> Column:
     """The mean price of trading ``dollars`` against a side in stored order; null if it is too thin."""
+    prices, sizes, worth = (F.col(f"{side}_{part}") for part in ("px", "sz", "worth"))
 
     def take(state: Column, level: Column) -> Column:
-        worth = level["px"] * level["sz"]
-        taken = F.least(worth, F.greatest(dollars - state["worth"], F.lit(0.0)))
-        return F.struct((state["worth"] + worth).alias("worth"), (state["size"] + taken / level["px"]).alias("size"))
-
-    def finish(state: Column) -> Column:
-        # Doubles settle all but the closest calls, which are redone in exact decimals.
-        close_call = F.abs(state["worth"] / dollars - 1) < 1e-9
-        fillable = F.coalesce(F.when(close_call, _exact_worth(side) >= dollars), state["worth"] >= dollars)
-        return F.when(fillable, dollars / state["size"])
-
-    nothing = F.struct(F.lit(0.0).alias("worth"), F.lit(0.0).alias("size"))
-    return F.aggregate(f"{side}_levels", nothing, take, finish)
+        unspent, traded = state[0], state[1]
+        size = F.least(sizes[level], unspent / prices[level])
+        return F.when(unspent > 0, F.array(unspent - prices[level] * sizes[level], traded + size)).otherwise(state)
+
+    swept = F.aggregate(F.sequence(F.lit(0), F.size(prices) - 1), F.lit([float(dollars), 0.0]), take)
+    # Doubles settle all but the closest calls, which are redone in exact decimals.
+    close_call = F.abs(worth / dollars - 1) < 1e-9
+    fillable = F.coalesce(F.when(close_call, _exact_worth(side) >= dollars), worth >= dollars)
+    return F.when(fillable, dollars / swept[1])
 
 
 def _exact_worth(side: str) -> Column:

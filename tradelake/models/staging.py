@@ -7,6 +7,7 @@ from tradelake.functions.fills import exact_fill_value
 from tradelake.functions.names import snapshot_recency
 from tradelake.functions.utc import utc_day
 from tradelake.operators.ranking import latest_per_key
+from tradelake.operators.rows import FILL_KEY, one_per_key
 
 STAGED_FILL_KEY = ("trade_id", "trader")
 
@@ -38,7 +39,7 @@ def conform_fills(fills: DataFrame) -> DataFrame:
 
 def stage_fills(fills: DataFrame) -> DataFrame:
     """One staged row per trade and trader: both sides of a trade stay and repeats go."""
-    return conform_fills(fills).dropDuplicates(STAGED_FILL_KEY)
+    return conform_fills(one_per_key(fills, FILL_KEY))
 
 
 def stage_positions(snapshots: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from tradelake.operators.links import Links, crowd_sides, degrees
 from tradelake.operators.rows import stack
 from tradelake.session import durable, durable_with_totals
 
+# A wallet with more counterparties than this has its links spread over several tasks.
+LINKS_PER_SHARD = 100_000
+
 
 def pagerank(links: Links, iterations: int, damping: float) -> DataFrame:
     """The ``degrees`` of each wallet and its ``score`` after a fixed number of iterations from equal scores.
@@ -15,14 +18,19 @@ def pagerank(links: Links, iterations: int, damping: float) -> DataFrame:
     that spread and the random jump together are simply what the links did not carry. Only what was
     received over links is stored, and the rest is one number that is the same for every wallet.
     """
-    wallets, (count,) = durable_with_totals(degrees(links), F.count("*"))
+    numbered = degrees(links).withColumn("id", F.monotonically_increasing_id())
+    wallets, (count,) = durable_with_totals(numbered, F.count("*"))
     if not count:
-        return wallets.withColumn("score", F.lit(0.0))
-    state, score = wallets, F.lit(1 / count)
-    for _ in range(iterations):
-        state, (carried,) = durable_with_totals(_pass_on(state, score, links), F.sum("received"))
-        score = (1 - damping * carried) / count + damping * F.col("received")
-    return state.select(*wallets.columns, score.alias("score"))
+        return wallets.drop("id").withColumn("score", F.lit(0.0))
+    links = _prepared(links, wallets)
+    state, score = wallets.drop("wallet"), F.lit(1 / count)
+    try:
+        for _ in range(iterations):
+            state, (carried,) = durable_with_totals(_pass_on(state, score, links), F.sum("received"))
+            score = (1 - damping * carried) / count + damping * F.col("received")
+    finally:
+        links.pairs.unpersist()
+    return wallets.join(state.select("id", score.alias("score")), "id").drop("id")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -39,20 +47,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.union(centres).withColumnRenamed("lower", "component")
 
 
+def _shards() -> Column:
+    return F.ceil(F.col("outgoing") / LINKS_PER_SHARD)
+
+
+def _prepared(links: Links, wallets: DataFrame) -> Links:
+    """The links between numeric ids, with the pairs cached in join order so that no iteration shuffles them."""
+    sources = wallets.select(F.col("wallet").alias("source"), F.col("id").alias("from"), _shards().alias("shards"))
+    targets = wallets.select(F.col("wallet").alias("target"), F.col("id").alias("to"))
+    pairs = (
+        links.pairs.join(sources, "source")
+        .join(targets, "target")
+        .select("from", F.pmod(F.xxhash64("to"), "shards"), "to", "links")
+        .toDF("source", "shard", "target", "links")
+        .repartition("source", "shard")
+        .sortWithinPartitions("source", "shard")
+        .persist()
+    )
+    if links.crowds is None:
+        return Links(pairs, None)
+    crowds = links.crowds.join(wallets, "wallet").select("trade_id", "is_source", F.col("id").alias("wallet"))
+    return Links(pairs, durable(crowds))
+
+
 def _pass_on(state: DataFrame, score: Column, links: Links) -> DataFrame:
     """Every wallet's degrees, and what it ``received`` when all split their score over their links."""
     per_link = state.where(F.col("outgoing") > 0).select(
-        F.col("wallet").alias("source"), (score / F.col("outgoing")).alias("received")
+        F.col("id").alias("source"), "outgoing", (score / F.col("outgoing")).alias("received")
     )
-    sent = [links.pairs.join(per_link, "source").withColumn("received", F.col("received") * F.col("links"))]
+    per_shard = per_link.withColumn("shard", F.explode(F.sequence(F.lit(0), _shards() - 1)))
+    direct = links.pairs.join(per_shard, ["source", "shard"])
+    sent = [direct.withColumn("received", F.col("received") * F.col("links"))]
     if links.crowds is not None:
         sources, targets = crowd_sides(links.crowds)
         pooled = sources.join(per_link, "source").groupBy("trade_id").agg(F.sum("received").alias("received"))
         sent.append(targets.join(pooled, "trade_id"))
-    arrivals = (rows.select(F.col("target").alias("wallet"), "received") for rows in sent)
+    arrivals = (rows.select(F.col("target").alias("id"), "received") for rows in sent)
     return (
         stack([state.withColumn("received", F.lit(0.0)), *arrivals])
-        .groupBy("wallet")
+        .groupBy("id")
         .agg(*(F.sum(name).alias(name) for name in ("outgoing", "incoming", "received")))
     )
 

@@ -2,8 +2,8 @@
 
 from tradelake.sources.sql import DAILY_POSITIONS_SQL, UNIQUE_PERP_FILLS_SQL
 
-# The eight tables, given the perp fills that were loaded as a relation named "loaded".
-_TABLES_SQL = f"""
+# The eight tables, given the perp fills that were "loaded" and the daily positions that were "visible".
+_TABLES_SQL = """
 stage_fills AS (
     SELECT trade_id, tx_hash, address AS trader, coin, base_symbol, quote_symbol, side, direction,
            price::DOUBLE AS price, size::DOUBLE AS size, value::DOUBLE AS volume_usd,
@@ -15,7 +15,7 @@ stage_fills AS (
 ),
 stage_positions AS (
     SELECT * EXCLUDE (file_name) RENAME ("user" AS trader, date AS snapshot_date)
-    FROM ({DAILY_POSITIONS_SQL}) WHERE date >= DATE '2026-04-03'
+    FROM visible WHERE date >= DATE '2026-04-03'
 ),
 trader_daily AS (
     SELECT day AS trade_date, address AS trader, base_symbol, count(*) AS trade_count,
@@ -88,8 +88,9 @@ UNION ALL SELECT 'open_interest', 'marts', count(*), sum(gross_oi_usd) FROM open
 """
 
 
-def _with_tables(loaded: str) -> str:
-    return f"WITH perps AS ({UNIQUE_PERP_FILLS_SQL}), loaded AS ({loaded}), {_TABLES_SQL}"
+def _with_tables(loaded: str, last_day: str = "infinity") -> str:
+    visible = f"FROM ({DAILY_POSITIONS_SQL}) WHERE date <= DATE '{last_day}'"
+    return f"WITH perps AS ({UNIQUE_PERP_FILLS_SQL}), loaded AS ({loaded}), visible AS ({visible}), {_TABLES_SQL}"
 
 
 def _loaded_by_runs(*days: str) -> str:
@@ -111,7 +112,8 @@ _FIRST_LOAD_SQL = _with_tables("FROM perps WHERE date >= DATE '2026-04-03'")
 
 FULL_REFRESH_SQL = _FIRST_LOAD_SQL + _TOTALS_SQL
 DAILY_REFRESH_SQL = (
-    _with_tables(_loaded_by_runs("2026-04-28", "2026-05-03")) + f"SELECT * EXCLUDE (layer) FROM ({_TOTALS_SQL})"
+    _with_tables(_loaded_by_runs("2026-04-28", "2026-05-03"), last_day="2026-05-03")
+    + f"SELECT * EXCLUDE (layer) FROM ({_TOTALS_SQL})"
 )
 STAGE_FILLS_SQL = _FIRST_LOAD_SQL + "SELECT * FROM stage_fills"
 LOAD_FILLS_INCREMENTAL_SQL = (

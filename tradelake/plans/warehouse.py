@@ -1,6 +1,6 @@
 """The warehouse: eight stored tables in three layers, and the run that refreshes them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -57,6 +57,10 @@ class Warehouse:
         """A table as it is published, with amounts as doubles."""
         return as_doubles(self.table(name).read())
 
+    def read_stored(self) -> dict[str, DataFrame]:
+        """All tables as they are stored, by name."""
+        return dict(zip(TABLES, in_parallel(self.spark, lambda name: self.table(name).read(), TABLES)))
+
     def build(self, rows: DataFrame, **models: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the named tables, side by side, each with what its model makes of ``rows``."""
         in_parallel(self.spark, lambda name: self.table(name).replace(models[name](rows)), models)
@@ -77,24 +81,22 @@ class Warehouse:
         load_positions(source, staged, as_of, lookback_days)
         self.build(staged.read(), open_interest=open_interest)
 
-    def expose_views(self) -> None:
-        """Make the tables behind the dashboard available to SQL under their own names."""
-        for name in VIEWS:
+    def expose_views(self, names: Iterable[str] = VIEWS) -> None:
+        """Make tables available to SQL under their own names, by default those behind the dashboard."""
+        for name in names:
             self.read(name).createOrReplaceTempView(name)
 
     def totals(self) -> DataFrame:
         """Rows and dollars per stored table. Tables made from the same source agree on the dollars."""
-
-        def measure(name: str) -> DataFrame:
-            spec = TABLES[name]
-            return self.table(name).read().select(
+        return stack(
+            rows.select(
                 F.lit(name).alias("table_name"),
-                F.lit(spec.layer).alias("layer"),
+                F.lit(TABLES[name].layer).alias("layer"),
                 F.count("*").alias("row_count"),
-                F.sum(F.expr(spec.amount)).cast("double").alias("total_usd"),
+                F.sum(F.expr(TABLES[name].amount)).cast("double").alias("total_usd"),
             )
-
-        return stack(in_parallel(self.spark, measure, TABLES))
+            for name, rows in self.read_stored().items()
+        )
 
 
 def refresh(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.fills import end_position
 from tradelake.functions.money import TOTAL
 from tradelake.functions.names import book_coin
-from tradelake.functions.quotes import best_price, number
+from tradelake.functions.quotes import best_price, numbers
 from tradelake.functions.utc import HOUR, MILLISECOND, MINUTE
 from tradelake.operators.rows import unique_books, unique_fills
 from tradelake.operators.timeline import before, over_time
@@ -65,7 +65,7 @@ def book_integrity(books: DataFrame) -> DataFrame:
         "date",
         ((F.size("bids.px") == 0) | (F.size("asks.px") == 0)).alias("empty_side"),
         (best_price("bids") >= best_price("asks")).alias("crossed"),
-        (_out_of_order("bids", -1) | _out_of_order("asks", 1)).alias("unsorted"),
+        (_stalls(F.reverse(numbers("bids.px"))) | _stalls(numbers("asks.px"))).alias("unsorted"),
     ).withColumns({"coin": book_coin(), "captured_at": F.timestamp_millis("block_time_ms")})
     keys = ["dex", "coin", "date"]
     linked = over_time(judged, keys, ["captured_at"], HOUR, previous_ms=before(F.max, F.col("block_time_ms")))
@@ -78,13 +78,7 @@ def book_integrity(books: DataFrame) -> DataFrame:
     )
 
 
-def _out_of_order(side: str, direction: int) -> Column:
-    """Whether some price fails to move on from the one before it: up for 1 and down for -1."""
-
-    def step(state: Column, price: Column) -> Column:
-        stalled = F.coalesce(price <= state["price"], F.lit(False))
-        return F.struct(price.alias("price"), (state["found"] | stalled).alias("found"))
-
-    rising = F.transform(f"{side}.px", lambda text: number(text) * direction)
-    start = F.struct(F.lit(None).cast("double").alias("price"), F.lit(False).alias("found"))
-    return F.aggregate(rising, start, step)["found"]
+def _stalls(prices: Column) -> Column:
+    """Whether some price is not above the one before it."""
+    following = F.slice(prices, 2, F.size(prices))
+    return F.array_contains(F.zip_with(prices, following, lambda price, next_price: next_price <= price), True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tradelake.defaults import AS_OF, FRESHNESS_CLOCKS, LOOKBACK_DAYS
 from tradelake.models.staging import STAGED_FILL_KEY, conform_fills
-from tradelake.operators.rows import stack
+from tradelake.operators.rows import one_per_key, stack
 from tradelake.plans.warehouse import Warehouse
 from tradelake.quality import audits, delivery, reconcile, suites
 from tradelake.quality.checks import run_checks
@@ -17,6 +17,8 @@ from tradelake.sources.catalog import DAILY_DATASETS, PRIMARY_DATASETS, SourceLi
 from tradelake.sources.reader import read_dataset, read_datasets
 
 CHECKED_DATASETS = ("fills", "fill_revisions", "perp_snapshots")
+WARN_HOURS = 12
+ERROR_HOURS = 36
 
 
 def quality_report(
@@ -31,7 +33,7 @@ def quality_report(
     def build_from_fills() -> None:
         staged = warehouse.table("stage_fills")
         staged.replace(conform_fills(read_dataset(spark, source, "perp_fills")))
-        warehouse.build_trader_tables(staged.read().dropDuplicates(STAGED_FILL_KEY))
+        warehouse.build_trader_tables(one_per_key(staged.read(), STAGED_FILL_KEY))
 
     def build_from_snapshots() -> None:
         warehouse.build_position_tables(source, as_of, LOOKBACK_DAYS)
@@ -44,8 +46,8 @@ def source_freshness(
     spark: SparkSession,
     source: SourceLike,
     clocks: Sequence[datetime] = FRESHNESS_CLOCKS,
-    warn_hours: float = 12,
-    error_hours: float = 36,
+    warn_hours: float = WARN_HOURS,
+    error_hours: float = ERROR_HOURS,
 ) -> DataFrame:
     """Flag stale daily datasets before the dashboards go stale."""
     return delivery.freshness(read_datasets(spark, source, *DAILY_DATASETS), clocks, warn_hours, error_hours)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.tiers import PNL_BUCKETS, labels
-from tradelake.plans.warehouse import TABLES, Warehouse
+from tradelake.plans.warehouse import Warehouse
 from tradelake.quality.checks import (
     Check,
     Relationship,
@@ -13,9 +13,10 @@ from tradelake.quality.checks import (
     accepted_values,
     in_range,
     not_null,
+    offending_rows,
     run_checks,
 )
-from tradelake.session import in_parallel
+from tradelake.sources.table import materialize
 
 # The values that the exchange documents for its text columns.
 SIDES = ("buy", "sell")
@@ -71,8 +72,17 @@ def warehouse_checks() -> list[Check]:
 
 def validate(warehouse: Warehouse) -> DataFrame:
     """Run all warehouse checks on the tables as they are stored."""
-    stored = in_parallel(warehouse.spark, lambda name: warehouse.table(name).read(), TABLES)
-    return run_checks(dict(zip(TABLES, stored)), warehouse_checks()).withColumn("passed", F.col("failures") == 0)
+    return run_checks(warehouse.read_stored(), warehouse_checks()).withColumn("passed", F.col("failures") == 0)
+
+
+def store_offenders(warehouse: Warehouse, report: DataFrame, root: str) -> None:
+    """Store the rows behind each failed check of a report at ``<root>/<table>/<check>/<columns>``."""
+    failed = set(report.where(~F.col("passed")).select("table_name", "check_name", "column_names").collect())
+    tables = warehouse.read_stored()
+    for check in warehouse_checks():
+        name = (check.table, check.kind, ",".join(check.columns))
+        if name in failed:
+            materialize(offending_rows(tables, check), "/".join([root, *name]))
 
 
 def raw_value_checks() -> list[Check]:

@@ -1,10 +1,32 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
+import re
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_LISTING_LOCK = threading.Lock()
+
+
+def load_paths(spark: SparkSession, paths: Iterable[str], format: str = "parquet", **options) -> DataFrame:
+    """Scan many files or folders, whose names are taken literally and not as patterns.
+
+    Spark lists each path in a task of its own, which costs more than the listing. Unless the session
+    says otherwise, this scan lists with one task per core.
+    """
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    with _LISTING_LOCK:
+        if spark.conf.get(_LISTING_TASKS, None) is None:
+            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+            try:
+                return spark.read.load(literal, format, **options)
+            finally:
+                spark.conf.unset(_LISTING_TASKS)
+    return spark.read.load(literal, format, **options)
 
 
 class Folder:
@@ -24,6 +46,10 @@ class Folder:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(relative))
 
+    def create(self, relative: str = "") -> None:
+        """Create a folder with its parents, unless it exists."""
+        self._system.mkdirs(self._path(relative))
+
     def names(self, relative: str) -> list[str]:
         """The sorted names in a folder, without those that Spark hides; none if it is missing."""
         if not self.exists(relative):
@@ -62,7 +88,7 @@ class Folder:
     def staging(self) -> Iterator[str]:
         """A new hidden subfolder that lasts for the ``with`` block."""
         name = f"_staging-{uuid.uuid4().hex}"
-        self._system.mkdirs(self._path(name))
+        self.create(name)
         try:
             yield name
         finally:

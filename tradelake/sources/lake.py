@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradelake.operators.rows import no_rows, stack
 from tradelake.session import in_parallel
 from tradelake.sources.catalog import Dataset, Source, find_dataset
-from tradelake.sources.files import Folder
+from tradelake.sources.files import Folder, load_paths
 
 # Spark starts the name of every file that it writes with this.
 _WRITTEN_BY_SPARK = "part-"
@@ -31,6 +31,11 @@ class Lake:
         self.source = source
         self.files = Folder(spark, source.root)
 
+    def exists(self) -> bool:
+        """Whether the root is a lake: a folder that holds a lake's folders, or nothing yet."""
+        names = self.files.names("")
+        return "global" in names or "by_dex" in names if names else self.files.exists()
+
     def dexes(self) -> list[str]:
         """The selected venues that have a folder."""
         wanted = self.source.dexes
@@ -62,13 +67,14 @@ class Lake:
     def scan(self, dataset: Dataset, subset: str = "all", file_names: Sequence[str] | None = None) -> DataFrame:
         """A dataset under its declared schema, so that columns which older files lack read as null.
 
-        Where the lake holds the same rows twice, the venue folders serve a choice of venues and the
-        global folder serves everything. ``file_names`` spares the scan from opening other files.
+        Where the lake holds the same rows twice, the global folder is read unless each chosen venue has
+        its own. ``file_names`` spares the scan from opening other files.
         """
         locations = self.locations(dataset, subset)
         by_dex = [location for location in locations if location.dex]
         whole = [location for location in locations if not location.dex]
-        chosen = (whole or by_dex) if self.source.dexes is None else (by_dex or whole)
+        venues_suffice = self.source.dexes and {location.dex for location in by_dex} == set(self.source.dexes)
+        chosen = by_dex if venues_suffice or not whole else whole
         scans = in_parallel(self.spark, lambda location: self._scan(dataset, location, file_names), chosen)
         return stack(scans) if scans else no_rows(self.spark, self.source.schema(dataset))
 
@@ -77,7 +83,7 @@ class Lake:
         days = self.day_folders(location.folder)
         if not days:
             return no_rows(self.spark, schema)
-        rows = self.spark.read.schema(schema).option("basePath", self.files.url(location.folder)).parquet(*days)
+        rows = load_paths(self.spark, days, schema=schema, basePath=self.files.url(location.folder))
         on_disk = unescaped(F.col("_metadata.file_name"))
         if file_names is not None:
             rows = rows.where(on_disk.isin(list(file_names)) | on_disk.startswith(_WRITTEN_BY_SPARK))
@@ -86,7 +92,7 @@ class Lake:
             rows = rows.withColumn("file_name", F.coalesce("file_name", on_disk))
         if location.dex and "dex" in schema.names:
             rows = rows.withColumn("dex", F.lit(location.dex))
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+        return rows.select(*schema.names)
 
 
 def unescaped(url_part: Column) -> Column:

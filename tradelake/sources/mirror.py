@@ -5,16 +5,16 @@ together, so the file names differ; the original name is kept in the column ``fi
 readers look for it first.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tradelake.operators.rows import stack
+from tradelake.operators.rows import no_rows, stack
 from tradelake.session import durable, in_parallel
 from tradelake.sources.catalog import DATASETS, Source, SourceLike
-from tradelake.sources.files import Folder
+from tradelake.sources.files import Folder, load_paths
 from tradelake.sources.lake import Lake, place_in_lake, unescaped
 from tradelake.sources.publish import publish
 from tradelake.sources.table import Table
@@ -24,7 +24,7 @@ _FILE_IDENTITY = ["folder", "date", "file_name", "length"]
 
 def ledger(spark: SparkSession, target: str) -> Table:
     """The source files that the mirror at ``target`` holds, with their ``dataset`` and copying ``run``."""
-    return Table(spark, f"{target}/mirror_ledger")
+    return Table(spark, f"{target}/_mirror/ledger")
 
 
 def mirror(spark: SparkSession, source: SourceLike, target: str, datasets: Sequence[str] = tuple(DATASETS)) -> int:
@@ -34,11 +34,7 @@ def mirror(spark: SparkSession, source: SourceLike, target: str, datasets: Seque
     are in place, so the run after an interruption takes them up again and adds the missing rows.
     """
     lake, copied = Lake(spark, Source.of(source)), ledger(spark, target)
-    listings = in_parallel(spark, lambda dataset: _list_files(lake, dataset), datasets)
-    listings = [listing for listing in listings if listing is not None]
-    if not listings:
-        return 0
-    new = stack(listings)
+    new = stack(in_parallel(spark, lambda dataset: _list_files(lake, dataset), datasets))
     new = durable(new if copied.is_empty() else new.join(copied.read(), _FILE_IDENTITY, "left_anti"))
 
     # Only the names of the new files are collected, which Spark needs anyway to plan their scan.
@@ -50,12 +46,12 @@ def mirror(spark: SparkSession, source: SourceLike, target: str, datasets: Seque
     return sum(map(len, by_dataset.values()))
 
 
-def _list_files(lake: Lake, dataset: str) -> DataFrame | None:
-    """A dataset's files, listed by the executors and left unopened; None if it has no day folder."""
-    days = lake.all_day_folders([dataset])
-    if not days:
-        return None
-    files = lake.spark.read.load(days, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+def _list_files(lake: Lake, dataset: str) -> DataFrame:
+    """A dataset's files, listed by the executors and left unopened."""
+    if days := lake.all_day_folders([dataset]):
+        files = load_paths(lake.spark, days, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    else:
+        files = no_rows(lake.spark, StructType().add("path", "string").add("length", "long"))
     return files.select("path", "length").withColumns(
         {"dataset": F.lit(dataset), "file_name": F.substring_index("path", "/", -1), **place_in_lake(F.col("path"))}
     )
@@ -63,8 +59,7 @@ def _list_files(lake: Lake, dataset: str) -> DataFrame | None:
 
 def _copy(spark: SparkSession, files: Sequence[Row], target: str) -> None:
     """Copy files of one dataset with all their columns, also those that no schema declares."""
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in files]
-    rows = spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
+    rows = load_paths(spark, (file.path for file in files), mergeSchema=True, recursiveFileLookup=True)
     name = unescaped(F.col("_metadata.file_name"))
     origin = {
         "file_name": F.coalesce("file_name", name) if "file_name" in rows.columns else name,

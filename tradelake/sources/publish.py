@@ -11,7 +11,7 @@ from tradelake.functions.fills import subset_rules
 from tradelake.operators.rows import no_rows
 from tradelake.session import in_parallel
 from tradelake.sources.catalog import DATASETS, FILL_DATASETS, Source
-from tradelake.sources.files import Folder
+from tradelake.sources.files import Folder, load_paths
 from tradelake.sources.lake import Lake, place_in_lake, unescaped
 
 PLACE = ["folder", "date"]
@@ -21,7 +21,7 @@ def read_placed(spark: SparkSession, day_folders: Sequence[str], schema: StructT
     """The rows of any day folders of a lake in one scan, with the ``folder`` and ``date`` they lie in."""
     if not day_folders:
         return no_rows(spark, schema).withColumns(place_in_lake(F.lit(None).cast("string")))
-    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*day_folders)
+    rows = load_paths(spark, day_folders, schema=schema, recursiveFileLookup=True)
     return rows.withColumns(place_in_lake(unescaped(F.col("_metadata.file_path"))))
 
 

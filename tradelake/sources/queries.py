@@ -10,9 +10,10 @@ from tradelake.operators.rows import stack
 from tradelake.session import in_parallel, new_folder
 from tradelake.sources import inventory
 from tradelake.sources.catalog import PRIMARY_DATASETS, SNAPSHOT_DATASETS, SourceLike
-from tradelake.sources.mirror import ledger
+from tradelake.sources.mirror import ledger, mirror
 from tradelake.sources.publish import publish_fills, published_fills
 from tradelake.sources.reader import read_books, read_dataset, read_snapshots
+from tradelake.sources.remote import connect_bucket
 
 
 def split_fill_subsets(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
@@ -27,6 +28,11 @@ def split_fill_subsets(spark: SparkSession, source: SourceLike, target: str | No
     )
 
 
+def mirror_bucket(spark: SparkSession, url: str, region: str, target: str) -> int:
+    """Mirror a lake straight from a requester-pays bucket, and return how many files were new."""
+    return mirror(spark, connect_bucket(spark, url, region), target)
+
+
 def fill_inventory(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Perp fills, traders and fees per venue and day folder."""
     return inventory.fills_by_day(read_dataset(spark, source, "perp_fills"))

@@ -1,13 +1,14 @@
 """The one way in for raw data, whether it lies in a lake or in a folder of tables."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.fills import subset_rules
 from tradelake.functions.names import book_coin, dex_of_market, snapshot_block, snapshot_millis
-from tradelake.sources.catalog import Source, SourceLike, find_dataset
+from tradelake.sources.catalog import DATASETS, Source, SourceLike, find_dataset
 from tradelake.sources.lake import Lake
 
 
@@ -30,7 +31,7 @@ def read_dataset(
         rows = spark.read.schema(source.schema(dataset)).parquet(lake.files.url(table))
         if dataset.asset_class:
             rows = rows.where(subset_rules(dataset.asset_class)[subset])
-    elif lake.files.exists("global") or lake.files.exists("by_dex"):
+    elif lake.exists():
         rows = lake.scan(dataset, subset, file_names)
     else:
         raise FileNotFoundError(f"{source.root} is no lake and holds no {table}")
@@ -44,6 +45,13 @@ def read_datasets(spark: SparkSession, source: SourceLike, *names: str) -> dict[
     return {name: read_dataset(spark, source, name) for name in names}
 
 
+def expose_datasets(spark: SparkSession, source: SourceLike) -> None:
+    """Make the raw datasets available to SQL under their names, leaving out tables that a folder lacks."""
+    for name in DATASETS:
+        with suppress(FileNotFoundError):
+            read_dataset(spark, source, name).createOrReplaceTempView(name)
+
+
 def read_snapshots(spark: SparkSession, source: SourceLike, name: str) -> DataFrame:
     """A snapshot dataset with the ``block_number`` and ``snapshot_ms`` that its file names spell."""
     from_name = {"block_number": snapshot_block(), "snapshot_ms": snapshot_millis()}

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tradelake.operators.rows import no_rows
 from tradelake.session import new_folder
-from tradelake.sources.files import Folder
+from tradelake.sources.files import Folder, load_paths
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,6 +50,10 @@ class Table:
             number = int(names[-1].removesuffix(".json")) if names else 0
         return Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else Version()
 
+    def exists(self) -> bool:
+        """Whether the table has ever been written."""
+        return bool(self._folder.names("_versions"))
+
     def is_empty(self) -> bool:
         """Whether the table is missing or has no partitions."""
         return not self.version().folders
@@ -108,8 +112,8 @@ class Table:
         schema = self._schema(version)
         if not folders:
             return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self._folder.root)
-        return reader.parquet(*map(self._folder.url, folders)).selectExpr(*(f"`{n}`" for n in schema.names))
+        rows = load_paths(self.spark, map(self._folder.url, folders), schema=schema, basePath=self._folder.root)
+        return rows.select(*schema.names)
 
     def _write(self, rows: DataFrame, base: Version, kept: list[str], notes: Mapping[str, int] | None) -> None:
         number = base.number + 1

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.money import as_doubles
 from tradelake.models.staging import STAGED_FILL_KEY, conform_fills
 from tradelake.operators.merge import merge_into
-from tradelake.operators.rows import FILL_KEY
+from tradelake.operators.rows import FILL_KEY, one_per_key
 from tradelake.sources.table import Table
 from tradelake.streaming import folds, trades
 from tradelake.streaming.runner import drain, fold_each_fill_once
@@ -21,7 +21,11 @@ from tradelake.streaming.runner import drain, fold_each_fill_once
 def stream_fills(fills: DataFrame, root: str) -> DataFrame:
     """Stage and upsert perp fills as they land, keeping the late ones that the daily load misses."""
     staged = Table(fills.sparkSession, f"{root}/table", "trade_date")
-    drain(conform_fills(_perps(fills)), root, lambda batch: merge_into(staged, batch.distinct(), STAGED_FILL_KEY))
+
+    def absorb(batch: DataFrame) -> None:
+        merge_into(staged, one_per_key(batch, STAGED_FILL_KEY), STAGED_FILL_KEY)
+
+    drain(conform_fills(_perps(fills)), root, staged, absorb)
     return as_doubles(staged.read())
 
 
@@ -52,7 +56,7 @@ def stream_candles(fills: DataFrame, root: str) -> DataFrame:
 def stream_trade_matching(fills: DataFrame, root: str) -> DataFrame:
     """Keep one row per trade with its taker and maker, completing it when the second side arrives."""
     table = Table(fills.sparkSession, f"{root}/table", "trade_date")
-    drain(fills.select(*trades.SIDE_COLUMNS), root, partial(trades.absorb_sides, table))
+    drain(fills.select(*trades.SIDE_COLUMNS), root, table, partial(trades.absorb_sides, table))
     return table.read().drop("trade_date")
 
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.functions.utc import utc_day
-from tradelake.operators.rows import FILL_KEY
+from tradelake.operators.rows import FILL_KEY, no_rows
 from tradelake.sources import schemas
 from tradelake.sources.table import Table
 
@@ -46,10 +46,10 @@ def arriving_fills(
     return reader.parquet(landing).select(*schema.names)
 
 
-def drain(stream: DataFrame, root: str, absorb: Callable[[DataFrame], None]) -> None:
-    """Pass every batch that is waiting to ``absorb``, then stop. The next call goes on from there.
+def drain(stream: DataFrame, root: str, table: Table, absorb: Callable[[DataFrame], None]) -> None:
+    """Pass every batch that is waiting to ``absorb``, which keeps ``table``, and then stop.
 
-    After a failure the last batch comes again, so ``absorb`` must be safe to repeat.
+    The next call goes on from there. After a failure the last batch comes again, so ``absorb`` must be safe to repeat.
     """
     query = (
         stream.writeStream.foreachBatch(lambda batch, _: absorb(batch))
@@ -61,6 +61,8 @@ def drain(stream: DataFrame, root: str, absorb: Callable[[DataFrame], None]) ->
         query.awaitTermination()
     finally:
         query.stop()
+    if not table.exists():
+        absorb(no_rows(stream.sparkSession, stream.schema))
 
 
 def fold_each_fill_once(
@@ -86,5 +88,5 @@ def fold_each_fill_once(
         update = fold(table, Arrivals(seen.read(since=folded), days, seen))
         table.replace_partitions(*update, notes={"seen_version": seen.version().number})
 
-    drain(dated, root, absorb)
+    drain(dated, root, table, absorb)
     return table

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.utc import utc_day
 from tradelake.operators.merge import stored_matches
-from tradelake.operators.rows import FILL_KEY, stack
+from tradelake.operators.rows import FILL_KEY, one_per_key, stack
 from tradelake.sources.table import Table
 
 TERMS = ("coin", "timestamp", "price", "size")
@@ -18,7 +18,7 @@ def match_sides(fills: DataFrame) -> DataFrame:
     This is a full outer join, written as an inner and an anti join because Spark can split a crowded
     key of those over several tasks.
     """
-    sides = fills.dropDuplicates(FILL_KEY).withColumns(
+    sides = one_per_key(fills, FILL_KEY).withColumns(
         {
             f"{role}{suffix}": F.when(F.col("crossed") == (role == "taker"), F.col(column))
             for role in ("taker", "maker")
