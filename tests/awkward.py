@@ -161,7 +161,8 @@ def _positions(random: Random, files: list[dict]) -> list[dict]:
 
 def _balances(random: Random, files: list[dict]) -> list[dict]:
     return [
-        {"user": f"0x{number:03}", "token": token, "balance": random.choice((1e-9, 1.0, 2.0)), "entry_value": 1.5} | file
+        {"user": f"0x{number:03}", "token": token, "balance": random.choice((1e-9, 1.0, 2.0)), "entry_value": 1.5}
+        | file
         for file, number, token in product(files[10:-2], range(25), ("QUSA", "qusa"))
         if random.random() < 0.9
     ]

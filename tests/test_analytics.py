@@ -6,7 +6,7 @@ from random import Random
 import pytest
 
 from tests.rows import at, book, candle, day, fill, frame, position, trade, values
-from tradelake.analytics import execution, growth, holdings, liquidations, network, performance, structure
+from tradelake.analytics import execution, flows, growth, holdings, liquidations, network, performance, structure
 from tradelake.functions.utc import MINUTE
 
 
@@ -50,6 +50,23 @@ def test_drawdown_counts_from_zero_and_idle_days_do_not_end_a_streak(spark):
     assert values(result, "net_pnl", "max_drawdown", "trough_date", "losing_streak") == [(-3, 5, day("2026-04-09"), 2)]
 
 
+def test_flip_is_split_into_closing_and_opening(spark):
+    result = flows.position_flows(frame(spark, "fills", [fill(1, "a", start_position=1, side="sell", size=3)] * 2))
+    assert values(result, "longs_opened_usd", "longs_closed_usd", "shorts_opened_usd") == [(0, 10, 20)]
+
+
+def test_fee_in_the_bought_asset_is_valued_at_the_fill_price(spark):
+    fills = frame(spark, "fills", [fill(1, "a", fee="0.3", fee_token="AAA"), fill(1, "b", fee=-1)])
+    assert values(flows.fee_revenue(fills), "fees_usd", "rebates_usd", "net_fee_bps") == [(3, 1, 1000)]
+
+
+def test_funding_is_unknown_after_a_flip_or_a_missing_day(spark):
+    states = {1: (1.0, -1.0), 2: (1.0, -3.0), 3: (-1.0, 0.0), 5: (-1.0, 4.0)}
+    snapshots = [position("a", f"2026-04-0{n}", size=size, funding_pnl=earned) for n, (size, earned) in states.items()]
+    result = flows.funding_flows(frame(spark, "perp_snapshots", snapshots))
+    assert values(result, "snapshot_date", "side", "funding_usd") == [(day("2026-04-02"), "long", -2)]
+
+
 def test_trader_is_lost_in_an_empty_week_and_then_resurrected(spark):
     weeks = growth.growth_accounting(frame(spark, "fills", [fill(1, "a", "2026-04-06"), fill(2, "a", "2026-04-20")]))
     counts = [row[1:] for row in values(weeks, "week", "new_traders", "churned_traders", "resurrected_traders")]
@@ -104,7 +121,8 @@ def test_lone_trader_is_the_whole_market(spark):
 
 
 def test_market_with_a_constant_price_correlates_with_nothing(spark):
-    bars = [candle(f"2026-04-0{n}", coin=coin, close=price) for n in range(1, 5) for coin, price in (("A", 5), ("B", n))]
+    bars = [candle(f"2026-04-0{n}", coin="A", close=5) for n in range(1, 5)]
+    bars += [candle(f"2026-04-0{n}", coin="B", close=n) for n in range(1, 5)]
     result = structure.return_correlation(frame(spark, "candles", bars))
     assert values(result, "days", "volatility_a", "correlation") == [(3, 0, None)]
 

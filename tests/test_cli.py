@@ -45,7 +45,8 @@ def test_stale_source_fails_the_freshness_command(tmp_path, capsys):
 
 
 def test_mirror_feeds_a_stream(spark, tmp_path, capsys):
-    write_file(tmp_path / "lake/global/fills/raw/date=2026-04-06/fills.parquet", arrow("fills", trade(1, "a", "b")), ("date",))
+    fills = arrow("fills", trade(1, "a", "b"))
+    write_file(tmp_path / "lake/global/fills/raw/date=2026-04-06/fills.parquet", fills, without=("date",))
     assert run("mirror", tmp_path / "lake", tmp_path / "copy") == 0
     assert "copied 1 files" in capsys.readouterr().out
     assert run("stream", "stream_trade_matching", tmp_path / "copy/global/fills/raw", tmp_path / "job") == 0

@@ -51,7 +51,11 @@ def test_bucket_needs_a_width(spark):
 
 @pytest.mark.parametrize(
     ("left", "right"),
-    [("0.0000000001", "0.0000000001"), ("9999999999.9999999999", "0.1234567891"), ("-1.0000000003", "50000000.0000000007")],
+    [
+        ("0.0000000001", "0.0000000001"),
+        ("9999999999.9999999999", "0.1234567891"),
+        ("-1.0000000003", "50000000.0000000007"),
+    ],
 )
 def test_products_keep_all_twenty_places(evaluate, left, right):
     with localcontext(prec=50):

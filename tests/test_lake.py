@@ -85,8 +85,8 @@ def test_rows_kept_both_globally_and_by_venue_are_read_once(spark, tmp_path):
 def test_snapshot_time_comes_from_the_file_name(spark, lake):
     snapshots = read_snapshots(spark, lake, "perp_snapshots").where("user = 'a'")
     assert values(snapshots, "block_number", "snapshot_ms") == [(9, 2000), (None, None)]
-    files = queries.snapshot_inventory(spark, lake)
-    assert values(files, "file_name", "users", "is_latest") == [("9_2000.parquet", 2, True), ("latest.parquet", 1, False)]
+    files = values(queries.snapshot_inventory(spark, lake), "file_name", "users", "is_latest")
+    assert files == [("9_2000.parquet", 2, True), ("latest.parquet", 1, False)]
 
 
 def test_book_market_comes_from_the_path(spark, lake):

@@ -26,7 +26,8 @@ def outcomes_and_scores(rows, *columns):
 
 
 def test_churn_is_predicted_two_weeks_ahead(spark, large_sample_tables):
-    churned, scores = outcomes_and_scores(queries.churn_model(spark, large_sample_tables), "churned", "churn_probability")
+    predictions = queries.churn_model(spark, large_sample_tables)
+    churned, scores = outcomes_and_scores(predictions, "churned", "churn_probability")
     assert area_under_curve(churned, scores) > 0.85
     assert scores.mean() == pytest.approx(churned.mean(), abs=0.05)
 
@@ -43,8 +44,8 @@ def test_churn_facts_and_range(spark, tables):
 
 def test_later_fills_change_no_churn_probability(spark, sample_tables):
     fills = read_dataset(spark, sample_tables, "perp_fills")
-    with_future, without = (churn_scores(rows, CHURN_CUTOFF) for rows in (fills, fills.where(before_end_of(CHURN_CUTOFF))))
-    assert_same(with_future.drop("churned"), without.drop("churned"))
+    blind = churn_scores(fills.where(before_end_of(CHURN_CUTOFF)), CHURN_CUTOFF)
+    assert_same(blind.drop("churned"), churn_scores(fills, CHURN_CUTOFF).drop("churned"))
 
 
 @pytest.mark.parametrize(("first_trade", "probability"), [("2026-04-18", 1 / 2), ("2026-03-01", 2 / 3)])
@@ -54,7 +55,8 @@ def test_too_little_history_gives_the_smoothed_base_rate(spark, first_trade, pro
 
 
 def test_liquidations_are_predicted_on_later_days(spark, large_sample_tables):
-    hit, scores = outcomes_and_scores(queries.liquidation_model(spark, large_sample_tables), "liquidated", "probability")
+    predictions = queries.liquidation_model(spark, large_sample_tables)
+    hit, scores = outcomes_and_scores(predictions, "liquidated", "probability")
     assert area_under_curve(hit, scores) > 0.9
     assert scores.mean() == pytest.approx(hit.mean(), rel=0.3)
 
@@ -73,7 +75,8 @@ def test_later_data_changes_no_liquidation_probability(spark, sample_tables):
     snapshots, fills = (read_dataset(spark, sample_tables, name) for name in ("perp_snapshots", "fills"))
     trained, today = LIQUIDATION_TRAINED_THROUGH, LIQUIDATION_TRAINED_THROUGH + 2 * DAY
     hindsight = liquidation_scores(snapshots, fills, trained, day("2026-05-02")).where(F.col("snapshot_date") <= today)
-    blind = liquidation_scores(snapshots.where(F.col("date") <= today), fills.where(before_end_of(today)), trained, today)
+    known_today = snapshots.where(F.col("date") <= today), fills.where(before_end_of(today))
+    blind = liquidation_scores(*known_today, trained, today)
     assert not blind.isEmpty()
     assert_same(blind.drop("liquidated"), hindsight.drop("liquidated"))
 
@@ -103,7 +106,9 @@ def test_segment_features_are_returned_unscaled(spark, awkward_tables):
     assert_matches_sql(queries.trader_segments(spark, awkward_tables).drop("segment"), awkward_tables, features)
 
 
-@pytest.mark.parametrize(("prices", "segments"), [([], []), ([5], [1]), ([5, 5, 5], [1, 1, 1]), ([900, 5, 5], [2, 1, 1])])
+@pytest.mark.parametrize(
+    ("prices", "segments"), [([], []), ([5], [1]), ([5, 5, 5], [1, 1, 1]), ([900, 5, 5], [2, 1, 1])]
+)
 def test_fewer_kinds_of_trader_than_segments(spark, prices, segments):
     fills = frame(spark, "fills", [fill(number, str(number), price=price) for number, price in enumerate(prices)])
     assert [segment for _, segment in values(trader_segments(fills), "trader", "segment")] == segments

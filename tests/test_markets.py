@@ -44,7 +44,8 @@ def test_ladder_levels_equal_direct_resampling(spark, awkward_tables, tmp_path):
 
 
 def test_depth_counts_levels_near_the_mid(spark):
-    rows = frame(spark, "order_books", [book("2026-04-06", [("999.5", "2"), ("998", "1")], [("1000.5", "4"), ("1002", "1")])])
+    bids, asks = [("999.5", "2"), ("998", "1")], [("1000.5", "4"), ("1002", "1")]
+    rows = frame(spark, "order_books", [book("2026-04-06", bids, asks)])
     assert values(books.book_depth(rows, 10), "mid", "bid_10bps_usd", "ask_10bps_usd") == [(1000, 1999, 4002)]
     assert values(books.book_depth(rows, 25), "bid_25bps_usd", "ask_25bps_usd") == [(2997, 5004)]
 

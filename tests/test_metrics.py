@@ -33,7 +33,8 @@ def test_request_with_dimension_filter_range_and_grain(daily):
 
 
 def test_filter_on_a_computed_dimension(daily):
-    answer = traders_view(trader_summary(daily)).query(["total_volume"], where="pnl_cohort = '-1k to 0'", grain="quarter")
+    view = traders_view(trader_summary(daily))
+    answer = view.query(["total_volume"], where="pnl_cohort = '-1k to 0'", grain="quarter")
     assert values(answer, "period", "total_volume") == [(day("2026-01-01"), 140)]
 
 

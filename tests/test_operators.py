@@ -81,20 +81,26 @@ def test_running_aggregates_equal_whole_history_windows(spark, width):
     assert_same(actual.withColumn("previous", F.col("previous.id")), rows.withColumns(expected))
 
 
+def test_sorted_output_follows_key_and_order(spark):
+    rows = events(spark, 400)
+    numbered = over_time(rows, ["key"], ["timestamp", "id"], sort=True, n=so_far(F.sum, F.lit(1)))
+    assert_same(numbered.drop("n"), rows.orderBy("key", "timestamp", "id"), ordered=True)
+
+
 def test_dominant_key_is_spread_over_tasks(spark):
     numbered = over_time(events(spark, 2000), ["key"], ["timestamp", "id"], MINUTE, n=so_far(F.sum, F.lit(1)))
     tasks = Counter(task for task, _ in values(numbered.withColumn("task", F.spark_partition_id()), "task", "n"))
     assert max(tasks.values()) < 2000 / 3
 
 
-@pytest.mark.parametrize("max_age", [None, 0 * SECOND, MINUTE, 7 * MINUTE])
+@pytest.mark.parametrize("max_age", [0 * SECOND, MINUTE, 7 * MINUTE, 100 * MINUTE])
 def test_asof_join_finds_the_latest_row(spark, max_age):
     probes, history = events(spark, 300).drop("value"), events(spark, 60, seed=1)
     known = values(history, "timestamp", "id", "key")
 
     def latest(key, moment):
         candidates = [(t, n) for t, n, k in known if k == key and t <= moment]
-        return next((n for t, n in reversed(candidates) if max_age is None or moment - t <= max_age), None)
+        return next((n for t, n in reversed(candidates) if moment - t <= max_age), None)
 
     joined = asof_join(probes, history, ["key"], "timestamp", max_age).withColumn("match", F.col("latest.id"))
     assert values(joined, "id", "match") == [(n, latest(k, t)) for n, k, t in values(probes, "id", "key", "timestamp")]

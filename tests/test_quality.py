@@ -37,7 +37,8 @@ def test_check_counts_and_lists_its_faults(faulty, define, failures, offending_i
 
 def test_checks_pass_on_an_empty_table(faulty):
     suite = [checks.not_null("child", "key"), checks.Unique("child", ["key"])]
-    assert values(checks.run_checks({"child": faulty["child"].limit(0)}, suite), "rows_checked", "failures") == [(0, 0)] * 2
+    report = checks.run_checks({"child": faulty["child"].limit(0)}, suite)
+    assert values(report, "rows_checked", "failures") == [(0, 0)] * 2
 
 
 def test_warehouse_has_thirty_distinct_assertions(spark):
@@ -47,7 +48,8 @@ def test_warehouse_has_thirty_distinct_assertions(spark):
 def test_freshness_thresholds_are_exclusive(spark):
     newest = at("2026-04-06 12:00")
     ages = [-HOUR, 12 * HOUR, 12 * HOUR + MILLISECOND, 36 * HOUR, 36 * HOUR + MILLISECOND]
-    grades = delivery.freshness({"fills": frame(spark, "fills", [fill(1, "a", newest)])}, [newest + a for a in ages], 12, 36)
+    datasets = {"fills": frame(spark, "fills", [fill(1, "a", newest)])}
+    grades = delivery.freshness(datasets, [newest + age for age in ages], 12, 36)
     assert [status for _, status in values(grades, "checked_at", "status")] == ["pass", "pass", "warn", "warn", "error"]
 
 
@@ -76,6 +78,7 @@ def test_each_pairing_fault_is_named(spark):
 
 
 def test_lost_fill_shows_as_a_gap_weeks_later(spark):
-    fills = [fill(1, "a", "2026-03-01", start_position=5), fill(3, "a", start_position=8), fill(4, "a", start_position=9)]
+    fills = [fill(1, "a", "2026-03-01", start_position=5)]
+    fills += [fill(3, "a", start_position=8), fill(4, "a", start_position=9)]
     gaps = audits.position_continuity(frame(spark, "fills", fills))
     assert values(gaps, "trade_id", "previous_trade_id", "gap") == [(3, 1, 2)]

@@ -55,9 +55,18 @@ def test_top_rows_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan(name))
 
 
+def test_tape_is_sorted_by_the_shuffle_that_numbers_it(plan):
+    explained = plan("fill_tape")
+    assert explained.index("Window") < explained.index("Exchange") == explained.index("Exchange rangepartitioning")
+
+
+def test_fills_are_reduced_before_they_meet_the_snapshots(plan):
+    explained = plan("reconcile_positions")
+    assert explained.index("Window") < explained.index("partial_max")
+
+
 @pytest.mark.parametrize(
-    "name",
-    ["fill_tape", "fifo_realized_pnl", "taker_slippage", "maker_markouts", "twap_execution", "reconcile_positions"],
+    "name", ["fill_tape", "fifo_realized_pnl", "taker_slippage", "maker_markouts", "twap_execution"]
 )
 def test_history_is_walked_in_slices_without_joins_or_python(plan, name):
     explained = plan(name)

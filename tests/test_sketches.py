@@ -35,7 +35,9 @@ def test_unique_traders_are_within_three_percent(spark, tables):
 
 def test_sketch_stays_small_for_a_million_traders(spark):
     fills = spark.range(1_000_000).select(
-        F.col("id").cast("string").alias("address"), F.lit("AAA").alias("coin"), F.lit(at("2026-04-06")).alias("timestamp")
+        F.col("id").cast("string").alias("address"),
+        F.lit("AAA").alias("coin"),
+        F.lit(at("2026-04-06")).alias("timestamp"),
     )
     daily = sketches.daily_trader_sketches(fills)
     assert len(values(daily, "sketch")[0]) < 17_000
@@ -45,7 +47,8 @@ def test_sketch_stays_small_for_a_million_traders(spark):
 def test_trade_size_quantiles_are_within_half_a_percent_in_rank(spark, tables):
     sizes = exact(
         tables,
-        f"SELECT coin, list(value::DOUBLE ORDER BY value) FROM ({UNIQUE_FILLS_SQL}) WHERE crossed GROUP BY ROLLUP (coin)",
+        f"""SELECT coin, list(value::DOUBLE ORDER BY value) FROM ({UNIQUE_FILLS_SQL})
+            WHERE crossed GROUP BY ROLLUP (coin)""",
     )
     estimates = values(queries.approx_trade_size_quantiles(spark, tables), "coin", "percentile", "trades", "value_usd")
     assert len(estimates) == 5 * len(sizes)
@@ -58,7 +61,8 @@ def test_trade_size_quantiles_are_within_half_a_percent_in_rank(spark, tables):
 
 def test_volume_percentiles_are_monotone_and_within_one_step(spark, tables):
     volumes = exact(tables, f"SELECT address, sum(value)::DOUBLE FROM ({UNIQUE_PERP_FILLS_SQL}) GROUP BY 1")
-    placed = values(queries.approx_volume_percentile(spark, tables), "lifetime_volume_usd", "volume_percentile", "trader")
+    estimates = queries.approx_volume_percentile(spark, tables)
+    placed = values(estimates, "lifetime_volume_usd", "volume_percentile", "trader")
     assert {(trader,): volume for volume, _, trader in placed} == pytest.approx(volumes)
     ordered, percentiles, _ = zip(*placed)
     assert list(percentiles) == sorted(percentiles) and 1 <= percentiles[0] <= percentiles[-1] <= 100

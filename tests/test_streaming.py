@@ -12,7 +12,8 @@ from tests.compare import assert_matches_sql, assert_same
 from tests.rows import arrow, at, day, fill, trade, values, write_file
 from tradelake.cli import STREAMS
 from tradelake.plans.sql import TRADER_DAILY_SQL
-from tradelake.streaming import jobs
+from tradelake.sources.table import Table
+from tradelake.streaming import folds, jobs
 from tradelake.streaming.runner import arriving_fills
 
 
@@ -30,7 +31,9 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_a_restart_give_the_table_of_one_batch(spark, awkward_tables, tmp_path, deliver, interrupt, name):
+def test_shuffled_batches_and_a_restart_give_the_table_of_one_batch(
+    spark, awkward_tables, tmp_path, deliver, interrupt, name
+):
     fills = pq.read_table(f"{awkward_tables}/fills.parquet")
     write_file(tmp_path / "at once" / "fills.parquet", fills)
     expected = STREAMS[name](arriving_fills(spark, str(tmp_path / "at once")), str(tmp_path / "expected"))
@@ -89,6 +92,17 @@ def test_late_older_fill_counts_but_does_not_move_the_position(deliver):
     assert values(positions, "position", "fill_count", "realized_pnl") == [(0, 2, 4)]
 
 
+def test_batch_publishes_only_changed_positions_until_the_log_is_condensed(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(folds, "CHANGE_LOG_BATCHES", 2)
+    log = Table(spark, str(tmp_path / "job" / "table"))
+    deliver(jobs.stream_live_positions, trade(1, "a", "b"))
+    deliver(jobs.stream_live_positions, [fill(2, "a", start_position=1)])
+    assert values(log.read(since=1), "trader", "fill_count") == [("a", 2)]
+    positions = deliver(jobs.stream_live_positions, [fill(3, "a", start_position=2)])
+    assert values(positions, "trader", "position", "fill_count") == [("a", 3, 3), ("b", -1, 1)]
+    assert log.read().count() == 2
+
+
 def test_late_fill_bridges_two_sessions_across_midnight(deliver):
     apart = deliver(jobs.stream_trader_sessions, [fill(1, "a", "2026-04-06 23:40"), fill(3, "a", "2026-04-07 00:40")])
     assert apart.count() == 2

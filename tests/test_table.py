@@ -15,7 +15,11 @@ from tradelake.sources.table import Table, materialize
 def rows(spark):
     """A function from (id, part, note) tuples to a DataFrame."""
     schema = pa.schema({"id": pa.int64(), "part": pa.int64(), "note": pa.string()})
-    return lambda *tuples: spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, t)) for t in tuples], schema))
+
+    def build(*tuples):
+        return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in tuples], schema))
+
+    return build
 
 
 @pytest.fixture

@@ -77,7 +77,8 @@ def test_revisions_survive_an_interruption(spark, staged, quarantine, interrupt,
         apply_revisions(revisions, staged, quarantine)
     for _ in range(2):
         apply_revisions(revisions, staged, quarantine)
-        assert values(staged.read(), "trader", "volume_usd", "revision_id") == [("a", None, 2), ("b", 10, None), ("c", 10, 3)]
+        merged = values(staged.read(), "trader", "volume_usd", "revision_id")
+        assert merged == [("a", None, 2), ("b", 10, None), ("c", 10, 3)]
         assert values(quarantine.read(), "revision_id", "reason") == [(4, "null address, null timestamp")]
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.fills import exact_fill_value, fill_value, signed_by_side
-from tradelake.functions.money import exact_product, exact_sum
+from tradelake.functions.money import AMOUNT, exact_product, exact_sum
 from tradelake.functions.names import book_market
-from tradelake.functions.quotes import best_price, mid_price
+from tradelake.functions.quotes import best_price, best_quote
 from tradelake.functions.utc import SECOND, bucket_start, utc_day
-from tradelake.operators.rows import each_of, unique_books, unique_candles, unique_fills
+from tradelake.operators.rows import FILL_KEY, each_of, unique_books, unique_candles, unique_fills
 from tradelake.operators.timeline import asof_join, range_sums
 
 MAX_QUOTE_AGE = 120 * SECOND
@@ -22,23 +22,23 @@ def taker_slippage(fills: DataFrame, books: DataFrame) -> DataFrame:
 
     A fill is unquoted if that book is stale or lacks a positive price; an older book never stands in.
     """
-    takers = unique_fills(
-        fills.where("crossed"), "coin", "timestamp", "side", *(F.col(n).cast("double") for n in ("price", "size"))
-    )
+    takers = unique_fills(fills.where("crossed"), "coin", "timestamp", "side", "price", "size").drop(*FILL_KEY)
+    # Twice the mid price needs no eleventh decimal place, so the costs add up exactly.
+    bid_plus_ask = best_quote("bids").try_cast(AMOUNT) + best_quote("asks").try_cast(AMOUNT)
     two_sided = (best_price("bids") > 0) & (best_price("asks") > 0)
-    quotes = unique_books(books, F.when(two_sided, mid_price()).alias("mid")).select(
-        book_market().alias("coin"), F.timestamp_millis("block_time_ms").alias("timestamp"), "mid"
+    quotes = unique_books(books, F.when(two_sided, bid_plus_ask).alias("twice_mid")).select(
+        book_market().alias("coin"), F.timestamp_millis("block_time_ms").alias("timestamp"), "twice_mid"
     )
-    mid = F.col("latest.mid")
-    cost = F.sum(signed_by_side(F.col("size") * (F.col("price") - mid)))
+    price, size, twice_mid = F.col("price"), F.col("size"), F.col("latest.twice_mid")
+    cost = F.sum(exact_product(price + price - twice_mid, signed_by_side(size))).cast("double") / 2
     return (
-        asof_join(takers.drop("trade_id", "address"), quotes, ["coin"], "timestamp", MAX_QUOTE_AGE)
+        asof_join(takers, quotes, ["coin"], "timestamp", MAX_QUOTE_AGE)
         .groupBy("coin", utc_day().alias("trade_date"))
         .agg(
             F.count("*").alias("taker_fills"),
-            F.count(mid).alias("quoted_fills"),
+            F.count(twice_mid).alias("quoted_fills"),
             cost.alias("slippage_usd"),
-            _basis_points(cost, F.sum(F.col("size") * mid)).alias("slippage_bps"),
+            _basis_points(cost, F.sum(size * twice_mid.cast("double")) / 2).alias("slippage_bps"),
         )
     )
 

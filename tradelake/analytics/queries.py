@@ -1,8 +1,21 @@
 """The analytical studies, each run over a source."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.analytics import execution, growth, holdings, liquidations, network, performance, sketches, structure
+from tradelake.analytics import (
+    execution,
+    flows,
+    growth,
+    holdings,
+    liquidations,
+    network,
+    performance,
+    sketches,
+    structure,
+)
+from tradelake.functions.utc import HOUR
 from tradelake.sources.catalog import SourceLike
 from tradelake.sources.reader import read_dataset, read_datasets
 from tradelake.sources.table import materialize
@@ -23,6 +36,26 @@ def builder_revenue(spark: SparkSession, source: SourceLike) -> DataFrame:
     return growth.builder_revenue(read_dataset(spark, source, "fills"))
 
 
+def fee_revenue(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Each venue's daily fees and rebates in dollars, with fees paid in other tokens converted."""
+    return flows.fee_revenue(read_dataset(spark, source, "fills"))
+
+
+def funding_flows(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The funding that the longs and the shorts of each market earned or paid each day."""
+    return flows.funding_flows(read_dataset(spark, source, "perp_snapshots"))
+
+
+def order_flow_imbalance(spark: SparkSession, source: SourceLike, width: timedelta = HOUR) -> DataFrame:
+    """Whether takers were buying or selling each market, hourly by default."""
+    return flows.order_flow_imbalance(read_dataset(spark, source, "fills"), width)
+
+
+def position_flows(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """How much of each perp market's daily volume opened positions and how much closed them."""
+    return flows.position_flows(read_dataset(spark, source, "perp_fills"))
+
+
 def trader_drawdown(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each perp trader's net profit, deepest drawdown and longest losing streak."""
     return performance.trader_drawdown(read_dataset(spark, source, "perp_fills"))

@@ -222,14 +222,15 @@ FROM returns a JOIN returns b ON a.day = b.day AND a.coin < b.coin GROUP BY 1, 2
 
 TAKER_SLIPPAGE_SQL = f"""
 WITH quoted AS (
-    SELECT f.coin, day, side, price::DOUBLE AS price, size::DOUBLE AS size,
-           if(epoch_ms(timestamp) - block_time_ms <= 120000 AND bid_px[1] > 0 AND ask_px[1] > 0, mid, NULL) AS mid
+    SELECT f.coin, day, side, price, size,
+           CASE WHEN epoch_ms(timestamp) - block_time_ms <= 120000 AND bid_px[1] > 0 AND ask_px[1] > 0
+                THEN 0.5 * (bids[1].px::DECIMAL(20, 10) + asks[1].px::DECIMAL(20, 10)) END AS mid
     FROM ({UNIQUE_FILLS_SQL}) f
     ASOF LEFT JOIN ({PARSED_BOOKS_SQL}) b ON b.market = f.coin AND epoch_ms(timestamp) >= block_time_ms
     WHERE crossed
 )
 SELECT coin, day AS trade_date, count(*) AS taker_fills, count(mid) AS quoted_fills,
-       sum(if(side = 'buy', size, -size) * (price - mid)) AS slippage_usd,
+       sum(if(side = 'buy', size, -size) * (price - mid))::DOUBLE AS slippage_usd,
        10000 * slippage_usd / nullif(sum(size * mid), 0) AS slippage_bps
 FROM quoted GROUP BY 1, 2
 """
@@ -333,3 +334,39 @@ SELECT trader, min(partner) AS ring_id, count(*) AS ring_size,
        (SELECT count(*) FROM partners WHERE partners.trader = reached.trader) AS partners
 FROM reached GROUP BY trader
 """
+
+FEE_REVENUE_SQL = f"""
+SELECT day AS trade_date, dex, asset_class, sum(value)::DOUBLE AS volume_usd,
+       sum(greatest(paid, 0))::DOUBLE AS fees_usd, sum(greatest(-paid, 0))::DOUBLE AS rebates_usd,
+       sum(paid)::DOUBLE AS net_fees_usd, 10000 * net_fees_usd / nullif(volume_usd, 0) AS net_fee_bps
+FROM (SELECT *, if(fee_token = quote_symbol, fee, fee * price) AS paid FROM ({UNIQUE_FILLS_SQL})) GROUP BY 1, 2, 3
+"""
+
+FUNDING_FLOWS_SQL = f"""
+WITH held AS ({DAILY_POSITIONS_SQL})
+SELECT today.date AS snapshot_date, market, if(today.size > 0, 'long', 'short') AS side, count(*) AS positions,
+       sum(abs(today.notional)) AS notional_usd, sum(today.funding_pnl - yesterday.funding_pnl) AS funding_usd,
+       10000 * funding_usd / nullif(notional_usd, 0) AS funding_bps
+FROM held today JOIN held yesterday USING ("user", market)
+WHERE yesterday.date = today.date - 1 AND today.size <> 0 AND sign(today.size) = sign(yesterday.size)
+GROUP BY 1, 2, 3
+"""
+
+ORDER_FLOW_IMBALANCE_SQL = f"""
+SELECT coin, to_timestamp(epoch_ms(timestamp) // 3600000 * 3600) AS timestamp, count(*) AS trades,
+       sum(if(side = 'buy', value, 0))::DOUBLE AS bought_usd, sum(if(side = 'sell', value, 0))::DOUBLE AS sold_usd,
+       (bought_usd - sold_usd) / nullif(bought_usd + sold_usd, 0) AS imbalance
+FROM ({UNIQUE_FILLS_SQL}) WHERE crossed GROUP BY 1, 2
+"""
+
+POSITION_FLOWS_SQL = f"""
+WITH changes AS (
+    SELECT day, coin, price * (greatest(end_position, 0) - greatest(start_position, 0)) AS long,
+           price * (least(start_position, 0) - least(end_position, 0)) AS short
+    FROM ({UNIQUE_PERP_FILLS_SQL})
+)
+SELECT day AS trade_date, coin, sum(greatest(long, 0))::DOUBLE AS longs_opened_usd,
+       sum(greatest(-long, 0))::DOUBLE AS longs_closed_usd, sum(greatest(short, 0))::DOUBLE AS shorts_opened_usd,
+       sum(greatest(-short, 0))::DOUBLE AS shorts_closed_usd
+FROM changes GROUP BY ALL
+"""

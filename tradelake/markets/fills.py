@@ -16,8 +16,7 @@ TAPE_ORDER = ("timestamp", "trade_id", "address")
 def fill_tape(fills: DataFrame) -> DataFrame:
     """Each market's fills in time order, numbered from 1 as ``tape_position``."""
     position = so_far(F.sum, F.lit(1))
-    numbered = over_time(one_per_key(fills, FILL_KEY), ["coin"], TAPE_ORDER, tape_position=position)
-    return numbered.orderBy("coin", "tape_position")
+    return over_time(one_per_key(fills, FILL_KEY), ["coin"], TAPE_ORDER, sort=True, tape_position=position)
 
 
 def first_fills(fills: DataFrame, n: int) -> DataFrame:

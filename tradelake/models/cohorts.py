@@ -47,7 +47,7 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
         "retained_traders",
         size.alias("cohort_size"),
         (F.col("retained_traders") / size).alias("retention_rate"),
-    ).orderBy("cohort_week", "active_week")
+    )
 
 
 def with_cohort(rows: DataFrame, cohorts: DataFrame) -> DataFrame:

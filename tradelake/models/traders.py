@@ -69,20 +69,16 @@ def trader_summary(daily: DataFrame) -> DataFrame:
 
 
 def pnl_distribution(daily: DataFrame) -> DataFrame:
-    """Winners and losers by tier of lifetime profit before fees, the best tier first."""
+    """Winners and losers by tier of lifetime profit before fees."""
     traders = daily.groupBy("trader").agg(
         F.sum("realized_pnl").alias("pnl"), F.sum("volume_usd").alias("volume_usd")
     )
-    return (
-        traders.groupBy(pnl_bucket(F.col("pnl")).alias("pnl_bucket"))
-        .agg(
-            F.count("*").alias("trader_count"),
-            F.sum("volume_usd").alias("bucket_volume_usd"),
-            F.try_divide(F.sum("pnl").cast("double"), F.count("pnl")).alias("avg_pnl"),
-            F.min("pnl").alias("min_pnl"),
-            F.max("pnl").alias("max_pnl"),
-        )
-        .orderBy(F.desc("avg_pnl"))
+    return traders.groupBy(pnl_bucket(F.col("pnl")).alias("pnl_bucket")).agg(
+        F.count("*").alias("trader_count"),
+        F.sum("volume_usd").alias("bucket_volume_usd"),
+        F.try_divide(F.sum("pnl").cast("double"), F.count("pnl")).alias("avg_pnl"),
+        F.min("pnl").alias("min_pnl"),
+        F.max("pnl").alias("max_pnl"),
     )
 
 

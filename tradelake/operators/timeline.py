@@ -62,11 +62,13 @@ def over_time(
     keys: Sequence[str],
     order: Sequence[str],
     slice_width: timedelta = SLICE_WIDTH,
+    sort: bool = False,
     **aggregates: Running,
 ) -> DataFrame:
     """Add one column per named aggregate, running over each key's rows in ``order``.
 
-    The first column of ``order`` is a timestamp and the others break its ties.
+    The first column of ``order`` is a timestamp and the others break its ties. With ``sort``, the rows
+    come out by key and order, from the same shuffle that gathers the slices.
     """
     inputs = {name: running.value for name, running in aggregates.items()}
     sliced = rows.withColumns({**inputs, "_slice": bucket_start(order[0], slice_width)})
@@ -79,34 +81,42 @@ def over_time(
         .withColumn("_carried", F.lit(True))
     )
 
-    within = Window.partitionBy(*keys, "_slice").orderBy(F.desc_nulls_last("_carried"), *order)
-    return (
-        stack([sliced, carried])
-        .withColumns({name: running.finished(name, within) for name, running in aggregates.items()})
-        .where(F.col("_carried").isNull())
-        .drop("_slice", "_carried")
-    )
+    together = stack([sliced, carried])
+    if sort:
+        together = together.repartitionByRange(*keys, "_slice")
+    in_slice = [F.desc_nulls_last("_carried"), *order]
+    within = Window.partitionBy(*keys, "_slice").orderBy(*in_slice)
+    finished = together.withColumns({name: running.finished(name, within) for name, running in aggregates.items()})
+    if sort:
+        finished = finished.orderBy(*keys, "_slice", *in_slice)
+    return finished.where(F.col("_carried").isNull()).drop("_slice", "_carried")
 
 
-def asof_join(
-    probes: DataFrame, history: DataFrame, keys: Sequence[str], at: str, max_age: timedelta | None = None
-) -> DataFrame:
+def asof_join(probes: DataFrame, history: DataFrame, keys: Sequence[str], at: str, max_age: timedelta) -> DataFrame:
     """Give each probe the ``latest`` row of its key's history at or before its time ``at``.
 
     ``history`` has the keys, a ``timestamp`` and other columns, which break ties in their order.
     ``latest`` is a struct of all but the keys. It is null without a row that is at most ``max_age`` old.
+    One shuffle does: a row that is still fresh when the next slice starts is sent to that slice too.
     """
-    values = [name for name in history.columns if name not in (*keys, "timestamp")]
+    width = max(SLICE_WIDTH, 4 * max_age)
+    reached = F.array(*(bucket_start(moment, width) for moment in ("timestamp", shifted("timestamp", max_age))))
     events = history.select(
-        *keys, F.col("timestamp").alias(at), F.struct("timestamp", *values).alias("latest")
-    ).withColumn("_probe", F.lit(False))
-    marked = probes.withColumn("_probe", F.lit(True))
-    if max_age is None:
-        latest = so_far(F.max, F.col("latest"))
-        matched = over_time(stack([marked, events]), keys, [at, "_probe"], latest=latest)
-    else:
-        matched = _match_recent(marked, events, keys, at, max_age)
-    return matched.where("_probe").select(*probes.columns, "latest")
+        *keys,
+        F.col("timestamp").alias(at),
+        F.struct("timestamp", *_values(history, keys)).alias("latest"),
+        F.explode(F.array_distinct(reached)).alias("_slice"),
+    )
+    marked = probes.withColumns({"_slice": bucket_start(at, width), "_probe": F.lit(True)})
+    within = Window.partitionBy(*keys, "_slice").orderBy(at, F.asc_nulls_first("_probe"))
+    newest = F.max("latest").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    fresh = shifted("latest.timestamp", max_age) >= F.col(at)
+    return (
+        stack([marked, events])
+        .withColumn("latest", newest)
+        .where("_probe")
+        .select(*probes.columns, F.when(fresh, F.col("latest")).alias("latest"))
+    )
 
 
 def range_sums(ranges: DataFrame, history: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -116,7 +126,7 @@ def range_sums(ranges: DataFrame, history: DataFrame, keys: Sequence[str], start
     A sum is the difference of two running totals, so the work does not grow with how long the ranges
     are or how much they overlap.
     """
-    values = [name for name in history.columns if name not in (*keys, "timestamp")]
+    values = _values(history, keys)
     edges = F.array(
         F.struct(shifted(start, -MILLISECOND).alias("timestamp"), F.lit(False).alias("_is_end")),
         F.struct(F.col(end).alias("timestamp"), F.lit(True).alias("_is_end")),
@@ -131,19 +141,5 @@ def range_sums(ranges: DataFrame, history: DataFrame, keys: Sequence[str], start
     return totals.dropna(subset="_is_end").groupBy(*ranges.columns).agg(*signed)
 
 
-def _match_recent(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], at: str, max_age: timedelta
-) -> DataFrame:
-    """Match in one shuffle: an event still fresh when the next slice starts is also sent there."""
-    width = max(SLICE_WIDTH, 4 * max_age)
-    reached = F.array_distinct(F.array(bucket_start(at, width), bucket_start(shifted(at, max_age), width)))
-    sliced = stack(
-        [
-            probes.withColumn("_slice", bucket_start(at, width)),
-            events.withColumn("_slice", F.explode(reached)),
-        ]
-    )
-    within = Window.partitionBy(*keys, "_slice").orderBy(at, "_probe")
-    newest = F.max("latest").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    fresh = shifted("latest.timestamp", max_age) >= F.col(at)
-    return sliced.withColumn("latest", newest).withColumn("latest", F.when(fresh, F.col("latest")))
+def _values(history: DataFrame, keys: Sequence[str]) -> list[str]:
+    return [name for name in history.columns if name not in (*keys, "timestamp")]

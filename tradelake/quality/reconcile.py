@@ -1,21 +1,18 @@
 """Disagreements between raw datasets that describe the same events."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.fills import end_position
 from tradelake.functions.money import TOTAL, exact_sum, sum_where
 from tradelake.functions.names import dex_of_market, snapshot_millis
-from tradelake.functions.utc import SECOND, bucket_start
-from tradelake.operators.rows import unique_candles, unique_fills
-from tradelake.operators.timeline import asof_join
+from tradelake.functions.utc import DAY, MILLISECOND, SECOND, bucket_start
+from tradelake.operators.rows import stack, unique_candles, unique_fills
+from tradelake.session import durable
 
 SIZE_TOLERANCE = 0.000001
 NOTIONAL_TOLERANCE = 0.015
 
-# The year 9999. A file name may hold a number too large for a timestamp.
-_END_OF_TIME_MILLIS = 253_370_764_800_000
-
 
 def candles_against_fills(candles: DataFrame, fills: DataFrame) -> DataFrame:
     """The seconds in which a market's published candle does not match its takers' fills."""
@@ -58,27 +55,21 @@ def positions_against_fills(snapshots: DataFrame, fills: DataFrame) -> DataFrame
 
     Files whose name holds no time cannot be placed and are left out.
     """
-    positions = (
-        snapshots.select("date", "file_name", "user", "market", "size", snapshot_millis().alias("millis"))
-        .dropna(subset="millis")
-        .withColumn("taken_at", F.timestamp_millis(F.least("millis", F.lit(_END_OF_TIME_MILLIS))))
-    )
-    history = fills.select(
-        F.col("address").alias("user"),
-        F.col("coin").alias("market"),
-        "timestamp",
-        "trade_id",
-        end_position().cast("double").alias("position"),
-    )
-    distance = F.abs(F.col("size") - F.col("latest.position"))
+    timed = snapshots.withColumn("millis", snapshot_millis()).dropna(subset="millis")
+    positions = timed.select("date", "file_name", "user", "market", "size", "millis")
+    # The frame reaches to the last row with an equal time, so it includes a fill at the snapshot's instant.
+    last_fill = F.max("fill").over(Window.partitionBy("user", "market").orderBy("millis"))
+    distance = F.abs(F.col("size") - F.col("fill.position"))
     return (
-        asof_join(positions, history, ["user", "market"], "taken_at")
+        stack([positions, _last_fills_between(positions, fills)])
+        .withColumn("fill", last_fill)
+        .dropna(subset="file_name")
         .groupBy("date", "file_name", "market")
         .agg(
             F.count("*").alias("positions"),
             F.count_if(distance <= SIZE_TOLERANCE).alias("matched"),
             F.count_if(distance > SIZE_TOLERANCE).alias("mismatched"),
-            F.count_if(F.col("latest").isNull()).alias("without_fills"),
+            F.count_if(F.col("fill").isNull()).alias("without_fills"),
         )
     )
 
@@ -110,3 +101,23 @@ def accounts_against_positions(accounts: DataFrame, snapshots: DataFrame) -> Dat
         .dropna(subset="fault")
         .select(*key, "fault", "position_long", "position_short", "account_long", "account_short")
     )
+
+
+def _last_fills_between(snapshots: DataFrame, fills: DataFrame) -> DataFrame:
+    """Each position's last ``fill`` in every stretch between two snapshots or midnights.
+
+    No other fill can be the last before a snapshot, so even the busiest position keeps only a few rows
+    a day. The snapshot times are stored first, which lets Spark choose their join by measured size.
+    """
+    day = F.floor(F.col("millis") / (DAY // MILLISECOND))
+    times = durable(snapshots.groupBy(day.alias("day")).agg(F.collect_set("millis").alias("times")))
+    stretch = F.size(F.filter("times", lambda time: time < F.col("millis")))
+    fill = F.struct("millis", "trade_id", end_position().cast("double").alias("position"))
+    return (
+        fills.withColumn("millis", F.unix_millis("timestamp"))
+        .withColumn("day", day)
+        .join(times, "day", "left")
+        .groupBy(F.col("address").alias("user"), F.col("coin").alias("market"), "day", stretch)
+        .agg(F.max(fill).alias("fill"))
+        .select("user", "market", "fill.millis", "fill")
+    )

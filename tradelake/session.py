@@ -9,6 +9,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tradelake.sources.files import Folder
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -24,8 +26,12 @@ SETTINGS = {
     # The default INT96 timestamps have no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh or a stream runs more distinct stages than the default of 100 would keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_scratch_by_application: dict[str, str] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them, only speed does."""
@@ -54,8 +60,9 @@ def durable(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a copy in the shared folder.
 
     This cuts the lineage, and losing an executor afterwards neither repeats nor changes the work.
+    The copy lasts until the application ends.
     """
-    path = new_folder(rows.sparkSession, "step")
+    path = f"{_scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -73,3 +80,10 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _scratch_by_application:
+        _scratch_by_application[application] = Folder(spark, f"{shared_folder(spark)}/tradelake").scratch()
+    return _scratch_by_application[application]

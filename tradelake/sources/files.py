@@ -84,6 +84,13 @@ class Folder:
         if not self._system.rename(self._path(old), target):
             raise OSError(f"could not move {self.url(old)} to {self.url(new)}")
 
+    def scratch(self) -> str:
+        """The full path of a new subfolder that lasts until the application ends."""
+        name = f"scratch-{uuid.uuid4().hex}"
+        self.create(name)
+        self._system.deleteOnExit(self._path(name))
+        return self.url(name)
+
     @contextmanager
     def staging(self) -> Iterator[str]:
         """A new hidden subfolder that lasts for the ``with`` block."""

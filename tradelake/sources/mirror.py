@@ -49,7 +49,7 @@ def mirror(spark: SparkSession, source: SourceLike, target: str, datasets: Seque
 def _list_files(lake: Lake, dataset: str) -> DataFrame:
     """A dataset's files, listed by the executors and left unopened."""
     if days := lake.all_day_folders([dataset]):
-        files = load_paths(lake.spark, days, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        files = load_paths(lake.spark, days, "binaryFile", recursiveFileLookup=True)
     else:
         files = no_rows(lake.spark, StructType().add("path", "string").add("length", "long"))
     return files.select("path", "length").withColumns(

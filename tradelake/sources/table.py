@@ -36,7 +36,10 @@ class Version:
 
 
 class Table:
-    """A table at ``path``, optionally partitioned by one date or integer column."""
+    """A table at ``path``, optionally partitioned by one date or integer column.
+
+    Without such a column, the rows of each write count as one partition.
+    """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark

@@ -9,13 +9,15 @@ from tradelake.functions.fills import end_position, exact_fill_value
 from tradelake.functions.money import TOTAL, exact_sum
 from tradelake.functions.utc import DAY, MINUTE, bucket_start, utc_day
 from tradelake.models.traders import add_up_daily, trader_daily
+from tradelake.operators.ranking import latest_per_key
 from tradelake.operators.rows import stack
 from tradelake.operators.sessions import activity_spans, with_session
 from tradelake.sources.table import Table
 from tradelake.streaming.runner import Arrivals, Update
 
 SESSION_GAP = 30 * MINUTE
-POSITION_BUCKETS = 16
+POSITION_KEY = ["trader", "coin"]
+CHANGE_LOG_BATCHES = 16
 ALERT_WINDOW, ALERT_SLIDE = "5 minutes", "1 minute"
 ALERT_TRADERS = 2
 
@@ -55,26 +57,32 @@ def minute_candles(table: Table, new: Arrivals) -> Update:
 
 
 def live_positions(table: Table, new: Arrivals) -> Update:
-    """Keep each position's latest fill and running totals; only buckets with a change are rewritten."""
-    changes = new.fills.select(
-        F.pmod(F.xxhash64("address"), F.lit(POSITION_BUCKETS)).alias("bucket"),
+    """Append the new state of just the positions that changed. A long log of changes is condensed."""
+    steps = new.fills.select(
         F.col("address").alias("trader"),
         "coin",
         F.struct("timestamp", "trade_id", "price", end_position().cast(TOTAL).alias("position")).alias("last"),
         F.lit(1).alias("fill_count"),
         "realized_pnl",
     )
-    buckets = [] if table.is_empty() else table.partitions_of(changes)
-    merged = (
-        _with_stored(changes, table, buckets)
-        .groupBy("bucket", "trader", "coin")
-        .agg(
-            F.max("last").alias("last"),
-            F.sum("fill_count").alias("fill_count"),
-            exact_sum("realized_pnl").alias("realized_pnl"),
-        )
+    logged = table.partitions()
+    condense = len(logged) >= CHANGE_LOG_BATCHES
+    if logged:
+        earlier = table.read()
+        if not condense:
+            earlier = earlier.join(steps.select(*POSITION_KEY).distinct(), POSITION_KEY, "left_semi")
+        steps = stack([steps, current_positions(earlier)])
+    changed = steps.groupBy(*POSITION_KEY).agg(
+        F.max("last").alias("last"),
+        F.sum("fill_count").alias("fill_count"),
+        exact_sum("realized_pnl").alias("realized_pnl"),
     )
-    return Update(merged, buckets)
+    return Update(changed, logged if condense else [])
+
+
+def current_positions(changes: DataFrame) -> DataFrame:
+    """Each position's newest entry in the log of changes, which is the one that counts the most fills."""
+    return latest_per_key(changes, POSITION_KEY, F.col("fill_count"))
 
 
 def trader_sessions(table: Table, new: Arrivals) -> Update:
@@ -102,7 +110,7 @@ def trader_sessions(table: Table, new: Arrivals) -> Update:
 def liquidation_windows(table: Table, new: Arrivals) -> Update:
     """Recount the windows around the new fills' days, because counts of distinct traders do not add up."""
     # A window that starts just before midnight holds fills of the next day.
-    start_days = {day - back for day in new.days for back in (0 * DAY, DAY)}
+    start_days = {*new.days, *(day - DAY for day in new.days)}
     windows = (
         new.seen.read(start_days | {day + DAY for day in start_days})
         .groupBy("coin", F.window("timestamp", ALERT_WINDOW, ALERT_SLIDE))

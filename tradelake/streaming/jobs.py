@@ -61,10 +61,13 @@ def stream_trade_matching(fills: DataFrame, root: str) -> DataFrame:
 
 
 def stream_live_positions(fills: DataFrame, root: str) -> DataFrame:
-    """Keep every trader's current perp position per market between the daily snapshots."""
+    """Keep every trader's current perp position per market between the daily snapshots.
+
+    Each batch publishes the positions that it changed as a new version of the stored table.
+    """
     needed = ("timestamp", "coin", "side", "price", "size", "start_position", "realized_pnl")
-    table = fold_each_fill_once(_perps(fills).select(*FILL_KEY, *needed), root, "bucket", folds.live_positions)
-    return table.read().select(
+    table = fold_each_fill_once(_perps(fills).select(*FILL_KEY, *needed), root, None, folds.live_positions)
+    return folds.current_positions(table.read()).select(
         "trader",
         "coin",
         "last.position",

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.functions.utc import utc_day
-from tradelake.operators.rows import FILL_KEY, no_rows
+from tradelake.operators.rows import FILL_KEY, no_rows, one_per_key
 from tradelake.sources import schemas
 from tradelake.sources.table import Table
 
@@ -66,7 +66,7 @@ def drain(stream: DataFrame, root: str, table: Table, absorb: Callable[[DataFram
 
 
 def fold_each_fill_once(
-    fills: DataFrame, root: str, partition_by: str, fold: Callable[[Table, Arrivals], Update]
+    fills: DataFrame, root: str, partition_by: str | None, fold: Callable[[Table, Arrivals], Update]
 ) -> Table:
     """Drain a stream of fills into a table through ``fold``, which meets each fill exactly once.
 
@@ -79,7 +79,7 @@ def fold_each_fill_once(
     dated = fills.withColumn("trade_date", utc_day())
 
     def absorb(batch: DataFrame) -> None:
-        unseen = batch.distinct()
+        unseen = one_per_key(batch, FILL_KEY)
         if not seen.is_empty():
             unseen = unseen.join(seen.read(seen.partitions_of(batch)), list(FILL_KEY), "left_anti")
         seen.append(unseen)

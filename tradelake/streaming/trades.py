@@ -18,16 +18,18 @@ def match_sides(fills: DataFrame) -> DataFrame:
     This is a full outer join, written as an inner and an anti join because Spark can split a crowded
     key of those over several tasks.
     """
+    takes, makes = F.col("crossed"), ~F.col("crossed")
     sides = one_per_key(fills, FILL_KEY).withColumns(
         {
-            f"{role}{suffix}": F.when(F.col("crossed") == (role == "taker"), F.col(column))
-            for role in ("taker", "maker")
-            for suffix, column in (("", "address"), ("_fee", "fee"))
+            "taker": F.when(takes, F.col("address")),
+            "maker": F.when(makes, F.col("address")),
+            "taker_fee": F.when(takes, F.col("fee")),
+            "maker_fee": F.when(makes, F.col("fee")),
         }
     )
-    takers = sides.where(F.col("crossed")).drop("maker", "maker_fee")
-    makers = sides.where(~F.col("crossed")).select("trade_id", "maker", "maker_fee")
-    partnered = sides.select("trade_id", (~F.col("crossed")).alias("crossed")).distinct()
+    takers = sides.where(takes).drop("maker", "maker_fee")
+    makers = sides.where(makes).select("trade_id", "maker", "maker_fee")
+    partnered = fills.select("trade_id", makes.alias("crossed")).distinct()
     trades = stack([takers.join(makers, "trade_id"), sides.join(partnered, ["trade_id", "crossed"], "left_anti")])
     return trades.select(
         "trade_id", "taker", "maker", *TERMS, "taker_fee", "maker_fee", utc_day().alias("trade_date")
@@ -48,8 +50,9 @@ def absorb_sides(trades: Table, batch: DataFrame) -> None:
 
 def _sides_of(trades: DataFrame) -> DataFrame:
     """Stored trades as fills again. A matched maker gets the taker's terms, which are the ones that count."""
-    roles = (
-        F.struct(F.col(role).alias("address"), F.lit(role == "taker").alias("crossed"), F.col(f"{role}_fee").alias("fee"))
-        for role in ("taker", "maker")
-    )
-    return trades.select("trade_id", *TERMS, F.inline(F.array(*roles))).dropna(subset="address")
+    sides = trades.unpivot(
+        ["trade_id", *TERMS, "taker_fee", "maker_fee"], ["taker", "maker"], "role", "address"
+    ).dropna(subset="address")
+    takes = F.col("role") == "taker"
+    fee = F.when(takes, F.col("taker_fee")).otherwise(F.col("maker_fee"))
+    return sides.withColumns({"crossed": takes, "fee": fee}).select(*SIDE_COLUMNS)
