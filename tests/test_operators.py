@@ -15,6 +15,7 @@ from tradelake.functions.utc import MINUTE, SECOND
 from tradelake.operators import graph
 from tradelake.operators.links import frequent_pairs, trade_links
 from tradelake.operators.ranking import latest_per_key, with_median, with_rank, with_tile
+from tradelake.operators.rows import lookup
 from tradelake.operators.sessions import with_session
 from tradelake.operators.timeline import asof_join, before, over_time, overall, range_sums, so_far
 
@@ -48,6 +49,20 @@ def test_ranks_equal_row_number(spark):
     assert_same(with_rank(rows, ["key"], order), expected)
 
 
+def test_lookup_lets_spark_split_a_hot_key(spark, settings, capsys):
+    settings(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(0, 30_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 30 == 0, F.col("id")))
+    total = lookup(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("count"), F.sum("id"))
+    assert total.collect()[0][0] == 29_000**2 + 1_000
+    total.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_histogram_median_equals_median(spark):
     rows = events(spark, 300).dropna(subset="value")
     medians = with_median(rows.groupBy("timestamp", "value").count(), ["timestamp"], "value", "count", "median")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradelake.operators.graph import connected_components, pagerank
 from tradelake.operators.links import frequent_pairs, trade_links
-from tradelake.operators.rows import unique_fills
+from tradelake.operators.rows import lookup, unique_fills
 from tradelake.session import durable
 
 
@@ -30,12 +30,10 @@ def wash_trading_rings(fills: DataFrame, min_purchases: int = 3, min_percent: in
         .where(F.col("directions") == 2)
     )
     fill_counts = unique_fills(fills).groupBy("address").count()
-    partners = durable(
-        mutual.join(fill_counts.toDF("a", "fills_a"), "a")
-        .join(fill_counts.toDF("b", "fills_b"), "b")
-        .where(100 * F.col("trades") >= min_percent * F.greatest("fills_a", "fills_b"))
-        .select("a", "b")
-    )
+    for end in ("a", "b"):
+        mutual = lookup(mutual, fill_counts.toDF(end, f"fills_{end}"), [end])
+    weighty = 100 * F.col("trades") >= min_percent * F.greatest("fills_a", "fills_b")
+    partners = durable(mutual.where(weighty).select("a", "b"))
     members = connected_components(partners).toDF("trader", "ring_id")
     ring_sizes = members.groupBy("ring_id").agg(F.count("*").alias("ring_size"))
     partner_counts = (
@@ -44,7 +42,7 @@ def wash_trading_rings(fills: DataFrame, min_purchases: int = 3, min_percent: in
         .agg(F.count("*").alias("partners"))
     )
     return (
-        members.join(ring_sizes, "ring_id")
+        lookup(members, ring_sizes, ["ring_id"])
         .join(partner_counts, "trader")
         .select("trader", "ring_id", "ring_size", "partners")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.operators.links import Links, crowd_sides, degrees
-from tradelake.operators.rows import stack
+from tradelake.operators.rows import lookup, stack
 from tradelake.session import durable, durable_with_totals
 
 # A wallet with more counterparties than this has its links spread over several tasks.
@@ -81,7 +81,7 @@ def _pass_on(state: DataFrame, score: Column, links: Links) -> DataFrame:
     if links.crowds is not None:
         sources, targets = crowd_sides(links.crowds)
         pooled = sources.join(per_link, "source").groupBy("trade_id").agg(F.sum("received").alias("received"))
-        sent.append(targets.join(pooled, "trade_id"))
+        sent.append(lookup(targets, pooled, ["trade_id"]))
     arrivals = (rows.select(F.col("target").alias("id"), "received") for rows in sent)
     return (
         stack([state.withColumn("received", F.lit(0.0)), *arrivals])
@@ -97,13 +97,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its lower end, at that end's least neighbour."""
     shortcuts = _least_neighbours(links).withColumnRenamed("node", "lower")
-    return links.join(shortcuts, "lower", "left").select("node", F.coalesce("least", "lower").alias("lower"))
+    return lookup(links, shortcuts, ["lower"], "left").select("node", F.coalesce("least", "lower").alias("lower"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and all its lower neighbours to the least of them."""
     member = F.when(F.col("lower") == F.col("least"), F.col("node")).otherwise(F.col("lower"))
-    relinked = links.join(_least_neighbours(links), "node")
+    relinked = lookup(links, _least_neighbours(links), ["node"])
     return relinked.select(member.alias("node"), F.col("least").alias("lower")).distinct()
 
 

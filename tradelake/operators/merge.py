@@ -39,15 +39,14 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return batch.unionByName(stored.join(batch, list(keys), "left_anti"))
 
 
-def stored_matches(table: Table, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch.
+def rows_in_key_range(table: Table, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose ``key`` lies between the batch's least and greatest.
 
-    The batch's range of the first key is pushed into the scan. Where ids grow with time, as trade ids
-    do, older files are ruled out by their footers.
+    The range is pushed into the scan. Where ids grow with time, as trade ids do, older files are ruled
+    out by their footers.
     """
-    lowest, highest = batch.agg(F.min(keys[0]), F.max(keys[0])).first()
-    in_range = table.read().where(F.col(keys[0]).between(lowest, highest))
-    return in_range.join(batch, list(keys), "left_semi")
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return table.read().where(F.col(key).between(lowest, highest))
 
 
 def merge_into(
@@ -63,5 +62,5 @@ def merge_into(
         return
     if any(column_changes(table.schema(), batch.schema)):
         table.replace(sync_columns(table.read(), batch.schema))
-    touched = table.partitions_of(stored_matches(table, batch, keys))
+    touched = table.partitions_of(rows_in_key_range(table, batch, keys[0]).join(batch, list(keys), "left_semi"))
     table.replace_partitions(upsert(table.read(touched), batch, keys), touched, notes)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.operators.rows import lookup
 from tradelake.session import durable
 
 
@@ -42,24 +43,21 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
         .sortWithinPartitions(*sort_key)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
-    piece = F.struct(*keys, "_range")
+    piece = [*keys, "_range"]
     group = Window.partitionBy(*keys)
     rows_before = F.sum("_rows").over(group.orderBy("_range")) - F.col("_rows")
     shifts = (
-        numbered.groupBy(*keys, "_range")
+        numbered.groupBy(*piece)
         .agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
         .select(
-            piece.alias("_piece"),
+            *piece,
             (rows_before - F.col("_first") + 1).alias("_shift"),
             F.sum("_rows").over(group).alias("group_size"),
         )
     )
     # Without keys there is one shift per shuffle partition; with keys Spark goes by the measured size.
-    return (
-        numbered.withColumn("_piece", piece)
-        .join(shifts if keys else F.broadcast(shifts), "_piece")
-        .select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("rank"), "group_size")
-    )
+    shifted = lookup(numbered, shifts if keys else F.broadcast(shifts), piece)
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("rank"), "group_size")
 
 
 def with_tile(rows: DataFrame, order: Sequence[Column | str], tiles: int, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Removing repeated rows, and small helpers for stacking and fanning out rows."""
+"""Removing repeated rows, and small helpers for joining, stacking and fanning out rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -37,6 +37,17 @@ def unique_books(books: DataFrame, *columns: Column | str) -> DataFrame:
     return books.select(*BOOK_KEY, *columns).distinct()
 
 
+def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a frame with one row per key, such that Spark can split a hot key. Nulls match.
+
+    Adaptive execution splits a key only if both sides come straight from a shuffle, which an aggregate
+    by the same keys does not. Joining on the keys packed into one value gives it a shuffle of its own.
+    """
+    packed = F.struct(*keys)
+    joined = rows.withColumn("_key", packed).join(per_key.withColumn("_key", packed).drop(*keys), "_key", how)
+    return joined.drop("_key")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns match by name, and are null where a frame lacks them."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

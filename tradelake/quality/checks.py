@@ -11,7 +11,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.operators.rows import stack
+from tradelake.operators.rows import lookup, stack
 
 Tables = Mapping[str, DataFrame]
 
@@ -109,9 +109,7 @@ def offending_rows(tables: Tables, check: Check) -> DataFrame:
     """The whole rows behind a check's failures, also where its offenders are only keys."""
     if isinstance(check, ValueCheck):
         return check.offenders(tables)
-    key = F.struct(*check.columns)
-    keys = check.offenders(tables).select(key.alias("offending_key"))
-    return tables[check.table].join(keys, key == F.col("offending_key"), "left_semi")
+    return lookup(tables[check.table], check.offenders(tables), check.columns, "left_semi")
 
 
 def run_checks(tables: Tables, checks: Sequence[Check], dated_by: str | None = None) -> DataFrame:

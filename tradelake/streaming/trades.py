@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.utc import utc_day
-from tradelake.operators.merge import stored_matches
-from tradelake.operators.rows import FILL_KEY, one_per_key, stack
+from tradelake.operators.merge import rows_in_key_range
+from tradelake.operators.rows import FILL_KEY, lookup, one_per_key, stack
 from tradelake.sources.table import Table
 
 TERMS = ("coin", "timestamp", "price", "size")
@@ -30,7 +30,7 @@ def match_sides(fills: DataFrame) -> DataFrame:
     takers = sides.where(takes).drop("maker", "maker_fee")
     makers = sides.where(makes).select("trade_id", "maker", "maker_fee")
     partnered = fills.select("trade_id", makes.alias("crossed")).distinct()
-    trades = stack([takers.join(makers, "trade_id"), sides.join(partnered, ["trade_id", "crossed"], "left_anti")])
+    trades = stack([takers.join(makers, "trade_id"), lookup(sides, partnered, ["trade_id", "crossed"], "left_anti")])
     return trades.select(
         "trade_id", "taker", "maker", *TERMS, "taker_fee", "maker_fee", utc_day().alias("trade_date")
     )
@@ -42,10 +42,12 @@ def absorb_sides(trades: Table, batch: DataFrame) -> None:
         trades.replace(match_sides(batch))
         return
     trade_ids = batch.select("trade_id").distinct()
-    touched = trades.partitions_of(stored_matches(trades, trade_ids, ["trade_id"]))
+    nearby = rows_in_key_range(trades, batch, "trade_id")
+    touched = trades.partitions_of(lookup(nearby, trade_ids, ["trade_id"], "left_semi"))
     stored = trades.read(touched)
-    rematched = match_sides(stack([batch, _sides_of(stored.join(trade_ids, "trade_id", "left_semi"))]))
-    trades.replace_partitions(stack([rematched, stored.join(trade_ids, "trade_id", "left_anti")]), touched)
+    reopened, others = (lookup(stored, trade_ids, ["trade_id"], how) for how in ("left_semi", "left_anti"))
+    rematched = match_sides(stack([batch, _sides_of(reopened)]))
+    trades.replace_partitions(stack([rematched, others]), touched)
 
 
 def _sides_of(trades: DataFrame) -> DataFrame:
