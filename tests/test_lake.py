@@ -82,6 +82,14 @@ def test_rows_kept_both_globally_and_by_venue_are_read_once(spark, tmp_path):
         assert values(read_dataset(spark, Source(str(tmp_path), dexes), "candles"), "dex") == dexes
 
 
+def test_lake_with_one_form_of_the_fills_serves_the_others(spark, lake, tmp_path):
+    assert values(read_dataset(spark, lake, "fills"), "trade_id") == [1, 1, 2, 3]
+    raw = arrow("fills", [fill(1, "a", twap_id=5), fill(2, "a"), fill(3, "a", asset_class="spot")])
+    write_file(tmp_path / "raw/global/fills/raw/date=2026-03-01/fills.parquet", raw, ("date",))
+    assert values(read_dataset(spark, tmp_path / "raw", "perp_fills", "twap_fills"), "trade_id") == [1]
+    assert values(read_dataset(spark, tmp_path / "raw", "spot_fills"), "trade_id") == [3]
+
+
 def test_snapshot_time_comes_from_the_file_name(spark, lake):
     snapshots = read_snapshots(spark, lake, "perp_snapshots").where("user = 'a'")
     assert values(snapshots, "block_number", "snapshot_ms") == [(9, 2000), (None, None)]
@@ -157,6 +165,14 @@ def test_mirror_copies_only_new_files(spark, lake, tmp_path):
     assert values(fills, "date", "row_count", "copied_in_run") == [(day("2026-03-01"), 2, 2), (day("2026-03-03"), 2, 1)]
 
 
+def test_mirror_of_one_venue_with_files_too_large_to_pack(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr("tradelake.sources.mirror.SMALL_FILE_BYTES", 0)
+    east = Source(str(lake), ["east"])
+    assert mirror(spark, east, str(tmp_path / "copy")) == 3
+    for name in ("perp_fills", "order_books"):
+        assert_same(read_dataset(spark, tmp_path / "copy", name), read_dataset(spark, east, name))
+
+
 @pytest.mark.parametrize("moves", [0, 3, 5])
 def test_mirror_resumes_after_an_interruption(spark, lake, tmp_path, interrupt, moves):
     copy = str(tmp_path / "copy")

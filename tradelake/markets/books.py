@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.money import AMOUNT, PRODUCT, exact_product
 from tradelake.functions.names import book_coin
 from tradelake.functions.quotes import best_price, best_quote, mid_price, numbers, spread
-from tradelake.operators.rows import BOOK_KEY, unique_books
+from tradelake.operators.rows import unique_books
 
 SIDES = ("bids", "asks")
 

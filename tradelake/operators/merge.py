@@ -1,6 +1,6 @@
 """Upserts, and following a changed model, for frames and for stored tables."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -49,18 +49,16 @@ def rows_in_key_range(table: Table, batch: DataFrame, key: str) -> DataFrame:
     return table.read().where(F.col(key).between(lowest, highest))
 
 
-def merge_into(
-    table: Table, batch: DataFrame, keys: Sequence[str], notes: Mapping[str, int] | None = None
-) -> None:
+def merge_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Upsert a batch into a partitioned table, first bringing the table to the batch's columns.
 
     Only partitions that hold one of the batch's keys are rewritten, so a row may move to another
     partition, and new rows cost no more than an append. Merging a batch again changes nothing.
     """
     if table.is_empty():
-        table.replace(batch, notes)
+        table.replace(batch)
         return
     if any(column_changes(table.schema(), batch.schema)):
         table.replace(sync_columns(table.read(), batch.schema))
     touched = table.partitions_of(rows_in_key_range(table, batch, keys[0]).join(batch, list(keys), "left_semi"))
-    table.replace_partitions(upsert(table.read(touched), batch, keys), touched, notes)
+    table.replace_partitions(upsert(table.read(touched), batch, keys), touched)

@@ -31,10 +31,10 @@ def apply_revisions(revisions: DataFrame, fills: Table, quarantine: Table) -> No
 
     A stored revision yields only to a newer one, so batches may be repeated or come in any order.
     """
-    judged = revisions.withColumn("reason", rejection_reason())
-    merge_into(quarantine, judged.where(F.col("reason").isNotNull()).distinct(), ["revision_id"])
+    screened = revisions.withColumn("reason", rejection_reason())
+    merge_into(quarantine, screened.where(F.col("reason").isNotNull()).distinct(), ["revision_id"])
 
-    sound = _stored_form(judged.where(F.col("reason").isNull()))
+    sound = _stored_form(screened.where(F.col("reason").isNull()))
     applied = fills.read().select(*STAGED_FILL_KEY, F.col("revision_id").alias("applied_id")).dropna()
     winners = durable(
         latest_per_key(sound, STAGED_FILL_KEY, F.col("revision_id"))

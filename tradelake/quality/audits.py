@@ -60,7 +60,7 @@ def position_continuity(fills: DataFrame) -> DataFrame:
 
 def book_integrity(books: DataFrame) -> DataFrame:
     """Per market and day folder, the malformed order books and the gaps in the one-minute cadence."""
-    judged = unique_books(
+    flagged = unique_books(
         books,
         "date",
         ((F.size("bids.px") == 0) | (F.size("asks.px") == 0)).alias("empty_side"),
@@ -68,7 +68,7 @@ def book_integrity(books: DataFrame) -> DataFrame:
         (_stalls(F.reverse(numbers("bids.px"))) | _stalls(numbers("asks.px"))).alias("unsorted"),
     ).withColumns({"coin": book_coin(), "captured_at": F.timestamp_millis("block_time_ms")})
     keys = ["dex", "coin", "date"]
-    linked = over_time(judged, keys, ["captured_at"], HOUR, previous_ms=before(F.max, F.col("block_time_ms")))
+    linked = over_time(flagged, keys, ["captured_at"], HOUR, previous_ms=before(F.max, F.col("block_time_ms")))
     minute, previous_minute = (F.floor(F.col(ms) / (MINUTE // MILLISECOND)) for ms in ("block_time_ms", "previous_ms"))
     return linked.groupBy(*keys).agg(
         F.count("*").alias("snapshots"),

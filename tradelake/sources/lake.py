@@ -14,6 +14,8 @@ from tradelake.sources.files import Folder, load_paths
 
 # Spark starts the name of every file that it writes with this.
 _WRITTEN_BY_SPARK = "part-"
+# The most parts that a path below the root has, as in by_dex/{dex}/fills/perp/all/{day}/{file}.
+_DEEPEST_FILE = 7
 
 
 class Location(NamedTuple):
@@ -34,7 +36,7 @@ class Lake:
     def exists(self) -> bool:
         """Whether the root is a lake: a folder that holds a lake's folders, or nothing yet."""
         names = self.files.names("")
-        return "global" in names or "by_dex" in names if names else self.files.exists()
+        return "global" in names or "by_dex" in names or (not names and self.files.exists())
 
     def dexes(self) -> list[str]:
         """The selected venues that have a folder."""
@@ -55,12 +57,16 @@ class Lake:
         return [self.files.url(f"{folder}/date={day}") for day in selected]
 
     def all_day_folders(self, datasets: Sequence[str]) -> list[str]:
-        """The selected day folders of the named datasets, in all their subsets and locations."""
+        """The selected day folders of the named datasets, in all their subsets.
+
+        A choice of venues leaves out the global folders, whose files mix all venues.
+        """
         return [
             day
             for dataset in map(find_dataset, datasets)
             for subset in dataset.subsets
             for location in self.locations(dataset, subset)
+            if location.dex or self.source.dexes is None
             for day in self.day_folders(location.folder)
         ]
 
@@ -100,7 +106,12 @@ def unescaped(url_part: Column) -> Column:
     return F.url_decode(F.replace(url_part, F.lit("+"), F.lit("%2B")))
 
 
-def place_in_lake(path: Column) -> dict[str, Column]:
-    """The ``folder`` and ``date`` that the full path of a lake file spells."""
-    pattern = r".*/((?:global/(?:fills|candles|snapshots)|by_dex)/.+)/date=([0-9-]+)/[^/]+$"
-    return {"folder": F.regexp_extract(path, pattern, 1), "date": F.regexp_extract(path, pattern, 2).cast("date")}
+def place_in_lake() -> dict[str, Column]:
+    """The ``folder`` and ``date`` in the path of a scanned row's file.
+
+    This runs for every row, so the path is cut down to its last parts before any pattern is matched.
+    """
+    day_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    above = F.substring_index(F.substring_index("_metadata.file_path", "/", -_DEEPEST_FILE), "/date=", 1)
+    folder = F.regexp_extract(above, "(?:^|/)((?:global/(?:fills|candles|snapshots)|by_dex)/.+)", 1)
+    return {"folder": unescaped(folder), "date": F.substring_index(day_folder, "=", -1).cast("date")}

@@ -6,6 +6,7 @@ readers look for it first.
 """
 
 from collections.abc import Sequence
+from statistics import mean
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,10 @@ from tradelake.sources.publish import publish
 from tradelake.sources.table import Table
 
 _FILE_IDENTITY = ["folder", "date", "file_name", "length"]
+_LISTING = "dataset string, path string, folder string, date date, file_name string, length long"
+
+# Files that are smaller than this on average are worth a shuffle that packs them together.
+SMALL_FILE_BYTES = 8 * 1024 * 1024
 
 
 def ledger(spark: SparkSession, target: str) -> Table:
@@ -39,7 +44,7 @@ def mirror(spark: SparkSession, source: SourceLike, target: str, datasets: Seque
 
     # Only the names of the new files are collected, which Spark needs anyway to plan their scan.
     by_dataset: dict[str, list[Row]] = {}
-    for file in new.select("dataset", "folder", "date", "path").collect():
+    for file in new.collect():
         by_dataset.setdefault(file.dataset, []).append(file)
     in_parallel(spark, lambda files: _copy(spark, files, target), by_dataset.values())
     copied.append(new.select("dataset", *_FILE_IDENTITY, F.lit(copied.version().number + 1).cast("long").alias("run")))
@@ -48,24 +53,21 @@ def mirror(spark: SparkSession, source: SourceLike, target: str, datasets: Seque
 
 def _list_files(lake: Lake, dataset: str) -> DataFrame:
     """A dataset's files, listed by the executors and left unopened."""
-    if days := lake.all_day_folders([dataset]):
-        files = load_paths(lake.spark, days, "binaryFile", recursiveFileLookup=True)
-    else:
-        files = no_rows(lake.spark, StructType().add("path", "string").add("length", "long"))
-    return files.select("path", "length").withColumns(
-        {"dataset": F.lit(dataset), "file_name": F.substring_index("path", "/", -1), **place_in_lake(F.col("path"))}
-    )
+    days = lake.all_day_folders([dataset])
+    if not days:
+        return no_rows(lake.spark, StructType.fromDDL(_LISTING))
+    files = load_paths(lake.spark, days, "binaryFile", recursiveFileLookup=True)
+    described = {"dataset": F.lit(dataset), "file_name": unescaped(F.col("_metadata.file_name")), **place_in_lake()}
+    return files.withColumns(described).select("dataset", "path", *_FILE_IDENTITY)
 
 
 def _copy(spark: SparkSession, files: Sequence[Row], target: str) -> None:
     """Copy files of one dataset with all their columns, also those that no schema declares."""
     rows = load_paths(spark, (file.path for file in files), mergeSchema=True, recursiveFileLookup=True)
     name = unescaped(F.col("_metadata.file_name"))
-    origin = {
-        "file_name": F.coalesce("file_name", name) if "file_name" in rows.columns else name,
-        **place_in_lake(unescaped(F.col("_metadata.file_path"))),
-    }
+    origin = {"file_name": F.coalesce("file_name", name) if "file_name" in rows.columns else name, **place_in_lake()}
     copy = Folder(spark, target)
     stored = {f"{folder}/{day}" for folder in {file.folder for file in files} for day in copy.names(folder)}
     present = stored & {f"{file.folder}/date={file.date}" for file in files}
-    publish(rows.withColumns(origin), target, [copy.url(day) for day in sorted(present)])
+    small = mean(file.length for file in files) < SMALL_FILE_BYTES
+    publish(rows.withColumns(origin), target, [copy.url(day) for day in sorted(present)], regroup=small)

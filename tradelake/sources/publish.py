@@ -12,7 +12,7 @@ from tradelake.operators.rows import no_rows
 from tradelake.session import in_parallel
 from tradelake.sources.catalog import DATASETS, FILL_DATASETS, Source
 from tradelake.sources.files import Folder, load_paths
-from tradelake.sources.lake import Lake, place_in_lake, unescaped
+from tradelake.sources.lake import Lake, place_in_lake
 
 PLACE = ["folder", "date"]
 
@@ -20,23 +20,25 @@ PLACE = ["folder", "date"]
 def read_placed(spark: SparkSession, day_folders: Sequence[str], schema: StructType) -> DataFrame:
     """The rows of any day folders of a lake in one scan, with the ``folder`` and ``date`` they lie in."""
     if not day_folders:
-        return no_rows(spark, schema).withColumns(place_in_lake(F.lit(None).cast("string")))
-    rows = load_paths(spark, day_folders, schema=schema, recursiveFileLookup=True)
-    return rows.withColumns(place_in_lake(unescaped(F.col("_metadata.file_path"))))
+        return no_rows(spark, schema).withColumn("folder", F.lit(""))
+    return load_paths(spark, day_folders, schema=schema, recursiveFileLookup=True).withColumns(place_in_lake())
 
 
-def publish(rows: DataFrame, root: str, present: Sequence[str] = ()) -> None:
+def publish(rows: DataFrame, root: str, present: Sequence[str] = (), regroup: bool = True) -> None:
     """Add rows to the lake at ``root``, each under ``<folder>/date=<date>`` as its own columns say.
 
     One Spark job writes all folders in a hidden place, from where finished files are moved in. Rows
     that the ``present`` day folders already hold are left out, so an interrupted call can be repeated.
+    ``regroup`` shuffles the rows into evenly sized files, which rows read from such files do not need.
     """
     spark = rows.sparkSession
     if present:
         rows = rows.exceptAll(read_placed(spark, present, rows.schema))
+    if regroup:
+        rows = rows.hint("rebalance", *PLACE)
     lake = Folder(spark, root)
     with lake.staging() as staging:
-        rows.hint("rebalance", *PLACE).write.partitionBy(*PLACE).parquet(lake.url(f"{staging}/rows"))
+        rows.write.partitionBy(*PLACE).parquet(lake.url(f"{staging}/rows"))
 
         def move_in(partition: str) -> None:
             _merge_folder(lake, f"{staging}/rows/{partition}", unquote(partition.removeprefix("folder=")))

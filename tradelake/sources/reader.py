@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.fills import subset_rules
 from tradelake.functions.names import book_coin, dex_of_market, snapshot_block, snapshot_millis
-from tradelake.sources.catalog import DATASETS, Source, SourceLike, find_dataset
+from tradelake.operators.rows import stack
+from tradelake.sources.catalog import DATASETS, FILL_DATASETS, Dataset, Source, SourceLike, find_dataset
 from tradelake.sources.lake import Lake
 
 
@@ -28,13 +29,13 @@ def read_dataset(
     lake = Lake(spark, source)
     table = "fills.parquet" if dataset.asset_class else f"{name}.parquet"
     if lake.files.exists(table):
-        rows = spark.read.schema(source.schema(dataset)).parquet(lake.files.url(table))
-        if dataset.asset_class:
-            rows = rows.where(subset_rules(dataset.asset_class)[subset])
-    elif lake.exists():
-        rows = lake.scan(dataset, subset, file_names)
-    else:
+        rows = _subset(spark.read.schema(source.schema(dataset)).parquet(lake.files.url(table)), dataset, subset)
+    elif not lake.exists():
         raise FileNotFoundError(f"{source.root} is no lake and holds no {table}")
+    elif name in FILL_DATASETS and not lake.locations(dataset):
+        rows = _fills_from_other_folders(lake, dataset, subset)
+    else:
+        rows = lake.scan(dataset, subset, file_names)
     if file_names is not None:
         rows = rows.where(F.col("file_name").isin(list(file_names)))
     return _narrow(rows, source)
@@ -66,6 +67,17 @@ def read_books(spark: SparkSession, source: SourceLike, coins: str | Sequence[st
     return read_dataset(spark, source, "order_books", file_names=file_names).withColumn("coin", book_coin())
 
 
+def _subset(rows: DataFrame, dataset: Dataset, subset: str) -> DataFrame:
+    return rows.where(subset_rules(dataset.asset_class)[subset]) if dataset.asset_class else rows
+
+
+def _fills_from_other_folders(lake: Lake, dataset: Dataset, subset: str) -> DataFrame:
+    """A partial lake may hold only the raw fills, or only their split by asset class."""
+    if dataset.asset_class:
+        return _subset(lake.scan(DATASETS["fills"]), dataset, subset)
+    return stack(lake.scan(DATASETS[name]) for name in ("spot_fills", "perp_fills"))
+
+
 def _narrow(rows: DataFrame, source: Source) -> DataFrame:
     """Keep the source's days and venues. Token balances belong to no venue and all stay."""
     if source.first_day:

@@ -45,17 +45,20 @@ class Table:
         self.spark = spark
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
+        self._newest = max((int(name.removesuffix(".json")) for name in self._folder.names("_versions")), default=0)
 
     def version(self, number: int | None = None) -> Version:
         """The numbered or else the newest version. Version 0 is the table before its first write."""
         if number is None:
-            names = self._folder.names("_versions")
-            number = int(names[-1].removesuffix(".json")) if names else 0
+            number = self._newest
+            while self._folder.exists(_version_file(number + 1)):
+                number += 1
+            self._newest = number
         return Version(**json.loads(self._folder.read_text(_version_file(number)))) if number else Version()
 
     def exists(self) -> bool:
         """Whether the table has ever been written."""
-        return bool(self._folder.names("_versions"))
+        return self.version().number > 0
 
     def is_empty(self) -> bool:
         """Whether the table is missing or has no partitions."""
@@ -79,13 +82,13 @@ class Table:
         folders = self._added(version, since)
         return self._scan(version, folders if partitions is None else _holding(folders, partitions))
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> None:
+    def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, self.version(), [], notes)
+        self._write(rows, self.version(), kept=[], notes=None)
 
-    def append(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> None:
+    def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
-        self.replace_partitions(rows, [], notes)
+        self.replace_partitions(rows, [])
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable, notes: Mapping[str, int] | None = None
@@ -96,7 +99,7 @@ class Table:
         self._write(rows, version, [folder for folder in version.folders if folder not in retired], notes)
 
     def unused_folders(self) -> list[str]:
-        """Folders of older versions and of interrupted writes, for a retention policy to expire."""
+        """Folders of older versions and of unfinished writes, which may be expired while no job runs."""
         used = set(self.version().folders)
         loads = [load for load in self._folder.names("") if load.startswith("load=")]
         written = [folder for load in loads for folder in self._partition_folders(load) or [load]]
