@@ -50,24 +50,26 @@ class Lake:
             found += [Location(dataset.dex_folder.format(dex=dex, subset=subset), dex) for dex in self.dexes()]
         return [location for location in found if self.files.exists(location.folder)]
 
-    def day_folders(self, folder: str) -> list[str]:
-        """The full paths of a folder's selected days. Other days are never listed or opened."""
-        days = (name.removeprefix("date=") for name in self.files.names(folder) if name.startswith("date="))
-        selected = (day for day in days if self.source.covers(date.fromisoformat(day)))
-        return [self.files.url(f"{folder}/date={day}") for day in selected]
-
-    def all_day_folders(self, datasets: Sequence[str]) -> list[str]:
-        """The selected day folders of the named datasets, in all their subsets.
+    def folders(self, datasets: Sequence[str]) -> dict[str, str]:
+        """The folders of the named datasets in all their subsets, each with its dataset's name.
 
         A choice of venues leaves out the global folders, whose files mix all venues.
         """
-        return [
-            day
-            for dataset in map(find_dataset, datasets)
-            for subset in dataset.subsets
-            for location in self.locations(dataset, subset)
+        return {
+            location.folder: name
+            for name in datasets
+            for subset in find_dataset(name).subsets
+            for location in self.locations(find_dataset(name), subset)
             if location.dex or self.source.dexes is None
-            for day in self.day_folders(location.folder)
+        }
+
+    def day_folders(self, *folders: str) -> list[str]:
+        """The full paths of the selected days in some folders. Other days are never listed or opened."""
+        return [
+            self.files.url(f"{folder}/{name}")
+            for folder in folders
+            for name in self.files.names(folder)
+            if name.startswith("date=") and self.source.covers(date.fromisoformat(name.removeprefix("date=")))
         ]
 
     def scan(self, dataset: Dataset, subset: str = "all", file_names: Sequence[str] | None = None) -> DataFrame:

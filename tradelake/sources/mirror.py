@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelake.operators.rows import no_rows, stack
+from tradelake.operators.rows import no_rows
 from tradelake.session import durable, in_parallel
 from tradelake.sources.catalog import DATASETS, Source, SourceLike
 from tradelake.sources.files import Folder, load_paths
@@ -39,7 +39,7 @@ def mirror(spark: SparkSession, source: SourceLike, target: str, datasets: Seque
     are in place, so the run after an interruption takes them up again and adds the missing rows.
     """
     lake, copied = Lake(spark, Source.of(source)), ledger(spark, target)
-    new = stack(in_parallel(spark, lambda dataset: _list_files(lake, dataset), datasets))
+    new = _list_files(lake, datasets)
     new = durable(new if copied.is_empty() else new.join(copied.read(), _FILE_IDENTITY, "left_anti"))
 
     # Only the names of the new files are collected, which Spark needs anyway to plan their scan.
@@ -51,13 +51,16 @@ def mirror(spark: SparkSession, source: SourceLike, target: str, datasets: Seque
     return sum(map(len, by_dataset.values()))
 
 
-def _list_files(lake: Lake, dataset: str) -> DataFrame:
-    """A dataset's files, listed by the executors and left unopened."""
-    days = lake.all_day_folders([dataset])
+def _list_files(lake: Lake, datasets: Sequence[str]) -> DataFrame:
+    """The datasets' files, listed by the executors and left unopened."""
+    folders = lake.folders(datasets)
+    days = lake.day_folders(*folders)
     if not days:
         return no_rows(lake.spark, StructType.fromDDL(_LISTING))
     files = load_paths(lake.spark, days, "binaryFile", recursiveFileLookup=True)
-    described = {"dataset": F.lit(dataset), "file_name": unescaped(F.col("_metadata.file_name")), **place_in_lake()}
+    place = place_in_lake()
+    dataset = F.map_from_arrays(F.lit(list(folders)), F.lit(list(folders.values())))[place["folder"]]
+    described = {"dataset": dataset, "file_name": unescaped(F.col("_metadata.file_name")), **place}
     return files.withColumns(described).select("dataset", "path", *_FILE_IDENTITY)
 
 

@@ -57,7 +57,7 @@ def route_fills(fills: DataFrame) -> DataFrame:
 
 def published_fills(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
     """The rows of all fill folders of a lake, with their ``folder``."""
-    return read_placed(spark, Lake(spark, Source(root)).all_day_folders(FILL_DATASETS), schema)
+    return read_placed(spark, _fill_day_folders(spark, root), schema)
 
 
 def publish_fills(fills: DataFrame, root: str) -> None:
@@ -65,11 +65,16 @@ def publish_fills(fills: DataFrame, root: str) -> None:
 
     Only days that are both in ``fills`` and in the lake are read back, to leave out what is there.
     """
-    existing = Lake(fills.sparkSession, Source(root)).all_day_folders(FILL_DATASETS)
+    existing = _fill_day_folders(fills.sparkSession, root)
     days = {f"date={day}" for (day,) in fills.select("date").distinct().collect()} if existing else set()
     publish(route_fills(fills), root, [folder for folder in existing if folder.rpartition("/")[2] in days])
 
 
+def _fill_day_folders(spark: SparkSession, root: str) -> list[str]:
+    lake = Lake(spark, Source(root))
+    return lake.day_folders(*lake.folders(FILL_DATASETS))
+
+
 def _folder_name(template: str, subset: str) -> Column:
     return F.replace(F.lit(template.replace("{subset}", subset)), F.lit("{dex}"), F.col("dex"))
 
