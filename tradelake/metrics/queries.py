@@ -13,7 +13,7 @@ from tradelake.metrics.definitions import fills_view, retention_view, traders_vi
 from tradelake.metrics.view import MetricsView, TimeRange
 from tradelake.models.cohorts import cohort_retention
 from tradelake.models.staging import conform_fills, stage_fills
-from tradelake.models.traders import trader_daily, trader_lifetimes, trader_summary
+from tradelake.models.traders import trader_daily, trader_lifetimes, trader_summary, with_volume_percentile
 from tradelake.operators.rows import stack
 from tradelake.plans.warehouse import Warehouse
 from tradelake.session import durable, new_folder
@@ -102,7 +102,8 @@ def traders_by_volume_tier(
     spark: SparkSession, source: SourceLike, time_range: TimeRange = LAST_30_DAYS
 ) -> DataFrame:
     """How the traders who started in the range spread over the volume tiers of all traders."""
-    return widgets.traders_by_volume_tier(traders_view(trader_summary(_daily(spark, source))), time_range)
+    volumes = trader_lifetimes(_daily(spark, source)).select("trader", "first_trade_date", "lifetime_volume_usd")
+    return widgets.traders_by_volume_tier(traders_view(with_volume_percentile(volumes)), time_range)
 
 
 def traders_by_pnl_cohort(

@@ -1,6 +1,7 @@
 """The metrics and widgets in plain SQL (DuckDB dialect), with which the tests compare the jobs."""
 
-from tradelake.plans.sql import WAREHOUSE_SQL
+from tradelake.functions.tiers import PNL_COHORTS, VOLUME_TIERS
+from tradelake.plans.sql import WAREHOUSE_SQL, tier_case
 from tradelake.sources.sql import UNIQUE_PERP_FILLS_SQL
 
 _LAST_30_DAYS = "BETWEEN DATE '2026-04-04' AND DATE '2026-05-03'"
@@ -14,10 +15,10 @@ count(*) FILTER (is_liquidation) AS total_liquidations
 
 _TIERED_TRADERS = f"""
 {WAREHOUSE_SQL}
-SELECT *, 1 + len([p FOR p IN [50, 90, 99] IF volume_percentile >= p]) AS tier_order,
-       ['Low (<50%)', 'Mid (50–90%)', 'Top 10%', 'Top 1%'][tier_order] AS volume_tier,
-       1 + len([b FOR b IN [-10000, -1000, 0, 1000, 10000] IF lifetime_pnl >= b]) AS band_order,
-       ['< -10k', '-10k to -1k', '-1k to 0', '0 to 1k', '1k to 10k', '>= 10k'][band_order] AS pnl_cohort
+SELECT *, {tier_case("volume_percentile", VOLUME_TIERS)} AS volume_tier,
+       1 + len([p FOR p IN [50, 90, 99] IF volume_percentile >= p]) AS tier_order,
+       {tier_case("lifetime_pnl", PNL_COHORTS)} AS pnl_cohort,
+       1 + len([b FOR b IN [-10000, -1000, 0, 1000, 10000] IF lifetime_pnl >= b]) AS band_order
 FROM trader_summary
 """
 

@@ -45,7 +45,7 @@ def trader_lifetimes(daily: DataFrame) -> DataFrame:
     return daily.groupBy("trader").agg(
         monday_of(F.min("trade_date")).alias("cohort_week"),
         F.min("trade_date").alias("first_trade_date"),
-        F.countDistinct("trade_date").alias("active_days"),
+        F.size(F.collect_set("trade_date")).cast("long").alias("active_days"),
         F.sum("trade_count").alias("total_trades"),
         F.sum("volume_usd").alias("lifetime_volume_usd"),
         F.sum("realized_pnl").alias("lifetime_pnl"),
@@ -68,9 +68,9 @@ def trader_summary(daily: DataFrame) -> DataFrame:
     return with_volume_percentile(trader_lifetimes(daily))
 
 
-def pnl_distribution(daily: DataFrame) -> DataFrame:
-    """Winners and losers by tier of lifetime profit before fees."""
-    traders = daily.groupBy("trader").agg(
+def pnl_distribution(activity: DataFrame) -> DataFrame:
+    """Winners and losers by tier of lifetime profit before fees, from daily rows or staged fills."""
+    traders = activity.groupBy("trader").agg(
         F.sum("realized_pnl").alias("pnl"), F.sum("volume_usd").alias("volume_usd")
     )
     return traders.groupBy(pnl_bucket(F.col("pnl")).alias("pnl_bucket")).agg(

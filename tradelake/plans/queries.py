@@ -124,7 +124,7 @@ def cohort_value(spark: SparkSession, source: SourceLike, target: str | None = N
 
 def pnl_distribution(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
     """Winners and losers by tier of lifetime perp profit."""
-    stored = materialize(traders.pnl_distribution(_daily(spark, source)), target)
+    stored = materialize(traders.pnl_distribution(_staged(spark, source)), target)
     return as_doubles(stored).orderBy(F.desc("avg_pnl"))
 
 
@@ -140,8 +140,12 @@ def open_interest(
     return materialize(positions.open_interest(staging.stage_positions(snapshots)), target)
 
 
+def _staged(spark: SparkSession, source: SourceLike) -> DataFrame:
+    return staging.stage_fills(read_dataset(spark, source, "perp_fills"))
+
+
 def _daily(spark: SparkSession, source: SourceLike) -> DataFrame:
-    return traders.trader_daily(staging.stage_fills(read_dataset(spark, source, "perp_fills")))
+    return traders.trader_daily(_staged(spark, source))
 
 
 def _activity(spark: SparkSession, source: SourceLike) -> DataFrame:

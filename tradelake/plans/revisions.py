@@ -9,6 +9,7 @@ from tradelake.functions.utc import utc_day
 from tradelake.models.staging import STAGED_FILL_KEY
 from tradelake.operators.merge import merge_into
 from tradelake.operators.ranking import latest_per_key
+from tradelake.operators.rows import FILL_KEY, one_per_key
 from tradelake.session import durable
 from tradelake.sources.table import Table
 
@@ -17,7 +18,7 @@ REQUIRED_COLUMNS = ("trade_id", "address", "timestamp")
 
 def unrevised_fills(fills: DataFrame) -> DataFrame:
     """Raw fills as the table that revisions are merged into, each once."""
-    return _stored_form(fills.withColumn("revision_id", F.lit(None).cast("long"))).distinct()
+    return _stored_form(one_per_key(fills, FILL_KEY).withColumn("revision_id", F.lit(None).cast("long")))
 
 
 def rejection_reason() -> Column:

@@ -1,9 +1,22 @@
 """The warehouse's tables in plain SQL (DuckDB dialect), with which the tests compare the jobs."""
 
+from collections.abc import Sequence
+from operator import eq, ge, gt, lt
+
+from tradelake.functions.tiers import PNL_BUCKETS, Tier
 from tradelake.sources.sql import DAILY_POSITIONS_SQL, UNIQUE_PERP_FILLS_SQL
 
+
+def tier_case(value: str, tiers: Sequence[Tier]) -> str:
+    """An expression for the label of the first tier that a value earns."""
+    signs = {eq: "=", ge: ">=", gt: ">", lt: "<"}
+    *tested, rest = tiers
+    branches = " ".join(f"WHEN {value} {signs[tier.compare]} {tier.bound} THEN '{tier.label}'" for tier in tested)
+    return f"CASE {branches} ELSE '{rest.label}' END"
+
+
 # The eight tables, given the perp fills that were "loaded" and the daily positions that were "visible".
-_TABLES_SQL = """
+_TABLES_SQL = f"""
 stage_fills AS (
     SELECT trade_id, tx_hash, address AS trader, coin, base_symbol, quote_symbol, side, direction,
            price::DOUBLE AS price, size::DOUBLE AS size, value::DOUBLE AS volume_usd,
@@ -56,10 +69,7 @@ cohort_retention AS (
     GROUP BY 1, 2
 ),
 pnl_distribution AS (
-    SELECT ['Big loser    (<-$1k)', 'Loser        (-$100–-$1k)', 'Small loser   ($0–-$100)', 'Breakeven',
-            'Small winner  ($0–$100)', 'Winner       ($100–$1k)', 'Big winner   (>$1k)'
-           ][1 + list_sum([pnl > -1000, pnl > -100, pnl >= 0, pnl > 0, pnl > 100, pnl > 1000]::INT[])::INT]
-               AS pnl_bucket,
+    SELECT {tier_case("pnl", PNL_BUCKETS)} AS pnl_bucket,
            count(*) AS trader_count, sum(volume)::DOUBLE AS bucket_volume_usd, avg(pnl) AS avg_pnl,
            min(pnl)::DOUBLE AS min_pnl, max(pnl)::DOUBLE AS max_pnl
     FROM lifetimes GROUP BY 1

@@ -8,12 +8,12 @@ readers look for it first.
 from collections.abc import Sequence
 from statistics import mean
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelake.operators.rows import no_rows
-from tradelake.session import durable, in_parallel
+from tradelake.session import durable_with_totals, in_parallel
 from tradelake.sources.catalog import DATASETS, Source, SourceLike
 from tradelake.sources.files import Folder, load_paths
 from tradelake.sources.lake import Lake, place_in_lake, unescaped
@@ -39,16 +39,27 @@ def mirror(spark: SparkSession, source: SourceLike, target: str, datasets: Seque
     are in place, so the run after an interruption takes them up again and adds the missing rows.
     """
     lake, copied = Lake(spark, Source.of(source)), ledger(spark, target)
-    new = _list_files(lake, datasets)
-    new = durable(new if copied.is_empty() else new.join(copied.read(), _FILE_IDENTITY, "left_anti"))
-
-    # Only the names of the new files are collected, which Spark needs anyway to plan their scan.
+    new, (count,) = durable_with_totals(_new_files(_list_files(lake, datasets), copied), F.count("*"))
     by_dataset: dict[str, list[Row]] = {}
-    for file in new.collect():
-        by_dataset.setdefault(file.dataset, []).append(file)
-    in_parallel(spark, lambda files: _copy(spark, files, target), by_dataset.values())
+    for part in new.groupBy("dataset", "folder", "date", "path").agg(F.avg("length").alias("length")).collect():
+        by_dataset.setdefault(part.dataset, []).append(part)
+    in_parallel(spark, lambda parts: _copy(spark, parts, target), by_dataset.values())
     copied.append(new.select("dataset", *_FILE_IDENTITY, F.lit(copied.version().number + 1).cast("long").alias("run")))
-    return sum(map(len, by_dataset.values()))
+    return count or 0
+
+
+def _new_files(listed: DataFrame, copied: Table) -> DataFrame:
+    """The files that the ledger lacks, each with the ``path`` through which to read it.
+
+    That is its day folder if all of the folder is new, so the paths grow with the days and not the files.
+    """
+    if copied.is_empty():
+        known = listed.withColumn("run", F.lit(None))
+    else:
+        known = listed.join(copied.read().drop("dataset"), _FILE_IDENTITY, "left")
+    all_new = F.count("run").over(Window.partitionBy("folder", "date")) == 0
+    path = F.when(all_new, F.regexp_replace("path", "/[^/]+$", "")).otherwise(F.col("path"))
+    return known.withColumn("path", path).where(F.col("run").isNull()).drop("run")
 
 
 def _list_files(lake: Lake, datasets: Sequence[str]) -> DataFrame:
@@ -64,13 +75,13 @@ def _list_files(lake: Lake, datasets: Sequence[str]) -> DataFrame:
     return files.withColumns(described).select("dataset", "path", *_FILE_IDENTITY)
 
 
-def _copy(spark: SparkSession, files: Sequence[Row], target: str) -> None:
-    """Copy files of one dataset with all their columns, also those that no schema declares."""
-    rows = load_paths(spark, (file.path for file in files), mergeSchema=True, recursiveFileLookup=True)
+def _copy(spark: SparkSession, parts: Sequence[Row], target: str) -> None:
+    """Copy day folders or files of one dataset with all their columns, also those that no schema declares."""
+    rows = load_paths(spark, (part.path for part in parts), mergeSchema=True, recursiveFileLookup=True)
     name = unescaped(F.col("_metadata.file_name"))
     origin = {"file_name": F.coalesce("file_name", name) if "file_name" in rows.columns else name, **place_in_lake()}
     copy = Folder(spark, target)
-    stored = {f"{folder}/{day}" for folder in {file.folder for file in files} for day in copy.names(folder)}
-    present = stored & {f"{file.folder}/date={file.date}" for file in files}
-    small = mean(file.length for file in files) < SMALL_FILE_BYTES
+    stored = {f"{folder}/{day}" for folder in {part.folder for part in parts} for day in copy.names(folder)}
+    present = stored & {f"{part.folder}/date={part.date}" for part in parts}
+    small = mean(part.length for part in parts) < SMALL_FILE_BYTES
     publish(rows.withColumns(origin), target, [copy.url(day) for day in sorted(present)], regroup=small)
