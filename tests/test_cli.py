@@ -44,6 +44,12 @@ def test_stale_source_fails_the_freshness_command(tmp_path, capsys):
     assert "error" in capsys.readouterr().out
 
 
+def test_missing_source_is_a_usage_error(tmp_path, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        run("freshness", tmp_path / "nowhere")
+    assert "is no lake" in capsys.readouterr().err
+
+
 def test_mirror_feeds_a_stream(spark, tmp_path, capsys):
     fills = arrow("fills", trade(1, "a", "b"))
     write_file(tmp_path / "lake/global/fills/raw/date=2026-04-06/fills.parquet", fills, without=("date",))

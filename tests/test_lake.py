@@ -90,6 +90,11 @@ def test_lake_with_one_form_of_the_fills_serves_the_others(spark, lake, tmp_path
     assert values(read_dataset(spark, tmp_path / "raw", "spot_fills"), "trade_id") == [3]
 
 
+def test_subset_that_no_venue_keeps_is_taken_from_all_perp_fills(spark, tmp_path):
+    write_fills(tmp_path, "core", "2026-03-01", [fill(1, "a", is_liquidation=True), fill(2, "a")])
+    assert values(read_dataset(spark, tmp_path, "perp_fills", "liquidations"), "trade_id") == [1]
+
+
 def test_snapshot_time_comes_from_the_file_name(spark, lake):
     snapshots = read_snapshots(spark, lake, "perp_snapshots").where("user = 'a'")
     assert values(snapshots, "block_number", "snapshot_ms") == [(9, 2000), (None, None)]

@@ -32,11 +32,23 @@ from tradelake.streaming.runner import arriving_fills
 
 SHOWN_ROWS = 40
 
+
+def seconds(text: str) -> timedelta:
+    """A length of time from a number of seconds."""
+    return timedelta(seconds=float(text))
+
+
+def day_range(text: str) -> TimeRange:
+    """A range of days from text such as '2026-04-04..2026-05-03'."""
+    first, last = text.split("..")
+    return TimeRange(date.fromisoformat(first), date.fromisoformat(last))
+
+
 _PARSERS = {
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
-    timedelta: lambda seconds: timedelta(seconds=float(seconds)),
-    TimeRange: lambda days: TimeRange(*map(date.fromisoformat, days.split(".."))),
+    timedelta: seconds,
+    TimeRange: day_range,
     int: int,
     float: float,
     str: str,
@@ -59,9 +71,13 @@ STREAMS = _functions("root", jobs)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if it found failed assertions or stale data."""
-    options = _parser().parse_args(arguments)
-    found_faults = options.run(SparkSession.getActiveSession() or build_session(), options)
+    """Run one command. It exits with 1 for failed assertions or stale data, and 2 for wrong arguments."""
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        found_faults = options.run(SparkSession.getActiveSession() or build_session(), options)
+    except FileNotFoundError as missing:
+        parser.error(str(missing))
     return 1 if found_faults else 0
 
 

@@ -32,7 +32,7 @@ def read_dataset(
         rows = _subset(spark.read.schema(source.schema(dataset)).parquet(lake.files.url(table)), dataset, subset)
     elif not lake.exists():
         raise FileNotFoundError(f"{source.root} is no lake and holds no {table}")
-    elif name in FILL_DATASETS and not lake.locations(dataset):
+    elif name in FILL_DATASETS and not lake.locations(dataset, subset):
         rows = _fills_from_other_folders(lake, dataset, subset)
     else:
         rows = lake.scan(dataset, subset, file_names)
@@ -72,9 +72,10 @@ def _subset(rows: DataFrame, dataset: Dataset, subset: str) -> DataFrame:
 
 
 def _fills_from_other_folders(lake: Lake, dataset: Dataset, subset: str) -> DataFrame:
-    """A partial lake may hold only the raw fills, or only their split by asset class."""
+    """A partial lake may hold only the raw fills, only their split by asset class, or no subsets."""
     if dataset.asset_class:
-        return _subset(lake.scan(DATASETS["fills"]), dataset, subset)
+        wider = dataset if lake.locations(dataset) else DATASETS["fills"]
+        return _subset(lake.scan(wider), dataset, subset)
     return stack(lake.scan(DATASETS[name]) for name in ("spot_fills", "perp_fills"))
 
 
