@@ -1,8 +1,10 @@
 """Every report that SQL can state gives the rows of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same, run_sql
 from tradelake.analytics import sql as analytics
 from tradelake.cli import REPORTS
 from tradelake.markets import sql as markets
@@ -35,6 +37,26 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """For each selected case, the future result of the report and of its statement.
+
+    On small tables a report mostly waits for its own tiny jobs, so several run at once, each in its own session.
+    """
+
+    def compute(name, folder):
+        return REPORTS[name](spark.newSession(), folder).toArrow(), run_sql(folder, STATEMENTS[name])
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["folder"]): pool.submit(compute, case["name"], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_report_matches_its_statement(spark, tables, name):
-    assert_matches_sql(REPORTS[name](spark, tables), tables, STATEMENTS[name], ordered=name in ORDERED)
+@pytest.mark.parametrize("folder", ["sample_tables", "awkward_tables"])
+def test_report_matches_its_statement(outcomes, folder, name):
+    assert_same(*outcomes[name, folder].result(), ordered=name in ORDERED)

@@ -1,7 +1,10 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.rows import arrow, candle, fill, position, trade, values, write_file, write_tables
-from tradelake.cli import main
+from tradelake.cli import REPORTS, STREAMS, main
 from tradelake.metrics.dashboard import OVERVIEW
 from tradelake.sources.table import Table
 
@@ -12,6 +15,11 @@ def run(*arguments):
     return main(list(map(str, arguments)))
 
 
+def test_every_report_and_stream_is_documented():
+    catalogue = (Path(__file__).parents[1] / "REPORTS.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE)) == {*REPORTS, *STREAMS}
+
+
 def test_daily_routine_from_refresh_to_dashboard(spark, tmp_path):
     warehouse, widgets, offenders = (tmp_path / name for name in ("warehouse", "widgets", "offenders"))
     sound = write_tables(tmp_path / "sound", fills=trade(1, "a", "b"), perp_snapshots=[position("a")])

@@ -69,6 +69,8 @@ def test_wrong_names_and_paths_are_errors(spark, lake):
         read_dataset(spark, lake, "trades")
     with pytest.raises(ValueError, match="no subset"):
         read_dataset(spark, lake, "spot_fills", "adl")
+    with pytest.raises(TypeError, match="list of venues"):
+        Source(str(lake), "core")
     with pytest.raises(FileNotFoundError):
         read_dataset(spark, lake / "elsewhere", "fills")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
-from tests.rows import at, fill, frame, values
+from tests.rows import at, fill, frame, trade, values
 from tradelake.functions.utc import MINUTE, SECOND
 from tradelake.operators import graph
 from tradelake.operators.links import frequent_pairs, trade_links
@@ -182,6 +182,20 @@ def test_pagerank_equals_the_plain_iteration(spark, crowded_fills, monkeypatch):
     assert dict(values(ranked, "wallet", "score")) == pytest.approx(scores)
 
 
+def test_pagerank_iteration_does_not_shuffle_the_links(spark, monkeypatch, capsys):
+    store = graph.durable_with_totals
+
+    def explain_and_store(rows, *totals):
+        rows.explain()
+        return store(rows, *totals)
+
+    links = trade_links(frame(spark, "fills", trade(1, "a", "b") + trade(2, "b", "c")), F.col("crossed"))
+    monkeypatch.setattr(graph, "durable_with_totals", explain_and_store)
+    graph.pagerank(links, 2, 0.85)
+    last_plan = capsys.readouterr().out.split("== Physical Plan ==")[-1]
+    assert "Exchange" not in last_plan[last_plan.index("SortMergeJoin") : last_plan.index("InMemoryTableScan")]
+
+
 def test_components_of_a_long_chain_a_cycle_and_a_pair(spark):
     chain = Random(1).sample(range(200), 200)
     edges = [*pairwise(chain), (301, 302), (302, 300), (300, 301), (401, 400), (400, 401)]

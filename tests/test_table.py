@@ -84,6 +84,14 @@ def test_table_follows_a_changed_model_without_backfilling(table, rows):
     assert values(table.read(), "id", "flag") == [(1.0, None), (2.0, None), (3.0, None), (4.0, None), (5.0, True)]
 
 
+def test_rows_that_do_not_fit_the_stored_ones_are_refused(spark, tmp_path, table, rows):
+    with pytest.raises(ValueError, match="must have the columns"):
+        table.append(rows((5, 1, "new")).drop("note"))
+    with pytest.raises(ValueError, match="partitioned by part"):
+        Table(spark, str(tmp_path / "odd [name]"), "id").append(rows((5, 1, "new")))
+    assert table.version().number == 1
+
+
 def test_dropped_column_comes_back_empty(table, rows):
     merge_into(table, rows((5, 1, "")).drop("note"), ["id"])
     merge_into(table, rows((6, 1, "new")), ["id"])

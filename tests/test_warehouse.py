@@ -48,6 +48,12 @@ def test_redelivered_fill_replaces_only_its_own_side(staged, tmp_path):
     assert values(staged.read(), "trader", "price") == [("a", 11), ("b", 10)]
 
 
+def test_stored_fill_without_a_time_does_not_hide_the_newest_one(staged, tmp_path):
+    load_fills(write_tables(tmp_path / "first", fills=[fill(1, "a"), fill(2, "a", timestamp=None)]), staged, AS_OF)
+    load_fills(write_tables(tmp_path / "later", fills=[fill(3, "a", "2026-04-07")]), staged, AS_OF)
+    assert values(staged.read(), "trade_id") == [1, 2, 3]
+
+
 def test_empty_table_gets_a_first_load(staged, tmp_path):
     load_fills(write_tables(tmp_path / "nothing"), staged, AS_OF)
     load_fills(write_tables(tmp_path / "later", fills=[fill(1, "a"), fill(2, "a", "2025-01-01")]), staged, AS_OF)

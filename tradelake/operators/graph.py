@@ -7,8 +7,9 @@ from tradelake.operators.links import Links, crowd_sides, degrees
 from tradelake.operators.rows import lookup, stack
 from tradelake.session import durable, durable_with_totals
 
-# A wallet with more counterparties than this has its links spread over several tasks.
+# A wallet's links are spread over enough shards that each leads to about this many wallets at most.
 LINKS_PER_SHARD = 100_000
+PAIRS_PER_PARTITION = 2_000_000
 
 
 def pagerank(links: Links, iterations: int, damping: float) -> DataFrame:
@@ -22,11 +23,12 @@ def pagerank(links: Links, iterations: int, damping: float) -> DataFrame:
     wallets, (count,) = durable_with_totals(numbered, F.count("*"))
     if not count:
         return wallets.drop("id").withColumn("score", F.lit(0.0))
-    links = _prepared(links, wallets)
+    shards = F.ceil(F.least("outgoing", F.lit(count)) / LINKS_PER_SHARD)
+    links = _prepared(links, wallets, shards)
     state, score = wallets.drop("wallet"), F.lit(1 / count)
     try:
         for _ in range(iterations):
-            state, (carried,) = durable_with_totals(_pass_on(state, score, links), F.sum("received"))
+            state, (carried,) = durable_with_totals(_pass_on(state, score, links, shards), F.sum("received"))
             score = (1 - damping * carried) / count + damping * F.col("received")
     finally:
         links.pairs.unpersist()
@@ -47,20 +49,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.union(centres).withColumnRenamed("lower", "component")
 
 
-def _shards() -> Column:
-    return F.ceil(F.col("outgoing") / LINKS_PER_SHARD)
-
-
-def _prepared(links: Links, wallets: DataFrame) -> Links:
+def _prepared(links: Links, wallets: DataFrame, shards: Column) -> Links:
     """The links between numeric ids, with the pairs cached in join order so that no iteration shuffles them."""
-    sources = wallets.select(F.col("wallet").alias("source"), F.col("id").alias("from"), _shards().alias("shards"))
+    sources = wallets.select(F.col("wallet").alias("source"), F.col("id").alias("from"), shards.alias("shards"))
     targets = wallets.select(F.col("wallet").alias("target"), F.col("id").alias("to"))
+    partitions = max(wallets.sparkSession.sparkContext.defaultParallelism, links.pairs.count() // PAIRS_PER_PARTITION)
     pairs = (
         links.pairs.join(sources, "source")
         .join(targets, "target")
         .select("from", F.pmod(F.xxhash64("to"), "shards"), "to", "links")
         .toDF("source", "shard", "target", "links")
-        .repartition("source", "shard")
+        .repartition(partitions, "source", "shard")
         .sortWithinPartitions("source", "shard")
         .persist()
     )
@@ -70,12 +69,12 @@ def _prepared(links: Links, wallets: DataFrame) -> Links:
     return Links(pairs, durable(crowds))
 
 
-def _pass_on(state: DataFrame, score: Column, links: Links) -> DataFrame:
+def _pass_on(state: DataFrame, score: Column, links: Links, shards: Column) -> DataFrame:
     """Every wallet's degrees, and what it ``received`` when all split their score over their links."""
     per_link = state.where(F.col("outgoing") > 0).select(
         F.col("id").alias("source"), "outgoing", (score / F.col("outgoing")).alias("received")
     )
-    per_shard = per_link.withColumn("shard", F.explode(F.sequence(F.lit(0), _shards() - 1)))
+    per_shard = per_link.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     direct = links.pairs.join(per_shard, ["source", "shard"])
     sent = [direct.withColumn("received", F.col("received") * F.col("links"))]
     if links.crowds is not None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelake.sources.table import Table
+from tradelake.sources.table import Table, column_types
 
 
 class ColumnChanges(NamedTuple):
@@ -20,7 +20,7 @@ class ColumnChanges(NamedTuple):
 
 def column_changes(stored: StructType, model: StructType) -> ColumnChanges:
     """Compare two schemas by column name and type; order and nullability do not count."""
-    old, new = ({f.name: f.dataType.simpleString() for f in schema} for schema in (stored, model))
+    old, new = column_types(stored), column_types(model)
     return ColumnChanges(
         added=[name for name in new if name not in old],
         removed=[name for name in old if name not in new],

@@ -2,7 +2,7 @@
 
 A window partitioned by market or wallet puts the busiest one's whole history into one task. Here each
 history is cut into short time slices that are processed apart, and only one summary row per slice
-travels along the key. No task sees more than one slice of a key, or one row for each of its slices.
+travels along the key. No window holds more than one slice of a key, or one row for each of its slices.
 """
 
 from collections.abc import Callable, Sequence

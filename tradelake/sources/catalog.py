@@ -64,6 +64,10 @@ class Source:
     last_day: date | None = None
     unsigned_ids: bool = False
 
+    def __post_init__(self) -> None:
+        if isinstance(self.dexes, str):
+            raise TypeError(f"dexes is a list of venues, such as [{self.dexes!r}]")
+
     @staticmethod
     def of(source: "SourceLike") -> "Source":
         """A source as given, or all data at a path."""

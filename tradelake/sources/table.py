@@ -31,6 +31,7 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     notes: dict[str, int] = field(default_factory=dict)
 
@@ -69,8 +70,8 @@ class Table:
         return self._schema(self.version())
 
     def partitions(self, since: int = 0) -> list[str]:
-        """The partition values as sorted text, optionally only those written after version ``since``."""
-        return sorted({_partition_in(folder) for folder in self._added(self.version(), since)})
+        """The non-null partition values as sorted text, optionally only those written after version ``since``."""
+        return sorted({_partition_in(folder) for folder in self._added(self.version(), since)} - {_NULL_PARTITION})
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that occur in ``rows``."""
@@ -122,6 +123,10 @@ class Table:
         return rows.select(*schema.names)
 
     def _write(self, rows: DataFrame, base: Version, kept: list[str], notes: Mapping[str, int] | None) -> None:
+        if kept and column_types(rows.schema) != column_types(self._schema(base)):
+            raise ValueError(f"new rows must have the columns of the table at {self._folder.root}")
+        if kept and self.partition_by != base.partition_by:
+            raise ValueError(f"the table at {self._folder.root} is partitioned by {base.partition_by}")
         number = base.number + 1
         load = f"load=v{number}-{uuid.uuid4().hex[:12]}"
         if self.partition_by:
@@ -132,7 +137,8 @@ class Table:
         else:
             rows.write.parquet(self._folder.url(load))
             written = [load]
-        version = Version(number, rows.schema.jsonValue(), kept + written, {**base.notes, **(notes or {})})
+        notes = {**base.notes, **(notes or {})}
+        version = Version(number, rows.schema.jsonValue(), self.partition_by, kept + written, notes)
         self._folder.create_text(_version_file(number), json.dumps(asdict(version)))
 
     def _partition_folders(self, load: str) -> list[str]:
@@ -155,6 +161,11 @@ def materialize(
     return stored
 
 
+def column_types(schema: StructType) -> dict[str, str]:
+    """A schema without what does not matter to a stored table: the order of columns and their nullability."""
+    return {column.name: column.dataType.simpleString() for column in schema}
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:08d}.json"
 
