@@ -62,7 +62,7 @@ def durable(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and losing an executor afterwards neither repeats nor changes the work.
     The copy lasts until the application ends.
     """
-    path = f"{_scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    path = f"{scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -82,7 +82,8 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
         return [future.result() for future in started]
 
 
-def _scratch_folder(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> str:
+    """This application's own part of the shared folder, which is removed when the application ends."""
     application = spark.sparkContext.applicationId
     if application not in _scratch_by_application:
         _scratch_by_application[application] = Folder(spark, f"{shared_folder(spark)}/tradelake").scratch()
