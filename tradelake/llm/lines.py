@@ -5,7 +5,8 @@ Candidates link if their exact Jaccard similarity reaches the threshold, union-f
 first line of each component stays.
 
 A line is known by its 64-bit hash, so copies are one node however many there are, and only the texts of
-candidates are ever shuffled.
+candidates are ever shuffled. A bitmap of each candidate's shingles bounds the similarity from above, which spares
+most dissimilar pairs the set operations and rejects no similar one.
 """
 
 import random
@@ -21,7 +22,8 @@ _BLANKS = " \t\r\x0b\x0c"
 # UTF-32 puts every character at a known offset. A substring of UTF-8 would scan from the line's start each time.
 _CHARACTER_BYTES = 4
 # Hashing several shingles per exploded row spreads the cost of the aggregation over them.
-_SHINGLES_PER_ROW = 8
+_SHINGLES_PER_ROW = 16
+_BITMAP_WORDS = 64
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,7 @@ class LineSimilarity:
     bands: int = 8
     band_rows: int = 3
     min_chars: int = 1
-    bucket_slice: int = 64
+    bucket_slice: int = 512
     seed: int = 0
 
     def __post_init__(self):
@@ -98,6 +100,10 @@ def _split(text: str) -> Column:
     return F.split(text, "\n")
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(_BLANKS))
+
+
 def _characters(line: Column | str) -> Column:
     return F.encode(line, "UTF-32")
 
@@ -117,11 +123,10 @@ def _band_names(similarity: LineSimilarity) -> list[str]:
 def _banded_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The place, the hash and the bucket in each band of every line."""
     width, place = similarity.shingle_chars, ["doc_id", "line_no", "line"]
-    text = F.btrim("raw", F.lit(_BLANKS))
     lines = (
-        documents.select("doc_id", F.posexplode(_split("text")).alias("line_no", "raw"))
-        .where(F.substring(text, similarity.min_chars, 1) != "")
-        .select("doc_id", "line_no", F.xxhash64(text).alias("line"), _characters(text).alias("characters"))
+        documents.select("doc_id", F.posexplode(F.transform(_split("text"), _trimmed)).alias("line_no", "text"))
+        .where(F.substring("text", similarity.min_chars, 1) != "")
+        .select("doc_id", "line_no", F.xxhash64("text").alias("line"), _characters("text").alias("characters"))
     )
     last = _last_start("characters", width)
     runs = lines.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_SHINGLES_PER_ROW * _CHARACTER_BYTES))))
@@ -159,12 +164,14 @@ def _components(
     if not shared.count:
         return forest
     members = store(entries.join(shared.join_side, "bucket"), folder).rows
-    texts = store(_texts_of(members, places, documents, folder), folder)
+    texts = store(_texts_of(members, places, documents, folder).distinct(), folder)
+    bitmaps = store(_bitmaps(texts.rows, similarity.shingle_chars), folder)
     pivots = members.groupBy("bucket").agg(F.max(F.struct("copies", "line"))["line"].alias("other"))
     spokes = members.join(store(pivots, folder).join_side, "bucket").where(F.col("line") != F.col("other"))
-    forest.union(_verified(spokes, texts, similarity))
+    stars = _with_both(spokes.select("line", "other").distinct(), bitmaps).where(_may_be_similar(similarity))
+    forest.union(_verified(stars, texts, similarity))
     rest = forest.find(spokes.select("bucket", "line"), "line", "root")
-    forest.union(_verified(_pairs_across_components(rest, similarity, folder), texts, similarity))
+    forest.union(_verified(_pairs_across_components(rest, bitmaps, similarity, folder), texts, similarity))
     return forest
 
 
@@ -175,52 +182,85 @@ def _texts_of(members: DataFrame, places: DataFrame, documents: DataFrame, folde
     by_document = firsts.groupBy("at.doc_id").agg(F.collect_list(F.struct("line", "at.line_no")).alias("wanted"))
     found = documents.join(store(by_document, folder).join_side, "doc_id")
     picked = found.withColumn("lines", _split("text")).select("lines", F.inline("wanted"))
-    return picked.select("line", F.btrim(F.get("lines", "line_no"), F.lit(_BLANKS)).alias("text"))
+    return picked.select("line", _trimmed(F.get("lines", "line_no")).alias("text"))
+
+
+def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
+    """For each line, its number of shingles with repeats, and one hashed bit for each of them."""
+    encoded = texts.repartition("line").select("line", _characters("text").alias("characters"))
+    shingles = encoded.withColumn("start", F.explode(_starts("characters", width)))
+    hashed = shingles.select("line", F.hash(_shingle("characters", F.col("start"), width)).alias("hash"))
+    words = hashed.groupBy("line", F.shiftright("hash", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word")).agg(
+        F.count("*").alias("shingles"), F.bit_or(F.expr("shiftleft(1L, hash & 63)")).alias("bits")
+    )
+    bits = F.array(*(F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(_BITMAP_WORDS)))
+    return words.groupBy("line").agg(F.struct(F.sum("shingles").alias("shingles"), bits.alias("bits")).alias("bitmap"))
+
+
+def _may_be_similar(similarity: LineSimilarity) -> Column:
+    """False only if the bitmaps ``left`` and ``right`` rule it out: each differing bit is a shingle of one line only."""
+    differing = F.expr(" + ".join(f"bit_count(left.bits[{word}] ^ right.bits[{word}])" for word in range(_BITMAP_WORDS)))
+    unshared = (1 - similarity.threshold) / (1 + similarity.threshold)
+    return differing <= F.ceil(unshared * (F.col("left.shingles") + F.col("right.shingles")))
 
 
-def _pairs_across_components(members: DataFrame, similarity: LineSimilarity, folder: str) -> DataFrame:
-    """The pairs of a bucket that lie in two components. Lines of its largest component never meet each other."""
+def _pairs_across_components(members: DataFrame, bitmaps: Stored, similarity: LineSimilarity, folder: str) -> DataFrame:
+    """The pairs of a bucket that lie in two components and may be similar. Lines of its largest never meet."""
     parts = members.groupBy("bucket", "root").count()
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("parts"),
         F.max(F.struct("count", "root"))["root"].alias("largest"),
         F.ceil(F.sum("count") / similarity.bucket_slice).alias("slices"),
     )
-    unsettled = members.join(store(buckets.where(F.col("parts") > 1), folder).join_side, "bucket")
+    by_line = (
+        members.join(store(buckets.where(F.col("parts") > 1), folder).join_side, "bucket")
+        .groupBy("line", "root")
+        .agg(F.collect_list(F.struct("bucket", "largest", "slices")).alias("open"))
+    )
+    unsettled = by_line.join(bitmaps.join_side, "line").select("*", F.inline("open"))
     outsiders = unsettled.where(F.col("root") != F.col("largest")).select(
-        "bucket", "line", "root", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
+        "bucket",
+        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+        "line",
+        "root",
+        F.col("open.bucket").alias("buckets"),
+        F.col("bitmap").alias("left"),
     )
     others = unsettled.select(
         "bucket",
         F.pmod("line", "slices").alias("slice"),
         F.col("line").alias("other"),
-        F.col("root").alias("other_root"),
-        "largest",
+        F.nullif("root", "largest").alias("other_root"),
+        F.col("open.bucket").alias("other_buckets"),
+        F.col("bitmap").alias("right"),
     )
-    once = (F.col("other_root") == F.col("largest")) | (F.col("other_root") < F.col("root"))
-    return outsiders.join(others, ["bucket", "slice"]).where(once)
+    in_order = F.col("other_root").isNull() | (F.col("other_root") < F.col("root"))
+    met_before = F.exists("buckets", lambda bucket: (bucket < F.col("bucket")) & F.array_contains("other_buckets", bucket))
+    return outsiders.join(others, ["bucket", "slice"]).where(in_order & ~met_before & _may_be_similar(similarity))
+
+
+def _with_both(pairs: DataFrame, by_line: Stored) -> DataFrame:
+    """Pairs of ``line`` and ``other`` with their values in a two-column table as ``left`` and ``right``."""
+    with_left = pairs.select("line", "other").join(by_line.join_side.toDF("line", "left"), "line")
+    return with_left.join(by_line.join_side.toDF("other", "right"), "other")
 
 
-def _verified(candidates: DataFrame, texts: Stored, similarity: LineSimilarity) -> DataFrame:
-    """The distinct pairs of ``line`` and ``other`` whose shingle sets are similar enough."""
-    pairs = candidates.select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other"))
-    encoded = texts.join_side.select("line", "text")
+def _verified(pairs: DataFrame, texts: Stored, similarity: LineSimilarity) -> DataFrame:
+    """The pairs of ``line`` and ``other`` whose sets of shingles reach the threshold."""
     both = (
-        pairs.distinct()
-        .join(encoded.toDF("line", "left"), "line")
-        .join(encoded.toDF("other", "right"), "other")
+        _with_both(pairs, texts)
         .withColumns({side: _characters(side) for side in ("left", "right")})
-        .withColumns({side: _shingle_set(side, similarity.shingle_chars) for side in ("left", "right")})
+        .withColumns({side: _shingles(side, similarity.shingle_chars) for side in ("left", "right")})
     )
-    sizes = F.struct(
-        F.size(F.array_intersect("left", "right")).alias("common"), (F.size("left") + F.size("right")).alias("total")
-    )
-    # A generator keeps the optimizer from copying the set operations into the filter.
-    measured = both.select("line", "other", F.inline(F.array(sizes)))
-    jaccard = F.try_divide("common", F.col("total") - F.col("common"))
-    return measured.where(jaccard >= similarity.threshold).select("line", "other")
+    jaccard = F.size(F.array_intersect("left", "right")) / F.size(F.array_union("left", "right"))
+    # A generator keeps the optimizer from copying the shingling into the filter.
+    measured = both.select("line", "other", F.explode(F.array(jaccard)).alias("jaccard"))
+    return measured.where(F.col("jaccard") >= similarity.threshold).select("line", "other")
+
+
+def _starts(characters: str, width: int) -> Column:
+    return F.sequence(F.lit(1), _last_start(characters, width), F.lit(_CHARACTER_BYTES))
 
 
-def _shingle_set(characters: str, width: int) -> Column:
-    starts = F.sequence(F.lit(1), _last_start(characters, width), F.lit(_CHARACTER_BYTES))
-    return F.array_distinct(F.transform(starts, lambda start: _shingle(characters, start, width).cast("string")))
+def _shingles(characters: str, width: int) -> Column:
+    return F.transform(_starts(characters, width), lambda start: F.xxhash64(_shingle(characters, start, width)))
