@@ -18,8 +18,10 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 
 def assert_matches_sql(result: DataFrame, folder: str, statement: str, ordered: bool = False) -> None:
-    """The result has the statement's columns, types and rows."""
-    assert_same(result.toArrow(), run_sql(folder, statement), ordered)
+    """The result has the statement's columns, types and rows, of which there are some."""
+    expected = run_sql(folder, statement)
+    assert expected.num_rows, "two empty results would prove nothing"
+    assert_same(result.toArrow(), expected, ordered)
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ordered: bool = False) -> None:

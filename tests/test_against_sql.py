@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.compare import assert_same, run_sql
+from tradelake import closing
 from tradelake.analytics import sql as analytics
 from tradelake.cli import REPORTS
 from tradelake.markets import sql as markets
@@ -45,7 +46,8 @@ def outcomes(request, spark):
     """
 
     def compute(name, folder):
-        return REPORTS[name](spark.newSession(), folder).toArrow(), run_sql(folder, STATEMENTS[name])
+        report = getattr(closing, name, REPORTS[name])
+        return report(spark.newSession(), folder).toArrow(), run_sql(folder, STATEMENTS[name])
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
@@ -59,4 +61,6 @@ def outcomes(request, spark):
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("folder", ["sample_tables", "awkward_tables"])
 def test_report_matches_its_statement(outcomes, folder, name):
-    assert_same(*outcomes[name, folder].result(), ordered=name in ORDERED)
+    actual, expected = outcomes[name, folder].result()
+    assert expected.num_rows, "two empty results would prove nothing"
+    assert_same(actual, expected, ordered=name in ORDERED)

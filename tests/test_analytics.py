@@ -60,11 +60,29 @@ def test_fee_in_the_bought_asset_is_valued_at_the_fill_price(spark):
     assert values(flows.fee_revenue(fills), "fees_usd", "rebates_usd", "net_fee_bps") == [(3, 1, 1000)]
 
 
-def test_funding_is_unknown_after_a_flip_or_a_missing_day(spark):
-    states = {1: (1.0, -1.0), 2: (1.0, -3.0), 3: (-1.0, 0.0), 5: (-1.0, 4.0)}
-    snapshots = [position("a", f"2026-04-0{n}", size=size, funding_pnl=earned) for n, (size, earned) in states.items()]
+def test_fee_in_another_dollar_token_is_dollars_and_an_unknown_one_is_counted(spark):
+    terms = {"price": 60_000, "quote_symbol": "QUSB", "fee": 2}
+    fills = frame(spark, "fills", [fill(1, "a", **terms), fill(2, "a", fee_token="ZZZ", **terms)])
+    assert values(flows.fee_revenue(fills), "fees_usd", "unvalued_fees") == [(2, 1)]
+
+
+def test_funding_bridges_missing_days_and_counts_flips_and_restarts(spark):
+    states = {1: (1.0, 10, -1), 2: (2.0, 11, -3), 3: (-1.0, 11, 0), 5: (-1.0, 11, 4), 6: (-1.0, 11, 0), 7: (-1.0, 9, 1)}
+    snapshots = [
+        position("a", f"2026-04-0{n}", size=size, entry_price=entry, funding_pnl=earned)
+        for n, (size, entry, earned) in states.items()
+    ]
     result = flows.funding_flows(frame(spark, "perp_snapshots", snapshots))
-    assert values(result, "snapshot_date", "side", "funding_usd") == [(day("2026-04-02"), "long", -2)]
+    found = values(result, "snapshot_date", "days_spanned", "unmeasured_positions", "funding_usd", "funding_bps")
+    unmeasured = (1, None, None)
+    assert [row[1:] for row in found] == [
+        (None, *unmeasured),
+        (1, 0, -2, -2000),
+        (1, *unmeasured),
+        (2, 0, 4, 2000),
+        (1, *unmeasured),
+        (1, *unmeasured),
+    ]
 
 
 def test_trader_is_lost_in_an_empty_week_and_then_resurrected(spark):

@@ -1,3 +1,4 @@
+import os
 from decimal import Decimal
 
 import pyarrow as pa
@@ -6,12 +7,13 @@ import pytest
 
 from tests.compare import assert_same
 from tests.rows import arrow, book, candle, day, fill, frame, position, values, write_file
-from tradelake.markets.queries import liquidations_between, market_volume
+from tradelake.closing import liquidations_between
+from tradelake.markets.queries import market_volume
 from tradelake.sources import queries
 from tradelake.sources.catalog import DATASETS, Source
-from tradelake.sources.mirror import mirror
+from tradelake.sources.mirror import mirror, runs
 from tradelake.sources.publish import publish_fills
-from tradelake.sources.reader import read_books, read_dataset, read_snapshots
+from tradelake.sources.reader import read_books, read_dataset, read_newest_snapshot, read_snapshots
 from tradelake.sources.remote import connect_bucket
 
 PATH_COLUMNS = ("date", "file_name")
@@ -97,6 +99,31 @@ def test_subset_that_no_venue_keeps_is_taken_from_all_perp_fills(spark, tmp_path
     assert values(read_dataset(spark, tmp_path, "perp_fills", "liquidations"), "trade_id") == [1]
 
 
+def test_each_venue_and_day_is_read_from_whichever_folder_has_it(spark, tmp_path):
+    def liquidated(number, dex):
+        return fill(number, "a", dex=dex, is_liquidation=True)
+
+    layout = {
+        "global/fills/raw/date=2026-03-01": [liquidated(1, "a"), liquidated(2, "b")],
+        "by_dex/a/fills/perp/all/date=2026-03-01": [liquidated(1, "a")],
+        "by_dex/a/fills/perp/all/date=2026-03-02": [liquidated(3, "a")],
+        "by_dex/a/fills/perp/liquidations/date=2026-03-02": [liquidated(3, "a")],
+        "by_dex/b/fills/perp/all/date=2026-03-02": [liquidated(4, "b")],
+    }
+    for folder, rows in layout.items():
+        write_file(tmp_path / folder / "fills.parquet", arrow("fills", rows), ("date",))
+    for dataset in (["fills"], ["perp_fills"], ["perp_fills", "liquidations"]):
+        for dexes, trades in [(None, [1, 2, 3, 4]), (["a"], [1, 3]), (["b"], [2, 4]), (["a", "b"], [1, 2, 3, 4])]:
+            assert values(read_dataset(spark, Source(str(tmp_path), dexes), *dataset), "trade_id") == trades
+
+
+def test_newest_snapshot_skips_an_empty_day_and_opens_no_older_one(spark, lake):
+    write_snapshot(lake, "2026-03-02", "10_3000.parquet", "c")
+    write_snapshot(lake, "2026-03-03", "11_4000.parquet")
+    newest = read_newest_snapshot(spark, lake, "perp_snapshots")
+    assert values(newest, "user") == ["c"] and len(newest.inputFiles()) == 1
+
+
 def test_snapshot_time_comes_from_the_file_name(spark, lake):
     snapshots = read_snapshots(spark, lake, "perp_snapshots").where("user = 'a'")
     assert values(snapshots, "block_number", "snapshot_ms") == [(9, 2000), (None, None)]
@@ -122,8 +149,7 @@ def test_unsigned_ids_keep_their_full_range(spark, tmp_path):
     write_file(tmp_path / "lake/global/fills/raw/date=2026-03-01/fills.parquet", fills, ("date",))
     mirror(spark, tmp_path / "lake", str(tmp_path / "copy"))
     for root in ("lake", "copy"):
-        source = Source(str(tmp_path / root), unsigned_ids=True)
-        assert values(read_dataset(spark, source, "fills"), "trade_id") == [Decimal(2**64 - 1)]
+        assert values(read_dataset(spark, tmp_path / root, "fills"), "trade_id") == [Decimal(2**64 - 1)]
 
 
 def test_reports_on_a_published_lake_equal_those_on_the_tables(spark, awkward_tables, tmp_path):
@@ -172,10 +198,9 @@ def test_mirror_copies_only_new_files(spark, lake, tmp_path):
     assert values(fills, "date", "row_count", "copied_in_run") == [(day("2026-03-01"), 2, 2), (day("2026-03-03"), 2, 1)]
 
 
-def test_mirror_of_one_venue_with_files_too_large_to_pack(spark, lake, tmp_path, monkeypatch):
-    monkeypatch.setattr("tradelake.sources.mirror.SMALL_FILE_BYTES", 0)
+def test_mirror_of_one_venue_without_packing(spark, lake, tmp_path):
     east = Source(str(lake), ["east"])
-    assert mirror(spark, east, str(tmp_path / "copy")) == 3
+    assert mirror(spark, east, str(tmp_path / "copy"), packed_datasets=()) == 3
     for name in ("perp_fills", "order_books"):
         assert_same(read_dataset(spark, tmp_path / "copy", name), read_dataset(spark, east, name))
 
@@ -190,12 +215,59 @@ def test_mirror_resumes_after_an_interruption(spark, lake, tmp_path, interrupt,
     assert_mirrored(spark, lake, copy)
 
 
+def test_further_mirror_run_never_hides_a_day(spark, tmp_path):
+    lake, copy = str(tmp_path / "lake"), str(tmp_path / "copy")
+    publish_fills(frame(spark, "fills", [fill(1, "a", "2026-03-01"), fill(2, "a", "2026-03-02")]), lake)
+    for part in (Source(lake, ["core"]), Source(lake).until(day("2026-03-01"))):
+        mirror(spark, part, copy)
+        assert values(read_dataset(spark, copy, "fills"), "trade_id") == [1, 2]
+
+
+def test_mirror_replaces_files_that_are_delivered_again(spark, lake, tmp_path, monkeypatch):
+    copy, file = str(tmp_path / "copy"), lake / "by_dex/east/fills/perp/all/date=2026-03-03/fills.parquet"
+    mirror(spark, lake, copy)
+    # As in a later process, which may not delete what an earlier one wrote.
+    monkeypatch.setattr("tradelake.sources.files._own_folders", set())
+    length = file.stat().st_size
+    write_fills(lake, "east", "2026-03-03", [fill(3, "b", priority_gas=3, price=11)])
+    assert file.stat().st_size == length
+    write_snapshot(lake, "2026-03-01", "latest.parquet", "a", "c")
+    books = lake / "by_dex/core/orderbook/1m/perps/date=2026-03-01"
+    (books / "AAA.parquet").rename(books / "BBB.parquet")
+    assert mirror(spark, lake, copy) == 3
+    assert_mirrored(spark, lake, copy)
+    second = runs(spark, copy).read().where("run = 2").groupBy("action").sum("files")
+    assert dict(second.collect()) == {"added": 1, "replaced": 2, "removed": 1, "kept": 6}
+
+
+def test_resumed_mirror_opens_no_finished_day(spark, lake, tmp_path, interrupt):
+    copy, finished = str(tmp_path / "copy"), lake / "by_dex/core/fills/perp/all/date=2026-03-01/fills.parquet"
+    interrupt(2)
+    with pytest.raises(InterruptedError):
+        mirror(spark, lake, copy, ["perp_fills"], bytes_per_commit=1)
+    # Deliberately corrupt but unchanged in length and time, so that opening it fails the test.
+    before = finished.stat()
+    finished.write_bytes(bytes(before.st_size))
+    os.utime(finished, ns=(before.st_atime_ns, before.st_mtime_ns))
+    assert mirror(spark, lake, copy, ["perp_fills"]) == 2
+    assert values(read_dataset(spark, copy, "perp_fills"), "trade_id") == [1, 1, 2, 3]
+
+
+def test_lake_is_read_straight_from_a_bucket_address(spark, lake):
+    # A made-up bucket, behind which Hadoop's view file system mounts the local lake.
+    session = spark.newSession()
+    session.conf.set("fs.s3a.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    session.conf.set("fs.viewfs.mounttable.stand-in.link./data", lake.parent.as_uri())
+    root = connect_bucket(session, f"s3://stand-in/data/{lake.name}", "eu-west-1")
+    assert values(read_dataset(session, root, "perp_fills"), "trade_id") == [1, 1, 2, 3]
+
+
 def test_mirror_keeps_columns_that_no_schema_declares(spark, tmp_path):
     folder = f"{DATASETS['candles'].global_folder}/date=2026-03-01"
     bars = arrow("candles", [candle("2026-03-01")]).append_column("novelty", pa.array(["kept"]))
     write_file(tmp_path / "lake" / folder / "candles.parquet", bars, ("date",))
     mirror(spark, tmp_path / "lake", str(tmp_path / "copy"))
-    assert values(spark.read.parquet(str(tmp_path / "copy" / folder)), "novelty") == ["kept"]
+    assert values(spark.read.parquet(str((tmp_path / "copy" / folder).parent)), "novelty") == ["kept"]
 
 
 def test_bucket_settings_reach_hadoop_for_that_bucket_only(spark):

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same
 from tests.rows import day, fill, frame, position, values
-from tradelake.defaults import CHURN_CUTOFF, LIQUIDATION_TRAINED_THROUGH
+from tradelake import closing
+from tradelake.closing import CHURN_CUTOFF, LIQUIDATION_TRAINED_THROUGH
 from tradelake.functions.utc import DAY, before_end_of
 from tradelake.learning import queries
 from tradelake.learning.churn import churn_scores
@@ -26,14 +27,14 @@ def outcomes_and_scores(rows, *columns):
 
 
 def test_churn_is_predicted_two_weeks_ahead(spark, large_sample_tables):
-    predictions = queries.churn_model(spark, large_sample_tables)
+    predictions = closing.churn_model(spark, large_sample_tables)
     churned, scores = outcomes_and_scores(predictions, "churned", "churn_probability")
     assert area_under_curve(churned, scores) > 0.85
     assert scores.mean() == pytest.approx(churned.mean(), abs=0.05)
 
 
 def test_churn_facts_and_range(spark, tables):
-    scores = queries.churn_model(spark, tables)
+    scores = closing.churn_model(spark, tables)
     facts = f"""
         SELECT address AS trader, count(DISTINCT day) FILTER (day <= '2026-04-19') AS active_days,
                DATE '2026-04-19' - max(day) FILTER (day <= '2026-04-19') AS idle_days,
@@ -55,14 +56,14 @@ def test_too_little_history_gives_the_smoothed_base_rate(spark, first_trade, pro
 
 
 def test_liquidations_are_predicted_on_later_days(spark, large_sample_tables):
-    predictions = queries.liquidation_model(spark, large_sample_tables)
+    predictions = closing.liquidation_model(spark, large_sample_tables)
     hit, scores = outcomes_and_scores(predictions, "liquidated", "probability")
     assert area_under_curve(hit, scores) > 0.9
     assert scores.mean() == pytest.approx(hit.mean(), rel=0.3)
 
 
 def test_every_position_is_labelled_and_scored(spark, tables):
-    scores = queries.liquidation_model(spark, tables)
+    scores = closing.liquidation_model(spark, tables)
     labels = f"""
         SELECT DISTINCT date AS snapshot_date, "user" AS trader, market,
                EXISTS (FROM ({UNIQUE_FILLS_SQL}) WHERE is_liquidation AND address = p."user" AND coin = market

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.rows import day
+from tradelake import closing
 from tradelake.cli import REPORTS
 from tradelake.metrics.definitions import fills_view
 from tradelake.metrics.view import TimeRange
@@ -16,7 +17,9 @@ def plan(spark, awkward_tables, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
 
     def explain(report):
-        (REPORTS[report](spark, awkward_tables) if isinstance(report, str) else report).explain()
+        if isinstance(report, str):
+            report = getattr(closing, report, REPORTS[report])(spark, awkward_tables)
+        report.explain()
         return capsys.readouterr().out
 
     return explain
@@ -55,6 +58,22 @@ def test_top_rows_are_cut_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .* 20, Partial", plan(name))
 
 
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"),
+    [
+        ("fill_tape", 1, 4),
+        ("position_continuity_audit", 1, 4),
+        ("daily_active_traders", 1, 2),
+        ("trader_profile", 4, 3),
+    ],
+)
+def test_no_table_is_scanned_or_shuffled_twice(plan, settings, name, scans, shuffles):
+    # Only a plan that is not adaptive shows in advance which shuffles it reuses.
+    settings({"spark.sql.adaptive.enabled": "false"})
+    explained = plan(name)
+    assert (explained.count("FileScan"), explained.count("- Exchange")) == (scans, shuffles)
+
+
 def test_tape_is_sorted_by_the_shuffle_that_numbers_it(plan):
     explained = plan("fill_tape")
     assert explained.index("Window") < explained.index("Exchange") == explained.index("Exchange rangepartitioning")

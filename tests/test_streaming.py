@@ -8,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql, assert_same
+from tests.compare import assert_matches_sql
 from tests.rows import arrow, at, day, fill, trade, values, write_file
 from tradelake.cli import STREAMS
 from tradelake.plans.sql import TRADER_DAILY_SQL
 from tradelake.sources.table import Table
-from tradelake.streaming import folds, jobs
+from tradelake.streaming import jobs, runner, sql
 from tradelake.streaming.runner import arriving_fills
 
 
@@ -31,20 +31,17 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_a_restart_give_the_table_of_one_batch(
+def test_shuffled_batches_and_a_restart_give_the_batch_answer(
     spark, awkward_tables, tmp_path, deliver, interrupt, name
 ):
     fills = pq.read_table(f"{awkward_tables}/fills.parquet")
-    write_file(tmp_path / "at once" / "fills.parquet", fills)
-    expected = STREAMS[name](arriving_fills(spark, str(tmp_path / "at once")), str(tmp_path / "expected"))
-
     shuffled = fills.take(Random(1).sample(range(len(fills)), len(fills)))
     deliver(STREAMS[name], shuffled[:900])
     # Jobs that remember the fills they have seen are stopped between that and the update of their table.
     interrupt(1 if (tmp_path / "job" / "seen").exists() else 0)
     with pytest.raises(StreamingQueryException, match="job killed"):
         deliver(STREAMS[name], shuffled[800:1700])
-    assert_same(deliver(STREAMS[name], shuffled[1700:]), expected)
+    assert_matches_sql(deliver(STREAMS[name], shuffled[1700:]), awkward_tables, getattr(sql, f"{name.upper()}_SQL"))
 
 
 def test_losing_the_checkpoint_doubles_nothing(spark, awkward_tables, tmp_path, deliver):
@@ -92,15 +89,30 @@ def test_late_older_fill_counts_but_does_not_move_the_position(deliver):
     assert values(positions, "position", "fill_count", "realized_pnl") == [(0, 2, 4)]
 
 
-def test_batch_publishes_only_changed_positions_until_the_log_is_condensed(spark, tmp_path, deliver, monkeypatch):
-    monkeypatch.setattr(folds, "CHANGE_LOG_BATCHES", 2)
-    log = Table(spark, str(tmp_path / "job" / "table"))
-    deliver(jobs.stream_live_positions, trade(1, "a", "b"))
-    deliver(jobs.stream_live_positions, [fill(2, "a", start_position=1)])
-    assert values(log.read(since=1), "trader", "fill_count") == [("a", 2)]
-    positions = deliver(jobs.stream_live_positions, [fill(3, "a", start_position=2)])
-    assert values(positions, "trader", "position", "fill_count") == [("a", 3, 3), ("b", -1, 1)]
-    assert log.read().count() == 2
+def test_every_batch_publishes_only_its_changes_also_past_a_compaction(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(runner, "MAX_WRITES_PER_DAY", 1)
+    feed, seen = (Table(spark, str(tmp_path / "job" / name)) for name in ("changes", "seen"))
+    deliver(jobs.stream_live_positions, [fill(1, f"idle {number}") for number in range(60)] + [fill(1, "a")])
+    for batch in (2, 3):
+        positions = deliver(jobs.stream_live_positions, [fill(batch, "a", start_position=batch - 1), fill(1, "a")])
+        assert values(feed.read(since=batch - 1), "trader", "position", "fill_count") == [("a", batch, batch)]
+        assert len(seen.version().folders) == 1
+    assert values(positions, "fill_count") == [1] * 60 + [3]
+
+
+def test_changes_are_published_after_a_stop_between_state_and_feed(spark, tmp_path, deliver, interrupt):
+    interrupt(2)
+    with pytest.raises(StreamingQueryException, match="job killed"):
+        deliver(jobs.stream_live_positions, [fill(1, "a")])
+    deliver(jobs.stream_live_positions, [fill(2, "b")])
+    assert values(Table(spark, str(tmp_path / "job/changes")).read(), "trader", "fill_count") == [("a", 1), ("b", 1)]
+
+
+def test_late_fills_rewrite_only_the_sessions_they_touch(spark, tmp_path, deliver):
+    deliver(jobs.stream_trader_sessions, [fill(n, "a", f"2026-04-{n:02} 12:00") for n in range(1, 31)])
+    deliver(jobs.stream_trader_sessions, [fill(40, "new", "2026-04-01 12:00"), fill(41, "a", "2026-04-10 11:30")])
+    written = Table(spark, str(tmp_path / "job/table")).read(since=1)
+    assert values(written, "trader", "fill_count") == [("a", 2), ("new", 1)]
 
 
 def test_late_fill_bridges_two_sessions_across_midnight(deliver):

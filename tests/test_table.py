@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import values
-from tradelake.operators.merge import column_changes, merge_into
+from tradelake.operators.merge import column_changes, merge_into, near_keys_of
 from tradelake.session import durable, shared_folder
 from tradelake.sources.table import Table, materialize
 
@@ -76,6 +76,41 @@ def test_unused_folders_are_exactly_the_superseded_ones(table, rows):
     assert unused.name == "part=2" and unused.parent.name.startswith("load=v1-")
 
 
+def test_merge_computes_its_batch_once_and_rewrites_only_the_file_of_an_old_key(spark, table, rows, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "1"})
+    table.replace(rows((1, 1, "old"), (2, 1, "old"), (3, 1, "old"), (50, 2, "old")))
+    batch, computed = rows((2, 1, "changed"), (90, 3, "new"), (99, 3, "new")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for part in batches:
+            computed.add(len(part))
+            yield part
+
+    assert values(table.read().where(near_keys_of(batch, "id", "part")), "id") == [2]
+    merge_into(table, batch.mapInArrow(counted, batch.schema), ["id"])
+    assert computed.value == 3
+    assert values(table.read(since=2), "id") == [2, 90, 99] and values(table.read(), "id") == [1, 2, 3, 50, 90, 99]
+
+
+def test_reclaimed_table_is_plain_parquet(spark, tmp_path, rows, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "1"})
+    table = Table(spark, str(tmp_path), "part")
+    table.replace(rows((7, 1, "first")))
+    table.replace(rows((1, 1, "second"), (2, 1, "second")))
+    merge_into(table, rows((2, 1, "third")), ["id"])
+    assert table.reclaim(retention=1).freed_paths == 1
+    assert values(spark.read.parquet(str(tmp_path)), "id") == [1, 2, 2]
+    assert table.reclaim().freed_bytes > 0 and table.reclaim() == (0, 0, [])
+    assert values(spark.read.parquet(str(tmp_path)), "id", "part", "note") == content(table)
+
+
+def test_what_another_run_wrote_is_reported_and_never_deleted(table, rows, monkeypatch):
+    monkeypatch.setattr("tradelake.sources.files._own_folders", set())
+    table.replace(rows((7, 7, "new")))
+    freed_paths, _, (left,) = table.reclaim()
+    assert freed_paths == 0 and Path(left).exists()
+
+
 def test_table_follows_a_changed_model_without_backfilling(table, rows):
     batch = rows((5, 1, "new")).select(F.col("id").cast("double"), "part", F.lit(True).alias("flag"))
     assert column_changes(table.schema(), batch.schema) == (["flag"], ["note"], ["id"])
@@ -102,6 +137,7 @@ def test_materialize_replaces_and_exposes(spark, tmp_path, rows):
     materialize(rows((1, 1, "old")), str(tmp_path))
     materialize(rows((2, 1, "new")), str(tmp_path), view="notes")
     assert values(spark.sql("SELECT note FROM notes"), "note") == ["new"]
+    assert values(spark.read.parquet(str(tmp_path)), "note") == ["new"]
 
 
 def test_reading_a_missing_table_says_so(spark, tmp_path):

@@ -4,9 +4,9 @@ import pytest
 
 from tests.compare import assert_same
 from tests.rows import day, fill, frame, position, trade, values, write_tables
-from tradelake.plans.loads import load_fills
+from tradelake.plans.loads import backfill_fills, load_fills
 from tradelake.plans.revisions import apply_revisions, unrevised_fills
-from tradelake.plans.warehouse import TABLES, refresh
+from tradelake.plans.warehouse import TABLES, backfill, refresh
 from tradelake.sources.catalog import Source
 from tradelake.sources.table import Table
 
@@ -135,3 +135,25 @@ def test_full_refresh_forgets_what_was_stored_and_updates_the_views(spark, sourc
         ("a", day("2026-04-20")),
         ("c", day("2026-04-20")),
     ]
+
+
+def test_oversized_fill_is_staged_without_a_volume(staged, tmp_path):
+    fills = [fill(1, "a", price=10**9, size=10**9), fill(2, "a")]
+    load_fills(write_tables(tmp_path, fills=fills), staged, AS_OF)
+    assert values(staged.read(), "trade_id", "volume_usd") == [(1, None), (2, 10)]
+
+
+def test_interrupted_backfill_still_moves_a_trader_to_the_earlier_cohort(spark, source, tmp_path, interrupt):
+    refresh(spark, source, str(tmp_path), AS_OF)
+    interrupt(1)
+    with pytest.raises(InterruptedError):
+        backfill(spark, source, str(tmp_path))
+    summary = backfill(spark, source, str(tmp_path)).read("trader_summary").where("trader = 'a'")
+    assert values(summary, "first_trade_date", "total_trades") == [(day("2026-03-10"), 2)]
+
+
+def test_backfill_of_a_later_range_leaves_no_gap_and_changes_no_stored_fill(staged, tmp_path):
+    load_fills(write_tables(tmp_path / "first", fills=[fill(2, "a", "2026-04-02")]), staged, AS_OF)
+    fills = [fill(n, "a", f"2026-04-0{n}", price=11) for n in range(1, 6)] + [fill(2, "a", "2026-04-04", price=11)]
+    backfill_fills(write_tables(tmp_path / "later", fills=fills), staged, day("2026-04-04"), day("2026-04-04"))
+    assert values(staged.read(), "trade_id", "price") == [(2, 10), (3, 11), (4, 11)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.fills import exact_fill_value, fill_value, signed_by_side
 from tradelake.functions.money import AMOUNT, exact_product, exact_sum
-from tradelake.functions.names import book_market
+from tradelake.functions.names import NATIVE_DEX, book_market
 from tradelake.functions.quotes import best_price, best_quote
 from tradelake.functions.utc import SECOND, bucket_start, utc_day
 from tradelake.operators.rows import FILL_KEY, each_of, unique_books, unique_candles, unique_fills
@@ -17,7 +17,7 @@ MAX_QUOTE_AGE = 120 * SECOND
 MARKOUT_SECONDS = (5, 60, 300)
 
 
-def taker_slippage(fills: DataFrame, books: DataFrame) -> DataFrame:
+def taker_slippage(fills: DataFrame, books: DataFrame, native_dex: str = NATIVE_DEX) -> DataFrame:
     """What takers paid over the mid price of the latest book, per market and day.
 
     A fill is unquoted if that book is stale or lacks a positive price; an older book never stands in.
@@ -27,7 +27,7 @@ def taker_slippage(fills: DataFrame, books: DataFrame) -> DataFrame:
     bid_plus_ask = best_quote("bids").try_cast(AMOUNT) + best_quote("asks").try_cast(AMOUNT)
     two_sided = (best_price("bids") > 0) & (best_price("asks") > 0)
     quotes = unique_books(books, F.when(two_sided, bid_plus_ask).alias("twice_mid")).select(
-        book_market().alias("coin"), F.timestamp_millis("block_time_ms").alias("timestamp"), "twice_mid"
+        book_market(native_dex).alias("coin"), F.timestamp_millis("block_time_ms").alias("timestamp"), "twice_mid"
     )
     price, size, twice_mid = F.col("price"), F.col("size"), F.col("latest.twice_mid")
     cost = F.sum(exact_product(price + price - twice_mid, signed_by_side(size))).cast("double") / 2

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.fills import fill_value, signed_by_side
-from tradelake.functions.money import as_doubles, exact_product, sum_where
+from tradelake.functions.money import DOLLAR_TOKENS, as_doubles, exact_product, sum_where
 from tradelake.functions.utc import HOUR, bucket_start, utc_day
 from tradelake.models.staging import stage_positions
 from tradelake.operators.rows import FILL_KEY, one_per_key, unique_fills
@@ -15,10 +15,12 @@ from tradelake.operators.rows import FILL_KEY, one_per_key, unique_fills
 def fee_revenue(fills: DataFrame) -> DataFrame:
     """Fees charged and rebates paid in dollars, per day, venue and asset class.
 
-    Spot buyers pay in the asset they buy, so a fee that is not in the quote token is valued at the
-    fill's price. ``net_fee_bps`` relates what the venue keeps to the volume of both sides.
+    A fee in a dollar token counts at face value. Spot buyers pay in the asset they buy, which is valued at
+    the fill's price if that is in dollars. Any other fee is left out and counted in ``unvalued_fees``.
+    ``net_fee_bps`` relates what the venue keeps to the volume of both sides.
     """
-    rate = F.when(F.col("fee_token") == F.col("quote_symbol"), 1).otherwise(F.col("price"))
+    in_base_asset = (F.col("fee_token") == F.col("base_symbol")) & F.col("quote_symbol").isin(*DOLLAR_TOKENS)
+    rate = F.when(F.col("fee_token").isin(*DOLLAR_TOKENS) | (F.col("fee") == 0), 1).when(in_base_asset, F.col("price"))
     fee = F.col("fee_usd")
     totals = (
         one_per_key(fills, FILL_KEY)
@@ -28,34 +30,50 @@ def fee_revenue(fills: DataFrame) -> DataFrame:
             F.sum(fill_value()).alias("volume_usd"),
             sum_where(fee > 0, fee).alias("fees_usd"),
             sum_where(fee < 0, -fee).alias("rebates_usd"),
-            F.sum(fee).alias("net_fees_usd"),
+            F.zeroifnull(F.sum(fee)).alias("net_fees_usd"),
+            F.count_if(fee.isNull()).alias("unvalued_fees"),
         )
     )
     return as_doubles(totals).withColumn("net_fee_bps", F.try_divide(10_000 * F.col("net_fees_usd"), "volume_usd"))
 
 
 def funding_flows(snapshots: DataFrame) -> DataFrame:
-    """The funding that each side of a market earned per day, and that as a rate on its notional.
+    """The funding that each side of a market earned since the previous snapshot day, ``days_spanned`` ago.
 
-    Snapshots hold the funding earned so far, so a day's is the change since the day before. It is known
-    for the positions that were held on the same side on both days, and only those count.
+    Snapshots hold the funding earned so far, which starts again from zero when a position is reopened. So the
+    change is measured only for a position that was on the same side before and shows no sign of a restart:
+    funding that fell back to zero, or an entry price that moved although the position did not grow. The others,
+    new ones included, are counted in ``unmeasured_positions``. ``funding_bps`` is the daily rate on the notional
+    of the measured ones.
     """
-    by_day = Window.partitionBy("trader", "market").orderBy("snapshot_date")
-    carried_over = (F.datediff("snapshot_date", F.lag("snapshot_date").over(by_day)) == 1) & (
-        F.signum("size") * F.signum(F.lag("size").over(by_day)) > 0
-    )
-    earned = F.when(carried_over, F.col("funding_pnl") - F.lag("funding_pnl").over(by_day))
+    # One row per day, which is few enough for one task and for a broadcast.
+    calendar = snapshots.select(F.col("date").alias("snapshot_date")).distinct()
+    calendar = calendar.withColumn("previous_date", F.lag("snapshot_date").over(Window.orderBy("snapshot_date")))
+    state = F.struct("snapshot_date", "size", "entry_price", "funding_pnl")
+    before = F.col("before")
+    carried_over = (before.snapshot_date == F.col("previous_date")) & (F.signum("size") == F.signum(before["size"]))
+    reset = (F.col("funding_pnl") == 0) & (before.funding_pnl != 0)
+    reentered = (F.col("entry_price") != before.entry_price) & (F.abs("size") <= F.abs(before["size"]))
+    measured = F.col("earned").isNotNull()
     return (
         stage_positions(snapshots)
-        .withColumn("earned", earned)
-        .dropna(subset="earned")
-        .groupBy("snapshot_date", "market", F.when(F.col("size") > 0, "long").otherwise("short").alias("side"))
+        .withColumn("before", F.lag(state).over(Window.partitionBy("trader", "market").orderBy("snapshot_date")))
+        .where(F.col("size") != 0)
+        .join(F.broadcast(calendar), "snapshot_date")
+        .withColumn("earned", F.when(carried_over & ~reset & ~reentered, F.col("funding_pnl") - before.funding_pnl))
+        .groupBy(
+            "snapshot_date",
+            "market",
+            F.when(F.col("size") > 0, "long").otherwise("short").alias("side"),
+            F.datediff("snapshot_date", "previous_date").cast("long").alias("days_spanned"),
+        )
         .agg(
-            F.count("*").alias("positions"),
-            F.sum(F.abs("notional")).alias("notional_usd"),
+            F.count_if(measured).alias("positions"),
+            F.count_if(~measured).alias("unmeasured_positions"),
+            sum_where(measured, F.abs("notional")).alias("notional_usd"),
             F.sum("earned").alias("funding_usd"),
         )
-        .withColumn("funding_bps", F.try_divide(10_000 * F.col("funding_usd"), "notional_usd"))
+        .withColumn("funding_bps", F.try_divide(10_000 * F.col("funding_usd") / F.col("days_spanned"), "notional_usd"))
     )
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.fills import fill_value
 from tradelake.functions.money import sum_where
-from tradelake.markets.snapshots import newest_snapshot
 from tradelake.models.staging import stage_positions
 from tradelake.operators.rows import stack, unique_fills
 
@@ -48,7 +47,7 @@ def position_history(snapshots: DataFrame) -> DataFrame:
 
 
 def trader_profile(fills: DataFrame, positions: DataFrame, balances: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One row per wallet with its trading history and what the newest snapshots show of it.
+    """One row per wallet with its trading history and what one snapshot of each kind shows of it.
 
     The four inputs are stacked and grouped once, which takes one shuffle instead of three outer joins.
     """
@@ -60,9 +59,9 @@ def trader_profile(fills: DataFrame, positions: DataFrame, balances: DataFrame,
     )
     facts = [
         per_coin,
-        newest_snapshot(positions).select("user", "notional"),
-        newest_snapshot(accounts).select("user", "account_value"),
-        newest_snapshot(balances).select("user", "entry_value"),
+        positions.select("user", "notional"),
+        accounts.select("user", "account_value"),
+        balances.select("user", "entry_value"),
     ]
     most_filled = F.when(F.col("fills").isNotNull(), F.struct(-F.col("fills"), "coin"))
     return (

@@ -14,10 +14,12 @@ from tradelake.analytics import (
     performance,
     sketches,
     structure,
+    valuation,
 )
 from tradelake.functions.utc import HOUR
-from tradelake.sources.catalog import SourceLike
-from tradelake.sources.reader import read_dataset, read_datasets
+from tradelake.session import in_parallel
+from tradelake.sources.catalog import SNAPSHOT_DATASETS, Source, SourceLike
+from tradelake.sources.reader import read_dataset, read_datasets, read_newest_snapshot
 from tradelake.sources.table import materialize
 
 
@@ -37,12 +39,12 @@ def builder_revenue(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def fee_revenue(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Each venue's daily fees and rebates in dollars, with fees paid in other tokens converted."""
+    """Each venue's daily fees and rebates in dollars, and the fees that have no known price."""
     return flows.fee_revenue(read_dataset(spark, source, "fills"))
 
 
 def funding_flows(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The funding that the longs and the shorts of each market earned or paid each day."""
+    """The funding that the longs and the shorts of each market earned or paid between snapshot days."""
     return flows.funding_flows(read_dataset(spark, source, "perp_snapshots"))
 
 
@@ -78,8 +80,18 @@ def position_history(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def trader_profile(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each wallet's trading history together with its current positions, margin and spot holdings."""
-    datasets = read_datasets(spark, source, "fills", "perp_snapshots", "spot_snapshots", "account_values")
-    return holdings.trader_profile(*datasets.values())
+    newest = in_parallel(spark, lambda name: read_newest_snapshot(spark, source, name), SNAPSHOT_DATASETS)
+    return holdings.trader_profile(read_dataset(spark, source, "fills"), *newest)
+
+
+def mark_to_market_pnl(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Each perp trader's profit before funding from one day's close to the next, open positions included."""
+    return valuation.mark_to_market_pnl(*read_datasets(spark, source, "perp_fills", "perp_snapshots").values())
+
+
+def spot_portfolio_value(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Each wallet's spot holdings in dollars at every snapshot, against what they cost."""
+    return valuation.spot_portfolio_value(*read_datasets(spark, source, "spot_snapshots", "candles").values())
 
 
 def market_concentration(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -95,7 +107,7 @@ def market_trader_overlap(spark: SparkSession, source: SourceLike) -> DataFrame:
 def market_daily_report(spark: SparkSession, source: SourceLike) -> DataFrame:
     """One daily row per perp market with its trading, closing price, open interest and spread."""
     datasets = read_datasets(spark, source, "perp_fills", "candles", "perp_snapshots", "order_books")
-    return structure.market_daily_report(*datasets.values())
+    return structure.market_daily_report(*datasets.values(), Source.of(source).native_dex)
 
 
 def cross_dex_basis(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -110,7 +122,8 @@ def return_correlation(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def taker_slippage(spark: SparkSession, source: SourceLike) -> DataFrame:
     """What takers paid over the prevailing mid price, per market and day."""
-    return execution.taker_slippage(*read_datasets(spark, source, "fills", "order_books").values())
+    fills, books = read_datasets(spark, source, "fills", "order_books").values()
+    return execution.taker_slippage(fills, books, Source.of(source).native_dex)
 
 
 def maker_markouts(spark: SparkSession, source: SourceLike) -> DataFrame:

@@ -5,6 +5,7 @@ They take the direct way, with whole-history windows and range joins, that the S
 
 from tradelake.sources.sql import (
     DAILY_POSITIONS_SQL,
+    FILE_TIME_SQL,
     NEWEST_FILE_FIRST_SQL,
     PARSED_BOOKS_SQL,
     UNIQUE_CANDLES_SQL,
@@ -335,21 +336,73 @@ SELECT trader, min(partner) AS ring_id, count(*) AS ring_size,
 FROM reached GROUP BY trader
 """
 
+_DOLLARS = "('QUSA', 'QUSB', 'QUSC')"
+
 FEE_REVENUE_SQL = f"""
 SELECT day AS trade_date, dex, asset_class, sum(value)::DOUBLE AS volume_usd,
-       sum(greatest(paid, 0))::DOUBLE AS fees_usd, sum(greatest(-paid, 0))::DOUBLE AS rebates_usd,
-       sum(paid)::DOUBLE AS net_fees_usd, 10000 * net_fees_usd / nullif(volume_usd, 0) AS net_fee_bps
-FROM (SELECT *, if(fee_token = quote_symbol, fee, fee * price) AS paid FROM ({UNIQUE_FILLS_SQL})) GROUP BY 1, 2, 3
+       sum(if(paid > 0, paid, 0))::DOUBLE AS fees_usd, sum(if(paid < 0, -paid, 0))::DOUBLE AS rebates_usd,
+       ifnull(sum(paid), 0)::DOUBLE AS net_fees_usd, count(*) - count(paid) AS unvalued_fees,
+       10000 * net_fees_usd / nullif(volume_usd, 0) AS net_fee_bps
+FROM (
+    SELECT *, CASE WHEN fee_token IN {_DOLLARS} OR fee = 0 THEN fee
+                   WHEN fee_token = base_symbol AND quote_symbol IN {_DOLLARS} THEN fee * price END AS paid
+    FROM ({UNIQUE_FILLS_SQL})
+) GROUP BY 1, 2, 3
 """
 
 FUNDING_FLOWS_SQL = f"""
-WITH held AS ({DAILY_POSITIONS_SQL})
-SELECT today.date AS snapshot_date, market, if(today.size > 0, 'long', 'short') AS side, count(*) AS positions,
-       sum(abs(today.notional)) AS notional_usd, sum(today.funding_pnl - yesterday.funding_pnl) AS funding_usd,
-       10000 * funding_usd / nullif(notional_usd, 0) AS funding_bps
-FROM held today JOIN held yesterday USING ("user", market)
-WHERE yesterday.date = today.date - 1 AND today.size <> 0 AND sign(today.size) = sign(yesterday.size)
-GROUP BY 1, 2, 3
+WITH held AS ({DAILY_POSITIONS_SQL}),
+days AS (SELECT date, lag(date) OVER (ORDER BY date) AS previous FROM (SELECT DISTINCT date FROM held)),
+changes AS (
+    SELECT now.*, now.date - previous AS days_spanned, now.funding_pnl - was.funding_pnl AS earned
+    FROM held now JOIN days USING (date)
+    LEFT JOIN held was ON was."user" = now."user" AND was.market = now.market AND was.date = previous
+         AND sign(was.size) = sign(now.size) AND (now.funding_pnl <> 0 OR was.funding_pnl = 0)
+         AND (now.entry_price = was.entry_price OR abs(now.size) > abs(was.size))
+    WHERE now.size <> 0
+)
+SELECT date AS snapshot_date, market, if(size > 0, 'long', 'short') AS side, days_spanned, count(earned) AS positions,
+       count(*) - count(earned) AS unmeasured_positions, sum(if(earned IS NULL, 0, abs(notional))) AS notional_usd,
+       sum(earned) AS funding_usd, 10000 * funding_usd / days_spanned / nullif(notional_usd, 0) AS funding_bps
+FROM changes GROUP BY 1, 2, 3, 4
+"""
+
+MARK_TO_MARKET_PNL_SQL = f"""
+WITH closes AS (
+    SELECT DISTINCT ON (date) date, file_name, {FILE_TIME_SQL} AS ms FROM perp_snapshots
+    WHERE ms IS NOT NULL ORDER BY {NEWEST_FILE_FIRST_SQL}
+), periods AS (
+    SELECT date AS period_end, ms, lag(date) OVER (ORDER BY date) AS opened, lag(ms) OVER (ORDER BY date) AS opened_ms
+    FROM closes QUALIFY opened IS NOT NULL
+), marks AS (
+    SELECT date, "user" AS trader, abs(notional) * sign(size) - size * entry_price AS gain
+    FROM perp_snapshots JOIN closes USING (date, file_name)
+)
+SELECT period_end, trader, ifnull(sum(pnl), 0) AS realized_pnl, ifnull(sum(fee), 0) AS fees,
+       ifnull(sum(first_gain), 0) AS unrealized_start, ifnull(sum(last_gain), 0) AS unrealized_end,
+       realized_pnl - fees + unrealized_end - unrealized_start AS net_pnl
+FROM (
+    SELECT period_end, address AS trader, realized_pnl AS pnl, fee
+    FROM ({UNIQUE_PERP_FILLS_SQL}) JOIN periods ON epoch_ms(timestamp) > opened_ms AND epoch_ms(timestamp) <= ms
+    UNION ALL BY NAME SELECT period_end, trader, gain AS first_gain FROM marks JOIN periods ON date = opened
+    UNION ALL BY NAME SELECT period_end, trader, gain AS last_gain FROM marks JOIN periods ON date = period_end
+) GROUP BY 1, 2
+"""
+
+SPOT_PORTFOLIO_VALUE_SQL = f"""
+WITH prices AS (
+    SELECT file_name, token, first(close ORDER BY timestamp DESC, coin)::DOUBLE AS last_close
+    FROM (SELECT DISTINCT file_name, token, {FILE_TIME_SQL} AS ms FROM spot_snapshots)
+    JOIN candles ON base_symbol = token AND epoch_ms(timestamp) < ms
+    WHERE asset_class = 'spot' AND quote_symbol IN {_DOLLARS} AND close > 0 GROUP BY 1, 2
+)
+SELECT date, file_name, "user", count(*) AS tokens, count(*) - count(price) AS unpriced_tokens,
+       ifnull(sum(balance * price), 0) AS value_usd, sum(if(token IN {_DOLLARS}, balance, 0)) AS cash_usd,
+       sum(if(price IS NULL, 0, entry_value)) AS cost_usd, value_usd / nullif(cost_usd, 0) AS value_to_cost
+FROM (
+    SELECT *, if(token IN {_DOLLARS}, 1, last_close) AS price
+    FROM spot_snapshots LEFT JOIN prices USING (file_name, token)
+) GROUP BY 1, 2, 3
 """
 
 ORDER_FLOW_IMBALANCE_SQL = f"""

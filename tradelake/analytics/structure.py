@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.fills import exact_fill_value, fill_value
 from tradelake.functions.money import sum_where
-from tradelake.functions.names import book_market
+from tradelake.functions.names import NATIVE_DEX, book_market
 from tradelake.functions.quotes import spread
 from tradelake.functions.utc import MINUTE, bucket_start, utc_day
 from tradelake.models.staging import stage_positions
 from tradelake.operators.ranking import with_rank
-from tradelake.operators.rows import unique_books, unique_fills
+from tradelake.operators.rows import each_of, unique_books, unique_fills
 from tradelake.session import durable
 
+PAIRING_SHARDS = 16
 MIN_COMMON_DAYS = 3
 
 
@@ -67,7 +68,9 @@ def market_trader_overlap(fills: DataFrame) -> DataFrame:
     )
 
 
-def market_daily_report(fills: DataFrame, candles: DataFrame, snapshots: DataFrame, books: DataFrame) -> DataFrame:
+def market_daily_report(
+    fills: DataFrame, candles: DataFrame, snapshots: DataFrame, books: DataFrame, native_dex: str = NATIVE_DEX
+) -> DataFrame:
     """Trading, closing price, open interest and spread for each market and day that has fills."""
     key = ["market", "trade_date"]
     market, day = F.col("coin").alias("market"), utc_day().alias("trade_date")
@@ -88,7 +91,7 @@ def market_daily_report(fills: DataFrame, candles: DataFrame, snapshots: DataFra
     )
     spreads = (
         unique_books(books, "date", spread().alias("spread"))
-        .groupBy(book_market().alias("market"), F.col("date").alias("trade_date"))
+        .groupBy(book_market(native_dex).alias("market"), F.col("date").alias("trade_date"))
         .agg(F.avg("spread").alias("avg_spread"))
     )
     return trading.join(closes, key, "left").join(interest, key, "left").join(spreads, key, "left")
@@ -124,7 +127,7 @@ def return_correlation(candles: DataFrame) -> DataFrame:
     returns = closes.select("coin", "day", F.when(follows, F.log(close / F.lag(close).over(by_day))).alias("return"))
     deviation_a, deviation_b = F.stddev_samp("return_a"), F.stddev_samp("return_b")
     return (
-        _market_pairs(returns.dropna(), "day")
+        _market_pairs(returns.dropna(), "day", shards=PAIRING_SHARDS)
         .groupBy("coin_a", "coin_b")
         .agg(
             F.count("*").alias("days"),
@@ -140,7 +143,12 @@ def _last_close() -> Column:
     return F.max_by("close", "timestamp").alias("close")
 
 
-def _market_pairs(rows: DataFrame, *keys: str) -> DataFrame:
-    """Pair the markets that have a row with the same keys; other columns get the suffixes _a and _b."""
+def _market_pairs(rows: DataFrame, *keys: str, shards: int = 1) -> DataFrame:
+    """Pair the markets that have a row with the same keys; other columns get the suffixes _a and _b.
+
+    The pairs of one key are spread over so many ``shards``.
+    """
     a, b = (rows.withColumnsRenamed({n: f"{n}_{s}" for n in rows.columns if n not in keys}) for s in "ab")
-    return a.join(b, list(keys)).where(F.col("coin_a") < F.col("coin_b"))
+    a = a.withColumn("shard", F.pmod(F.xxhash64("coin_a"), F.lit(shards)))
+    b = b.withColumn("shard", each_of(range(shards)))
+    return a.join(b, [*keys, "shard"]).where(F.col("coin_a") < F.col("coin_b"))

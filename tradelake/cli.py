@@ -3,7 +3,8 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from dataclasses import replace
+from datetime import date, datetime, timedelta
 from types import ModuleType
 from typing import get_args, get_origin
 
@@ -11,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.analytics import queries as analytics
-from tradelake.defaults import LOOKBACK_DAYS
+from tradelake.defaults import LOOKBACK_DAYS, today
+from tradelake.functions.names import NATIVE_DEX
 from tradelake.learning import queries as learning
 from tradelake.markets import queries as markets
 from tradelake.metrics import queries as metrics
 from tradelake.metrics.dashboard import publish_overview
 from tradelake.metrics.view import TimeRange
+from tradelake.plans import nightly
 from tradelake.plans import queries as plans
-from tradelake.plans.warehouse import TABLES, Warehouse, refresh
+from tradelake.plans.warehouse import TABLES, Warehouse, backfill, refresh
 from tradelake.quality import queries as quality
 from tradelake.quality.suites import store_offenders, validate
 from tradelake.session import build_session, durable
@@ -88,6 +91,29 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(warehouse.totals())
 
 
+def _nightly(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Grade the sources, refresh and validate the warehouse, and publish the dashboard."""
+    warehouse = nightly.run_nightly(spark, _source(spark, options), options.warehouse, options.as_of)
+    stale = nightly.stored_report(warehouse, nightly.FRESHNESS).read().where(F.col("status") == "error")
+    failed = nightly.stored_report(warehouse, nightly.ASSERTIONS).read().where(~F.col("passed"))
+    for rows in (warehouse.totals(), stale, failed):
+        _deliver(rows)
+    return not (stale.isEmpty() and failed.isEmpty())
+
+
+def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the old and the late fills that the warehouse lacks, and restate its trader tables."""
+    source = replace(_source(spark, options), first_day=None)
+    backfill(spark, source, options.warehouse, options.since, options.until)
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the paths that the warehouse's tables no longer use, for the owner of the storage to expire."""
+    for name in TABLES:
+        for path in Warehouse(spark, options.warehouse).table(name).unused_folders(options.retention):
+            print(path)
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run the assertions on a stored warehouse."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -106,20 +132,19 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _freshness(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Grade the age of the raw data against the clock."""
-    now = [datetime.now(UTC)]
-    grades = durable(quality.source_freshness(spark, _source(spark, options), now, options.warn, options.error))
+    grades = durable(quality.source_freshness(spark, _source(spark, options), (), options.warn, options.error))
     _deliver(grades)
     return not grades.where(F.col("status") == "error").isEmpty()
 
 
 def _mirror(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy the files of a lake that its mirror lacks."""
+    """Copy the files of a lake that are new or have changed."""
     print(f"copied {mirror(spark, _source(spark, options), options.target)} files")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Work off the fill files that have landed since the job last ran."""
-    fills = arriving_fills(spark, options.landing, options.files_per_batch, options.unsigned_ids)
+    fills = arriving_fills(spark, options.landing, options.files_per_batch)
     STREAMS[options.job](fills, options.root)
 
 
@@ -140,7 +165,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     root = connect_bucket(spark, options.source, options.region) if options.region else options.source
-    return Source(root, options.dex, options.since, options.until, options.unsigned_ids)
+    return Source(root, options.dex, options.since, options.until, options.native_dex)
 
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
@@ -151,18 +176,17 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    ids = argparse.ArgumentParser(add_help=False)
-    ids.add_argument("--unsigned-ids", action="store_true", help="the files store ids as unsigned 64-bit integers")
-    source = argparse.ArgumentParser(add_help=False, parents=[ids])
+    source = argparse.ArgumentParser(add_help=False)
     source.add_argument("source", help="a lake, or a folder with one Parquet table per dataset")
     source.add_argument("--dex", action="append", help="read only this venue; may be repeated")
     source.add_argument("--since", type=date.fromisoformat, help="the first day folder to read")
     source.add_argument("--until", type=date.fromisoformat, help="the last day folder to read")
+    source.add_argument("--native-dex", default=NATIVE_DEX, help="the venue whose markets carry no prefix")
     source.add_argument("--region", help="read the source as a requester-pays S3 bucket in this region")
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="the folder of the warehouse")
     day = argparse.ArgumentParser(add_help=False)
-    day.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+    day.add_argument("--as-of", type=date.fromisoformat, default=today(), help="default: today")
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="write Parquet to this new folder instead of showing the first rows")
 
@@ -177,6 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command("refresh", _refresh, source, warehouse, day)
     refreshing.add_argument("--full-refresh", action="store_true", help="discard the staged fills first")
     refreshing.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
+    command("nightly", _nightly, source, warehouse, day)
+    command("backfill", _backfill, source, warehouse)
+    listing = command("superseded", _superseded, warehouse)
+    listing.add_argument("--retention", type=int, default=0, help="the number of old versions to spare")
     command("validate", _validate, warehouse).add_argument("--offenders", help="store offending rows in this folder")
     publishing = command("dashboard", _dashboard, warehouse, day)
     publishing.add_argument("target", help="the folder for the widgets' datasets")
@@ -185,7 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     grading.add_argument("--warn", type=float, default=quality.WARN_HOURS, metavar="HOURS")
     grading.add_argument("--error", type=float, default=quality.ERROR_HOURS, metavar="HOURS")
     command("mirror", _mirror, source).add_argument("target", help="the root of the mirror")
-    streaming = command("stream", _stream, ids)
+    streaming = command("stream", _stream)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("landing", help="the folder in which fill files arrive")
     streaming.add_argument("root", help="the job's own folder, for its table and its progress")
@@ -213,5 +241,6 @@ def _add_parameters(parser: argparse.ArgumentParser, report: Callable) -> None:
                 type=_PARSERS[kinds[0]],
                 nargs="+" if get_origin(declared) is Sequence else None,
                 default=argparse.SUPPRESS,
+                required=parameter.default is parameter.empty,
                 metavar={timedelta: "SECONDS", TimeRange: "FIRST..LAST"}.get(kinds[0], kinds[0].__name__.upper()),
             )

@@ -1,24 +1,10 @@
-"""The reporting calendar: the dates that jobs use when the caller names none."""
+"""The period that jobs cover when the caller names none."""
 
 from datetime import UTC, date, datetime
 
-AS_OF = date(2026, 5, 3)
 LOOKBACK_DAYS = 30
 
-# Days of the scheduled runs that the catch-up jobs work through.
-LOAD_DAYS = (date(2026, 4, 1), date(2026, 4, 19), date(2026, 4, 28), AS_OF)
-REFRESH_DAYS = (date(2026, 4, 28), AS_OF)
-FRESHNESS_CLOCKS = (datetime(2026, 5, 4, 3, tzinfo=UTC), datetime(2026, 5, 5, 3, tzinfo=UTC))
 
-# Time ranges of the extracts.
-LIQUIDATIONS_START = datetime(2026, 3, 15, tzinfo=UTC)
-LIQUIDATIONS_END = datetime(2026, 3, 22, tzinfo=UTC)
-CANDLES_START = datetime(2026, 3, 20, tzinfo=UTC)
-CANDLES_END = datetime(2026, 3, 23, tzinfo=UTC)
-QUOTES_START = datetime(2026, 4, 5, tzinfo=UTC)
-QUOTES_END = datetime(2026, 4, 8, tzinfo=UTC)
-
-# What the predictive models may learn from, and what they score.
-CHURN_CUTOFF = date(2026, 4, 19)
-LIQUIDATION_TRAINED_THROUGH = date(2026, 4, 12)
-LIQUIDATION_SCORED_THROUGH = date(2026, 5, 2)
+def today() -> date:
+    """The current day in UTC."""
+    return datetime.now(UTC).date()

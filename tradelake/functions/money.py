@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+# The quote tokens that count as US dollars.
+DOLLAR_TOKENS = ("QUSA", "QUSB", "QUSC")
+
 AMOUNT = DecimalType(20, 10)
 TOTAL = DecimalType(38, 10)
 PRODUCT = DecimalType(38, 20)
@@ -18,12 +21,13 @@ def exact_product(left: Column, right: Column) -> Column:
     """The product of two amounts with all 20 decimal places.
 
     Spark keeps only 17 places of such a product unless one factor is declared narrower. Any factor
-    below ten million can be, so every product below 10^14 is exact.
+    below ten million can be, so every product below 10^14 is exact. A product of 10^18 or more does
+    not fit and is null, so that one absurd row cannot stop a load.
     """
     return F.coalesce(
         (left.try_cast(_NARROW_AMOUNT) * right).cast(PRODUCT),
         (left * right.try_cast(_NARROW_AMOUNT)).cast(PRODUCT),
-        (left * right).cast(PRODUCT),
+        (left * right).try_cast(PRODUCT),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The venue whose markets carry no 'dex:' prefix.
+# The venue whose markets carry no 'dex:' prefix, unless a source names another.
 NATIVE_DEX = "core"
 
 
@@ -27,13 +27,13 @@ def book_coin() -> Column:
     return F.regexp_replace("file_name", r"\.parquet\z", "")
 
 
-def book_market() -> Column:
+def book_market(native_dex: str = NATIVE_DEX) -> Column:
     """The market of an order book, spelled as in fills and candles."""
     symbol = F.replace(book_coin(), F.lit("%2F"), F.lit("/"))
-    return F.when(F.col("dex") == NATIVE_DEX, symbol).otherwise(F.concat("dex", F.lit(":"), symbol))
+    return F.when(F.col("dex") == native_dex, symbol).otherwise(F.concat("dex", F.lit(":"), symbol))
 
 
-def dex_of_market() -> Column:
+def dex_of_market(native_dex: str = NATIVE_DEX) -> Column:
     """The venue that a ``market`` name points to."""
     prefixed = F.col("market").contains(":")
-    return F.when(prefixed, F.substring_index("market", ":", 1)).otherwise(NATIVE_DEX)
+    return F.when(prefixed, F.substring_index("market", ":", 1)).otherwise(native_dex)

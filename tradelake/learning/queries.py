@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.defaults import CHURN_CUTOFF, LIQUIDATION_SCORED_THROUGH, LIQUIDATION_TRAINED_THROUGH
 from tradelake.learning import segments
 from tradelake.learning.churn import churn_scores
 from tradelake.learning.liquidation import liquidation_scores
@@ -17,16 +16,13 @@ def trader_segments(spark: SparkSession, source: SourceLike) -> DataFrame:
     return segments.trader_segments(read_dataset(spark, source, "perp_fills"))
 
 
-def churn_model(spark: SparkSession, source: SourceLike, cutoff: date = CHURN_CUTOFF) -> DataFrame:
+def churn_model(spark: SparkSession, source: SourceLike, cutoff: date) -> DataFrame:
     """Learn which perp traders will not come back in the two weeks after ``cutoff``."""
     return churn_scores(read_dataset(spark, source, "perp_fills"), cutoff)
 
 
 def liquidation_model(
-    spark: SparkSession,
-    source: SourceLike,
-    trained_through: date = LIQUIDATION_TRAINED_THROUGH,
-    scored_through: date = LIQUIDATION_SCORED_THROUGH,
+    spark: SparkSession, source: SourceLike, trained_through: date, scored_through: date
 ) -> DataFrame:
     """Learn which open positions will be liquidated the next day."""
     snapshots, fills = read_datasets(spark, source, "perp_snapshots", "fills").values()

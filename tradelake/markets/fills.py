@@ -7,7 +7,7 @@ from tradelake.functions.fills import exact_fill_value, fill_value
 from tradelake.functions.money import exact_sum, sum_where
 from tradelake.functions.utc import utc_day
 from tradelake.operators.ranking import top_per_group
-from tradelake.operators.rows import FILL_KEY, one_per_key, unique_fills
+from tradelake.operators.rows import unique_fills
 from tradelake.operators.timeline import over_time, so_far
 
 TAPE_ORDER = ("timestamp", "trade_id", "address")
@@ -16,7 +16,8 @@ TAPE_ORDER = ("timestamp", "trade_id", "address")
 def fill_tape(fills: DataFrame) -> DataFrame:
     """Each market's fills in time order, numbered from 1 as ``tape_position``."""
     position = so_far(F.sum, F.lit(1))
-    return over_time(one_per_key(fills, FILL_KEY), ["coin"], TAPE_ORDER, sort=True, tape_position=position)
+    # Counting and numbering both need all columns of a distinct, so they share its scan and its shuffle.
+    return over_time(fills.distinct(), ["coin"], TAPE_ORDER, sort=True, tape_position=position)
 
 
 def first_fills(fills: DataFrame, n: int) -> DataFrame:

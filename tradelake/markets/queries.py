@@ -10,7 +10,6 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake import defaults
 from tradelake.functions.utc import HOUR, MINUTE, epoch_millis, instant
 from tradelake.markets import books, candles, fills, snapshots
 from tradelake.operators.rows import stack
@@ -33,12 +32,7 @@ def first_fills(spark: SparkSession, source: SourceLike, coin: str | None = None
     return fills.first_fills(_only(read_dataset(spark, source, "fills"), coin=coin), n)
 
 
-def liquidations_between(
-    spark: SparkSession,
-    source: SourceLike,
-    start: datetime = defaults.LIQUIDATIONS_START,
-    end: datetime = defaults.LIQUIDATIONS_END,
-) -> DataFrame:
+def liquidations_between(spark: SparkSession, source: SourceLike, start: datetime, end: datetime) -> DataFrame:
     """The fills of liquidated wallets on every venue from ``start`` to just before ``end``, as delivered."""
     return _during(read_dataset(spark, source, "perp_fills", "liquidations"), start, end)
 
@@ -64,11 +58,7 @@ def candle_series(spark: SparkSession, source: SourceLike, coin: str | None = No
 
 
 def candles_between(
-    spark: SparkSession,
-    source: SourceLike,
-    start: datetime = defaults.CANDLES_START,
-    end: datetime = defaults.CANDLES_END,
-    coin: str | None = None,
+    spark: SparkSession, source: SourceLike, start: datetime, end: datetime, coin: str | None = None
 ) -> DataFrame:
     """Each market's one-second candles from ``start`` to just before ``end``, as delivered."""
     return _during(_candles(spark, source, coin), start, end).orderBy("coin", "timestamp")
@@ -129,11 +119,7 @@ def top_of_book(spark: SparkSession, source: SourceLike, coin: str | None = None
 
 
 def best_quotes_between(
-    spark: SparkSession,
-    source: SourceLike,
-    start: datetime = defaults.QUOTES_START,
-    end: datetime = defaults.QUOTES_END,
-    coin: str | None = None,
+    spark: SparkSession, source: SourceLike, start: datetime, end: datetime, coin: str | None = None
 ) -> DataFrame:
     """Each market's best quotes as text from ``start`` to ``end``, both included."""
     in_range = F.col("block_time_ms").between(epoch_millis(start), epoch_millis(end))

@@ -4,19 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.money import sum_where
-from tradelake.functions.names import snapshot_recency
 from tradelake.operators.ranking import top_per_group
 
 SNAPSHOT = ("date", "file_name")
 
 
-def newest_snapshot(snapshots: DataFrame) -> DataFrame:
-    """The rows of the last day's newest file. The day is found first, so other days' folders are pruned."""
-    last_day = snapshots.where(F.col("date") == snapshots.select(F.max("date")).scalar())
-    newest = last_day.select("file_name").distinct().select(F.max(snapshot_recency())["file_name"])
-    return last_day.where(F.col("file_name") == newest.scalar())
-
-
 def long_short_notional(positions: DataFrame) -> DataFrame:
     """Notional per day, market and side, with the signs as stored and every file of the day counted."""
     return (

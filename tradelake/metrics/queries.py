@@ -1,11 +1,14 @@
-"""Metrics and dashboard reports computed from the raw perp fills, without a standing warehouse."""
+"""Metrics and dashboard reports computed from the raw perp fills, without a standing warehouse.
+
+A time range that is left out is the 30 days that end today.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.defaults import AS_OF, LOOKBACK_DAYS
+from tradelake.defaults import LOOKBACK_DAYS, today
 from tradelake.functions.utc import on_days
 from tradelake.metrics import widgets
 from tradelake.metrics.dashboard import plotted_values, publish_overview
@@ -20,11 +23,9 @@ from tradelake.session import durable, new_folder
 from tradelake.sources.catalog import SourceLike
 from tradelake.sources.reader import read_dataset
 
-LAST_30_DAYS = TimeRange.ending(AS_OF, LOOKBACK_DAYS)
-
 
 def overview_dashboard(
-    spark: SparkSession, source: SourceLike, target: str | None = None, time_range: TimeRange = LAST_30_DAYS
+    spark: SparkSession, source: SourceLike, target: str | None = None, time_range: TimeRange | None = None
 ) -> DataFrame:
     """Store the dashboard's three tables and every widget's dataset under ``target``; return all values."""
     target = target or new_folder(spark, "overview")
@@ -33,7 +34,7 @@ def overview_dashboard(
     daily = warehouse.table("trader_daily").read()
     warehouse.build(daily, trader_summary=trader_summary, cohort_retention=cohort_retention)
     warehouse.expose_views()
-    return plotted_values(publish_overview(spark, f"{target}/widgets", time_range))
+    return plotted_values(publish_overview(spark, f"{target}/widgets", _or_recent(time_range)))
 
 
 def fills_metrics(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -64,58 +65,69 @@ def percent_of_total(spark: SparkSession, source: SourceLike, dimension: str = "
 
 
 def kpi_comparison(
-    spark: SparkSession, source: SourceLike, last_day: date = AS_OF, days: int = LOOKBACK_DAYS
+    spark: SparkSession, source: SourceLike, last_day: date | None = None, days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The four headline figures for the ``days`` up to ``last_day``, each against the days before."""
-    current = TimeRange.ending(last_day, days)
-    return widgets.kpi_comparison(_fills(spark, source, TimeRange.ending(last_day, 2 * days)), current)
+    current = TimeRange.ending(last_day or today(), days)
+    return widgets.kpi_comparison(_fills(spark, source, TimeRange.ending(current.last, 2 * days)), current)
 
 
-def kpi_sparklines(spark: SparkSession, source: SourceLike, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
+def kpi_sparklines(spark: SparkSession, source: SourceLike, time_range: TimeRange | None = None) -> DataFrame:
     """Daily volume, active traders, realised profit and liquidations."""
-    return widgets.kpi_sparklines(_fills(spark, source, time_range), time_range)
+    return widgets.kpi_sparklines(*_fills_in(spark, source, time_range))
 
 
-def daily_pnl(spark: SparkSession, source: SourceLike, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
+def daily_pnl(spark: SparkSession, source: SourceLike, time_range: TimeRange | None = None) -> DataFrame:
     """The profit that all traders together realised each day."""
-    return widgets.daily_pnl(_fills(spark, source, time_range), time_range)
+    return widgets.daily_pnl(*_fills_in(spark, source, time_range))
 
 
 def daily_active_traders(
-    spark: SparkSession, source: SourceLike, time_range: TimeRange = LAST_30_DAYS
+    spark: SparkSession, source: SourceLike, time_range: TimeRange | None = None
 ) -> DataFrame:
     """The number of wallets that traded each day."""
-    return widgets.daily_active_traders(_fills(spark, source, time_range), time_range)
+    time_range = _or_recent(time_range)
+    with_repeats = conform_fills(read_dataset(spark, source, "perp_fills").where(on_days(*time_range)))
+    return widgets.daily_active_traders(fills_view(with_repeats), time_range)
 
 
-def top_coin_series(spark: SparkSession, source: SourceLike, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
+def top_coin_series(spark: SparkSession, source: SourceLike, time_range: TimeRange | None = None) -> DataFrame:
     """Daily volume of the five largest symbols."""
-    return widgets.top_coin_series(_fills(spark, source, time_range), time_range)
+    return widgets.top_coin_series(*_fills_in(spark, source, time_range))
 
 
-def coin_leaderboard(spark: SparkSession, source: SourceLike, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
+def coin_leaderboard(spark: SparkSession, source: SourceLike, time_range: TimeRange | None = None) -> DataFrame:
     """The ten largest symbols, with their trades and unique traders."""
-    return widgets.coin_leaderboard(_fills(spark, source, time_range), time_range)
+    return widgets.coin_leaderboard(*_fills_in(spark, source, time_range))
 
 
 def traders_by_volume_tier(
-    spark: SparkSession, source: SourceLike, time_range: TimeRange = LAST_30_DAYS
+    spark: SparkSession, source: SourceLike, time_range: TimeRange | None = None
 ) -> DataFrame:
     """How the traders who started in the range spread over the volume tiers of all traders."""
     volumes = trader_lifetimes(_daily(spark, source)).select("trader", "first_trade_date", "lifetime_volume_usd")
-    return widgets.traders_by_volume_tier(traders_view(with_volume_percentile(volumes)), time_range)
+    return widgets.traders_by_volume_tier(traders_view(with_volume_percentile(volumes)), _or_recent(time_range))
 
 
 def traders_by_pnl_cohort(
-    spark: SparkSession, source: SourceLike, time_range: TimeRange = LAST_30_DAYS
+    spark: SparkSession, source: SourceLike, time_range: TimeRange | None = None
 ) -> DataFrame:
     """How the traders who started in the range spread over the profit bands."""
-    return widgets.traders_by_pnl_cohort(traders_view(trader_lifetimes(_daily(spark, source))), time_range)
+    return widgets.traders_by_pnl_cohort(traders_view(trader_lifetimes(_daily(spark, source))), _or_recent(time_range))
 
 
-def retention_curve(spark: SparkSession, source: SourceLike, time_range: TimeRange = LAST_30_DAYS) -> DataFrame:
+def retention_curve(spark: SparkSession, source: SourceLike, time_range: TimeRange | None = None) -> DataFrame:
     """Average retention by weeks since the first trade, for the cohorts that started in the range."""
-    return widgets.retention_curve(retention_view(_retention(spark, source)), time_range)
+    return widgets.retention_curve(retention_view(_retention(spark, source)), _or_recent(time_range))
+
+
+def _or_recent(time_range: TimeRange | None) -> TimeRange:
+    return time_range or TimeRange.ending(today(), LOOKBACK_DAYS)
+
+
+def _fills_in(spark: SparkSession, source: SourceLike, time_range: TimeRange | None) -> tuple[MetricsView, TimeRange]:
+    time_range = _or_recent(time_range)
+    return _fills(spark, source, time_range), time_range
 
 
 def _daily(spark: SparkSession, source: SourceLike, time_range: TimeRange | None = None) -> DataFrame:

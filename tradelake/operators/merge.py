@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelake.sources.table import Table, column_types
+from tradelake.session import durable
+from tradelake.sources.table import Table, column_types, files_of
 
 
 class ColumnChanges(NamedTuple):
@@ -39,26 +40,36 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return batch.unionByName(stored.join(batch, list(keys), "left_anti"))
 
 
-def rows_in_key_range(table: Table, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose ``key`` lies between the batch's least and greatest.
+def near_keys_of(batch: DataFrame, key: str, partition_by: Column | str) -> Column:
+    """Whether ``key`` lies in one of the ranges that the batch's partitions span, in a form that scans can use.
 
-    The range is pushed into the scan. Where ids grow with time, as trade ids do, older files are ruled
-    out by their footers.
+    Where ids grow with time, as trade ids do, files outside the ranges are ruled out by their footers, and one
+    old id in a batch of new ones adds only a range of its own.
     """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    return table.read().where(F.col(key).between(lowest, highest))
+    spans = batch.groupBy(partition_by).agg(F.min(key), F.max(key)).collect()
+    return _any([F.col(key).between(lowest, highest) for _, lowest, highest in spans])
 
 
 def merge_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Upsert a batch into a partitioned table, first bringing the table to the batch's columns.
 
-    Only partitions that hold one of the batch's keys are rewritten, so a row may move to another
-    partition, and new rows cost no more than an append. Merging a batch again changes nothing.
+    The batch is computed once. Only files that hold one of its keys are rewritten, so a row may move to
+    another partition, and new rows cost no more than an append. Merging a batch again changes nothing.
     """
     if table.is_empty():
         table.replace(batch)
         return
+    batch = durable(batch)
     if any(column_changes(table.schema(), batch.schema)):
         table.replace(sync_columns(table.read(), batch.schema))
-    touched = table.partitions_of(rows_in_key_range(table, batch, keys[0]).join(batch, list(keys), "left_semi"))
-    table.replace_partitions(upsert(table.read(touched), batch, keys), touched)
+    nearby = table.read_with_files().where(near_keys_of(batch, keys[0], table.partition_by))
+    touched = files_of(nearby.join(batch, list(keys), "left_semi"))
+    table.replace_files(upsert(table.read_files(touched), batch, keys), touched)
+
+
+def _any(conditions: Sequence[Column]) -> Column:
+    """The conditions joined by OR as a balanced tree, which stays shallow for years of days."""
+    if len(conditions) <= 1:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any(conditions[:middle]) | _any(conditions[middle:])

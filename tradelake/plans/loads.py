@@ -51,6 +51,23 @@ def load_fills(
         merge_into(staged, stage_fills(newer), STAGED_FILL_KEY)
 
 
+def backfill_fills(source: SourceLike, staged: Table, first_day: date | None, last_day: date | None) -> None:
+    """Add the perp fills of a range of day folders that the staged table lacks. Stored fills stay as they are.
+
+    Earlier folders also give their fills that are newer than the newest stored one, because the daily load
+    would never look at those again.
+    """
+    source = Source.of(source)
+    fills = read_dataset(staged.spark, source.until(last_day) if last_day else source, "perp_fills")
+    if first_day:
+        pending = F.col("timestamp") > F.timestamp_micros(F.lit(high_water_mark(staged)).cast("long"))
+        fills = fills.where((F.col("date") >= first_day) | pending)
+    missing = stage_fills(fills)
+    if not staged.is_empty():
+        missing = missing.join(staged.read(), list(STAGED_FILL_KEY), "left_anti").select(*missing.columns)
+    staged.append(missing)
+
+
 def load_positions(source: SourceLike, staged: Table, as_of: date, lookback_days: int = LOOKBACK_DAYS) -> None:
     """Replace the staged positions with those of the lookback window, so that old days roll off."""
     recent = read_dataset(staged.spark, lookback(source, as_of, lookback_days), "perp_snapshots")

@@ -1,6 +1,7 @@
 """Warehouse jobs, from raw data to a stored result.
 
-Each writes to ``target``, or to a new place in the shared folder, and returns what it stored.
+Each writes to ``target``, or to a new place in the shared folder, and returns what it stored. Days that
+are left out are today.
 """
 
 from collections.abc import Sequence
@@ -9,12 +10,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.defaults import AS_OF, LOAD_DAYS, LOOKBACK_DAYS, REFRESH_DAYS
+from tradelake.defaults import LOOKBACK_DAYS, today
 from tradelake.functions.money import as_doubles
 from tradelake.models import cohorts, positions, staging, traders
+from tradelake.operators.rows import stack
 from tradelake.plans.loads import load_fills, load_positions, lookback
+from tradelake.plans.nightly import HEADLINES, run_nightly, stored_report
 from tradelake.plans.revisions import apply_revisions, unrevised_fills
-from tradelake.plans.warehouse import Warehouse, refresh
+from tradelake.plans.warehouse import Warehouse, backfill, refresh
 from tradelake.session import new_folder
 from tradelake.sources.catalog import Source, SourceLike
 from tradelake.sources.reader import read_dataset
@@ -22,41 +25,84 @@ from tradelake.sources.table import Table, materialize
 
 
 def full_refresh(
-    spark: SparkSession, source: SourceLike, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: SourceLike, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Rebuild all eight tables from the last 30 days, and report rows and dollars per table."""
-    return refresh(spark, source, target or new_folder(spark, "warehouse"), as_of, full_refresh=True).totals()
+    target = target or new_folder(spark, "warehouse")
+    return refresh(spark, source, target, as_of or today(), full_refresh=True).totals()
 
 
 def daily_refresh(
-    spark: SparkSession, source: SourceLike, target: str | None = None, run_days: Sequence[date] = REFRESH_DAYS
+    spark: SparkSession, source: SourceLike, target: str | None = None, run_days: Sequence[date] = ()
 ) -> DataFrame:
     """Catch up on scheduled refreshes, each seeing what was delivered by its day, and report the tables."""
-    target = target or new_folder(spark, "warehouse")
-    for day in run_days:
-        refresh(spark, Source.of(source).until(day), target, day)
-    return Warehouse(spark, target).totals().drop("layer")
+    return _refreshed(spark, source, target, run_days or [today()]).totals().drop("layer")
+
+
+def nightly_run(
+    spark: SparkSession, source: SourceLike, target: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Run the nightly job, and report the tables' sizes and the headline figures of this period and the last.
+
+    The size of the retention table is left out, since it depends on the day of the week.
+    """
+    warehouse = run_nightly(spark, source, target or new_folder(spark, "warehouse"), day)
+    sizes = warehouse.totals().where(F.col("table_name") != "cohort_retention")
+    headlines = stored_report(warehouse, HEADLINES).read().toDF("name", "current", "previous", "change")
+    rows = sizes.select(F.lit("rows"), "table_name", F.col("row_count").cast("double")).toDF("section", "name", "value")
+    return stack([rows, headlines.unpivot("name", ["current", "previous"], "section", "value")])
+
+
+def reclaim_warehouse(
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    run_days: Sequence[date] = (),
+    retention: int = 0,
+) -> DataFrame:
+    """Catch up on scheduled refreshes, free what they superseded, and report the tables as other tools read them."""
+    warehouse = _refreshed(spark, source, target, run_days or [today()])
+    warehouse.reclaim(retention)
+    return warehouse.outside_totals()
+
+
+def backfill_history(
+    spark: SparkSession,
+    source: SourceLike,
+    target: str | None = None,
+    run_days: Sequence[date] = (),
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Catch up on scheduled refreshes, add the fills that they missed, and report how each day is restated."""
+    warehouse = _refreshed(spark, source, target, run_days or [today()])
+    before = _daily_figures(warehouse, "fills_before", "volume_before_usd", "new_traders_before")
+    backfill(spark, source, warehouse.root, first_day, last_day)
+    after = _daily_figures(warehouse, "fills_after", "volume_after_usd", "new_traders_after")
+    figures = stack(rows for pair in zip(before, after) for rows in pair)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns[1:])
+    return as_doubles(figures.groupBy("trade_date").agg(*totals))
 
 
 def stage_fills(
     spark: SparkSession,
     source: SourceLike,
     target: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Stage the perp fills of the lookback window from scratch."""
     staged = Table(spark, target or new_folder(spark, "stage_fills"), "trade_date")
-    load_fills(source, staged, as_of, lookback_days, full_refresh=True)
+    load_fills(source, staged, as_of or today(), lookback_days, full_refresh=True)
     return as_doubles(staged.read())
 
 
 def load_fills_incremental(
-    spark: SparkSession, source: SourceLike, target: str | None = None, run_days: Sequence[date] = LOAD_DAYS
+    spark: SparkSession, source: SourceLike, target: str | None = None, run_days: Sequence[date] = ()
 ) -> DataFrame:
     """Catch up on scheduled loads of the staged fills, each seeing what was delivered by its day."""
     staged = Table(spark, target or new_folder(spark, "stage_fills"), "trade_date")
-    for day in run_days:
+    for day in run_days or [today()]:
         load_fills(Source.of(source).until(day), staged, day)
     return as_doubles(staged.read())
 
@@ -76,12 +122,12 @@ def stage_positions(
     spark: SparkSession,
     source: SourceLike,
     target: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Stage each position's latest row of every day in the lookback window."""
     staged = Table(spark, target or new_folder(spark, "stage_positions"), "snapshot_date")
-    load_positions(source, staged, as_of, lookback_days)
+    load_positions(source, staged, as_of or today(), lookback_days)
     return staged.read()
 
 
@@ -132,14 +178,31 @@ def open_interest(
     spark: SparkSession,
     source: SourceLike,
     target: str | None = None,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Daily open interest and leverage per market over the lookback window."""
-    snapshots = read_dataset(spark, lookback(source, as_of, lookback_days), "perp_snapshots")
+    snapshots = read_dataset(spark, lookback(source, as_of or today(), lookback_days), "perp_snapshots")
     return materialize(positions.open_interest(staging.stage_positions(snapshots)), target)
 
 
+def _refreshed(spark: SparkSession, source: SourceLike, target: str | None, run_days: Sequence[date]) -> Warehouse:
+    target = target or new_folder(spark, "warehouse")
+    for day in run_days:
+        refresh(spark, Source.of(source).until(day), target, day)
+    return Warehouse(spark, target)
+
+
+def _daily_figures(warehouse: Warehouse, fills: str, volume: str, new_traders: str) -> list[DataFrame]:
+    """Rows of the tables' present versions that add up to each day's figures, under the given names."""
+    staged, daily, firsts = (warehouse.table(name).read() for name in ("stage_fills", "trader_daily", "trader_cohorts"))
+    return [
+        staged.select("trade_date", F.lit(1).alias(fills)),
+        daily.select("trade_date", F.col("volume_usd").alias(volume)),
+        firsts.select(F.col("first_trade_date").alias("trade_date"), F.lit(1).alias(new_traders)),
+    ]
+
+
 def _staged(spark: SparkSession, source: SourceLike) -> DataFrame:
     return staging.stage_fills(read_dataset(spark, source, "perp_fills"))
 

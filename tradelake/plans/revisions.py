@@ -10,7 +10,6 @@ from tradelake.models.staging import STAGED_FILL_KEY
 from tradelake.operators.merge import merge_into
 from tradelake.operators.ranking import latest_per_key
 from tradelake.operators.rows import FILL_KEY, one_per_key
-from tradelake.session import durable
 from tradelake.sources.table import Table
 
 REQUIRED_COLUMNS = ("trade_id", "address", "timestamp")
@@ -37,7 +36,7 @@ def apply_revisions(revisions: DataFrame, fills: Table, quarantine: Table) -> No
 
     sound = _stored_form(screened.where(F.col("reason").isNull()))
     applied = fills.read().select(*STAGED_FILL_KEY, F.col("revision_id").alias("applied_id")).dropna()
-    winners = durable(
+    winners = (
         latest_per_key(sound, STAGED_FILL_KEY, F.col("revision_id"))
         .join(applied, list(STAGED_FILL_KEY), "left")
         .where(F.col("applied_id").isNull() | (F.col("revision_id") > F.col("applied_id")))

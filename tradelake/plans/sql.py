@@ -125,6 +125,32 @@ DAILY_REFRESH_SQL = (
     _with_tables(_loaded_by_runs("2026-04-28", "2026-05-03"), last_day="2026-05-03")
     + f"SELECT * EXCLUDE (layer) FROM ({_TOTALS_SQL})"
 )
+RECLAIM_WAREHOUSE_SQL = (
+    _with_tables(_loaded_by_runs("2026-04-19", "2026-04-28", "2026-05-03"), last_day="2026-05-03")
+    + f"""
+SELECT * EXCLUDE (layer) FROM ({_TOTALS_SQL}) LEFT JOIN (
+    SELECT 'stage_fills' AS table_name, min(trade_date) AS first_date, max(trade_date) AS last_date FROM stage_fills
+    UNION ALL SELECT 'stage_positions', min(snapshot_date), max(snapshot_date) FROM stage_positions
+    UNION ALL SELECT 'trader_daily', min(trade_date), max(trade_date) FROM trader_daily
+    UNION ALL SELECT 'trader_cohorts', min(first_trade_date), max(first_trade_date) FROM trader_cohorts
+    UNION ALL SELECT 'trader_summary', min(first_trade_date), max(first_trade_date) FROM trader_summary
+    UNION ALL SELECT 'cohort_retention', min(active_week), max(active_week) FROM cohort_retention
+    UNION ALL SELECT 'open_interest', min(snapshot_date), max(snapshot_date) FROM open_interest
+) USING (table_name)
+"""
+)
+BACKFILL_HISTORY_SQL = f"""
+WITH perps AS ({UNIQUE_PERP_FILLS_SQL}), loaded AS ({_loaded_by_runs("2026-04-28", "2026-05-03")}),
+states AS (
+    SELECT *, day = min(day) OVER (PARTITION BY whole, address) AS first_day
+    FROM (SELECT *, false AS whole FROM loaded UNION ALL SELECT *, true FROM perps)
+)
+SELECT day AS trade_date, count(*) FILTER (NOT whole) AS fills_before, count(*) FILTER (whole) AS fills_after,
+       sum(if(whole, 0, value))::DOUBLE AS volume_before_usd, sum(if(whole, value, 0))::DOUBLE AS volume_after_usd,
+       count(DISTINCT address) FILTER (first_day AND NOT whole) AS new_traders_before,
+       count(DISTINCT address) FILTER (first_day AND whole) AS new_traders_after
+FROM states GROUP BY 1
+"""
 STAGE_FILLS_SQL = _FIRST_LOAD_SQL + "SELECT * FROM stage_fills"
 LOAD_FILLS_INCREMENTAL_SQL = (
     _with_tables(_loaded_by_runs("2026-04-01", "2026-04-19", "2026-04-28", "2026-05-03"))

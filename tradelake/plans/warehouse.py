@@ -13,29 +13,31 @@ from tradelake.models.cohorts import cohort_retention, trader_cohorts
 from tradelake.models.positions import open_interest
 from tradelake.models.traders import pnl_distribution, trader_daily, trader_summary
 from tradelake.operators.rows import stack
-from tradelake.plans.loads import load_fills, load_positions
+from tradelake.plans.loads import backfill_fills, load_fills, load_positions
 from tradelake.session import in_parallel
 from tradelake.sources.catalog import SourceLike
-from tradelake.sources.table import Table
+from tradelake.sources.files import load_paths
+from tradelake.sources.table import Reclaimed, Table
 
 
 class TableSpec(NamedTuple):
-    """Where a table is kept, and the dollar amount by which it is reconciled with the others."""
+    """Where a table is kept, the dollar amount by which it is reconciled with the others, and the day of its rows."""
 
     layer: str
     partition_by: str | None = None
     amount: str = "null"
+    day: str = "null"
 
 
 TABLES = {
-    "stage_fills": TableSpec("staging", "trade_date", "volume_usd"),
-    "stage_positions": TableSpec("staging", "snapshot_date", "abs(notional)"),
-    "trader_daily": TableSpec("intermediate", "trade_date", "volume_usd"),
-    "trader_cohorts": TableSpec("intermediate"),
-    "trader_summary": TableSpec("marts", amount="lifetime_volume_usd"),
-    "cohort_retention": TableSpec("marts"),
+    "stage_fills": TableSpec("staging", "trade_date", "volume_usd", "trade_date"),
+    "stage_positions": TableSpec("staging", "snapshot_date", "abs(notional)", "snapshot_date"),
+    "trader_daily": TableSpec("intermediate", "trade_date", "volume_usd", "trade_date"),
+    "trader_cohorts": TableSpec("intermediate", day="first_trade_date"),
+    "trader_summary": TableSpec("marts", amount="lifetime_volume_usd", day="first_trade_date"),
+    "cohort_retention": TableSpec("marts", day="active_week"),
     "pnl_distribution": TableSpec("marts", amount="bucket_volume_usd"),
-    "open_interest": TableSpec("marts", amount="gross_oi_usd"),
+    "open_interest": TableSpec("marts", amount="gross_oi_usd", day="snapshot_date"),
 }
 
 VIEWS = ("trader_daily", "trader_summary", "cohort_retention")
@@ -48,10 +50,13 @@ class Warehouse:
         self.spark = spark
         self.root = root
 
+    def path(self, name: str) -> str:
+        """The folder of a table."""
+        return f"{self.root}/{TABLES[name].layer}/{name}"
+
     def table(self, name: str) -> Table:
         """A table as it is stored, with summed amounts as exact decimals."""
-        spec = TABLES[name]
-        return Table(self.spark, f"{self.root}/{spec.layer}/{name}", spec.partition_by)
+        return Table(self.spark, self.path(name), TABLES[name].partition_by)
 
     def read(self, name: str) -> DataFrame:
         """A table as it is published, with amounts as doubles."""
@@ -88,15 +93,19 @@ class Warehouse:
 
     def totals(self) -> DataFrame:
         """Rows and dollars per stored table. Tables made from the same source agree on the dollars."""
-        return stack(
-            rows.select(
-                F.lit(name).alias("table_name"),
-                F.lit(TABLES[name].layer).alias("layer"),
-                F.count("*").alias("row_count"),
-                F.sum(F.expr(TABLES[name].amount)).cast("double").alias("total_usd"),
-            )
-            for name, rows in self.read_stored().items()
-        )
+        return stack(_measured(*table) for table in self.read_stored().items()).drop("first_date", "last_date")
+
+    def outside_totals(self) -> DataFrame:
+        """Rows, dollars and days per table as another tool finds them: in all Parquet files under its folder."""
+
+        def measure(name: str) -> DataFrame:
+            return _measured(name, load_paths(self.spark, [self.path(name)], schema=self.table(name).schema()))
+
+        return stack(in_parallel(self.spark, measure, TABLES)).drop("layer")
+
+    def reclaim(self, retention: int = 0) -> dict[str, Reclaimed]:
+        """Free what each table has superseded, but for its last ``retention`` versions. See ``Table.reclaim``."""
+        return dict(zip(TABLES, in_parallel(self.spark, lambda name: self.table(name).reclaim(retention), TABLES)))
 
 
 def refresh(
@@ -126,3 +135,30 @@ def refresh(
     in_parallel(spark, lambda branch: branch(), [refresh_fills, refresh_positions])
     warehouse.expose_views()
     return warehouse
+
+
+def backfill(
+    spark: SparkSession, source: SourceLike, root: str, first_day: date | None = None, last_day: date | None = None
+) -> Warehouse:
+    """Stage the old and the late fills of a range of day folders, by default all, and restate the trader tables.
+
+    Like a refresh, it is repaired by starting it again.
+    """
+    warehouse = Warehouse(spark, root)
+    staged = warehouse.table("stage_fills")
+    backfill_fills(source, staged, first_day, last_day)
+    warehouse.build_trader_tables(staged.read())
+    warehouse.expose_views()
+    return warehouse
+
+
+def _measured(name: str, rows: DataFrame) -> DataFrame:
+    spec = TABLES[name]
+    return rows.select(
+        F.lit(name).alias("table_name"),
+        F.lit(spec.layer).alias("layer"),
+        F.count("*").alias("row_count"),
+        F.sum(F.expr(spec.amount)).cast("double").alias("total_usd"),
+        F.min(F.expr(spec.day).cast("date")).alias("first_date"),
+        F.max(F.expr(spec.day).cast("date")).alias("last_date"),
+    )

@@ -42,9 +42,11 @@ def position_continuity(fills: DataFrame) -> DataFrame:
     unique = unique_fills(fills, "coin", "timestamp", "start_position", end_position().alias("end_position"))
     previous = before(F.max, F.struct("timestamp", "trade_id", "end_position"))
     expected = F.col("previous.end_position")
+    # A count, unlike a maximum, needs the distinct fills, so the summaries share their scan and their shuffle.
+    earlier_fills = before(F.sum, F.lit(1))
     return (
-        over_time(unique, ["address", "coin"], ["timestamp", "trade_id"], previous=previous)
-        .where(F.col("start_position") != expected)
+        over_time(unique, ["address", "coin"], ["timestamp", "trade_id"], previous=previous, earlier=earlier_fills)
+        .where((F.col("earlier") > 0) & (F.col("start_position") != expected))
         .select(
             "trade_id",
             F.col("address").alias("trader"),

@@ -1,19 +1,19 @@
 """Data-quality reports over a source."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.defaults import AS_OF, FRESHNESS_CLOCKS, LOOKBACK_DAYS
+from tradelake.defaults import LOOKBACK_DAYS, today
 from tradelake.models.staging import STAGED_FILL_KEY, conform_fills
 from tradelake.operators.rows import one_per_key, stack
 from tradelake.plans.warehouse import Warehouse
 from tradelake.quality import audits, delivery, reconcile, suites
 from tradelake.quality.checks import run_checks
 from tradelake.session import in_parallel, new_folder
-from tradelake.sources.catalog import DAILY_DATASETS, PRIMARY_DATASETS, SourceLike
+from tradelake.sources.catalog import DAILY_DATASETS, PRIMARY_DATASETS, Source, SourceLike
 from tradelake.sources.reader import read_dataset, read_datasets
 
 CHECKED_DATASETS = ("fills", "fill_revisions", "perp_snapshots")
@@ -22,7 +22,7 @@ ERROR_HOURS = 36
 
 
 def quality_report(
-    spark: SparkSession, source: SourceLike, target: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, source: SourceLike, target: str | None = None, as_of: date | None = None
 ) -> DataFrame:
     """Build a trial warehouse from the whole history and report the failures of its 30 assertions.
 
@@ -36,7 +36,7 @@ def quality_report(
         warehouse.build_trader_tables(one_per_key(staged.read(), STAGED_FILL_KEY))
 
     def build_from_snapshots() -> None:
-        warehouse.build_position_tables(source, as_of, LOOKBACK_DAYS)
+        warehouse.build_position_tables(source, as_of or today(), LOOKBACK_DAYS)
 
     in_parallel(spark, lambda branch: branch(), [build_from_fills, build_from_snapshots])
     return suites.validate(warehouse)
@@ -45,11 +45,12 @@ def quality_report(
 def source_freshness(
     spark: SparkSession,
     source: SourceLike,
-    clocks: Sequence[datetime] = FRESHNESS_CLOCKS,
+    clocks: Sequence[datetime] = (),
     warn_hours: float = WARN_HOURS,
     error_hours: float = ERROR_HOURS,
 ) -> DataFrame:
-    """Flag stale daily datasets before the dashboards go stale."""
+    """Flag stale daily datasets before the dashboards go stale, now unless other ``clocks`` are given."""
+    clocks = clocks or [datetime.now(UTC)]
     return delivery.freshness(read_datasets(spark, source, *DAILY_DATASETS), clocks, warn_hours, error_hours)
 
 
@@ -107,4 +108,4 @@ def reconcile_positions(spark: SparkSession, source: SourceLike) -> DataFrame:
 def reconcile_accounts(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Check each account's reported long and short notional against its positions."""
     accounts, snapshots = read_datasets(spark, source, "account_values", "perp_snapshots").values()
-    return reconcile.accounts_against_positions(accounts, snapshots)
+    return reconcile.accounts_against_positions(accounts, snapshots, Source.of(source).native_dex)

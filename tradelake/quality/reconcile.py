@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.fills import end_position
 from tradelake.functions.money import TOTAL, exact_sum, sum_where
-from tradelake.functions.names import dex_of_market, snapshot_millis
+from tradelake.functions.names import NATIVE_DEX, dex_of_market, snapshot_millis
 from tradelake.functions.utc import DAY, MILLISECOND, SECOND, bucket_start
 from tradelake.operators.rows import stack, unique_candles, unique_fills
 from tradelake.session import durable
@@ -74,11 +74,11 @@ def positions_against_fills(snapshots: DataFrame, fills: DataFrame) -> DataFrame
     )
 
 
-def accounts_against_positions(accounts: DataFrame, snapshots: DataFrame) -> DataFrame:
+def accounts_against_positions(accounts: DataFrame, snapshots: DataFrame, native_dex: str = NATIVE_DEX) -> DataFrame:
     """The accounts whose reported long and short notional do not match their positions."""
     key = ["date", "file_name", "user", "dex"]
     held = (
-        snapshots.withColumn("dex", dex_of_market())
+        snapshots.withColumn("dex", dex_of_market(native_dex))
         .groupBy(*key)
         .agg(
             sum_where(F.col("size") > 0, F.col("notional")).alias("position_long"),

@@ -2,7 +2,6 @@
 
 from tradelake.functions.tiers import PNL_BUCKETS, labels
 from tradelake.plans.sql import WAREHOUSE_SQL
-from tradelake.quality.suites import ACCOUNT_MODES, DIRECTIONS, WAREHOUSE_KEYS
 from tradelake.sources.sql import (
     FILE_TIME_SQL,
     PARSED_BOOKS_SQL,
@@ -11,6 +10,25 @@ from tradelake.sources.sql import (
     UNIQUE_PERP_FILLS_SQL,
 )
 
+# The tables' keys and the documented values, stated apart from the jobs so that a slip in either shows.
+WAREHOUSE_KEYS = {
+    "stage_fills": ["trade_id", "trader"],
+    "stage_positions": ["snapshot_date", "trader", "market"],
+    "trader_daily": ["trade_date", "trader", "base_symbol"],
+    "trader_cohorts": ["trader"],
+    "trader_summary": ["trader"],
+    "cohort_retention": ["cohort_week", "active_week"],
+    "pnl_distribution": ["pnl_bucket"],
+    "open_interest": ["snapshot_date", "market"],
+}
+ACCOUNT_MODES = ("standard", "dex_abstraction", "unified", "portfolio_margin")
+DIRECTIONS = (
+    "Open Long", "Open Short", "Close Long", "Close Short", "Long > Short", "Short > Long",
+    "Liquidated Cross Long", "Liquidated Cross Short", "Liquidated Isolated Long", "Liquidated Isolated Short",
+    "Auto-Deleveraging", "Partial Borrow Liquidation", "Backstop Borrow Liquidation", "Settlement",
+    "Net Child Vaults", "Buy", "Sell", "Spot Dust Conversion",
+)
+
 
 def _assertion(table: str, check: str, columns: str, offenders: str) -> str:
     rows = "delivered_fills" if table == "stage_fills" else table

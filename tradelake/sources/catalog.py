@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql.types import StructType
 
+from tradelake.functions.names import NATIVE_DEX
 from tradelake.sources import schemas
 
 
@@ -55,14 +56,14 @@ class Source:
     """Raw data at ``root``, optionally narrowed to some venues and to an inclusive range of day folders.
 
     ``root`` is a lake, or a folder with one table ``<dataset>.parquet`` per dataset.
-    Set ``unsigned_ids`` if the files store their ids as unsigned 64-bit integers.
+    ``native_dex`` is the venue whose markets carry no prefix.
     """
 
     root: str
     dexes: Sequence[str] | None = None
     first_day: date | None = None
     last_day: date | None = None
-    unsigned_ids: bool = False
+    native_dex: str = NATIVE_DEX
 
     def __post_init__(self) -> None:
         if isinstance(self.dexes, str):
@@ -85,10 +86,6 @@ class Source:
         """Whether a day folder lies in the range."""
         return (self.first_day or day) <= day <= (self.last_day or day)
 
-    def schema(self, dataset: Dataset) -> StructType:
-        """The schema under which this source's files of a dataset are read."""
-        return schemas.with_unsigned_ids(dataset.schema) if self.unsigned_ids else dataset.schema
-
 
 SourceLike = Source | str
 

@@ -1,31 +1,27 @@
 """The few file operations that Spark's readers and writers lack, on any file system Spark can reach."""
 
 import re
-import threading
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_LISTING_LOCK = threading.Lock()
+
+# The folders that this process has made, which are the only ones that it may delete from.
+_own_folders: set[str] = set()
 
 
 def load_paths(spark: SparkSession, paths: Iterable[str], format: str = "parquet", **options) -> DataFrame:
     """Scan many files or folders, whose names are taken literally and not as patterns.
 
     Spark lists each path in a task of its own, which costs more than the listing. Unless the session
-    says otherwise, this scan lists with one task per core.
+    says otherwise, it is set to list with one task per core.
     """
     literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-    with _LISTING_LOCK:
-        if spark.conf.get(_LISTING_TASKS, None) is None:
-            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
-            try:
-                return spark.read.load(literal, format, **options)
-            finally:
-                spark.conf.unset(_LISTING_TASKS)
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
     return spark.read.load(literal, format, **options)
 
 
@@ -35,13 +31,18 @@ class Folder:
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._new_path(self.root).getFileSystem(settings)
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._new_path(self.root).getFileSystem(self._settings)
 
     def url(self, relative: str) -> str:
         """The full path, as Spark's readers and writers take it."""
         return f"{self.root}/{relative}"
 
+    def qualified_root(self) -> str:
+        """The root with the scheme of its file system, as tools other than Spark need it."""
+        return self._system.makeQualified(self._new_path(self.root)).toString()
+
     def exists(self, relative: str = "") -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(relative))
@@ -57,6 +58,25 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(relative)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, relative: str) -> int:
+        """The bytes in a file or folder."""
+        return self._system.getContentSummary(self._path(relative)).getLength()
+
+    def parquet_columns(self, relative: str = "", wanted: Callable[[str], bool] | None = None) -> str:
+        """The schema in a Parquet file's footer, or in that of a folder's last ``wanted`` file. Empty without one."""
+        if not self.exists(relative):
+            return ""
+        status = self._system.getFileStatus(self._path(relative))
+        if status.isDirectory():
+            names = filter(wanted, reversed(self.names(relative)))
+            return next(filter(None, (self.parquet_columns(f"{relative}/{name}") for name in names)), "")
+        parquet = self._jvm.org.apache.parquet.hadoop
+        reader = parquet.ParquetFileReader.open(parquet.util.HadoopInputFile.fromStatus(status, self._settings))
+        try:
+            return reader.getFileMetaData().getSchema().toString()
+        finally:
+            reader.close()
+
     def read_text(self, relative: str) -> str:
         """The content of a small text file."""
         stream = self._system.open(self._path(relative))
@@ -84,6 +104,18 @@ class Folder:
         if not self._system.rename(self._path(old), target):
             raise OSError(f"could not move {self.url(old)} to {self.url(new)}")
 
+    def new_name(self, prefix: str) -> str:
+        """An unused name for a subfolder that this process is about to write, and may later ``free``."""
+        name = f"{prefix}-{uuid.uuid4().hex[:16]}"
+        _own_folders.add(self.url(name))
+        return name
+
+    def free(self, relative: str) -> bool:
+        """Delete a path if it lies in a subfolder from this process's ``new_name``, and say whether it did."""
+        top, *below = relative.split("/")
+        is_own = self.url(top) in _own_folders and ".." not in below
+        return is_own and self._system.delete(self._path(relative), True)
+
     def scratch(self) -> str:
         """The full path of a new subfolder that lasts until the application ends."""
         name = f"scratch-{uuid.uuid4().hex}"

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.functions.fills import fill_value
 from tradelake.functions.money import exact_sum
-from tradelake.functions.names import book_market, snapshot_recency
+from tradelake.functions.names import NATIVE_DEX, book_market, snapshot_recency
+from tradelake.operators.rows import stack
 
 
 def fills_by_day(fills: DataFrame) -> DataFrame:
@@ -28,12 +30,32 @@ def snapshot_files(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def book_files(books: DataFrame) -> DataFrame:
+def book_files(books: DataFrame, native_dex: str = NATIVE_DEX) -> DataFrame:
     """Each market of ``read_books``, with how many days, books and levels there are of it."""
-    return books.groupBy("dex", "coin", book_market().alias("market")).agg(
+    return books.groupBy("dex", "coin", book_market(native_dex).alias("market")).agg(
         F.countDistinct("date").alias("days"),
         F.count("*").alias("snapshots"),
         F.sum(F.size("bids.n") + F.size("asks.n")).alias("levels"),
         F.min("block_time_ms").alias("first_ms"),
         F.max("block_time_ms").alias("last_ms"),
     )
+
+
+def fills_by_file(fills: DataFrame) -> DataFrame:
+    """Rows, volume and fees per venue, day folder and ``source_file`` of a mirror's fills."""
+    return fills.groupBy("dex", "date", "source_file").agg(
+        F.count("*").alias("row_count"), F.sum(fill_value()).alias("volume_usd"), exact_sum("fee").alias("fees")
+    )
+
+
+def markets(fills: DataFrame, books: DataFrame) -> DataFrame:
+    """Fills, trades and books per ``dex`` and ``market``, with the extremes of their ids."""
+    rows = stack([fills.select("dex", "market", "trade_id"), books.select("dex", "market", "block_number")])
+    return rows.groupBy("dex", "market").agg(
+        F.count("trade_id").alias("fill_count"),
+        F.countDistinct("trade_id").alias("trades"),
+        F.count("block_number").alias("books"),
+        F.min("trade_id").cast("decimal(20,0)").alias("min_trade_id"),
+        F.max("trade_id").cast("decimal(20,0)").alias("max_trade_id"),
+        F.max("block_number").cast("decimal(20,0)").alias("max_block_number"),
+    )

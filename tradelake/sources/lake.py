@@ -1,21 +1,26 @@
 """Scanning a lake of daily Parquet files."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tradelake.functions.names import dex_of_market
 from tradelake.operators.rows import no_rows, stack
 from tradelake.session import in_parallel
-from tradelake.sources.catalog import Dataset, Source, find_dataset
+from tradelake.sources.catalog import DATASETS, Dataset, Source, find_dataset
 from tradelake.sources.files import Folder, load_paths
+from tradelake.sources.schemas import as_stored
+from tradelake.sources.table import Table
 
 # Spark starts the name of every file that it writes with this.
 _WRITTEN_BY_SPARK = "part-"
-# The most parts that a path below the root has, as in by_dex/{dex}/fills/perp/all/{day}/{file}.
-_DEEPEST_FILE = 7
+# The most parts that a path below the root has, as in by_dex/{dex}/fills/perp/all/{load}/{day}/{file}.
+_DEEPEST_FILE = 8
 
 
 class Location(NamedTuple):
@@ -25,6 +30,14 @@ class Location(NamedTuple):
     dex: str | None = None
 
 
+class _Part(NamedTuple):
+    """Day folders of one location, and the venues whose rows of those days are ``served`` by other locations."""
+
+    location: Location
+    paths: tuple[str, ...]
+    served: frozenset[str]
+
+
 class Lake:
     """The part of a lake that a source selects. Missing days, venues and subsets are normal."""
 
@@ -63,46 +76,87 @@ class Lake:
             if location.dex or self.source.dexes is None
         }
 
+    def days(self, folder: str) -> dict[date, list[str]]:
+        """The selected days of a folder in order, each with its paths. Other days are never listed or opened."""
+        if self.files.exists(f"{folder}/_versions"):
+            # A mirror keeps each folder as a table, which knows the current copy of each day.
+            names = Table(self.spark, self.files.url(folder)).version().folders
+        else:
+            names = [name for name in self.files.names(folder) if name.startswith("date=")]
+        found = defaultdict(list)
+        for day, name in sorted((date.fromisoformat(name.rpartition("=")[2]), name) for name in names):
+            if self.source.covers(day):
+                found[day].append(f"{folder}/{name}")
+        return found
+
     def day_folders(self, *folders: str) -> list[str]:
-        """The full paths of the selected days in some folders. Other days are never listed or opened."""
-        return [
-            self.files.url(f"{folder}/{name}")
-            for folder in folders
-            for name in self.files.names(folder)
-            if name.startswith("date=") and self.source.covers(date.fromisoformat(name.removeprefix("date=")))
-        ]
+        """The full paths of the selected days in some folders."""
+        return [self.files.url(path) for folder in folders for paths in self.days(folder).values() for path in paths]
 
     def scan(self, dataset: Dataset, subset: str = "all", file_names: Sequence[str] | None = None) -> DataFrame:
-        """A dataset under its declared schema, so that columns which older files lack read as null.
+        """Rows that include all of a dataset, under its declared schema. Columns that older files lack are null.
 
-        Where the lake holds the same rows twice, the global folder is read unless each chosen venue has
-        its own. ``file_names`` spares the scan from opening other files.
+        The lake holds many rows in several folders, and any of them may lack days or venues. Each venue's day
+        is read from exactly one folder that has it. Chosen venues are read from their own narrowest folders
+        first. Without a choice the global folder comes first, since only it is sure to hold every venue. The
+        caller filters out what a wider folder adds. ``file_names`` spares the scan from opening other files.
         """
-        locations = self.locations(dataset, subset)
-        by_dex = [location for location in locations if location.dex]
-        whole = [location for location in locations if not location.dex]
-        venues_suffice = self.source.dexes and {location.dex for location in by_dex} == set(self.source.dexes)
-        chosen = by_dex if venues_suffice or not whole else whole
-        scans = in_parallel(self.spark, lambda location: self._scan(dataset, location, file_names), chosen)
-        return stack(scans) if scans else no_rows(self.spark, self.source.schema(dataset))
-
-    def _scan(self, dataset: Dataset, location: Location, file_names: Sequence[str] | None) -> DataFrame:
-        schema = self.source.schema(dataset)
-        days = self.day_folders(location.folder)
-        if not days:
-            return no_rows(self.spark, schema)
-        rows = load_paths(self.spark, days, schema=schema, basePath=self.files.url(location.folder))
+
+        def wanted(name: str) -> bool:
+            return file_names is None or name in file_names or name.startswith(_WRITTEN_BY_SPARK)
+
+        routes = self._routes(dataset, subset)
+        parts = list(dict.fromkeys(part for route in routes for part in self._each_day_once(route)))
+        outermost = {path for part in parts for path in (part.paths[0], part.paths[-1])}
+        schema = as_stored(dataset.schema, (self.files.parquet_columns(path, wanted) for path in outermost))
+        scans = in_parallel(self.spark, lambda part: self._scan(part, schema, file_names), parts)
+        return stack(scans) if scans else no_rows(self.spark, schema)
+
+    def _routes(self, dataset: Dataset, subset: str) -> list[list[Location]]:
+        """For each asset class of a dataset, the folders that may hold it, best first."""
+        raw = DATASETS["fills"]
+        if dataset is raw:
+            return [self.locations(raw) + self.locations(DATASETS[name]) for name in ("spot_fills", "perp_fills")]
+        route = self.locations(dataset, subset)
+        if dataset.asset_class:
+            route += (self.locations(dataset) if subset != "all" else []) + self.locations(raw)
+        return [sorted(route, key=lambda location: bool(location.dex) == (self.source.dexes is None))]
+
+    def _each_day_once(self, route: Sequence[Location]) -> Iterator[_Part]:
+        complete: set[date] = set()
+        served: dict[date, set[str]] = defaultdict(set)
+        for location in route:
+            groups = defaultdict(list)
+            for day, paths in self.days(location.folder).items():
+                if day in complete or location.dex in served[day]:
+                    continue
+                groups[frozenset(() if location.dex else served[day])] += paths
+                served[day].add(location.dex)
+                if not location.dex or served[day] == set(self.source.dexes or ()):
+                    complete.add(day)
+            yield from (_Part(location, tuple(paths), others) for others, paths in groups.items())
+
+    def _scan(self, part: _Part, schema: StructType, file_names: Sequence[str] | None) -> DataFrame:
+        base = self.files.url(part.location.folder)
+        rows = load_paths(self.spark, map(self.files.url, part.paths), schema=schema, basePath=base)
         on_disk = unescaped(F.col("_metadata.file_name"))
         if file_names is not None:
             rows = rows.where(on_disk.isin(list(file_names)) | on_disk.startswith(_WRITTEN_BY_SPARK))
         if "file_name" in schema.names:
             # A mirror has file names of its own and keeps the original ones in a column.
             rows = rows.withColumn("file_name", F.coalesce("file_name", on_disk))
-        if location.dex and "dex" in schema.names:
-            rows = rows.withColumn("dex", F.lit(location.dex))
+        if part.location.dex and "dex" in schema.names:
+            rows = rows.withColumn("dex", F.lit(part.location.dex))
+        if part.served:
+            rows = rows.where(~venue_of(rows, self.source).isin(sorted(part.served)))
         return rows.select(*schema.names)
 
 
+def venue_of(rows: DataFrame, source: Source) -> Column:
+    """The venue of rows that have a ``dex`` or a ``market``."""
+    return F.col("dex") if "dex" in rows.columns else dex_of_market(source.native_dex)
+
+
 def unescaped(url_part: Column) -> Column:
     """A path or name from Spark's file metadata, as it is spelled on disk. A '+' stays a '+'."""
     return F.url_decode(F.replace(url_part, F.lit("+"), F.lit("%2B")))
@@ -114,6 +168,7 @@ def place_in_lake() -> dict[str, Column]:
     This runs for every row, so the path is cut down to its last parts before any pattern is matched.
     """
     day_folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    above = F.substring_index(F.substring_index("_metadata.file_path", "/", -_DEEPEST_FILE), "/date=", 1)
+    tail = F.substring_index("_metadata.file_path", "/", -_DEEPEST_FILE)
+    above = F.substring_index(F.substring_index(tail, "/date=", 1), "/load=", 1)
     folder = F.regexp_extract(above, "(?:^|/)((?:global/(?:fills|candles|snapshots)|by_dex)/.+)", 1)
     return {"folder": unescaped(folder), "date": F.substring_index(day_folder, "=", -1).cast("date")}

@@ -1,65 +1,78 @@
-"""Keeping a private copy of a lake, so that each file is fetched, and paid for, once.
+"""Keeping a private copy of a lake exact, so that each version of a file is fetched, and paid for, once.
 
-The copy has the source's folders. Spark splits large files over many tasks and packs small ones
-together, so the file names differ; the original name is kept in the column ``file_name``, where the
-readers look for it first.
+The copy has the source's folders, each as a table of day folders into which the tasks write directly. Spark
+splits large files over many tasks, so the file names differ; the original name is kept in the column
+``file_name``, where the readers look for it first.
 """
 
-from collections.abc import Sequence
-from statistics import mean
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelake.operators.rows import no_rows
+from tradelake.operators.merge import column_changes
+from tradelake.operators.ranking import latest_per_key
+from tradelake.operators.rows import no_rows, stack
 from tradelake.session import durable_with_totals, in_parallel
 from tradelake.sources.catalog import DATASETS, Source, SourceLike
-from tradelake.sources.files import Folder, load_paths
+from tradelake.sources.files import load_paths
 from tradelake.sources.lake import Lake, place_in_lake, unescaped
-from tradelake.sources.publish import publish
 from tradelake.sources.table import Table
 
-_FILE_IDENTITY = ["folder", "date", "file_name", "length"]
-_LISTING = "dataset string, path string, folder string, date date, file_name string, length long"
+ADDED, REPLACED, REMOVED, KEPT = "added", "replaced", "removed", "kept"
+BYTES_PER_COMMIT = 256 << 30
 
-# Files that are smaller than this on average are worth a shuffle that packs them together.
-SMALL_FILE_BYTES = 8 * 1024 * 1024
+_FILE = ["dataset", "folder", "date", "source_file"]
+_LISTING = "dataset string, folder string, date date, source_file string, length long, modified long, path string"
 
 
 def ledger(spark: SparkSession, target: str) -> Table:
-    """The source files that the mirror at ``target`` holds, with their ``dataset`` and copying ``run``."""
+    """Every source file that a ``run`` of the mirror at ``target`` added, replaced or removed, as its ``action``."""
     return Table(spark, f"{target}/_mirror/ledger")
 
 
-def mirror(spark: SparkSession, source: SourceLike, target: str, datasets: Sequence[str] = tuple(DATASETS)) -> int:
-    """Copy the files that the mirror lacks, and return how many those were.
+def runs(spark: SparkSession, target: str) -> Table:
+    """For every finished ``run`` and folder, the number of ``files`` per ``action``, kept ones included."""
+    return Table(spark, f"{target}/_mirror/runs")
 
-    A ``Source`` limits the run to chosen days and venues. Files enter the ledger only after their rows
-    are in place, so the run after an interruption takes them up again and adds the missing rows.
-    """
-    lake, copied = Lake(spark, Source.of(source)), ledger(spark, target)
-    new, (count,) = durable_with_totals(_new_files(_list_files(lake, datasets), copied), F.count("*"))
-    by_dataset: dict[str, list[Row]] = {}
-    for part in new.groupBy("dataset", "folder", "date", "path").agg(F.avg("length").alias("length")).collect():
-        by_dataset.setdefault(part.dataset, []).append(part)
-    in_parallel(spark, lambda parts: _copy(spark, parts, target), by_dataset.values())
-    copied.append(new.select("dataset", *_FILE_IDENTITY, F.lit(copied.version().number + 1).cast("long").alias("run")))
-    return count or 0
 
+def mirror(
+    spark: SparkSession,
+    source: SourceLike,
+    target: str,
+    datasets: Sequence[str] = tuple(DATASETS),
+    packed_datasets: Sequence[str] = ("order_books",),
+    bytes_per_commit: int = BYTES_PER_COMMIT,
+) -> int:
+    """Copy the files that are new or have another length or modification time, and return how many those were.
 
-def _new_files(listed: DataFrame, copied: Table) -> DataFrame:
-    """The files that the ledger lacks, each with the ``path`` through which to read it.
+    A changed file's old rows are replaced, and so are those of a file that has left a day which is still there.
+    Days that the source has dropped altogether stay. A ``Source`` limits the run to chosen days and venues. The
+    many small files of ``packed_datasets`` are shuffled into few.
 
-    That is its day folder if all of the folder is new, so the paths grow with the days and not the files.
+    Days are committed in groups of about ``bytes_per_commit``, so the run after an interruption opens no
+    finished day, and repeating the unfinished group doubles nothing.
     """
-    if copied.is_empty():
-        known = listed.withColumn("run", F.lit(None))
-    else:
-        known = listed.join(copied.read().drop("dataset"), _FILE_IDENTITY, "left")
-    all_new = F.count("run").over(Window.partitionBy("folder", "date")) == 0
-    path = F.when(all_new, F.regexp_replace("path", "/[^/]+$", "")).otherwise(F.col("path"))
-    return known.withColumn("path", path).where(F.col("run").isNull()).drop("run")
+    log, history = ledger(spark, target), runs(spark, target)
+    run = F.lit(history.version().number + 1).cast("long").alias("run")
+    listed = _list_files(Lake(spark, Source.of(source)), datasets)
+    plan, (copied,) = durable_with_totals(_plan(listed, log), F.count_if(F.col("action").isin(ADDED, REPLACED)))
+    changes = plan.where(F.col("action") != KEPT)
+
+    def record(done: DataFrame) -> None:
+        log.append(done.drop("path").select("*", run, F.lit(log.version().number + 1).alias("commit")))
+
+    for first, last in _commits(changes, bytes_per_commit):
+        group = changes.where(F.col("date").between(first, last))
+        _copy(group, target, packed_datasets)
+        record(group)
+    if not log.exists():
+        record(changes)
+    history.append(plan.groupBy(run, "dataset", "folder", "action").agg(F.count("*").alias("files")))
+    return copied or 0
 
 
 def _list_files(lake: Lake, datasets: Sequence[str]) -> DataFrame:
@@ -70,18 +83,81 @@ def _list_files(lake: Lake, datasets: Sequence[str]) -> DataFrame:
         return no_rows(lake.spark, StructType.fromDDL(_LISTING))
     files = load_paths(lake.spark, days, "binaryFile", recursiveFileLookup=True)
     place = place_in_lake()
-    dataset = F.map_from_arrays(F.lit(list(folders)), F.lit(list(folders.values())))[place["folder"]]
-    described = {"dataset": dataset, "file_name": unescaped(F.col("_metadata.file_name")), **place}
-    return files.withColumns(described).select("dataset", "path", *_FILE_IDENTITY)
+    described = {
+        "dataset": F.map_from_arrays(F.lit(list(folders)), F.lit(list(folders.values())))[place["folder"]],
+        "source_file": unescaped(F.col("_metadata.file_name")),
+        "modified": F.unix_micros("modificationTime"),
+    }
+    return files.withColumns(described | place).select(*_FILE, "length", "modified", "path")
 
 
-def _copy(spark: SparkSession, parts: Sequence[Row], target: str) -> None:
-    """Copy day folders or files of one dataset with all their columns, also those that no schema declares."""
-    rows = load_paths(spark, (part.path for part in parts), mergeSchema=True, recursiveFileLookup=True)
+def _plan(listed: DataFrame, log: Table) -> DataFrame:
+    """The ``action`` for each file of the listed days, and the ``path`` through which to read it, if at all.
+
+    That is its day folder unless some of the folder is kept, so the paths grow with the days and not the files.
+    """
+    state, day = F.struct("length", "modified"), Window.partitionBy("folder", "date")
+    if log.is_empty():
+        known = listed.limit(0)
+    else:
+        known = latest_per_key(log.read(), _FILE, F.col("commit")).where(F.col("action") != REMOVED)
+    action = (
+        F.when(F.col("path").isNull(), REMOVED)
+        .when(F.col("held").isNull(), ADDED)
+        .when(F.col("held") != state, REPLACED)
+        .otherwise(KEPT)
+    )
+    whole_day = F.count_if(action == KEPT).over(day) == 0
+    path = F.when(whole_day, F.regexp_replace("path", "/[^/]+$", "")).otherwise(F.col("path"))
+    compared = listed.join(known.select(*_FILE, state.alias("held")), _FILE, "full")
+    planned = compared.withColumns({"action": action, "day_listed": F.count("path").over(day) > 0, "path": path})
+    return planned.where("day_listed").drop("held", "day_listed")
+
+
+def _commits(changes: DataFrame, bytes_per_commit: int) -> Iterator[tuple[date, date]]:
+    """The first and last day of each group of days."""
+    days, size = [], 0
+    for day, length in sorted(changes.groupBy("date").agg(F.sum("length")).collect()):
+        days.append(day)
+        size += length or 0
+        if size >= bytes_per_commit:
+            yield days[0], days[-1]
+            days, size = [], 0
+    if days:
+        yield days[0], days[-1]
+
+
+def _copy(changes: DataFrame, target: str, packed_datasets: Sequence[str]) -> None:
+    """Apply the changes to all their folders side by side."""
+    by_folder = defaultdict(list)
+    for part in changes.select("dataset", "folder", "date", "path").distinct().collect():
+        by_folder[part.dataset, part.folder].append(part)
+
+    def copy_folder(key: tuple[str, str]) -> None:
+        dataset, folder = key
+        table = Table(changes.sparkSession, f"{target}/{folder}", "date", rebalance=dataset in packed_datasets)
+        _replace_rows_of_files(table, by_folder[key], changes.where(F.col("folder") == folder))
+
+    in_parallel(changes.sparkSession, copy_folder, by_folder)
+
+
+def _replace_rows_of_files(table: Table, parts: Sequence[Row], files: DataFrame) -> None:
+    """Commit the changed days of one folder. The rows of their unchanged files come from the mirror itself."""
+    days, paths = {str(part.date) for part in parts}, [part.path for part in parts if part.path]
+    rows = [_read_source(table.spark, paths)] if paths else []
+    stored_days = set(table.partitions())
+    if stored_days:
+        if rows and column_changes(table.schema(), rows[0].schema).retyped:
+            days |= stored_days
+        rows.append(table.read(days).join(files, ["date", "source_file"], "left_anti"))
+    table.replace_partitions(stack(rows), days)
+    if days & stored_days:
+        table.reclaim()
+
+
+def _read_source(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Day folders or files with all their columns, also those that no schema declares."""
+    rows = load_paths(spark, paths, mergeSchema=True, recursiveFileLookup=True)
     name = unescaped(F.col("_metadata.file_name"))
-    origin = {"file_name": F.coalesce("file_name", name) if "file_name" in rows.columns else name, **place_in_lake()}
-    copy = Folder(spark, target)
-    stored = {f"{folder}/{day}" for folder in {part.folder for part in parts} for day in copy.names(folder)}
-    present = stored & {f"{part.folder}/date={part.date}" for part in parts}
-    small = mean(part.length for part in parts) < SMALL_FILE_BYTES
-    publish(rows.withColumns(origin), target, [copy.url(day) for day in sorted(present)], regroup=small)
+    original = F.coalesce("file_name", name) if "file_name" in rows.columns else name
+    return rows.withColumns({"file_name": original, "source_file": name, "date": place_in_lake()["date"]})

@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.fills import fill_value
+from tradelake.functions.money import exact_sum
+from tradelake.functions.names import book_market
 from tradelake.operators.rows import stack
 from tradelake.session import in_parallel, new_folder
 from tradelake.sources import inventory
-from tradelake.sources.catalog import PRIMARY_DATASETS, SNAPSHOT_DATASETS, SourceLike
-from tradelake.sources.mirror import ledger, mirror
+from tradelake.sources.catalog import DATASETS, PRIMARY_DATASETS, SNAPSHOT_DATASETS, Source, SourceLike
+from tradelake.sources.mirror import KEPT, ledger, mirror, runs
 from tradelake.sources.publish import publish_fills, published_fills
 from tradelake.sources.reader import read_books, read_dataset, read_snapshots
 from tradelake.sources.remote import connect_bucket
+from tradelake.sources.table import Table, materialize
 
 
 def split_fill_subsets(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
@@ -29,10 +32,22 @@ def split_fill_subsets(spark: SparkSession, source: SourceLike, target: str | No
 
 
 def mirror_bucket(spark: SparkSession, url: str, region: str, target: str) -> int:
-    """Mirror a lake straight from a requester-pays bucket, and return how many files were new."""
+    """Mirror a lake straight from a requester-pays bucket, and return how many files were copied."""
     return mirror(spark, connect_bucket(spark, url, region), target)
 
 
+def import_lake(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
+    """Store a lake's fills and order books under ``target`` with matching market names, and report each market."""
+    target = target or new_folder(spark, "import")
+    book_name = book_market(Source.of(source).native_dex)
+
+    def store(dataset: tuple[str, Column]) -> DataFrame:
+        name, market = dataset
+        return materialize(read_dataset(spark, source, name).withColumn("market", market), f"{target}/{name}", "date")
+
+    return inventory.markets(*in_parallel(spark, store, [("fills", F.col("coin")), ("order_books", book_name)]))
+
+
 def fill_inventory(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Perp fills, traders and fees per venue and day folder."""
     return inventory.fills_by_day(read_dataset(spark, source, "perp_fills"))
@@ -49,7 +64,7 @@ def snapshot_inventory(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def book_inventory(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Every market with order books, and the span that they cover."""
-    return inventory.book_files(read_books(spark, source))
+    return inventory.book_files(read_books(spark, source), Source.of(source).native_dex)
 
 
 def mirror_inventory(spark: SparkSession, source: str, datasets: Sequence[str] = PRIMARY_DATASETS) -> DataFrame:
@@ -62,5 +77,24 @@ def mirror_inventory(spark: SparkSession, source: str, datasets: Sequence[str] =
             F.count("*").alias("row_count"), files.alias("file_names")
         )
 
-    runs = ledger(spark, source).read().groupBy("dataset", "date").agg(F.min("run").alias("copied_in_run"))
-    return stack(in_parallel(spark, count, datasets)).join(runs, ["dataset", "date"], "left")
+    log = ledger(spark, Source.of(source).root).read()
+    firsts = log.groupBy("dataset", "date").agg(F.min("run").alias("copied_in_run"))
+    return stack(in_parallel(spark, count, datasets)).join(firsts, ["dataset", "date"], "left")
+
+
+def mirror_changes(spark: SparkSession, source: str, run: int | None = None) -> DataFrame:
+    """The raw fills of the mirror at ``source`` per venue and day, and what a run, by default the last, did to them."""
+    root, folder = Source.of(source).root, DATASETS["fills"].global_folder
+    of_run = (F.col("run") == (run or runs(spark, root).version().number)) & (F.col("folder") == folder)
+    entries = ledger(spark, root).read().where(of_run)
+    actions = entries.groupBy("date", "source_file").agg(F.max("action").alias("action"))
+    files = inventory.fills_by_file(Table(spark, f"{root}/{folder}").read())
+    return (
+        files.join(actions, ["date", "source_file"], "left")
+        .groupBy("dex", "date")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("row_count", "volume_usd")),
+            exact_sum("fees").alias("fees"),
+            F.coalesce(F.max("action"), F.lit(KEPT)).alias("action"),
+        )
+    )

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.fills import subset_rules
-from tradelake.functions.names import book_coin, dex_of_market, snapshot_block, snapshot_millis
-from tradelake.operators.rows import stack
-from tradelake.sources.catalog import DATASETS, FILL_DATASETS, Dataset, Source, SourceLike, find_dataset
-from tradelake.sources.lake import Lake
+from tradelake.functions.names import book_coin, snapshot_block, snapshot_millis, snapshot_recency
+from tradelake.operators.rows import no_rows
+from tradelake.sources.catalog import DATASETS, Source, SourceLike, find_dataset
+from tradelake.sources.lake import Lake, venue_of
+from tradelake.sources.schemas import as_stored
 
 
 def read_dataset(
@@ -29,13 +30,14 @@ def read_dataset(
     lake = Lake(spark, source)
     table = "fills.parquet" if dataset.asset_class else f"{name}.parquet"
     if lake.files.exists(table):
-        rows = _subset(spark.read.schema(source.schema(dataset)).parquet(lake.files.url(table)), dataset, subset)
+        schema = as_stored(dataset.schema, map(lake.files.parquet_columns, [table]))
+        rows = spark.read.schema(schema).parquet(lake.files.url(table))
     elif not lake.exists():
         raise FileNotFoundError(f"{source.root} is no lake and holds no {table}")
-    elif name in FILL_DATASETS and not lake.locations(dataset, subset):
-        rows = _fills_from_other_folders(lake, dataset, subset)
     else:
         rows = lake.scan(dataset, subset, file_names)
+    if dataset.asset_class:
+        rows = rows.where(subset_rules(dataset.asset_class)[subset])
     if file_names is not None:
         rows = rows.where(F.col("file_name").isin(list(file_names)))
     return _narrow(rows, source)
@@ -59,6 +61,19 @@ def read_snapshots(spark: SparkSession, source: SourceLike, name: str) -> DataFr
     return read_dataset(spark, source, name).withColumns(from_name)
 
 
+def read_newest_snapshot(spark: SparkSession, source: SourceLike, name: str) -> DataFrame:
+    """The rows of the newest file of the last day that has any. In a lake, older days are not opened."""
+    source, dataset = Source.of(source), find_dataset(name)
+    lake = Lake(spark, source)
+    days = {day for location in lake.locations(dataset) for day in lake.days(location.folder)}
+    for part in [source.since(day).until(day) for day in sorted(days, reverse=True)] or [source]:
+        rows = read_dataset(spark, part, name)
+        newest = rows.select("date", "file_name").distinct().orderBy(F.desc("date"), snapshot_recency().desc()).first()
+        if newest:
+            return rows.where((F.col("date") == newest.date) & (F.col("file_name") == newest.file_name))
+    return no_rows(spark, dataset.schema)
+
+
 def read_books(spark: SparkSession, source: SourceLike, coins: str | Sequence[str] | None = None) -> DataFrame:
     """The order books of one coin, several or all, with the file's stem as ``coin``."""
     if isinstance(coins, str):
@@ -67,18 +82,6 @@ def read_books(spark: SparkSession, source: SourceLike, coins: str | Sequence[st
     return read_dataset(spark, source, "order_books", file_names=file_names).withColumn("coin", book_coin())
 
 
-def _subset(rows: DataFrame, dataset: Dataset, subset: str) -> DataFrame:
-    return rows.where(subset_rules(dataset.asset_class)[subset]) if dataset.asset_class else rows
-
-
-def _fills_from_other_folders(lake: Lake, dataset: Dataset, subset: str) -> DataFrame:
-    """A partial lake may hold only the raw fills, only their split by asset class, or no subsets."""
-    if dataset.asset_class:
-        wider = dataset if lake.locations(dataset) else DATASETS["fills"]
-        return _subset(lake.scan(wider), dataset, subset)
-    return stack(lake.scan(DATASETS[name]) for name in ("spot_fills", "perp_fills"))
-
-
 def _narrow(rows: DataFrame, source: Source) -> DataFrame:
     """Keep the source's days and venues. Token balances belong to no venue and all stay."""
     if source.first_day:
@@ -86,6 +89,5 @@ def _narrow(rows: DataFrame, source: Source) -> DataFrame:
     if source.last_day:
         rows = rows.where(F.col("date") <= source.last_day)
     if source.dexes is not None and {"dex", "market"} & set(rows.columns):
-        dex = F.col("dex") if "dex" in rows.columns else dex_of_market()
-        rows = rows.where(dex.isin(list(source.dexes)))
+        rows = rows.where(venue_of(rows, source).isin(list(source.dexes)))
     return rows

@@ -1,5 +1,8 @@
 """Declared schemas of the raw datasets, with the values that the lake keeps in paths as columns."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 from tradelake.functions.money import AMOUNT
@@ -124,3 +127,10 @@ def with_unsigned_ids(schema: T.StructType) -> T.StructType:
     """The schema for files with unsigned 64-bit ids, which Spark can only read as decimal(20,0)."""
     types = {f.name: T.DecimalType(20, 0) if f.name in UNSIGNED_IDS else f.dataType for f in schema}
     return _columns(**types)
+
+
+def as_stored(schema: T.StructType, footers: Iterable[str]) -> T.StructType:
+    """The schema, with decimal ids if any of the Parquet footers has unsigned or decimal ones. Signed ids fit too."""
+    wide = re.compile(rf" ({'|'.join(UNSIGNED_IDS)}) \((INTEGER\(64,false\)|DECIMAL)")
+    has_ids = not set(UNSIGNED_IDS).isdisjoint(schema.names)
+    return with_unsigned_ids(schema) if has_ids and any(map(wide.search, footers)) else schema

@@ -2,26 +2,31 @@
 
 Overwriting a folder deletes the old rows before the new ones are safe, so a job that stops halfway
 loses data. Here Spark always writes to a new folder, and a small version file, created last, names
-the folders that make up the table::
+the folders, or single files of them, that make up the table::
 
     <table>/load=v3-<id>/trade_date=2026-04-03/part-....parquet
     <table>/_versions/00000003.json
 
-Nothing is deleted, so readers of an older version are not disturbed. A table has one writer at a time.
+A write deletes nothing, so readers of an older version are not disturbed. ``reclaim`` frees what is
+superseded, after which the table's folder is plain Parquet. A table has one writer at a time.
 """
 
 import json
-import uuid
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelake.operators.rows import no_rows
 from tradelake.session import new_folder
 from tradelake.sources.files import Folder, load_paths
 
+FILE = "_file"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -36,14 +41,24 @@ class Version:
     notes: dict[str, int] = field(default_factory=dict)
 
 
+class Reclaimed(NamedTuple):
+    """How many superseded paths and bytes were freed, and the paths that earlier runs wrote and that were ``left``."""
+
+    freed_paths: int
+    freed_bytes: int
+    left: list[str]
+
+
 class Table:
     """A table at ``path``, optionally partitioned by one date or integer column.
 
-    Without such a column, the rows of each write count as one partition.
+    Without such a column, the rows of each write count as one partition. ``rebalance`` shuffles
+    partitioned rows into evenly sized files, which rows read from such files do not need.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, rebalance: bool = True):
         self.spark = spark
+        self.rebalance = rebalance
         self.partition_by = partition_by
         self._folder = Folder(spark, path)
         self._newest = max((int(name.removesuffix(".json")) for name in self._folder.names("_versions")), default=0)
@@ -83,6 +98,16 @@ class Table:
         folders = self._added(version, since)
         return self._scan(version, folders if partitions is None else _holding(folders, partitions))
 
+    def read_with_files(self, partitions: Iterable | None = None) -> DataFrame:
+        """The rows with the name of their file in the column ``FILE``, for ``files_of``."""
+        version = self.version()
+        folders = version.folders if partitions is None else _holding(version.folders, partitions)
+        return self._scan(version, folders, with_file=True)
+
+    def read_files(self, files: list[str]) -> DataFrame:
+        """The rows of some of the table's files."""
+        return self._scan(self.version(), files)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, self.version(), kept=[], notes=None)
@@ -99,39 +124,78 @@ class Table:
         retired = set(_holding(version.folders, partitions))
         self._write(rows, version, [folder for folder in version.folders if folder not in retired], notes)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of older versions and of unfinished writes, which may be expired while no job runs."""
-        used = set(self.version().folders)
-        loads = [load for load in self._folder.names("") if load.startswith("load=")]
-        written = [folder for load in loads for folder in self._partition_folders(load) or [load]]
-        return [self._folder.url(folder) for folder in written if folder not in used]
+    def replace_files(self, rows: DataFrame, files: list[str], notes: Mapping[str, int] | None = None) -> None:
+        """Retire the stored rows of some files and add ``rows``. The other files of their partitions stay."""
+        version, retired = self.version(), set(files)
+        opened = {file.rpartition("/")[0] for file in retired}
+        parts = [part for folder in version.folders for part in (self._files(folder) if folder in opened else [folder])]
+        self._write(rows, version, [part for part in parts if part not in retired], notes)
+
+    def fragmented_partitions(self, max_writes: int) -> list[str]:
+        """The partitions whose rows stem from more than so many writes."""
+        writes = {(_partition_in(folder), _written_in(folder)) for folder in self.version().folders}
+        return [name for name, count in Counter(name for name, _ in writes).items() if count > max_writes]
+
+    def unused_folders(self, retention: int = 0) -> list[str]:
+        """The folders and files that neither the newest version nor the ``retention`` versions before it use."""
+        return list(map(self._folder.url, self._unused(retention)))
+
+    def reclaim(self, retention: int = 0) -> Reclaimed:
+        """Delete those of the ``unused_folders`` that this process wrote. A stop halfway leaves the table intact.
+
+        A job never deletes what it merely finds under a path that it was given. What earlier runs wrote is
+        therefore only reported, for the owner of the storage to expire.
+        """
+        sizes = {path: self._folder.size(path) for path in self._unused(retention)}
+        freed = {path for path in sizes if self._folder.free(path)}
+        left = [self._folder.url(path) for path in sizes if path not in freed]
+        return Reclaimed(len(freed), sum(sizes[path] for path in freed), left)
+
+    def _unused(self, retention: int) -> list[str]:
+        if retention < 0:
+            raise ValueError("retention is a number of versions and cannot be negative")
+        newest = self.version().number
+        retained = (self.version(number) for number in range(max(newest - retention, 0), newest + 1))
+        used = {path for version in retained for path in version.folders}
+        partly_used = {path.rsplit("/", depth)[0] for path in used for depth in (1, 2)}
+
+        def within(path: str) -> list[str]:
+            if path in used:
+                return []
+            return [unused for part in self._files(path) for unused in within(part)] if path in partly_used else [path]
+
+        return [path for load in self._folder.names("") if load.startswith("load=v") for path in within(load)]
+
+    def _files(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in self._folder.names(folder)]
 
     def _added(self, version: Version, since: int) -> list[str]:
-        known = set(self.version(since).folders)
-        return [folder for folder in version.folders if folder not in known]
+        return [folder for folder in version.folders if _written_in(folder) > since]
 
     def _schema(self, version: Version) -> StructType:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self._folder.root}")
         return StructType.fromJson(version.schema)
 
-    def _scan(self, version: Version, folders: list[str]) -> DataFrame:
+    def _scan(self, version: Version, folders: list[str], with_file: bool = False) -> DataFrame:
         schema = self._schema(version)
-        if not folders:
-            return no_rows(self.spark, schema)
-        rows = load_paths(self.spark, map(self._folder.url, folders), schema=schema, basePath=self._folder.root)
-        return rows.select(*schema.names)
+        if folders:
+            rows = load_paths(self.spark, map(self._folder.url, folders), schema=schema, basePath=self._folder.root)
+            file = F.substring_index("_metadata.file_path", "/", -3 if version.partition_by else -2)
+        else:
+            rows, file = no_rows(self.spark, schema), F.lit("")
+        return rows.select(*schema.names, *[file.alias(FILE)] * with_file)
 
     def _write(self, rows: DataFrame, base: Version, kept: list[str], notes: Mapping[str, int] | None) -> None:
-        if kept and column_types(rows.schema) != column_types(self._schema(base)):
+        if kept and not column_types(rows.schema).items() >= column_types(self._schema(base)).items():
             raise ValueError(f"new rows must have the columns of the table at {self._folder.root}")
         if kept and self.partition_by != base.partition_by:
             raise ValueError(f"the table at {self._folder.root} is partitioned by {base.partition_by}")
         number = base.number + 1
-        load = f"load=v{number}-{uuid.uuid4().hex[:12]}"
+        load = self._folder.new_name(f"load=v{number}")
         if self.partition_by:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            balanced = rows.hint("rebalance", self.partition_by)
+            balanced = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
             balanced.write.partitionBy(self.partition_by).parquet(self._folder.url(load))
             written = self._partition_folders(load)
         else:
@@ -150,17 +214,24 @@ def materialize(
 ) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as stored, optionally as a view too.
 
-    Without a path, the table goes to a new place in the shared folder.
+    The old rows are reclaimed. Without a path, the table goes to a new place in the shared folder.
     """
     spark = rows.sparkSession
     table = Table(spark, path or new_folder(spark, "table"), partition_by)
     table.replace(rows)
+    if table.version().number > 1:
+        table.reclaim()
     stored = table.read()
     if view:
         stored.createOrReplaceTempView(view)
     return stored
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The files that hold some rows from ``Table.read_with_files``."""
+    return sorted(name for (name,) in rows.select(FILE).distinct().collect())
+
+
 def column_types(schema: StructType) -> dict[str, str]:
     """A schema without what does not matter to a stored table: the order of columns and their nullability."""
     return {column.name: column.dataType.simpleString() for column in schema}
@@ -171,7 +242,11 @@ def _version_file(number: int) -> str:
 
 
 def _partition_in(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return folder.rpartition("=")[2].partition("/")[0]
+
+
+def _written_in(folder: str) -> int:
+    return int(folder.removeprefix("load=v").partition("-")[0])
 
 
 def _holding(folders: list[str], partitions: Iterable) -> list[str]:

@@ -1,23 +1,24 @@
 """How each live table takes in fills that it has not met before."""
 
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.fills import end_position, exact_fill_value
 from tradelake.functions.money import TOTAL, exact_sum
-from tradelake.functions.utc import DAY, MINUTE, bucket_start, utc_day
+from tradelake.functions.utc import DAY, MINUTE, bucket_start, shifted, utc_day, utc_midnight
 from tradelake.models.traders import add_up_daily, trader_daily
-from tradelake.operators.ranking import latest_per_key
 from tradelake.operators.rows import stack
 from tradelake.operators.sessions import activity_spans, with_session
-from tradelake.sources.table import Table
+from tradelake.sources.table import Table, files_of
 from tradelake.streaming.runner import Arrivals, Update
 
 SESSION_GAP = 30 * MINUTE
 POSITION_KEY = ["trader", "coin"]
-CHANGE_LOG_BATCHES = 16
+# Part of the stored table's layout: changing it means starting the job afresh.
+TRADER_BUCKETS = 16
 ALERT_WINDOW, ALERT_SLIDE = "5 minutes", "1 minute"
 ALERT_TRADERS = 2
 
@@ -57,36 +58,34 @@ def minute_candles(table: Table, new: Arrivals) -> Update:
 
 
 def live_positions(table: Table, new: Arrivals) -> Update:
-    """Append the new state of just the positions that changed. A long log of changes is condensed."""
+    """Rewrite the files, in the batch's buckets of traders, that hold a position which the new fills change."""
     steps = new.fills.select(
         F.col("address").alias("trader"),
         "coin",
         F.struct("timestamp", "trade_id", "price", end_position().cast(TOTAL).alias("position")).alias("last"),
         F.lit(1).alias("fill_count"),
         "realized_pnl",
+        F.pmod(F.xxhash64("address"), F.lit(TRADER_BUCKETS)).alias("bucket"),
+        F.lit(table.version().number + 1).alias("changed_in"),
     )
-    logged = table.partitions()
-    condense = len(logged) >= CHANGE_LOG_BATCHES
-    if logged:
-        earlier = table.read()
-        if not condense:
-            earlier = earlier.join(steps.select(*POSITION_KEY).distinct(), POSITION_KEY, "left_semi")
-        steps = stack([steps, current_positions(earlier)])
-    changed = steps.groupBy(*POSITION_KEY).agg(
-        F.max("last").alias("last"),
-        F.sum("fill_count").alias("fill_count"),
-        exact_sum("realized_pnl").alias("realized_pnl"),
+    touched = []
+    if not table.is_empty():
+        held = table.read_with_files(table.partitions_of(steps))
+        touched = files_of(held.join(steps.select(*POSITION_KEY).distinct(), POSITION_KEY, "left_semi"))
+    merged = (
+        _with_files(steps, table, touched)
+        .groupBy("bucket", *POSITION_KEY)
+        .agg(
+            *(F.max(name).alias(name) for name in ("last", "changed_in")),
+            F.sum("fill_count").alias("fill_count"),
+            exact_sum("realized_pnl").alias("realized_pnl"),
+        )
     )
-    return Update(changed, logged if condense else [])
-
-
-def current_positions(changes: DataFrame) -> DataFrame:
-    """Each position's newest entry in the log of changes, which is the one that counts the most fills."""
-    return latest_per_key(changes, POSITION_KEY, F.col("fill_count"))
+    return Update(merged, files=touched)
 
 
 def trader_sessions(table: Table, new: Arrivals) -> Update:
-    """Link the new fills with the stored sessions that end late enough to reach one of them."""
+    """Link the new fills with the stored sessions that they reach, rewriting only the files of those."""
     measures = {
         "fill_count": F.count("*"),
         "taker_fills": F.count_if("crossed"),
@@ -94,9 +93,9 @@ def trader_sessions(table: Table, new: Arrivals) -> Update:
     }
     fills = new.fills.withColumnRenamed("address", "trader")
     spans = activity_spans(fills, ["trader"], SESSION_GAP, *(total.alias(name) for name, total in measures.items()))
-    in_reach = [day for day in table.partitions() if new.days and day >= str(min(new.days) - DAY)]
+    touched = _files_in_reach(table, spans, new.days) if new.days and not table.is_empty() else []
     sessions = (
-        with_session(_with_stored(spans, table, in_reach), ["trader"], SESSION_GAP)
+        with_session(_with_files(spans, table, touched), ["trader"], SESSION_GAP)
         .groupBy("trader", "session")
         .agg(
             F.min("started_at").alias("started_at"),
@@ -104,7 +103,7 @@ def trader_sessions(table: Table, new: Arrivals) -> Update:
             *(F.sum(name).alias(name) for name in measures),
         )
     )
-    return Update(sessions.drop("session").withColumn("end_date", utc_day("ended_at")), in_reach)
+    return Update(sessions.drop("session").withColumn("end_date", utc_day("ended_at")), files=touched)
 
 
 def liquidation_windows(table: Table, new: Arrivals) -> Update:
@@ -135,3 +134,18 @@ def liquidation_windows(table: Table, new: Arrivals) -> Update:
 
 def _with_stored(rows: DataFrame, table: Table, partitions: Iterable) -> DataFrame:
     return rows if table.is_empty() else stack([rows, table.read(partitions)])
+
+
+def _with_files(rows: DataFrame, table: Table, files: list[str]) -> DataFrame:
+    return stack([rows, table.read_files(files)]) if files else rows
+
+
+def _files_in_reach(sessions: Table, spans: DataFrame, days: list[date]) -> list[str]:
+    """The files with a session that lies within the gap of one of its trader's new spans."""
+    not_over = [day for day in sessions.partitions() if day >= str(min(days) - DAY)]
+    begun = F.col("started_at") < shifted(utc_midnight(F.lit(max(days) + DAY)), SESSION_GAP)
+    reach = spans.select("trader", shifted("started_at", -SESSION_GAP), shifted("ended_at", SESSION_GAP))
+    meets = (F.col("trader") == F.col("mover")) & (F.col("ended_at") >= F.col("low"))
+    meets &= F.col("started_at") <= F.col("high")
+    stored = sessions.read_with_files(not_over).where(begun)
+    return files_of(stored.join(reach.toDF("mover", "low", "high"), meets, "left_semi"))

@@ -63,19 +63,18 @@ def stream_trade_matching(fills: DataFrame, root: str) -> DataFrame:
 def stream_live_positions(fills: DataFrame, root: str) -> DataFrame:
     """Keep every trader's current perp position per market between the daily snapshots.
 
-    Each batch publishes the positions that it changed as a new version of the stored table.
+    Each batch appends just the positions that it changed to the table ``<root>/changes``.
     """
+    feed = Table(fills.sparkSession, f"{root}/changes")
+
+    def publish_changes(state: Table) -> None:
+        published = feed.version().notes.get("state_version", 0)
+        changed = state.read(since=published).where(F.col("changed_in") > published)
+        feed.replace_partitions(_positions(changed), [], {"state_version": state.version().number})
+
     needed = ("timestamp", "coin", "side", "price", "size", "start_position", "realized_pnl")
-    table = fold_each_fill_once(_perps(fills).select(*FILL_KEY, *needed), root, None, folds.live_positions)
-    return folds.current_positions(table.read()).select(
-        "trader",
-        "coin",
-        "last.position",
-        F.col("last.price").alias("last_price"),
-        F.col("last.timestamp").alias("last_fill_at"),
-        "fill_count",
-        "realized_pnl",
-    )
+    perps = _perps(fills).select(*FILL_KEY, *needed)
+    return _positions(fold_each_fill_once(perps, root, "bucket", folds.live_positions, publish_changes).read())
 
 
 def stream_trader_sessions(fills: DataFrame, root: str) -> DataFrame:
@@ -94,3 +93,15 @@ def stream_liquidation_alerts(fills: DataFrame, root: str) -> DataFrame:
 
 def _perps(fills: DataFrame) -> DataFrame:
     return fills.where(F.col("asset_class") == "perp")
+
+
+def _positions(state: DataFrame) -> DataFrame:
+    return state.select(
+        "trader",
+        "coin",
+        "last.position",
+        F.col("last.price").alias("last_price"),
+        F.col("last.timestamp").alias("last_fill_at"),
+        "fill_count",
+        "realized_pnl",
+    )

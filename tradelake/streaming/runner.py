@@ -5,7 +5,7 @@ jobs keep their state in stored tables partitioned by day instead, and a batch t
 Under a job's root folder lie the stream's ``checkpoint``, the result ``table`` and the fills ``seen``.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake.functions.utc import utc_day
 from tradelake.operators.rows import FILL_KEY, no_rows, one_per_key
 from tradelake.sources import schemas
+from tradelake.sources.files import Folder
 from tradelake.sources.table import Table
 
 # Spark would otherwise skip a new file whose modification time is a week behind the newest one's.
 _ANY_FILE_AGE = "36500d"
+# A day of seen fills that stems from more writes than this is packed together once the stream is drained.
+MAX_WRITES_PER_DAY = 8
 
 
 class Arrivals(NamedTuple):
@@ -29,17 +32,16 @@ class Arrivals(NamedTuple):
 
 
 class Update(NamedTuple):
-    """New ``rows`` for a table, and the ``partitions`` whose stored rows they supersede."""
+    """New ``rows`` for a table, and the ``partitions``, or else the ``files``, whose stored rows they supersede."""
 
     rows: DataFrame
-    partitions: Iterable
+    partitions: Iterable = ()
+    files: Sequence[str] = ()
 
 
-def arriving_fills(
-    spark: SparkSession, landing: str, files_per_batch: int | None = None, unsigned_ids: bool = False
-) -> DataFrame:
+def arriving_fills(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The fill files in a folder, or in its day folders, as a stream."""
-    schema = schemas.with_unsigned_ids(schemas.FILLS) if unsigned_ids else schemas.FILLS
+    schema = schemas.as_stored(schemas.FILLS, [Folder(spark, landing).parquet_columns()])
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -66,13 +68,17 @@ def drain(stream: DataFrame, root: str, table: Table, absorb: Callable[[DataFram
 
 
 def fold_each_fill_once(
-    fills: DataFrame, root: str, partition_by: str | None, fold: Callable[[Table, Arrivals], Update]
+    fills: DataFrame,
+    root: str,
+    partition_by: str | None,
+    fold: Callable[[Table, Arrivals], Update],
+    after_batch: Callable[[Table], None] | None = None,
 ) -> Table:
     """Drain a stream of fills into a table through ``fold``, which meets each fill exactly once.
 
     A batch's unseen fills are first added to the ``seen`` table; a copy has its original's timestamp,
     so only the batch's days are searched. The result is stored with a note of how far into ``seen`` it
-    reaches, and a restart folds whatever lies beyond that note.
+    reaches, and a restart folds whatever lies beyond that note. ``after_batch`` must be safe to repeat.
     """
     seen = Table(fills.sparkSession, f"{root}/seen", "trade_date")
     table = Table(fills.sparkSession, f"{root}/table", partition_by)
@@ -83,10 +89,28 @@ def fold_each_fill_once(
         if not seen.is_empty():
             unseen = unseen.join(seen.read(seen.partitions_of(batch)), list(FILL_KEY), "left_anti")
         seen.append(unseen)
-        folded = table.version().notes.get("seen_version", 0)
+        folded = _folded_version(table, seen)
         days = [date.fromisoformat(day) for day in seen.partitions(since=folded)]
         update = fold(table, Arrivals(seen.read(since=folded), days, seen))
-        table.replace_partitions(*update, notes={"seen_version": seen.version().number})
+        notes = {"seen_version": seen.version().number}
+        if update.files:
+            table.replace_files(update.rows, update.files, notes)
+        else:
+            table.replace_partitions(update.rows, update.partitions, notes)
+        if after_batch:
+            after_batch(table)
 
     drain(dated, root, table, absorb)
+    _compact(seen, table)
     return table
+
+
+def _folded_version(table: Table, seen: Table) -> int:
+    """The last version of ``seen`` that holds nothing new for the table."""
+    return max(table.version().notes.get("seen_version", 0), seen.version().notes.get("compacted_in", 0))
+
+
+def _compact(seen: Table, table: Table) -> None:
+    days, newest = seen.fragmented_partitions(MAX_WRITES_PER_DAY), seen.version().number
+    if days and _folded_version(table, seen) == newest:
+        seen.replace_partitions(seen.read(days), days, {"compacted_in": newest + 1})

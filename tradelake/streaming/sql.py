@@ -1,4 +1,4 @@
-"""Reference SQL for the final tables of the streaming queries."""
+"""The final tables of the streaming jobs in plain SQL (DuckDB dialect), with which the tests compare the jobs."""
 
 from tradelake.plans.sql import TRADER_DAILY_SQL, WAREHOUSE_SQL
 from tradelake.sources.sql import UNIQUE_FILLS_SQL, UNIQUE_PERP_FILLS_SQL

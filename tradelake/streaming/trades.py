@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.utc import utc_day
-from tradelake.operators.merge import rows_in_key_range
+from tradelake.operators.merge import near_keys_of
 from tradelake.operators.rows import FILL_KEY, lookup, one_per_key, stack
-from tradelake.sources.table import Table
+from tradelake.session import durable
+from tradelake.sources.table import Table, files_of
 
 TERMS = ("coin", "timestamp", "price", "size")
 SIDE_COLUMNS = (*FILL_KEY, "crossed", "fee", *TERMS)
@@ -41,13 +42,14 @@ def absorb_sides(trades: Table, batch: DataFrame) -> None:
     if trades.is_empty():
         trades.replace(match_sides(batch))
         return
+    batch = durable(batch)
     trade_ids = batch.select("trade_id").distinct()
-    nearby = rows_in_key_range(trades, batch, "trade_id")
-    touched = trades.partitions_of(lookup(nearby, trade_ids, ["trade_id"], "left_semi"))
-    stored = trades.read(touched)
+    nearby = trades.read_with_files().where(near_keys_of(batch, "trade_id", utc_day()))
+    touched = files_of(lookup(nearby, trade_ids, ["trade_id"], "left_semi"))
+    stored = trades.read_files(touched)
     reopened, others = (lookup(stored, trade_ids, ["trade_id"], how) for how in ("left_semi", "left_anti"))
     rematched = match_sides(stack([batch, _sides_of(reopened)]))
-    trades.replace_partitions(stack([rematched, others]), touched)
+    trades.replace_files(stack([rematched, others]), touched)
 
 
 def _sides_of(trades: DataFrame) -> DataFrame:
