@@ -8,8 +8,10 @@ however often it occurs there, the commonest word is no hotter than the number o
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm.batches import as_lists, as_numpy, offsets_of, slices_of, text_slices
@@ -25,9 +27,10 @@ from tradelake.llm.storage import store, workspace
 
 # The split pattern that belongs to the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 32 << 20
+BLOCK_CHARS = 32 << 20
 
 _TOKENS_AT_ONCE = 1 << 18
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -37,12 +40,12 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encode(
-    documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` for each row of ``documents`` (``doc_id``, ``text``), without special tokens.
 
     Each match of ``pattern``, which must have no capturing groups, is encoded on its own. A task holds one block
-    of about ``block_bytes`` of text at a time.
+    of about ``block_chars`` of text at a time.
 
     Null and empty texts have no tokens. Texts and words of any length are encoded whole. Of two pairs with equal
     rank, the left one merges first. Repeated rows and rows with a null id are encoded like any other. Other
@@ -53,9 +56,10 @@ def encode(
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must have no capturing groups")
     spark = documents.sparkSession
+    _use_small_batches(spark)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     cut = documents.select("doc_id", "text").mapInArrow(
-        partial(_cut_into_blocks, pattern, block_bytes),
+        partial(_cut_into_blocks, pattern, block_chars),
         f"doc_ids array<{id_type}>, lengths array<long>, positions binary, words array<string>",
     )
     blocks = store(cut.withColumn("block", F.monotonically_increasing_id())).rows
@@ -75,6 +79,7 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int], output: str = "decode
     The ids are joined to the broadcast table of token bytes inside each task, which keeps their order and needs no
     shuffle. No ids give no bytes. The result is null if the list is null or holds a null or unknown id.
     """
+    _use_small_batches(encoded.sparkSession)
     by_id = {rank: token for token, rank in ranks.items()}
     token_bytes = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
     table = encoded.sparkSession.sparkContext.broadcast(token_bytes)
@@ -114,42 +119,58 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends[:size]) if end]
 
 
-def _cut_into_blocks(pattern: str, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split = regex.compile(pattern).findall
-    doc_ids, lengths, words, size = [], [], [], 0
+def _use_small_batches(spark: SparkSession) -> None:
+    """Encoding and decoding run as two Python processes per task. Unless told otherwise, keep their input small."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
+class _Block:
+    """Some documents, their distinct words, and the number of the word at each position."""
+
+    def __init__(self):
+        self.doc_ids: list[pa.Array] = []
+        self.positions: list[np.ndarray] = []
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.size = 0
+
+    def add(self, doc_ids: pa.Array, texts: list[str], split: Callable[[str], list[str]]) -> None:
+        # A copy, because a slice would keep the whole batch of texts in memory.
+        self.doc_ids.append(doc_ids.take(np.arange(len(texts))))
+        for text in texts:
+            self.positions.append(np.fromiter(map(self.numbers.__getitem__, split(text)), np.int32))
+            self.size += len(text) + 64
+
+    def as_row(self) -> pa.RecordBatch:
+        """The block with its words renumbered by frequency, which makes the positions compress well."""
+        words, lengths = pa.array(list(self.numbers), pa.string()), list(map(len, self.positions))
+        self.numbers.clear()
+        positions = np.concatenate(self.positions)
+        self.positions.clear()
+        uses = np.zeros(len(words), np.int64)
+        np.add.at(uses, positions, 1)
+        by_frequency = np.argsort(-uses, kind="stable")
+        positions = np.argsort(by_frequency).astype(np.int32)[positions]
+        return pa.record_batch(
+            {
+                "doc_ids": as_lists(pa.concat_arrays(self.doc_ids), [0, len(lengths)]),
+                "lengths": pa.array([lengths]),
+                "positions": [_pack(positions)],
+                "words": as_lists(words.take(by_frequency), [0, len(words)]),
+            }
+        )
+
+
+def _cut_into_blocks(pattern: str, block_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    block, split = _Block(), regex.compile(pattern).findall
     for batch in batches:
         for rows, texts in text_slices(batch["text"]):
-            found: list[str] = []
-            for text in texts:
-                pieces = split(text)
-                lengths.append(len(pieces))
-                found += pieces
-            doc_ids.append(batch["doc_id"].take(np.arange(rows.start, rows.stop)))
-            words.append(pa.array(found, pa.string()))
-            size += words[-1].buffers()[2].size + 16 * len(texts)
-            if size >= block_bytes:
-                yield _block(doc_ids, lengths, words)
-                doc_ids, lengths, words, size = [], [], [], 0
-    if lengths:
-        yield _block(doc_ids, lengths, words)
-
-
-def _block(doc_ids: list[pa.Array], lengths: list[int], words: list[pa.Array]) -> pa.RecordBatch:
-    """One row for a block. Frequent words get small numbers, which makes the positions compress well."""
-    numbered = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    codes = as_numpy(numbered.indices)
-    counts = np.zeros(len(numbered.dictionary), np.int64)
-    np.add.at(counts, codes, 1)
-    by_frequency = np.argsort(-counts, kind="stable")
-    numbers = np.argsort(by_frequency).astype(np.int32)
-    return pa.record_batch(
-        {
-            "doc_ids": as_lists(pa.concat_arrays(doc_ids), [0, len(lengths)]),
-            "lengths": pa.array([lengths]),
-            "positions": [_pack(numbers[codes])],
-            "words": as_lists(numbered.dictionary.take(by_frequency), [0, len(counts)]),
-        }
-    )
+            block.add(batch["doc_id"][rows], texts, split)
+            if block.size >= block_chars:
+                yield block.as_row()
+                block = _Block()
+    if block.size:
+        yield block.as_row()
 
 
 def _encode_words(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,12 +213,12 @@ def _join_bytes(table: Broadcast, lists: pa.ListArray) -> pa.Array:
 def _pack(numbers: np.ndarray) -> bytes:
     """Integers compressed one byte plane after the other, since their high bytes are mostly zero."""
     planes = np.ascontiguousarray(numbers.astype("<i4", copy=False).view(np.uint8).reshape(-1, 4).T)
-    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.ravel(), "zstd", asbytes=True)
 
 
 def _unpack(packed: bytes | None) -> np.ndarray:
-    count = int.from_bytes((packed or b"")[:8], "little")
-    if not count:
+    size = int.from_bytes((packed or b"")[:8], "little")
+    if not size:
         return np.empty(0, np.int32)
-    planes = np.frombuffer(pa.decompress(packed[8:], 4 * count, "zstd"), np.uint8).reshape(4, count)
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * size, "zstd"), np.uint8).reshape(4, size)
     return np.ascontiguousarray(planes.T).view("<i4").ravel()
