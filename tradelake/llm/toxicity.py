@@ -2,7 +2,8 @@
 
 The lexicon is learned from labelled documents and may be seeded. Each distinct word runs through the terms'
 Levenshtein automata. A hit weighs less inside quotation marks or near words that report speech, and more near
-words that address the reader. A logistic curve turns a text's summed weights and its length into a score.
+words that address the reader. A logistic curve turns a text's length, and its weight beyond what chance would
+give it, into a score.
 """
 
 import math
@@ -13,18 +14,29 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tradelake.llm.automaton import LexiconAutomaton
-from tradelake.llm.batches import Tokens, as_lists, as_numpy, hash_strings, hash_windows, over_texts, text_slices, tokenize
-from tradelake.llm.samples import labelled_texts
+from tradelake.llm.batches import (
+    Tokens,
+    as_lists,
+    as_numpy,
+    hash_strings,
+    hash_windows,
+    over_texts,
+    text_slices,
+    tokenize,
+)
+from tradelake.llm.samples import FOLDS, labelled_texts
 from tradelake.llm.storage import store, workspace
 
 QUOTATION_MARKS = list('"“”„«»')
 # Words that report or discuss speech, in English, French, German and Spanish.
 REPORTING_WORDS = """said says wrote writes called quote quoted reported word words term phrase insult slur means
-dit écrit mot terme insulte sagte schrieb nannte wort begriff beleidigung dijo escribió llamó palabra insulto""".split()
+dit écrit mot terme insulte
+sagte schrieb nannte wort begriff beleidigung
+dijo escribió llamó palabra insulto""".split()
 # Words that address the reader, in the same languages.
 ADDRESSING_WORDS = "you your yours yourself u toi vous bist dich dir dein deine eres usted tú".split()
 # Digits and signs that stand in for letters.
@@ -43,15 +55,20 @@ _MISSPELLING_TRUST = 0.8
 _PRIOR_CURVE = (-4.0, 5.5, 0.0)
 _MIN_WEIGHT = 0.1
 _RARE_WORD = 2
+_PAGE_CHARACTERS = 2_500
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The weight of each term, the weight of its misspellings, the ordinary words near any term, and the curve."""
+    """The weight of each term, the weight of its misspellings, the ordinary words near any term, and the curve.
+
+    ``chance`` is the mean and the variance, per character, of the weight that doubtful terms give a clean text.
+    """
 
     terms: dict[str, float]
     misspellings: dict[str, float] = field(default_factory=dict)
     ordinary_words: frozenset[str] = frozenset()
+    chance: tuple[float, float] = (0.0, 0.0)
     curve: tuple[float, ...] = _PRIOR_CURVE
 
 
@@ -64,16 +81,17 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the ``documents`` that ``labels`` (``doc_id``, ``label``) marks 0 or 1.
 
-    The lexicon holds the ``seed_terms`` and at most ``max_terms`` learned words. Null labels are skipped, and
-    without any labels the model consists of the seeds.
+    The lexicon holds the ``seed_terms`` and at most ``max_terms`` learned words. A lexicon always looks flawless
+    on its own examples, so the curve is fitted on some that a trial lexicon has not seen. Null labels are skipped,
+    and without any labels the model consists of the seeds.
     """
     with workspace(documents.sparkSession) as folder:
         examples = store(labelled_texts(documents, labels, max_examples), folder).rows
-        usage = store(_word_usage(examples), folder).rows
-        model = ToxicityModel(_learn_terms(usage, max_terms) | {term.lower(): 1.0 for term in seed_terms})
-        model = _with_neighbours(model, usage, 20 * max_terms)
-        seen = examples.select("label", _evidence(model).alias("seen")).select("label", *_curve_inputs("seen"))
-        return replace(model, curve=_fit_curve(np.array(sorted(seen.collect()), float).reshape(-1, 4)))
+        seeds, aside = {term.lower(): 1.0 for term in seed_terms}, F.pmod(F.hash("text"), F.lit(FOLDS)) == 0
+        trial = _fit_lexicon(examples.where(~aside), seeds, max_terms, folder)
+        seen = examples.where(aside).select("label", _evidence(trial).alias("seen")).where(F.col("seen.hits") > 0)
+        points = np.array(sorted(seen.select("label", *_curve_inputs(trial, "seen")).collect()), float).reshape(-1, 4)
+        return replace(_fit_lexicon(examples, seeds, max_terms, folder), curve=_fit_curve(points))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -121,11 +139,15 @@ class _Matcher:
         hits = np.flatnonzero((weights > 0)[tokens.codes])
         owners = np.searchsorted(tokens.offsets, hits, side="right") - 1
         factors, quoted = _context(tokens, hits, owners)
-        used = np.unique(np.column_stack([owners, terms[tokens.codes[hits]]]), axis=0)
+        codes = tokens.codes[hits]
+        _, same, repeats = np.unique(owners * len(weights) + codes, return_inverse=True, return_counts=True)
+        # Every use of a certain term counts, but repeating a doubtful word does not make it less doubtful.
+        hit_weights = weights[codes] * factors * repeats[same] ** (weights[codes] - 1)
+        used = np.unique(np.column_stack([owners, terms[codes]]), axis=0)
         bounds = np.searchsorted(used[:, 0], np.arange(len(texts) + 1))
         columns = {
-            "weight": np.bincount(owners, weights[tokens.codes[hits]] * factors, len(texts)).astype(float),
-            "tokens": np.diff(tokens.offsets),
+            "weight": np.bincount(owners, hit_weights, len(texts)).astype(float),
+            "length": list(map(len, texts)),
             "hits": np.bincount(owners, minlength=len(texts)),
             "quoted_hits": np.bincount(owners[quoted], minlength=len(texts)),
             "terms": as_lists(pa.array(self.terms, pa.string()).take(used[:, 1]), bounds),
@@ -161,19 +183,28 @@ def _context(tokens: Tokens, hits: np.ndarray, owners: np.ndarray) -> tuple[np.n
 
 
 def _evidence(model: ToxicityModel) -> Column:
-    returns = "weight double, tokens long, hits long, quoted_hits long, terms array<string>"
+    returns = "weight double, length long, hits long, quoted_hits long, terms array<string>"
     return over_texts(_Matcher(model).evidence, returns, "text")
 
 
-def _curve_inputs(seen: str) -> list[Column]:
-    return [F.lit(1.0), F.log1p(f"{seen}.weight"), F.log1p(F.col(f"{seen}.tokens") / 500)]
+def _curve_inputs(model: ToxicityModel, seen: str) -> list[Column]:
+    (mean, variance), length = model.chance, F.col(f"{seen}.length")
+    excess = F.greatest(F.col(f"{seen}.weight") - mean * length - F.sqrt(variance * length), F.lit(0.0))
+    return [F.lit(1.0), F.log1p(excess), F.log1p(length / _PAGE_CHARACTERS)]
 
 
 def _score(model: ToxicityModel, seen: str) -> Column:
-    logit = sum(slope * value for slope, value in zip(model.curve, _curve_inputs(seen), strict=True))
+    logit = sum(slope * value for slope, value in zip(model.curve, _curve_inputs(model, seen), strict=True))
     return F.when(F.col(f"{seen}.hits") > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)
 
 
+def _fit_lexicon(examples: DataFrame, seeds: dict[str, float], max_terms: int, folder: str) -> ToxicityModel:
+    usage = store(_word_usage(examples), folder).rows
+    learned, (characters,) = _learn_terms(usage, max_terms), examples.agg(F.sum(F.length("text"))).first()
+    model = ToxicityModel({row.word: row.weight for row in learned} | seeds, chance=_chance(learned, characters))
+    return _with_neighbours(model, usage, 20 * max_terms)
+
+
 def _word_usage(examples: DataFrame) -> DataFrame:
     """In how many ``clean`` and ``toxic`` texts each ``word`` occurs.
 
@@ -194,26 +225,32 @@ def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             firsts = firsts[is_word[tokens.codes[firsts]]]
             toxic = as_numpy(batch["label"][rows])[owners[firsts]] == 1
             contexts = hash_windows(hash_strings(tokens.vocabulary)[tokens.codes], 3)[firsts[toxic] - 1]
-            words = tokens.vocabulary.take(tokens.codes[firsts[toxic]])
-            yield pa.record_batch({"word": words, "context": contexts.view(np.int64), "clean": np.zeros(len(words), int)})
+            words, no_counts = tokens.vocabulary.take(tokens.codes[firsts[toxic]]), np.zeros(len(contexts), np.int64)
+            yield pa.record_batch({"word": words, "context": contexts.view(np.int64), "clean": no_counts})
             codes, counts = np.unique(tokens.codes[firsts[~toxic]], return_counts=True)
             words = tokens.vocabulary.take(codes)
             yield pa.record_batch({"word": words, "context": pa.nulls(len(words), pa.int64()), "clean": counts})
 
 
-def _learn_terms(usage: DataFrame, max_terms: int) -> dict[str, float]:
+def _learn_terms(usage: DataFrame, max_terms: int) -> list[Row]:
     """Words with the posterior chance that they are terms, against being spread over the labels like any word."""
     words, clean, toxic = usage.agg(F.count("*"), F.sum("clean"), F.sum("toxic")).first()
     if not clean or not toxic:
-        return {}
+        return []
     share = toxic / (clean + toxic)
     log_odds = (
         math.log(min(_EXPECTED_TERMS / words, 0.01))
         + F.col("toxic") * math.log((1 - _CLEAN_USE * (1 - share)) / share)
         + F.col("clean") * math.log(_CLEAN_USE)
     )
-    weighed = usage.select("word", (1 / (1 + F.exp(-log_odds))).alias("weight")).where(F.col("weight") >= _MIN_WEIGHT)
-    return dict(weighed.orderBy(F.desc("weight"), "word").limit(max_terms).collect())
+    weighed = usage.withColumn("weight", 1 / (1 + F.exp(-log_odds))).where(F.col("weight") >= _MIN_WEIGHT)
+    return weighed.orderBy(F.desc("weight"), "word").limit(max_terms).collect()
+
+
+def _chance(learned: list[Row], characters: int) -> tuple[float, float]:
+    """A learned word that is no term after all will turn up in clean texts about as often as it did in the sample."""
+    rates = [(row.weight, (1 - row.weight) * (row.clean + row.toxic) / characters) for row in learned]
+    return sum(weight * rate for weight, rate in rates), sum(weight**2 * rate for weight, rate in rates)
 
 
 def _with_neighbours(model: ToxicityModel, usage: DataFrame, max_words: int) -> ToxicityModel:
