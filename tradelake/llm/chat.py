@@ -76,7 +76,9 @@ def format_conversations(
     trained_roles: Sequence[str] = ("assistant",),
     turns_per_part: int = 512,
 ) -> DataFrame:
-    """``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans``, from ``conv_id``, ``turn``, ``role``, ``text``.
+    """``conv_id``, ``part``, the ``formatted`` text and its ``loss_spans`` for each conversation.
+
+    ``turns`` has the columns ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A span has the ``start`` (from 0) and the ``length`` in code points of one trained role's text. Each range of
     ``turns_per_part`` turn numbers is a row of its own, so an endless conversation is never gathered in one task.
@@ -97,7 +99,7 @@ def format_conversations(
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     parts = source.groupBy("conv_id", F.floor(F.col("turn") / turns_per_part).alias("part")).agg(ordered.alias("turns"))
     parts = parts.withColumn("turns", F.transform("turns", rendered))
-    texts = F.transform("turns", lambda t: F.concat(t["as_text"]["head"], t["as_text"]["body"], F.lit(template.closing)))
+    texts = F.transform("turns.as_text", lambda turn: F.concat(turn["head"], turn["body"], F.lit(template.closing)))
     spans = _loss_spans(F.col("turns"), len(template.closing))
     return parts.select("conv_id", "part", F.array_join(texts, "").alias("formatted"), spans.alias("loss_spans"))
 
@@ -116,8 +118,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         F.array_join(F.transform(masked, template.unescape), "").alias("loss"),
         F.length("formatted").alias("chars"),
     )
-    lines = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))), "")
-    piece = F.struct(F.col("part").isNull(), "part", lines.alias("lines"), "loss")
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    piece = F.struct(F.col("part").isNull(), "part", F.array_join(lines, "").alias("lines"), "loss")
     whole = parsed.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(piece)).alias("pieces"),

@@ -218,7 +218,7 @@ def _bit_filter(windows: Stored) -> tuple[int, np.ndarray]:
 
 
 def _alignments(matches: DataFrame) -> DataFrame:
-    """Per document, item, view and offset: the item's matched ``cells``, of which there are as many as words at most."""
+    """Per document, item, view and offset: the item's matched ``cells``, one for each of its words at most."""
     cell = F.struct(
         (F.col("position") + F.col("step")).alias("position"),
         "kind",
@@ -233,7 +233,7 @@ def _alignments(matches: DataFrame) -> DataFrame:
 
 
 def _consistency(cells: Column) -> Column:
-    """One less the conflicts per slot. A conflict is a second replacement of one value, or two names merged into one."""
+    """One less the conflicts per slot: second replacements of one value, and two names merged into one."""
     slots = F.filter(cells, lambda cell: cell["kind"] != LITERAL)
     names = F.filter(cells, lambda cell: cell["kind"] == NAME)
 
