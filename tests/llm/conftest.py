@@ -11,6 +11,7 @@ def few_tasks(spark):
 
 @pytest.fixture
 def shuffled_joins(settings, monkeypatch):
-    """Broadcast no intermediate table, as if all of them were large."""
+    """Treat every intermediate table as a large one."""
+    monkeypatch.setattr("tradelake.llm.storage.ONE_TASK_BYTES", -1)
     monkeypatch.setattr("tradelake.llm.storage.BROADCAST_BYTES", -1)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

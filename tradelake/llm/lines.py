@@ -4,13 +4,15 @@ Lines get MinHash signatures over their character shingles, and lines that agree
 Candidates link if their exact Jaccard similarity reaches the threshold, union-find closes the links, and the
 first line of each component stays.
 
-A line is known by its 64-bit hash, so copies are one node however many there are, and only the texts of
-candidates are ever shuffled. A bitmap of each candidate's shingles bounds the similarity from above, which spares
-most dissimilar pairs the set operations and rejects no similar one.
+A line is known by its 64-bit hash, so copies are one node however many there are. A bitmap of each
+candidate's shingles bounds the similarity from above, which spares most dissimilar pairs the set operations and
+rejects no similar one.
 """
 
 import random
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ _BLANKS = " \t\r\x0b\x0c"
 # UTF-32 puts every character at a known offset. A substring of UTF-8 would scan from the line's start each time.
 _CHARACTER_BYTES = 4
 # Hashing several shingles per exploded row spreads the cost of the aggregation over them.
-_SHINGLES_PER_ROW = 16
+_HASHES = [f"hash_{step}" for step in range(16)]
 _BITMAP_WORDS = 64
 
 
@@ -54,22 +56,23 @@ class LineSimilarity:
 
 
 def duplicate_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """Each line that has to go, as ``doc_id`` and ``line_no``, with the ``kept_doc_id`` and ``kept_line_no`` it repeats.
+    """Each line that has to go, as ``doc_id`` and ``line_no``, with its ``kept_doc_id`` and ``kept_line_no``.
 
     Lines end at line feeds, count from 0 and are compared without the white space around them. Of each component,
     the line with the least ``doc_id`` and then the least ``line_no`` is kept, also among lines of one document.
     """
     with workspace(documents.sparkSession) as folder:
-        identified = documents.select("doc_id", "text").dropna()
-        places = store(_banded_lines(identified, similarity), folder).rows
-        lines = store(_distinct_lines(places, similarity), folder).rows
-        forest = _components(identified, places, lines, similarity, folder)
-        rooted = forest.find(lines.select("line", "copies"), "line", "root")
-        repeats = rooted.where((F.col("copies") > 1) | (F.col("line") != F.col("root")))
-        with_roots = repeats.select(F.explode(F.array("line", "root")).alias("line"), "root").distinct()
-        grouped = places.join(store(with_roots, folder).join_side, "line")
-        place = F.struct("doc_id", "line_no")
-        kept = store(grouped.groupBy("root").agg(F.min(place).alias("kept")), folder)
+        places = _places(documents)
+        lines = store(_banded_lines(places, similarity), folder).rows
+        members = _sharing_a_bucket(lines, similarity, folder)
+        suspects = store(_suspects(places, lines, members.rows, folder), folder).rows
+        forest = Forest(folder)
+        if members.count:
+            texts = store(suspects.select("line", "text").dropna().distinct(), folder)
+            _link(forest, members.rows, texts, similarity, folder)
+        grouped, place = forest.find(suspects.drop("text"), "line", "root"), F.struct("doc_id", "line_no")
+        firsts = grouped.groupBy("root").agg(F.min(place).alias("kept"), F.count("*").alias("count"))
+        kept = store(firsts.where(F.col("count") > 1).drop("count"), folder)
         surplus = grouped.join(kept.join_side, "root").where(place != F.col("kept"))
         origin = (F.col(f"kept.{name}").alias(f"kept_{name}") for name in ("doc_id", "line_no"))
         return store(surplus.select("doc_id", "line_no", *origin)).rows
@@ -100,8 +103,13 @@ def _split(text: str) -> Column:
     return F.split(text, "\n")
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS))
+def _places(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``line_no``, the trimmed ``text`` and its hash ``line`` for every line."""
+    raw = F.col("raw")
+    padded = reduce(or_, (raw.startswith(blank) | raw.endswith(blank) for blank in _BLANKS))
+    text = F.when(padded, F.btrim(raw, F.lit(_BLANKS))).otherwise(raw)
+    split = documents.select("doc_id", F.posexplode(_split("text")).alias("line_no", "raw")).dropna()
+    return split.select("doc_id", "line_no", text.alias("text"), F.xxhash64(text).alias("line"))
 
 
 def _characters(line: Column | str) -> Column:
@@ -120,51 +128,55 @@ def _band_names(similarity: LineSimilarity) -> list[str]:
     return [f"band_{band}" for band in range(similarity.bands)]
 
 
-def _banded_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The place, the hash and the bucket in each band of every line."""
-    width, place = similarity.shingle_chars, ["doc_id", "line_no", "line"]
-    lines = (
-        documents.select("doc_id", F.posexplode(F.transform(_split("text"), _trimmed)).alias("line_no", "text"))
-        .where(F.substring("text", similarity.min_chars, 1) != "")
-        .select("doc_id", "line_no", F.xxhash64("text").alias("line"), _characters("text").alias("characters"))
-    )
+def _hashed_shingles(lines: DataFrame, width: int) -> DataFrame:
+    """Rows with the ``_HASHES`` of the shingles from a ``start`` on. A line's ``last`` one fills up its last row."""
+    encoded = lines.select("line", _characters("text").alias("characters"))
     last = _last_start("characters", width)
-    runs = lines.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_SHINGLES_PER_ROW * _CHARACTER_BYTES))))
-    starts = (F.least(F.col("start") + step * _CHARACTER_BYTES, last) for step in range(_SHINGLES_PER_ROW))
-    hashes = {f"hash_{step}": F.hash(_shingle("characters", start, width)) for step, start in enumerate(starts)}
+    runs = encoded.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(len(_HASHES) * _CHARACTER_BYTES))))
+    starts = (F.least(F.col("start") + step * _CHARACTER_BYTES, last) for step in range(len(_HASHES)))
+    hashes = (F.hash(_shingle("characters", start, width)).alias(name) for name, start in zip(_HASHES, starts))
+    return runs.select("line", "start", last.alias("last"), *hashes)
+
+
+def _banded_lines(places: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each distinct ``line``, its number of ``copies`` and its bucket in each band."""
     masks = random.Random(similarity.seed)
 
     def min_hash() -> Column:
         mask = masks.randrange(-(1 << 31), 1 << 31)
-        return F.expr(f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))")
+        return F.min(F.expr("least(" + ", ".join(f"{name} ^ {mask}" for name in _HASHES) + ")"))
 
     buckets = [
         F.xxhash64(F.lit(band), *(min_hash() for _ in range(similarity.band_rows))).alias(name)
         for band, name in enumerate(_band_names(similarity))
     ]
-    return runs.withColumns(hashes).groupBy(*place).agg(*buckets)
+    long_enough = places.where(F.substring("text", similarity.min_chars, 1) != "")
+    copies = F.count_if(F.col("start") == 1).alias("copies")
+    return _hashed_shingles(long_enough, similarity.shingle_chars).groupBy("line").agg(copies, *buckets)
 
 
-def _distinct_lines(places: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    buckets = F.array(*(F.first(name) for name in _band_names(similarity)))
-    return places.groupBy("line").agg(F.count("*").alias("copies"), buckets.alias("buckets"))
+def _sharing_a_bucket(lines: DataFrame, similarity: LineSimilarity, folder: str) -> Stored:
+    """The ``line`` and its ``copies`` for every member of a ``bucket`` that has several."""
+    entries = lines.select("line", "copies", F.explode(F.array(*_band_names(similarity))).alias("bucket"))
+    shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"), folder)
+    return store(entries.join(shared.join_side, "bucket"), folder)
 
 
-def _components(
-    documents: DataFrame, places: DataFrame, lines: DataFrame, similarity: LineSimilarity, folder: str
-) -> Forest:
-    """The components that verifying every pair of candidates would give, without forming all those pairs.
+def _suspects(places: DataFrame, lines: DataFrame, members: DataFrame, folder: str) -> DataFrame:
+    """The places of the lines that have copies or candidates. Only the latter keep their text."""
+    copied = lines.where(F.col("copies") > 1).select("line", F.lit(False).alias("candidate"))
+    reasons = copied.union(members.select("line", F.lit(True)))
+    wanted = reasons.groupBy("line").agg(F.max("candidate").alias("candidate"))
+    found = places.join(store(wanted, folder).join_side, "line")
+    return found.select("doc_id", "line_no", "line", F.when(F.col("candidate"), F.col("text")).alias("text"))
+
+
+def _link(forest: Forest, members: DataFrame, texts: Stored, similarity: LineSimilarity, folder: str) -> None:
+    """Build the components that verifying every pair of candidates would give, without forming all those pairs.
 
     Each line is first compared with the most copied line of its bucket, which settles a family of variants in
     linear work. After that, only pairs that still lie in different components can change anything.
     """
-    forest = Forest(folder)
-    entries = lines.select("line", "copies", F.explode("buckets").alias("bucket"))
-    shared = store(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"), folder)
-    if not shared.count:
-        return forest
-    members = store(entries.join(shared.join_side, "bucket"), folder).rows
-    texts = store(_texts_of(members, places, documents, folder).distinct(), folder)
     bitmaps = store(_bitmaps(texts.rows, similarity.shingle_chars), folder)
     pivots = members.groupBy("bucket").agg(F.max(F.struct("copies", "line"))["line"].alias("other"))
     spokes = members.join(store(pivots, folder).join_side, "bucket").where(F.col("line") != F.col("other"))
@@ -172,34 +184,25 @@ def _components(
     forest.union(_verified(stars, texts, similarity))
     rest = forest.find(spokes.select("bucket", "line"), "line", "root")
     forest.union(_verified(_pairs_across_components(rest, bitmaps, similarity, folder), texts, similarity))
-    return forest
-
-
-def _texts_of(members: DataFrame, places: DataFrame, documents: DataFrame, folder: str) -> DataFrame:
-    """The ``text`` of each ``line`` among the members, read from one of its places."""
-    wanted = store(members.select("line").distinct(), folder)
-    firsts = places.join(wanted.join_side, "line").groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
-    by_document = firsts.groupBy("at.doc_id").agg(F.collect_list(F.struct("line", "at.line_no")).alias("wanted"))
-    found = documents.join(store(by_document, folder).join_side, "doc_id")
-    picked = found.withColumn("lines", _split("text")).select("lines", F.inline("wanted"))
-    return picked.select("line", _trimmed(F.get("lines", "line_no")).alias("text"))
 
 
 def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
     """For each line, its number of shingles with repeats, and one hashed bit for each of them."""
-    encoded = texts.repartition("line").select("line", _characters("text").alias("characters"))
-    shingles = encoded.withColumn("start", F.explode(_starts("characters", width)))
-    hashed = shingles.select("line", F.hash(_shingle("characters", F.col("start"), width)).alias("hash"))
-    words = hashed.groupBy("line", F.shiftright("hash", 6).bitwiseAND(_BITMAP_WORDS - 1).alias("word")).agg(
-        F.count("*").alias("shingles"), F.bit_or(F.expr("shiftleft(1L, hash & 63)")).alias("bits")
-    )
-    bits = F.array(*(F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(_BITMAP_WORDS)))
-    return words.groupBy("line").agg(F.struct(F.sum("shingles").alias("shingles"), bits.alias("bits")).alias("bitmap"))
+    # One set bit says which word a hash falls into, so that the aggregates below need no branches.
+    words = {f"{name}_word": F.expr(f"shiftleft(1L, shiftright({name}, 6))") for name in _HASHES}
+
+    def bits(word: int) -> Column:
+        terms = (f"shiftleft(shiftright({name}_word, {word}) & 1L, {name})" for name in _HASHES)
+        return F.bit_or(F.expr(" | ".join(terms)))
+
+    shingles = F.ceil(F.max("last") / _CHARACTER_BYTES).alias("shingles")
+    bitmap = F.struct(shingles, F.array(*map(bits, range(_BITMAP_WORDS))).alias("bits"))
+    return _hashed_shingles(texts, width).withColumns(words).groupBy("line").agg(bitmap.alias("bitmap"))
 
 
 def _may_be_similar(similarity: LineSimilarity) -> Column:
-    """False only if the bitmaps ``left`` and ``right`` rule it out: each differing bit is a shingle of one line only."""
-    differing = F.expr(" + ".join(f"bit_count(left.bits[{word}] ^ right.bits[{word}])" for word in range(_BITMAP_WORDS)))
+    """False only if the bitmaps ``left`` and ``right`` rule it out: each differing bit is an unshared shingle."""
+    differing = F.expr(" + ".join(f"bit_count(left.bits[{at}] ^ right.bits[{at}])" for at in range(_BITMAP_WORDS)))
     unshared = (1 - similarity.threshold) / (1 + similarity.threshold)
     return differing <= F.ceil(unshared * (F.col("left.shingles") + F.col("right.shingles")))
 
@@ -235,8 +238,10 @@ def _pairs_across_components(members: DataFrame, bitmaps: Stored, similarity: Li
         F.col("bitmap").alias("right"),
     )
     in_order = F.col("other_root").isNull() | (F.col("other_root") < F.col("root"))
-    met_before = F.exists("buckets", lambda bucket: (bucket < F.col("bucket")) & F.array_contains("other_buckets", bucket))
-    return outsiders.join(others, ["bucket", "slice"]).where(in_order & ~met_before & _may_be_similar(similarity))
+    met_before = F.exists("buckets", lambda key: (key < F.col("bucket")) & F.array_contains("other_buckets", key))
+    tile = ["bucket", "slice"]
+    meeting = outsiders.repartition(*tile).join(others.repartition(*tile), tile)
+    return meeting.where(in_order & ~met_before & _may_be_similar(similarity))
 
 
 def _with_both(pairs: DataFrame, by_line: Stored) -> DataFrame:
@@ -247,20 +252,21 @@ def _with_both(pairs: DataFrame, by_line: Stored) -> DataFrame:
 
 def _verified(pairs: DataFrame, texts: Stored, similarity: LineSimilarity) -> DataFrame:
     """The pairs of ``line`` and ``other`` whose sets of shingles reach the threshold."""
-    both = (
-        _with_both(pairs, texts)
-        .withColumns({side: _characters(side) for side in ("left", "right")})
-        .withColumns({side: _shingles(side, similarity.shingle_chars) for side in ("left", "right")})
-    )
+    sets = {side: _shingles(side, similarity.shingle_chars) for side in ("left", "right")}
+    both = _with_both(pairs, texts).withColumns(sets)
     jaccard = F.size(F.array_intersect("left", "right")) / F.size(F.array_union("left", "right"))
     # A generator keeps the optimizer from copying the shingling into the filter.
     measured = both.select("line", "other", F.explode(F.array(jaccard)).alias("jaccard"))
     return measured.where(F.col("jaccard") >= similarity.threshold).select("line", "other")
 
 
-def _starts(characters: str, width: int) -> Column:
+def _starts(characters: Column | str, width: int) -> Column:
     return F.sequence(F.lit(1), _last_start(characters, width), F.lit(_CHARACTER_BYTES))
 
 
-def _shingles(characters: str, width: int) -> Column:
-    return F.transform(_starts(characters, width), lambda start: F.xxhash64(_shingle(characters, start, width)))
+def _shingles(text: str, width: int) -> Column:
+    def hashes(characters: Column) -> Column:
+        return F.transform(_starts(characters, width), lambda start: F.xxhash64(_shingle(characters, start, width)))
+
+    # A column's bytes would be copied for every shingle, but those of a lambda's argument are not.
+    return F.get(F.transform(F.array(_characters(text)), hashes), 0)

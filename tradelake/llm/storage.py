@@ -13,6 +13,8 @@ from tradelake.session import scratch_folder
 from tradelake.sources.files import Folder
 
 BROADCAST_BYTES = 16 << 20
+# A table up to this size is read by one task, which can aggregate it without a shuffle.
+ONE_TASK_BYTES = 2 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -39,9 +41,11 @@ def store(rows: DataFrame, folder: str | None = None) -> Stored:
     row_size = sum(_size_of(rows[field.name], field.dataType) for field in rows.schema)
     observed = rows.observe(measured, F.count("*").alias("count"), F.sum(row_size).alias("size"))
     with _releasing_shuffles(spark):
-        observed.write.parquet(path, compression="zstd")
-    totals = measured.get
-    return Stored(spark.read.schema(rows.schema).parquet(path), totals.get("count") or 0, totals.get("size") or 0)
+        # Most columns are hashes, for which building a dictionary is wasted work.
+        observed.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
+    count, size = (measured.get.get(name) or 0 for name in ("count", "size"))
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return Stored(stored.coalesce(1) if size <= ONE_TASK_BYTES else stored, count, size)
 
 
 @contextmanager
