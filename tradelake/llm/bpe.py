@@ -13,13 +13,14 @@ from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm.batches import as_lists, as_numpy, offsets_of, slices_of, text_slices
@@ -30,7 +31,6 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_CHARS = 32 << 20
 
 _TOKENS_AT_ONCE = 1 << 18
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -39,13 +39,25 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
+class Derived(NamedTuple):
+    """A function from lists of token ids to one value for each, and the type of those values."""
+
+    function: Callable[[pa.ListArray], pa.Array]
+    returns: str
+
+
 def encode(
-    documents: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, block_chars: int = BLOCK_CHARS
+    documents: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    block_chars: int = BLOCK_CHARS,
+    **derived: Derived,
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` for each row of ``documents`` (``doc_id``, ``text``), without special tokens.
 
     Each match of ``pattern``, which must have no capturing groups, is encoded on its own. A task holds one block
-    of about ``block_chars`` of text at a time.
+    of about ``block_chars`` of text at a time. ``derived`` columns, such as a ``decoder``'s, are added while the ids
+    are at hand, which saves a further Python process per task.
 
     Null and empty texts have no tokens. Texts and words of any length are encoded whole. Of two pairs with equal
     rank, the left one merges first. Repeated rows and rows with a null id are encoded like any other. Other
@@ -56,7 +68,6 @@ def encode(
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must have no capturing groups")
     spark = documents.sparkSession
-    _use_small_batches(spark)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     cut = documents.select("doc_id", "text").mapInArrow(
         partial(_cut_into_blocks, pattern, block_chars),
@@ -70,31 +81,29 @@ def encode(
         joined = store(words.join(encoded.join_side, "word").drop("word"), folder).rows
         spellings = store(joined.groupBy("block").applyInArrow(_gather, "block long, sizes binary, ids binary")).rows
     whole = blocks.drop("words").join(spellings.hint("merge"), "block", "left")
-    return whole.mapInArrow(_reassemble, f"doc_id {id_type}, token_ids array<int>")
+    more = "".join(f", `{name}` {column.returns}" for name, column in derived.items())
+    return whole.mapInArrow(partial(_reassemble, derived), f"doc_id {id_type}, token_ids array<int>{more}")
 
 
-def decode(encoded: DataFrame, ranks: Mapping[bytes, int], output: str = "decoded") -> DataFrame:
-    """The rows with the bytes of their ``token_ids`` in the column ``output``, which replaces one of that name.
+def decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Derived:
+    """The bytes of token ids, by a join to the broadcast table of token bytes that keeps their order.
 
-    The ids are joined to the broadcast table of token bytes inside each task, which keeps their order and needs no
-    shuffle. No ids give no bytes. The result is null if the list is null or holds a null or unknown id.
+    No ids give no bytes. The result is null if the list is null or holds a null or unknown id.
     """
-    _use_small_batches(encoded.sparkSession)
     by_id = {rank: token for token, rank in ranks.items()}
     token_bytes = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
-    table = encoded.sparkSession.sparkContext.broadcast(token_bytes)
-    return encoded.withColumn(output, over_token_ids(partial(_join_bytes, table), "binary"))
+    return Derived(partial(_join_bytes, spark.sparkContext.broadcast(token_bytes)), "binary")
 
 
-def over_token_ids(function, returns: str, column: Column | str = "token_ids") -> Column:
-    """A column that holds ``function``'s result for each list of ids. It is given a bounded number of ids at a time."""
+def decode(encoded: DataFrame, ranks: Mapping[bytes, int], output: str = "decoded") -> DataFrame:
+    """The rows with the ``decoder``'s bytes for their ``token_ids`` as ``output``, in place of a column so named."""
+    join = decoder(encoded.sparkSession, ranks).function
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            parts = slices_of(as_numpy(lists.value_lengths().fill_null(0)), _TOKENS_AT_ONCE)
-            yield pa.concat_arrays([function(lists[rows]) for rows in parts])
+    def apply(lists: pa.Array) -> pa.Array:
+        parts = slices_of(as_numpy(lists.value_lengths().fill_null(0)), _TOKENS_AT_ONCE)
+        return pa.concat_arrays([join(lists[rows]) for rows in parts])
 
-    return F.arrow_udf(apply, returns)(column)
+    return encoded.withColumn(output, F.arrow_udf(apply, "binary")("token_ids"))
 
 
 def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -119,12 +128,6 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends[:size]) if end]
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Encoding and decoding run as two Python processes per task. Unless told otherwise, keep their input small."""
-    if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "8m")
-
-
 class _Block:
     """Some documents, their distinct words, and the number of the word at each position."""
 
@@ -142,14 +145,15 @@ class _Block:
             self.size += len(text) + 64
 
     def as_row(self) -> pa.RecordBatch:
-        """The block with its words renumbered by frequency, which makes the positions compress well."""
+        """The block with its words renumbered by frequency and then spelling, which makes it compress well."""
         words, lengths = pa.array(list(self.numbers), pa.string()), list(map(len, self.positions))
         self.numbers.clear()
         positions = np.concatenate(self.positions)
         self.positions.clear()
         uses = np.zeros(len(words), np.int64)
         np.add.at(uses, positions, 1)
-        by_frequency = np.argsort(-uses, kind="stable")
+        by_spelling = as_numpy(pc.sort_indices(words))
+        by_frequency = by_spelling[np.argsort(-uses[by_spelling], kind="stable")]
         positions = np.argsort(by_frequency).astype(np.int32)[positions]
         return pa.record_batch(
             {
@@ -189,7 +193,7 @@ def _gather(words: pa.Table) -> pa.Table:
     return pa.table({"block": words["block"][:1], "sizes": [_pack(sizes)], "ids": [_pack(ids)]})
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reassemble(derived: Mapping[str, Derived], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in batch.to_struct_array():
             positions, sizes, ids = (_unpack(block[name].as_py()) for name in ("positions", "sizes", "ids"))
@@ -200,7 +204,8 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 numbers = positions[starts[rows.start] : starts[rows.stop]]
                 offsets = offsets_of(sizes[numbers])[offsets_of(lengths[rows])]
                 token_ids = as_lists(spellings.take(numbers).flatten(), offsets)
-                yield pa.record_batch({"doc_id": block["doc_ids"].values[rows], "token_ids": token_ids})
+                more = {name: column.function(token_ids) for name, column in derived.items()}
+                yield pa.record_batch({"doc_id": block["doc_ids"].values[rows], "token_ids": token_ids, **more})
 
 
 def _join_bytes(table: Broadcast, lists: pa.ListArray) -> pa.Array:

@@ -109,10 +109,11 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the bytes that they decode to."""
     ranks = vocabulary(tokenizer_dir)
-    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"), ranks), ranks).select(
+    checks = {"ids_sha256": bpe.Derived(_id_digests, "string"), "decoded": bpe.decoder(spark, ranks)}
+    return bpe.encode(read_table(spark, folder, "documents"), ranks, **checks).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        bpe.over_token_ids(_id_digests, "string").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
