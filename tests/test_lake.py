@@ -158,7 +158,9 @@ def test_reports_on_a_published_lake_equal_those_on_the_tables(spark, awkward_ta
         assert_same(report(spark, str(tmp_path)), report(spark, awkward_tables))
 
 
-def test_published_files_have_all_columns_and_no_empty_folders(spark, tmp_path):
+@pytest.mark.parametrize("object_stores", [(), ("file",)])
+def test_published_files_have_all_columns_and_no_empty_folders(spark, tmp_path, monkeypatch, object_stores):
+    monkeypatch.setattr("tradelake.sources.publish.OBJECT_STORES", object_stores)
     publish_fills(frame(spark, "fills", [fill(1, "a", twap_id=5)]), str(tmp_path))
     days = sorted(str(folder.relative_to(tmp_path)) for folder in tmp_path.rglob("date=*"))
     assert days == [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.rows import values
 from tradelake.operators.merge import column_changes, merge_into, near_keys_of
-from tradelake.session import durable, shared_folder
+from tradelake.session import discard, durable, shared_folder
 from tradelake.sources.table import Table, materialize
 
 
@@ -149,6 +149,14 @@ def test_durable_rows_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in durable(spark.range(3)).inputFiles())
 
 
+def test_only_a_durable_copy_can_be_discarded(spark, table):
+    copy = durable(table.read())
+    for rows in (copy, table.read()):
+        discard(rows)
+    assert not any(Path(file.removeprefix("file://")).exists() for file in copy.inputFiles())
+    assert len(content(table)) == 4
+
+
 def test_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tradelake.operators.links import Links, crowd_sides, degrees
 from tradelake.operators.rows import lookup, stack
-from tradelake.session import durable, durable_with_totals
+from tradelake.session import discard, durable, durable_with_totals
 
 # A wallet's links are spread over enough shards that each leads to about this many wallets at most.
 LINKS_PER_SHARD = 100_000
@@ -27,8 +27,11 @@ def pagerank(links: Links, iterations: int, damping: float) -> DataFrame:
     links = _prepared(links, wallets, shards)
     state, score = wallets.drop("wallet"), F.lit(1 / count)
     try:
-        for _ in range(iterations):
-            state, (carried,) = durable_with_totals(_pass_on(state, score, links, shards), F.sum("received"))
+        for iteration in range(iterations):
+            previous = state
+            state, (carried,) = durable_with_totals(_pass_on(previous, score, links, shards), F.sum("received"))
+            if iteration:
+                discard(previous)
             score = (1 - damping * carried) / count + damping * F.col("received")
     finally:
         links.pairs.unpersist()

@@ -11,8 +11,9 @@ from tradelake.defaults import LOOKBACK_DAYS
 from tradelake.functions.money import as_doubles
 from tradelake.models.cohorts import cohort_retention, trader_cohorts
 from tradelake.models.positions import open_interest
+from tradelake.models.staging import STAGED_FILL_KEY
 from tradelake.models.traders import pnl_distribution, trader_daily, trader_summary
-from tradelake.operators.rows import stack
+from tradelake.operators.rows import one_per_key, stack
 from tradelake.plans.loads import backfill_fills, load_fills, load_positions
 from tradelake.session import in_parallel
 from tradelake.sources.catalog import SourceLike
@@ -70,9 +71,16 @@ class Warehouse:
         """Replace the named tables, side by side, each with what its model makes of ``rows``."""
         in_parallel(self.spark, lambda name: self.table(name).replace(models[name](rows)), models)
 
-    def build_trader_tables(self, staged_fills: DataFrame) -> None:
-        """Replace the two intermediate tables and then, from the stored daily one, the trader marts."""
-        self.build(staged_fills, trader_daily=trader_daily, trader_cohorts=trader_cohorts)
+    def build_trader_tables(self, staged_fills: DataFrame, has_repeats: bool = False) -> None:
+        """Replace the two intermediate tables and then, from the stored daily one, the trader marts.
+
+        Repeated fills are removed for the daily totals only, since they cannot change a first trade.
+        """
+
+        def daily(fills: DataFrame) -> DataFrame:
+            return trader_daily(one_per_key(fills, STAGED_FILL_KEY) if has_repeats else fills)
+
+        self.build(staged_fills, trader_daily=daily, trader_cohorts=trader_cohorts)
         self.build(
             self.table("trader_daily").read(),
             trader_summary=trader_summary,

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.defaults import LOOKBACK_DAYS, today
-from tradelake.models.staging import STAGED_FILL_KEY, conform_fills
-from tradelake.operators.rows import one_per_key, stack
+from tradelake.models.staging import conform_fills
+from tradelake.operators.rows import stack
 from tradelake.plans.warehouse import Warehouse
 from tradelake.quality import audits, delivery, reconcile, suites
 from tradelake.quality.checks import run_checks
@@ -33,7 +33,7 @@ def quality_report(
     def build_from_fills() -> None:
         staged = warehouse.table("stage_fills")
         staged.replace(conform_fills(read_dataset(spark, source, "perp_fills")))
-        warehouse.build_trader_tables(one_per_key(staged.read(), STAGED_FILL_KEY))
+        warehouse.build_trader_tables(staged.read(), has_repeats=True)
 
     def build_from_snapshots() -> None:
         warehouse.build_position_tables(source, as_of or today(), LOOKBACK_DAYS)

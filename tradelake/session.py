@@ -30,7 +30,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_scratch_by_application: dict[str, str] = {}
+_scratch_by_application: dict[str, Folder] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -60,9 +60,10 @@ def durable(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a copy in the shared folder.
 
     This cuts the lineage, and losing an executor afterwards neither repeats nor changes the work.
-    The copy lasts until the application ends.
+    The copy lasts until the application ends, or until ``discard`` is called on it.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/{uuid.uuid4().hex}"
+    scratch = _scratch(rows.sparkSession)
+    path = scratch.url(scratch.new_name("rows"))
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -75,6 +76,13 @@ def durable_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, li
     return stored, [observation.get.get(name) for name in named]
 
 
+def discard(stored: DataFrame) -> None:
+    """Free a ``durable`` copy that nothing will read again."""
+    scratch = _scratch(stored.sparkSession)
+    for name in {file.split("/")[-2] for file in stored.inputFiles()}:
+        scratch.free(name)
+
+
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent actions side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
@@ -84,7 +92,12 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
 
 def scratch_folder(spark: SparkSession) -> str:
     """This application's own part of the shared folder, which is removed when the application ends."""
+    return _scratch(spark).root
+
+
+def _scratch(spark: SparkSession) -> Folder:
     application = spark.sparkContext.applicationId
     if application not in _scratch_by_application:
-        _scratch_by_application[application] = Folder(spark, f"{shared_folder(spark)}/tradelake").scratch()
+        root = Folder(spark, f"{shared_folder(spark)}/tradelake").scratch()
+        _scratch_by_application.setdefault(application, Folder(spark, root))
     return _scratch_by_application[application]

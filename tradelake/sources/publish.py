@@ -1,7 +1,7 @@
 """Writing rows into a lake's folders."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ from tradelake.sources.files import Folder, load_paths
 from tradelake.sources.lake import Lake, place_in_lake
 
 PLACE = ["folder", "date"]
+# On these stores a rename copies every byte.
+OBJECT_STORES = ("s3", "s3a", "gs", "wasb", "wasbs")
 
 
 def read_placed(spark: SparkSession, day_folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -27,8 +29,9 @@ def read_placed(spark: SparkSession, day_folders: Sequence[str], schema: StructT
 def publish(rows: DataFrame, root: str, present: Sequence[str] = ()) -> None:
     """Add rows to the lake at ``root``, each under ``<folder>/date=<date>`` as its own columns say.
 
-    One Spark job writes all folders in a hidden place, from where finished files are moved in. Rows
-    that the ``present`` day folders already hold are left out, so an interrupted call can be repeated.
+    One Spark job writes all folders in a hidden place, from where finished files are moved in. On an
+    object store, tasks copy them in instead, so that no single process paces them. Rows that the ``present``
+    day folders already hold are left out, so an interrupted call can be repeated.
     """
     spark = rows.sparkSession
     if present:
@@ -38,7 +41,12 @@ def publish(rows: DataFrame, root: str, present: Sequence[str] = ()) -> None:
         rows.hint("rebalance", *PLACE).write.partitionBy(*PLACE).parquet(lake.url(f"{staging}/rows"))
 
         def move_in(partition: str) -> None:
-            _merge_folder(lake, f"{staging}/rows/{partition}", unquote(partition.removeprefix("folder=")))
+            staged, folder = f"{staging}/rows/{partition}", unquote(partition.removeprefix("folder="))
+            if urlsplit(lake.qualified_root()).scheme in OBJECT_STORES:
+                written = load_paths(spark, [lake.url(staged)], schema=rows.drop("folder").schema)
+                written.write.partitionBy("date").parquet(lake.url(folder), mode="append")
+            else:
+                _merge_folder(lake, staged, folder)
 
         in_parallel(spark, move_in, lake.names(f"{staging}/rows"))
 
