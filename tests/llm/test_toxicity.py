@@ -1,6 +1,5 @@
 """The insults in these tests are made up to exercise the filter."""
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -9,8 +9,8 @@ from tradelake.llm.storage import Stored, store
 class Forest:
     """Disjoint sets of nodes, each named by its least node. A node that was never linked is a set of its own.
 
-    Every round hooks each root under its least linked root, flattens the trees by pointer jumping, and keeps
-    only the links that still join two trees. The roots with links halve at least every second round. Each step
+    Every pass hooks each root under its least linked root, flattens the trees by pointer jumping, and keeps
+    only the links that still join two trees. The roots with links halve at least every second pass. Each step
     continues from a table in ``folder``, so a lost executor repeats one step at most.
     """
 
