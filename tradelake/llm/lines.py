@@ -4,7 +4,7 @@ Lines get MinHash signatures over their character shingles, and lines that agree
 Candidates link if their exact Jaccard similarity reaches the threshold, union-find closes the links, and the
 first line of each component stays.
 
-A line is known by its 64-bit hash, so copies are one node however many there are. A bitmap of each
+A line is known by its 64-bit hash, so copies are one node however many there are. A parity bitmap of each
 candidate's shingles bounds the similarity from above, which spares most dissimilar pairs the set operations and
 rejects no similar one.
 """
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.storage import Stored, store, workspace
 from tradelake.llm.unionfind import Forest
+from tradelake.operators.rows import one_per_key
 
 _BLANKS = " \t\r\x0b\x0c"
 # UTF-32 puts every character at a known offset. A substring of UTF-8 would scan from the line's start each time.
 _CHARACTER_BYTES = 4
 # Hashing several shingles per exploded row spreads the cost of the aggregation over them.
-_HASHES = [f"hash_{step}" for step in range(16)]
-_BITMAP_WORDS = 64
+_SIGNATURE_RUN, _BITMAP_RUN = 32, 16
+_BITMAP_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,9 @@ def duplicate_lines(documents: DataFrame, similarity: LineSimilarity = LineSimil
         suspects = store(_suspects(places, lines, members.rows, folder), folder).rows
         forest = Forest(folder)
         if members.count:
-            texts = store(suspects.select("line", "text").dropna().distinct(), folder)
-            _link(forest, members.rows, texts, similarity, folder)
+            texts = one_per_key(suspects.select("line", "text").dropna(), ["line"])
+            profiles = store(_profiles(texts, similarity.shingle_chars), folder)
+            _link(forest, members.rows, profiles, similarity, folder)
         grouped, place = forest.find(suspects.drop("text"), "line", "root"), F.struct("doc_id", "line_no")
         firsts = grouped.groupBy("root").agg(F.min(place).alias("kept"), F.count("*").alias("count"))
         kept = store(firsts.where(F.col("count") > 1).drop("count"), folder)
@@ -128,31 +130,29 @@ def _band_names(similarity: LineSimilarity) -> list[str]:
     return [f"band_{band}" for band in range(similarity.bands)]
 
 
-def _hashed_shingles(lines: DataFrame, width: int) -> DataFrame:
-    """Rows with the ``_HASHES`` of the shingles from a ``start`` on. A line's ``last`` one fills up its last row."""
-    encoded = lines.select("line", _characters("text").alias("characters"))
-    last = _last_start("characters", width)
-    runs = encoded.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(len(_HASHES) * _CHARACTER_BYTES))))
-    starts = (F.least(F.col("start") + step * _CHARACTER_BYTES, last) for step in range(len(_HASHES)))
-    hashes = (F.hash(_shingle("characters", start, width)).alias(name) for name, start in zip(_HASHES, starts))
-    return runs.select("line", "start", last.alias("last"), *hashes)
-
-
 def _banded_lines(places: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each distinct ``line``, its number of ``copies`` and its bucket in each band."""
+    width = similarity.shingle_chars
+    last = _last_start("characters", width)
+    runs = (
+        places.where(F.substring("text", similarity.min_chars, 1) != "")
+        .select("line", _characters("text").alias("characters"))
+        .withColumn("last", last)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_SIGNATURE_RUN * _CHARACTER_BYTES))))
+    )
+    starts = (F.least(F.col("start") + step * _CHARACTER_BYTES, "last") for step in range(_SIGNATURE_RUN))
+    hashes = {f"hash_{step}": F.hash(_shingle("characters", start, width)) for step, start in enumerate(starts)}
     masks = random.Random(similarity.seed)
 
     def min_hash() -> Column:
         mask = masks.randrange(-(1 << 31), 1 << 31)
-        return F.min(F.expr("least(" + ", ".join(f"{name} ^ {mask}" for name in _HASHES) + ")"))
+        return F.min(F.expr("least(" + ", ".join(f"{name} ^ {mask}" for name in hashes) + ")"))
 
     buckets = [
         F.xxhash64(F.lit(band), *(min_hash() for _ in range(similarity.band_rows))).alias(name)
         for band, name in enumerate(_band_names(similarity))
     ]
-    long_enough = places.where(F.substring("text", similarity.min_chars, 1) != "")
-    copies = F.count_if(F.col("start") == 1).alias("copies")
-    return _hashed_shingles(long_enough, similarity.shingle_chars).groupBy("line").agg(copies, *buckets)
+    return runs.withColumns(hashes).groupBy("line").agg(F.count_if(F.col("start") == 1).alias("copies"), *buckets)
 
 
 def _sharing_a_bucket(lines: DataFrame, similarity: LineSimilarity, folder: str) -> Stored:
@@ -171,44 +171,55 @@ def _suspects(places: DataFrame, lines: DataFrame, members: DataFrame, folder: s
     return found.select("doc_id", "line_no", "line", F.when(F.col("candidate"), F.col("text")).alias("text"))
 
 
-def _link(forest: Forest, members: DataFrame, texts: Stored, similarity: LineSimilarity, folder: str) -> None:
+def _link(forest: Forest, members: DataFrame, profiles: Stored, similarity: LineSimilarity, folder: str) -> None:
     """Build the components that verifying every pair of candidates would give, without forming all those pairs.
 
     Each line is first compared with the most copied line of its bucket, which settles a family of variants in
     linear work. After that, only pairs that still lie in different components can change anything.
     """
-    bitmaps = store(_bitmaps(texts.rows, similarity.shingle_chars), folder)
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("copies", "line"))["line"].alias("other"))
-    spokes = members.join(store(pivots, folder).join_side, "bucket").where(F.col("line") != F.col("other"))
-    stars = _with_both(spokes.select("line", "other").distinct(), bitmaps).where(_may_be_similar(similarity))
-    forest.union(_verified(stars, texts, similarity))
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("copies", "line"))["line"].alias("other_line"))
+    spokes = members.join(store(pivots, folder).join_side, "bucket").where(F.col("line") != F.col("other_line"))
+    stars = spokes.select("line", "other_line").distinct().join(profiles.join_side, "line")
+    stars = stars.join(_as_other(profiles.join_side), "other_line").where(_may_be_similar(similarity))
+    forest.union(_verified(stars, similarity))
     rest = forest.find(spokes.select("bucket", "line"), "line", "root")
-    forest.union(_verified(_pairs_across_components(rest, bitmaps, similarity, folder), texts, similarity))
+    forest.union(_verified(_pairs_across_components(rest, profiles, similarity, folder), similarity))
 
 
-def _bitmaps(texts: DataFrame, width: int) -> DataFrame:
-    """For each line, its number of shingles with repeats, and one hashed bit for each of them."""
-    # One set bit says which word a hash falls into, so that the aggregates below need no branches.
-    words = {f"{name}_word": F.expr(f"shiftleft(1L, shiftright({name}, 6))") for name in _HASHES}
+def _profiles(texts: DataFrame, width: int) -> DataFrame:
+    """Each line's ``text``, its number of distinct ``shingles``, and words of bits of which each shingle flips one."""
+    sets = texts.select("line", F.array_distinct(_shingles("text", width)).alias("hashes"))
+    runs = sets.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("hashes") - 1, F.lit(_BITMAP_RUN))))
+    flips = {}
+    for step in range(_BITMAP_RUN):
+        # One set bit says which word a hash falls into, so that the aggregates need no branches.
+        shingle = f"get(hashes, start + {step})"
+        flips[f"word_{step}"] = F.expr(f"nvl(shiftleft(1L, int(shiftright({shingle}, 6) & {_BITMAP_WORDS - 1})), 0)")
+        flips[f"bit_{step}"] = F.expr(f"nvl(int({shingle} & 63), 0)")
 
     def bits(word: int) -> Column:
-        terms = (f"shiftleft(shiftright({name}_word, {word}) & 1L, {name})" for name in _HASHES)
-        return F.bit_or(F.expr(" | ".join(terms)))
+        terms = (f"shiftleft(shiftright(word_{step}, {word}) & 1L, bit_{step})" for step in range(_BITMAP_RUN))
+        return F.bit_xor(F.expr(" ^ ".join(terms))).alias(f"bits_{word}")
+
+    size = F.max(F.size("hashes")).alias("shingles")
+    return texts.join(runs.withColumns(flips).groupBy("line").agg(size, *map(bits, range(_BITMAP_WORDS))), "line")
+
 
-    shingles = F.ceil(F.max("last") / _CHARACTER_BYTES).alias("shingles")
-    bitmap = F.struct(shingles, F.array(*map(bits, range(_BITMAP_WORDS))).alias("bits"))
-    return _hashed_shingles(texts, width).withColumns(words).groupBy("line").agg(bitmap.alias("bitmap"))
+def _as_other(rows: DataFrame, *shared: str) -> DataFrame:
+    return rows.toDF(*(name if name in shared else f"other_{name}" for name in rows.columns))
 
 
 def _may_be_similar(similarity: LineSimilarity) -> Column:
-    """False only if the bitmaps ``left`` and ``right`` rule it out: each differing bit is an unshared shingle."""
-    differing = F.expr(" + ".join(f"bit_count(left.bits[{at}] ^ right.bits[{at}])" for at in range(_BITMAP_WORDS)))
+    """Whether two profiles can be similar. Shared shingles cancel, so each differing bit takes an unshared one."""
+    differing = F.expr(" + ".join(f"bit_count(bits_{word} ^ other_bits_{word})" for word in range(_BITMAP_WORDS)))
     unshared = (1 - similarity.threshold) / (1 + similarity.threshold)
-    return differing <= F.ceil(unshared * (F.col("left.shingles") + F.col("right.shingles")))
+    return F.zeroifnull(differing) <= F.ceil(unshared * (F.col("shingles") + F.col("other_shingles")))
 
 
-def _pairs_across_components(members: DataFrame, bitmaps: Stored, similarity: LineSimilarity, folder: str) -> DataFrame:
-    """The pairs of a bucket that lie in two components and may be similar. Lines of its largest never meet."""
+def _pairs_across_components(
+    members: DataFrame, profiles: Stored, similarity: LineSimilarity, folder: str
+) -> DataFrame:
+    """The pairs of a bucket that lie in two components, each once. Lines of its largest component never meet."""
     parts = members.groupBy("bucket", "root").count()
     buckets = parts.groupBy("bucket").agg(
         F.count("*").alias("parts"),
@@ -220,53 +231,31 @@ def _pairs_across_components(members: DataFrame, bitmaps: Stored, similarity: Li
         .groupBy("line", "root")
         .agg(F.collect_list(F.struct("bucket", "largest", "slices")).alias("open"))
     )
-    unsettled = by_line.join(bitmaps.join_side, "line").select("*", F.inline("open"))
-    outsiders = unsettled.where(F.col("root") != F.col("largest")).select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
-        "line",
-        "root",
-        F.col("open.bucket").alias("buckets"),
-        F.col("bitmap").alias("left"),
-    )
-    others = unsettled.select(
-        "bucket",
-        F.pmod("line", "slices").alias("slice"),
-        F.col("line").alias("other"),
-        F.nullif("root", "largest").alias("other_root"),
-        F.col("open.bucket").alias("other_buckets"),
-        F.col("bitmap").alias("right"),
-    )
-    in_order = F.col("other_root").isNull() | (F.col("other_root") < F.col("root"))
-    met_before = F.exists("buckets", lambda key: (key < F.col("bucket")) & F.array_contains("other_buckets", key))
-    tile = ["bucket", "slice"]
+    earlier = F.filter("open.bucket", lambda bucket: bucket < F.col("bucket"))
+    unsettled = by_line.join(profiles.join_side, "line").select("*", F.inline("open")).withColumn("open", earlier)
+    every_slice, tile = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)), ["bucket", "slice"]
+    outsiders = unsettled.where(F.col("root") != F.col("largest")).withColumn("slice", every_slice)
+    others = _as_other(unsettled.withColumn("slice", F.pmod("line", "slices")), *tile)
+    in_order = (F.col("other_root") == F.col("largest")) | (F.col("other_root") < F.col("root"))
+    # Unlike arrays_overlap, a lambda keeps this join from becoming one method, too large for the JVM to compile.
+    met_in_an_earlier_bucket = F.exists("open", lambda bucket: F.array_contains("other_open", bucket))
     meeting = outsiders.repartition(*tile).join(others.repartition(*tile), tile)
-    return meeting.where(in_order & ~met_before & _may_be_similar(similarity))
-
-
-def _with_both(pairs: DataFrame, by_line: Stored) -> DataFrame:
-    """Pairs of ``line`` and ``other`` with their values in a two-column table as ``left`` and ``right``."""
-    with_left = pairs.select("line", "other").join(by_line.join_side.toDF("line", "left"), "line")
-    return with_left.join(by_line.join_side.toDF("other", "right"), "other")
-
-
-def _verified(pairs: DataFrame, texts: Stored, similarity: LineSimilarity) -> DataFrame:
-    """The pairs of ``line`` and ``other`` whose sets of shingles reach the threshold."""
-    sets = {side: _shingles(side, similarity.shingle_chars) for side in ("left", "right")}
-    both = _with_both(pairs, texts).withColumns(sets)
-    jaccard = F.size(F.array_intersect("left", "right")) / F.size(F.array_union("left", "right"))
-    # A generator keeps the optimizer from copying the shingling into the filter.
-    measured = both.select("line", "other", F.explode(F.array(jaccard)).alias("jaccard"))
-    return measured.where(F.col("jaccard") >= similarity.threshold).select("line", "other")
+    return meeting.where(in_order & _may_be_similar(similarity) & ~met_in_an_earlier_bucket)
 
 
-def _starts(characters: Column | str, width: int) -> Column:
-    return F.sequence(F.lit(1), _last_start(characters, width), F.lit(_CHARACTER_BYTES))
+def _verified(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Of pairs of profiles, the ``line`` and ``other_line`` whose sets of shingles reach the threshold."""
+    sets = (_shingles(name, similarity.shingle_chars) for name in ("text", "other_text"))
+    # A generator keeps the optimizer from repeating the shingling for each mention of its result.
+    counted = pairs.withColumn("common", F.explode(F.array(F.size(F.array_intersect(*sets)))))
+    jaccard = F.col("common") / (F.col("shingles") + F.col("other_shingles") - F.col("common"))
+    return counted.where(jaccard >= similarity.threshold).select("line", "other_line")
 
 
 def _shingles(text: str, width: int) -> Column:
     def hashes(characters: Column) -> Column:
-        return F.transform(_starts(characters, width), lambda start: F.xxhash64(_shingle(characters, start, width)))
+        starts = F.sequence(F.lit(1), _last_start(characters, width), F.lit(_CHARACTER_BYTES))
+        return F.transform(starts, lambda start: F.xxhash64(_shingle(characters, start, width)))
 
     # A column's bytes would be copied for every shingle, but those of a lambda's argument are not.
     return F.get(F.transform(F.array(_characters(text)), hashes), 0)
