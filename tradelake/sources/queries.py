@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.fills import fill_value
 from tradelake.functions.money import exact_sum
 from tradelake.functions.names import book_market
-from tradelake.operators.rows import stack
+from tradelake.operators.rows import no_rows, stack
 from tradelake.session import in_parallel, new_folder
 from tradelake.sources import inventory
 from tradelake.sources.catalog import DATASETS, PRIMARY_DATASETS, SNAPSHOT_DATASETS, Source, SourceLike
@@ -16,6 +16,7 @@ from tradelake.sources.mirror import KEPT, ledger, mirror, runs
 from tradelake.sources.publish import publish_fills, published_fills
 from tradelake.sources.reader import read_books, read_dataset, read_snapshots
 from tradelake.sources.remote import connect_bucket
+from tradelake.sources.schemas import FILLS
 from tradelake.sources.table import Table, materialize
 
 
@@ -88,7 +89,8 @@ def mirror_changes(spark: SparkSession, source: str, run: int | None = None) ->
     of_run = (F.col("run") == (run or runs(spark, root).version().number)) & (F.col("folder") == folder)
     entries = ledger(spark, root).read().where(of_run)
     actions = entries.groupBy("date", "source_file").agg(F.max("action").alias("action"))
-    files = inventory.fills_by_file(Table(spark, f"{root}/{folder}").read())
+    copied, nothing = Table(spark, f"{root}/{folder}"), no_rows(spark, FILLS).withColumn("source_file", F.lit(""))
+    files = inventory.fills_by_file(copied.read() if copied.exists() else nothing)
     return (
         files.join(actions, ["date", "source_file"], "left")
         .groupBy("dex", "date")
