@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 
 from tradelake.llm.batches import as_lists, as_numpy, offsets_of, slices_of, text_slices
 from tradelake.llm.storage import store, workspace
+from tradelake.operators.rows import stack
 
 # The split pattern that belongs to the public 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_CHARS = 32 << 20
+# The ids are joined back in this many passes, which divides the disk that the largest shuffle needs.
+JOIN_PASSES = 2
 
 _TOKENS_AT_ONCE = 1 << 18
 
@@ -76,9 +79,7 @@ def encode(
     blocks = store(cut.withColumn("block", F.monotonically_increasing_id())).rows
     words = blocks.select("block", F.posexplode("words").alias("number", "word"))
     with workspace(spark) as folder:
-        merge = partial(_encode_words, spark.sparkContext.broadcast(dict(ranks)))
-        encoded = store(words.select("word").distinct().mapInArrow(merge, "word string, ids binary"), folder)
-        joined = store(words.join(encoded.join_side, "word").drop("word"), folder).rows
+        joined = _with_ids(words, ranks, folder)
         spellings = store(joined.groupBy("block").applyInArrow(_gather, "block long, sizes binary, ids binary")).rows
     whole = blocks.drop("words").join(spellings.hint("merge"), "block", "left")
     more = "".join(f", `{name}` {column.returns}" for name, column in derived.items())
@@ -177,6 +178,17 @@ def _cut_into_blocks(pattern: str, block_chars: int, batches: Iterator[pa.Record
         yield block.as_row()
 
 
+def _with_ids(words: DataFrame, ranks: Mapping[bytes, int], folder: str) -> DataFrame:
+    """The blocks' words with their ``ids`` in place of their spelling."""
+    spark = words.sparkSession
+    merge = partial(_encode_words, spark.sparkContext.broadcast(dict(ranks)))
+    with workspace(spark) as inner:
+        encoded = store(words.select("word").distinct().mapInArrow(merge, "word string, ids binary"), inner)
+        shares = (F.pmod(F.xxhash64("word"), F.lit(JOIN_PASSES)) == share for share in range(JOIN_PASSES))
+        joins = (words.where(share).join(encoded.join_side.where(share), "word").drop("word") for share in shares)
+        return stack(store(joined, folder).rows for joined in joins)
+
+
 def _encode_words(ranks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         merged = [merge_word(word, ranks.value) for word in as_numpy(batch["word"].cast(pa.large_binary()))]
