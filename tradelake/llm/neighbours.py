@@ -38,8 +38,8 @@ class Tuning:
     """The recall to aim for, the limits of the family, and the sizes of the two samples on which it is chosen."""
 
     recall: float = 0.98
-    tables: int = 8
-    max_probes: int = 48
+    tables: int = 4
+    max_probes: int = 96
     sample_queries: int = 128
     sample_rows: int = 1024
     seed: int = 0
