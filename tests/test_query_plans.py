@@ -79,6 +79,12 @@ def test_tape_is_sorted_by_the_shuffle_that_numbers_it(plan):
     assert explained.index("Window") < explained.index("Exchange") == explained.index("Exchange rangepartitioning")
 
 
+def test_each_key_check_runs_in_a_stage_of_its_own(plan):
+    top, *branches = re.split(r"\n {3}[:+]- ", plan("source_key_checks"))
+    assert top.endswith("Union")
+    assert [re.search("Exchange|Aggregate|Join", branch)[0] for branch in branches] == ["Exchange"] * 4
+
+
 def test_fills_are_reduced_before_they_meet_the_snapshots(plan):
     explained = plan("reconcile_positions")
     assert explained.index("Window") < explained.index("partial_max")

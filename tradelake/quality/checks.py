@@ -41,7 +41,7 @@ class Unique:
 
     def offenders(self, tables: Tables) -> DataFrame:
         """The repeated keys, with their ``row_count``."""
-        return self.verdicts(tables).where(F.col("failures") > 0).drop("failures")
+        return _failed_keys(self.verdicts(tables))
 
     def verdicts(self, tables: Tables) -> DataFrame:
         """Every key with its ``row_count``; a repeated key is one of the ``failures``."""
@@ -64,7 +64,7 @@ class Relationship:
 
     def offenders(self, tables: Tables) -> DataFrame:
         """The orphaned keys, with their ``row_count``."""
-        return self.verdicts(tables).where(F.col("failures") > 0).drop("failures")
+        return _failed_keys(self.verdicts(tables))
 
     def verdicts(self, tables: Tables) -> DataFrame:
         """Every key with its ``row_count``; each row of an orphaned key is one of the ``failures``.
@@ -153,3 +153,12 @@ def _outcome(check: Check, rows_checked: Column, failures: Column) -> list[Colum
 
 def _key_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("row_count"))
+
+
+def _failed_keys(verdicts: DataFrame) -> DataFrame:
+    """The keys with failures, behind a shuffle that gives the check a stage of its own, spread over all cores.
+
+    Stacked checks would otherwise share their last stage, whose tasks Spark deals out by compressed bytes.
+    Ids compress so well that all the keys of a large table then meet in one task.
+    """
+    return verdicts.where(F.col("failures") > 0).drop("failures").hint("rebalance")
