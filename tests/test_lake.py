@@ -15,6 +15,7 @@ from tradelake.sources.mirror import mirror, runs
 from tradelake.sources.publish import publish_fills
 from tradelake.sources.reader import read_books, read_dataset, read_newest_snapshot, read_snapshots
 from tradelake.sources.remote import connect_bucket
+from tradelake.sources.table import Table
 
 PATH_COLUMNS = ("date", "file_name")
 
@@ -255,6 +256,28 @@ def test_resumed_mirror_opens_no_finished_day(spark, lake, tmp_path, interrupt):
     assert values(read_dataset(spark, copy, "perp_fills"), "trade_id") == [1, 1, 2, 3]
 
 
+@pytest.mark.parametrize("job", ["import", "mirror"])
+@pytest.mark.parametrize("trade_ids", [list(range(40)), [7] * 40], ids=["distinct", "copies"])
+def test_busy_day_in_one_file_is_stored_by_many_tasks(spark, tmp_path, settings, monkeypatch, job, trade_ids):
+    settings({"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr("tradelake.sources.table.ROWS_PER_PIECE", 10, raising=False)
+    lake, target = tmp_path / "lake", tmp_path / "target"
+    write_fills(lake, "core", "2026-03-01", [fill(trade_id, "a") for trade_id in trade_ids])
+    write_fills(lake, "core", "2026-03-02", [fill(trade_id, "a") for trade_id in (50, 51, 52)])
+    if job == "import":
+        queries.import_lake(spark, lake, str(target))
+    else:
+        mirror(spark, lake, str(target), ["perp_fills"], packed_datasets=["perp_fills"])
+
+    folder = target / ("fills" if job == "import" else "by_dex/core/fills/perp/all")
+    files = sorted((file.parent.name, pq.read_metadata(file).num_rows) for file in folder.rglob("*.parquet"))
+    assert files == [("date=2026-03-01", 10)] * 4 + [("date=2026-03-02", 3)]
+    added = {"market"} if job == "import" else {"file_name", "source_file"}
+    for stored in (Table(spark, str(folder)).read(), spark.read.parquet(str(folder)).drop("load")):
+        assert set(stored.columns) == {*DATASETS["fills"].schema.names, *added}
+        assert values(stored, "trade_id") == [*trade_ids, 50, 51, 52]
+
+
 def test_lake_is_read_straight_from_a_bucket_address(spark, lake):
     # A made-up bucket, behind which Hadoop's view file system mounts the local lake.
     session = spark.newSession()

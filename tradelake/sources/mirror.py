@@ -20,7 +20,7 @@ from tradelake.session import durable_with_totals, in_parallel
 from tradelake.sources.catalog import DATASETS, Source, SourceLike
 from tradelake.sources.files import load_paths
 from tradelake.sources.lake import Lake, place_in_lake, unescaped
-from tradelake.sources.table import Table
+from tradelake.sources.table import Table, in_pieces
 
 ADDED, REPLACED, REMOVED, KEPT = "added", "replaced", "removed", "kept"
 BYTES_PER_COMMIT = 256 << 30
@@ -144,7 +144,7 @@ def _copy(changes: DataFrame, target: str, packed_datasets: Sequence[str]) -> No
 def _replace_rows_of_files(table: Table, parts: Sequence[Row], files: DataFrame) -> None:
     """Commit the changed days of one folder. The rows of their unchanged files come from the mirror itself."""
     days, paths = {str(part.date) for part in parts}, [part.path for part in parts if part.path]
-    rows = [_read_source(table.spark, paths)] if paths else []
+    rows = [in_pieces(_read_source(table.spark, paths))] if paths else []
     stored_days = set(table.partitions())
     if stored_days:
         if rows and column_changes(table.schema(), rows[0].schema).retyped:

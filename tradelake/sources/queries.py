@@ -17,7 +17,7 @@ from tradelake.sources.publish import publish_fills, published_fills
 from tradelake.sources.reader import read_books, read_dataset, read_snapshots
 from tradelake.sources.remote import connect_bucket
 from tradelake.sources.schemas import FILLS
-from tradelake.sources.table import Table, materialize
+from tradelake.sources.table import Table, in_pieces, materialize
 
 
 def split_fill_subsets(spark: SparkSession, source: SourceLike, target: str | None = None) -> DataFrame:
@@ -44,7 +44,8 @@ def import_lake(spark: SparkSession, source: SourceLike, target: str | None = No
 
     def store(dataset: tuple[str, Column]) -> DataFrame:
         name, market = dataset
-        return materialize(read_dataset(spark, source, name).withColumn("market", market), f"{target}/{name}", "date")
+        rows = read_dataset(spark, source, name).withColumn("market", market)
+        return materialize(in_pieces(rows), f"{target}/{name}", "date")
 
     return inventory.markets(*in_parallel(spark, store, [("fills", F.col("coin")), ("order_books", book_name)]))
 

@@ -26,7 +26,9 @@ from tradelake.session import new_folder
 from tradelake.sources.files import Folder, load_paths
 
 FILE = "_file"
+ROWS_PER_PIECE = 250_000
 
+_PIECE = "_piece"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -193,10 +195,12 @@ class Table:
             raise ValueError(f"the table at {self._folder.root} is partitioned by {base.partition_by}")
         number = base.number + 1
         load = self._folder.new_name(f"load=v{number}")
-        if self.partition_by:
+        if self.partition_by and self.rebalance:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            balanced = rows.hint("rebalance", self.partition_by) if self.rebalance else rows
-            balanced.write.partitionBy(self.partition_by).parquet(self._folder.url(load))
+            rows = rows.hint("rebalance", self.partition_by, *[_PIECE] * (_PIECE in rows.columns))
+        rows = rows.drop(_PIECE)
+        if self.partition_by:
+            rows.write.partitionBy(self.partition_by).parquet(self._folder.url(load))
             written = self._partition_folders(load)
         else:
             rows.write.parquet(self._folder.url(load))
@@ -227,6 +231,16 @@ def materialize(
     return stored
 
 
+def in_pieces(scanned: DataFrame) -> DataFrame:
+    """Mark runs of ``ROWS_PER_PIECE`` rows that a table may hand to different writing tasks. The mark is not stored.
+
+    By itself, Spark never splits what one task has read of a partition, and the task that writes it sorts it whole.
+    The rows must come straight from files, so that a repeated task meets them in the same order.
+    """
+    position_in_task = F.monotonically_increasing_id() % 2**33
+    return scanned.withColumn(_PIECE, F.floor(position_in_task / ROWS_PER_PIECE))
+
+
 def files_of(rows: DataFrame) -> list[str]:
     """The files that hold some rows from ``Table.read_with_files``."""
     return sorted(name for (name,) in rows.select(FILE).distinct().collect())
