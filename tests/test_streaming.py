@@ -4,6 +4,7 @@ import os
 import shutil
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -70,6 +71,28 @@ def test_job_without_files_has_an_empty_table(spark, tmp_path, name):
     assert STREAMS[name](arriving_fills(spark, str(tmp_path / "landing")), str(tmp_path / "job")).isEmpty()
 
 
+def test_later_fill_replaces_the_staged_one_of_its_key_on_any_day(deliver):
+    deliver(jobs.stream_fills, [fill(1, "a"), fill(2, "a"), fill(3, "a"), fill(None, "a")])
+    deliver(jobs.stream_fills, [])
+    again = [fill(1, "a", "2026-04-08", price=11), fill(2, "a", timestamp=None, price=12), fill(None, "a")]
+    assert values(deliver(jobs.stream_fills, again * 2), "trade_id", "price", "trade_date") == [
+        (1, 11, day("2026-04-08")),
+        (2, 12, None),
+        (3, 10, day("2026-04-06")),
+        *[(None, 10, day("2026-04-06"))] * 2,
+    ]
+
+
+def test_staged_fills_are_matched_on_unsigned_ids(spark, tmp_path, deliver):
+    for on in ("2026-04-06", "2026-04-07"):
+        fills = arrow("fills", [fill(1, "a", on)])
+        for name in ("order_id", "trade_id", "twap_id"):
+            fills = fills.set_column(fills.schema.get_field_index(name), name, pa.array([2**64 - 1], pa.uint64()))
+        deliver(jobs.stream_fills, fills)
+    staged = Table(spark, str(tmp_path / "job/table")).read()
+    assert values(staged, "trade_id", "trade_date") == [(2**64 - 1, day("2026-04-07"))]
+
+
 def test_late_fill_revises_the_open_of_its_candle(deliver):
     deliver(jobs.stream_candles, trade(2, "a", "b", "2026-04-06 12:00:30", price=11))
     bars = deliver(jobs.stream_candles, trade(1, "a", "b", "2026-04-06 12:00:10", price=9))

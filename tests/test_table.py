@@ -1,8 +1,11 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.rows import values
@@ -92,6 +95,58 @@ def test_merge_computes_its_batch_once_and_rewrites_only_the_file_of_an_old_key(
     assert values(table.read(since=2), "id") == [2, 90, 99] and values(table.read(), "id") == [1, 2, 3, 50, 90, 99]
 
 
+def test_merge_writes_its_batch_only_once(table, rows, monkeypatch):
+    write, written = DataFrameWriter.parquet, {}
+
+    def write_and_count(writer, path, *args, **options):
+        write(writer, path, *args, **options)
+        written.update({file: pq.read_metadata(file).num_rows for file in Path(urlsplit(path).path).rglob("*.parquet")})
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    merge_into(table, rows((0, 1, "late"), (8, 3, "new"), (9, 4, "new")), ["id"])
+    assert sum(written.values()) == 3
+    assert values(table.read(since=1), "id") == [0, 8, 9]
+
+
+def test_merge_does_not_read_newer_partitions_back_for_their_key_range(table, rows, monkeypatch):
+    read_back = []
+
+    def note_and_span(batch, *args):
+        read_back.extend(values(batch, "id"))
+        return near_keys_of(batch, *args)
+
+    monkeypatch.setattr("tradelake.operators.merge.near_keys_of", note_and_span)
+    merge_into(table, rows((0, 1, "late"), (3, 3, "moved"), (9, 4, "new")), ["id"])
+    assert read_back == [0]
+    assert values(table.read(), "id", "part") == [(0, 1), (1, 1), (2, 1), (3, 3), (4, None), (9, 4)]
+
+
+def test_merge_matches_no_null_key_and_keeps_the_repeats_of_a_batch(table, rows):
+    table.replace(rows((1, None, "old"), (1, None, "old"), (2, None, "old"), (None, None, "old")))
+    merge_into(table, rows((1, 3, "first"), (1, 3, "second"), (None, 3, "new")), ["id"])
+    merge_into(table, rows((2, None, "changed"), (None, 4, "new")), ["id"])
+    keyed = [(1, 3, "first"), (1, 3, "second"), (2, None, "changed")]
+    assert content(table) == [*keyed, (None, 3, "new"), (None, 4, "new"), (None, None, "old")]
+
+
+def test_interrupted_merge_leaves_the_old_table_and_can_be_repeated(table, rows, interrupt):
+    old, batch = content(table), rows((1, 1, "changed"), (9, 3, "new"))
+    interrupt(0)
+    with pytest.raises(InterruptedError):
+        merge_into(table, batch, ["id"])
+    assert content(table) == old
+    merge_into(table, batch, ["id"])
+    table.reclaim()
+    assert content(table) == [(1, 1, "changed"), *old[1:], (9, 3, "new")]
+
+
+def test_failing_batch_of_a_changed_model_leaves_the_old_columns(table, rows):
+    old = content(table)
+    with pytest.raises(Exception, match="bad batch"):
+        merge_into(table, rows((5, 1, "new")).select("id", "part").where(F.raise_error("bad batch").isNull()), ["id"])
+    assert content(table) == old
+
+
 def test_reclaimed_table_is_plain_parquet(spark, tmp_path, rows, settings):
     settings({"spark.sql.files.maxRecordsPerFile": "1"})
     table = Table(spark, str(tmp_path), "part")

stream_fills: write each merged batch only once

Symptom: Every batch after the first was written to a scratch copy, read back three times and written again into the table.
Evidence: On 955,127 fills the query read 5,478,632 rows in 14 Parquet scans; the two merges read 1,775,099 of them for key ranges, the key lookup and the second write.
Fix: merge_into writes the batch straight into the table's folder, takes the key range of new days during that write, and commits those files together with the surviving rows of any file it replaces.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 886 -> 554 s, shuffle 3.71 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 2.21 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3394 -> 2114 s, shuffle 23.09 -> 23.09 GB, spill 7.60 -> 7.60 GB, read 20.87 -> 15.74 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 677 -> 551 s, shuffle 3.58 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.15 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -53,18 +53,29 @@ def near_keys_of(batch: DataFrame, key: str, partition_by: Column | str) -> Colu
 def merge_into(table: Table, batch: DataFrame, keys: Sequence[str]) -> None:
     """Upsert a batch into a partitioned table, first bringing the table to the batch's columns.
 
-    The batch is computed once. Only files that hold one of its keys are rewritten, so a row may move to
-    another partition, and new rows cost no more than an append. Merging a batch again changes nothing.
+    The batch is computed once and goes straight into the table's folder, from where only its keys are read back.
+    Only files that hold one of its keys are rewritten, so a row may move to another partition, and new rows
+    cost little more than an append. Merging a batch again changes nothing.
     """
     if table.is_empty():
         table.replace(batch)
         return
-    batch = durable(batch)
     if any(column_changes(table.schema(), batch.schema)):
+        # A batch that fails must not have cost the table any columns.
+        batch = durable(batch)
         table.replace(sync_columns(table.read(), batch.schema))
-    nearby = table.read_with_files().where(near_keys_of(batch, keys[0], table.partition_by))
-    touched = files_of(nearby.join(batch, list(keys), "left_semi"))
-    table.replace_files(upsert(table.read_files(touched), batch, keys), touched)
+
+    # Partitions after the newest stored one share one range of keys, which is taken while they are written.
+    key, newest = F.col(keys[0]), max(table.partitions(), default=None)
+    is_newer = F.coalesce(F.col(table.partition_by) > F.lit(newest), F.lit(False))
+    draft = table.draft(batch, F.min(F.when(is_newer, key)), F.max(F.when(is_newer, key)))
+    near = key.between(*draft.totals) | near_keys_of(draft.rows.where(~is_newer), keys[0], table.partition_by)
+    touched = files_of(table.read_with_files().where(near).join(draft.rows, list(keys), "left_semi"))
+
+    # The batch's own rows are in place already, which leaves the stored ones that outlive their files.
+    stored = table.read_files(touched).withColumn("_rewrite", F.lit(True))
+    merged = upsert(stored, draft.rows.withColumn("_rewrite", F.lit(False)), keys)
+    table.replace_files(merged.where("_rewrite").drop("_rewrite"), touched, draft=draft)
 
 
 def _any(conditions: Sequence[Column]) -> Column:

@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tradelake.sources.files import Folder
+from tradelake.sources.files import Folder, load_paths
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -56,23 +56,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tradelake/{label}-{uuid.uuid4().hex}"
 
 
-def durable(rows: DataFrame) -> DataFrame:
+def durable(rows: DataFrame, path: str | None = None, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from a copy in the shared folder.
 
     This cuts the lineage, and losing an executor afterwards neither repeats nor changes the work.
     The copy lasts until the application ends, or until ``discard`` is called on it.
+    Given an unused ``path``, it goes there instead and stays.
     """
-    scratch = _scratch(rows.sparkSession)
-    path = scratch.url(scratch.new_name("rows"))
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if path is None:
+        scratch = _scratch(rows.sparkSession)
+        path = scratch.url(scratch.new_name("rows"))
+    rows.write.parquet(path, partitionBy=partition_by)
+    stored = load_paths(rows.sparkSession, [path], schema=rows.schema)
+    return stored.select(*rows.columns) if partition_by else stored
 
 
-def durable_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+def durable_with_totals(
+    rows: DataFrame, *totals: Column, path: str | None = None, partition_by: str | None = None
+) -> tuple[DataFrame, list]:
     """A ``durable`` copy, and the values of some aggregates that are taken while it is written."""
     observation = Observation()
     named = {f"total_{index}": total for index, total in enumerate(totals)}
-    stored = durable(rows.observe(observation, *(total.alias(name) for name, total in named.items())))
+    observed = rows.observe(observation, *(total.alias(name) for name, total in named.items()))
+    stored = durable(observed, path, partition_by)
     return stored, [observation.get.get(name) for name in named]
 
 

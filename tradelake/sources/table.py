@@ -17,12 +17,12 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelake.operators.rows import no_rows
-from tradelake.session import new_folder
+from tradelake.session import durable_with_totals, new_folder
 from tradelake.sources.files import Folder, load_paths
 
 FILE = "_file"
@@ -51,6 +51,14 @@ class Reclaimed(NamedTuple):
     left: list[str]
 
 
+class Draft(NamedTuple):
+    """Written ``rows`` in a ``load`` folder that no version names yet, and the ``totals`` taken on the way."""
+
+    rows: DataFrame
+    totals: list
+    load: str
+
+
 class Table:
     """A table at ``path``, optionally partitioned by one date or integer column.
 
@@ -126,12 +134,22 @@ class Table:
         retired = set(_holding(version.folders, partitions))
         self._write(rows, version, [folder for folder in version.folders if folder not in retired], notes)
 
-    def replace_files(self, rows: DataFrame, files: list[str], notes: Mapping[str, int] | None = None) -> None:
-        """Retire the stored rows of some files and add ``rows``. The other files of their partitions stay."""
+    def draft(self, rows: DataFrame, *totals: Column) -> Draft:
+        """Write ``rows`` for the next version, taking some aggregates. ``replace_files`` adds them as they lie."""
+        load = self._new_load(self.version())
+        stored, values = durable_with_totals(
+            self._arranged(rows), *totals, path=self._folder.url(load), partition_by=self.partition_by
+        )
+        return Draft(stored, values, load)
+
+    def replace_files(
+        self, rows: DataFrame, files: list[str], notes: Mapping[str, int] | None = None, draft: Draft | None = None
+    ) -> None:
+        """Retire the stored rows of some files, and add ``rows`` and any ``draft``. All other files stay."""
         version, retired = self.version(), set(files)
         opened = {file.rpartition("/")[0] for file in retired}
         parts = [part for folder in version.folders for part in (self._files(folder) if folder in opened else [folder])]
-        self._write(rows, version, [part for part in parts if part not in retired], notes)
+        self._write(rows, version, [part for part in parts if part not in retired], notes, draft)
 
     def fragmented_partitions(self, max_writes: int) -> list[str]:
         """The partitions whose rows stem from more than so many writes."""
@@ -188,27 +206,36 @@ class Table:
             rows, file = no_rows(self.spark, schema), F.lit("")
         return rows.select(*schema.names, *[file.alias(FILE)] * with_file)
 
-    def _write(self, rows: DataFrame, base: Version, kept: list[str], notes: Mapping[str, int] | None) -> None:
+    def _write(
+        self,
+        rows: DataFrame,
+        base: Version,
+        kept: list[str],
+        notes: Mapping[str, int] | None,
+        draft: Draft | None = None,
+    ) -> None:
         if kept and not column_types(rows.schema).items() >= column_types(self._schema(base)).items():
             raise ValueError(f"new rows must have the columns of the table at {self._folder.root}")
         if kept and self.partition_by != base.partition_by:
             raise ValueError(f"the table at {self._folder.root} is partitioned by {base.partition_by}")
         number = base.number + 1
-        load = self._folder.new_name(f"load=v{number}")
-        if self.partition_by and self.rebalance:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by, *[_PIECE] * (_PIECE in rows.columns))
-        rows = rows.drop(_PIECE)
-        if self.partition_by:
-            rows.write.partitionBy(self.partition_by).parquet(self._folder.url(load))
-            written = self._partition_folders(load)
-        else:
-            rows.write.parquet(self._folder.url(load))
-            written = [load]
+        load, mode = (draft.load, "append") if draft else (self._new_load(base), "error")
+        rows = self._arranged(rows)
+        rows.write.parquet(self._folder.url(load), mode, self.partition_by)
+        written = self._partition_folders(load) if self.partition_by else [load]
         notes = {**base.notes, **(notes or {})}
         version = Version(number, rows.schema.jsonValue(), self.partition_by, kept + written, notes)
         self._folder.create_text(_version_file(number), json.dumps(asdict(version)))
 
+    def _new_load(self, base: Version) -> str:
+        return self._folder.new_name(f"load=v{base.number + 1}")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        if self.partition_by and self.rebalance:
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            rows = rows.hint("rebalance", self.partition_by, *[_PIECE] * (_PIECE in rows.columns))
+        return rows.drop(_PIECE)
+
     def _partition_folders(self, load: str) -> list[str]:
         return [f"{load}/{name}" for name in self._folder.names(load) if "=" in name]
 
