@@ -4,6 +4,7 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from tests.rows import arrow, book, candle, day, fill, frame, position, values, write_file
@@ -12,7 +13,7 @@ from tradelake.markets.queries import market_volume
 from tradelake.sources import queries
 from tradelake.sources.catalog import DATASETS, Source
 from tradelake.sources.mirror import mirror, runs
-from tradelake.sources.publish import publish_fills
+from tradelake.sources.publish import publish, publish_fills, published_fills, route_fills
 from tradelake.sources.reader import read_books, read_dataset, read_newest_snapshot, read_snapshots
 from tradelake.sources.remote import connect_bucket
 from tradelake.sources.table import Table
@@ -184,6 +185,44 @@ def test_publishing_again_adds_only_what_is_missing(spark, tmp_path, interrupt):
     assert values(read_dataset(spark, tmp_path, "perp_fills", "builder_fills"), "trade_id") == [1, 1]
 
 
+def test_fills_are_shuffled_before_they_are_copied_to_their_folders(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("tradelake.sources.publish.publish", lambda rows, *_, **options: rows.explain())
+    publish_fills(frame(spark, "fills", [fill(1, "a")]), str(tmp_path))
+    explained = capsys.readouterr().out
+    assert explained.count("Exchange") == 1 and explained.index("Generate") < explained.index("Exchange")
+
+
+def test_busy_day_of_one_file_is_published_in_pieces(spark, tmp_path, monkeypatch, many_partitions):
+    monkeypatch.setattr("tradelake.sources.table.ROWS_PER_PIECE", 30)
+    write_fills(tmp_path / "raw", "core", "2026-03-01", [fill(number, "a") for number in range(40)])
+    publish_fills(read_dataset(spark, tmp_path / "raw", "fills"), str(tmp_path / "lake"))
+    assert [pq.read_metadata(file).num_rows for file in (tmp_path / "lake").rglob("*.parquet")] == [10] * 8
+
+
+def test_odd_fills_land_where_their_routes_say(spark, tmp_path):
+    odd = [fill(None, None), fill(1, "a", dex=None), fill(1, "a", asset_class=None), fill(1, "a", timestamp=None)]
+    everywhere = fill(2, "a", builder="", twap_id=0, is_liquidation=True, direction="Auto-Deleveraging")
+    fills = frame(spark, "fills", [*odd, everywhere] * 2)
+    publish_fills(fills, str(tmp_path / "gathered"))
+    publish(route_fills(fills), str(tmp_path / "routed"))
+    gathered, routed = (published_fills(spark, str(tmp_path / name), fills.schema) for name in ("gathered", "routed"))
+    assert gathered.count() == 24
+    assert_same(gathered, routed)
+
+
+def test_publishing_no_fills_creates_nothing(spark, tmp_path):
+    publish_fills(frame(spark, "fills", []), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_publishing_restores_the_task_size_even_after_a_failure(spark, tmp_path, settings, interrupt):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m"})
+    interrupt(0)
+    with pytest.raises(InterruptedError):
+        publish_fills(frame(spark, "fills", [fill(1, "a")]), str(tmp_path))
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "32m"
+
+
 def assert_mirrored(spark, lake, copy):
     for name in ("perp_fills", "perp_snapshots", "order_books"):
         assert_same(read_dataset(spark, copy, name), read_dataset(spark, lake, name))

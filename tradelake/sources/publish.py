@@ -1,6 +1,7 @@
 """Writing rows into a lake's folders."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,10 +14,17 @@ from tradelake.session import in_parallel
 from tradelake.sources.catalog import DATASETS, FILL_DATASETS, Source
 from tradelake.sources.files import Folder, load_paths
 from tradelake.sources.lake import Lake, place_in_lake
+from tradelake.sources.table import in_pieces
 
 PLACE = ["folder", "date"]
 # On these stores a rename copies every byte.
 OBJECT_STORES = ("s3", "s3a", "gs", "wasb", "wasbs")
+# For sizing tasks: a fill goes to the raw folder, to its 'all', and at times to a narrower subset.
+FOLDERS_PER_FILL = 3
+# Spark's default. With fewer, a scan's pieces often share a shuffle block, which Spark cannot split again.
+MIN_SHUFFLE_PARTITIONS = 200
+
+_TASK_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def read_placed(spark: SparkSession, day_folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -26,19 +34,22 @@ def read_placed(spark: SparkSession, day_folders: Sequence[str], schema: StructT
     return load_paths(spark, day_folders, schema=schema, recursiveFileLookup=True).withColumns(place_in_lake())
 
 
-def publish(rows: DataFrame, root: str, present: Sequence[str] = ()) -> None:
+def publish(rows: DataFrame, root: str, present: Sequence[str] = (), rebalance: bool = True) -> None:
     """Add rows to the lake at ``root``, each under ``<folder>/date=<date>`` as its own columns say.
 
     One Spark job writes all folders in a hidden place, from where finished files are moved in. On an
     object store, tasks copy them in instead, so that no single process paces them. Rows that the ``present``
-    day folders already hold are left out, so an interrupted call can be repeated.
+    day folders already hold are left out, so an interrupted call can be repeated. Rows that are gathered
+    by day already need no ``rebalance``.
     """
     spark = rows.sparkSession
     if present:
         rows = rows.exceptAll(read_placed(spark, present, rows.schema))
+    if rebalance:
+        rows = rows.hint("rebalance", *PLACE)
     lake = Folder(spark, root)
     with lake.staging() as staging:
-        rows.hint("rebalance", *PLACE).write.partitionBy(*PLACE).parquet(lake.url(f"{staging}/rows"))
+        rows.write.partitionBy(*PLACE).parquet(lake.url(f"{staging}/rows"))
 
         def move_in(partition: str) -> None:
             staged, folder = f"{staging}/rows/{partition}", unquote(partition.removeprefix("folder="))
@@ -69,10 +80,38 @@ def publish_fills(fills: DataFrame, root: str) -> None:
     """Write raw fills, repeats included, into the lake's overlapping subsets by venue and day.
 
     Only days that are both in ``fills`` and in the lake are read back, to leave out what is there.
+    Without such days, a fill is shuffled once and then copied to its folders by the task that writes it.
+    As for ``in_pieces``, the fills must come straight from files.
     """
-    existing = _fill_day_folders(fills.sparkSession, root)
+    spark = fills.sparkSession
+    existing = _fill_day_folders(spark, root)
     days = {f"date={day}" for (day,) in fills.select("date").distinct().collect()} if existing else set()
-    publish(route_fills(fills), root, [folder for folder in existing if folder.rpartition("/")[2] in days])
+    present = [folder for folder in existing if folder.rpartition("/")[2] in days]
+    if present:
+        publish(route_fills(fills), root, present)
+        return
+    with _smaller_tasks(spark, FOLDERS_PER_FILL):
+        publish(route_fills(_by_day(fills)), root, rebalance=False)
+
+
+def _by_day(fills: DataFrame) -> DataFrame:
+    """The fills gathered by day, and those of a busy day spread over several tasks."""
+    pieces = in_pieces(fills, FOLDERS_PER_FILL)
+    piece = pieces.columns[-1]
+    partitions = max(int(fills.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SHUFFLE_PARTITIONS)
+    return pieces.hint("rebalance", partitions, "date", piece).drop(piece)
+
+
+@contextmanager
+def _smaller_tasks(spark: SparkSession, fan_out: int) -> Iterator[None]:
+    """Divide the session's advisory task size for a while, since rows that fan out must fit the writer's sort."""
+    usual = spark.conf.get(_TASK_SIZE)
+    size = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(usual)
+    spark.conf.set(_TASK_SIZE, max(size // fan_out, 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(_TASK_SIZE, usual)
 
 
 def _fill_day_folders(spark: SparkSession, root: str) -> list[str]:

@@ -258,14 +258,15 @@ def materialize(
     return stored
 
 
-def in_pieces(scanned: DataFrame) -> DataFrame:
+def in_pieces(scanned: DataFrame, fan_out: int = 1) -> DataFrame:
     """Mark runs of ``ROWS_PER_PIECE`` rows that a table may hand to different writing tasks. The mark is not stored.
 
     By itself, Spark never splits what one task has read of a partition, and the task that writes it sorts it whole.
     The rows must come straight from files, so that a repeated task meets them in the same order.
+    Rows that will each be written ``fan_out`` times count so often.
     """
     position_in_task = F.monotonically_increasing_id() % 2**33
-    return scanned.withColumn(_PIECE, F.floor(position_in_task / ROWS_PER_PIECE))
+    return scanned.withColumn(_PIECE, F.floor(position_in_task * fan_out / ROWS_PER_PIECE))
 
 
 def files_of(rows: DataFrame) -> list[str]:
