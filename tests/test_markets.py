@@ -21,6 +21,25 @@ def test_tape_of_one_market_and_day(spark, tmp_path):
     assert values(tape, "tape_position", "trade_id") == [(1, 9), (2, 1)]
 
 
+def test_tape_drops_only_exact_copies_and_numbers_null_keys_first(spark):
+    same_key = [fill(1, "a"), fill(1, "a", price=11), fill(1, "a", builder=""), fill(1, "a", "2026-04-07")]
+    nulls = [fill(None, "a"), fill(1, None), fill(2, "a", timestamp=None), fill(3, "a", coin=None)]
+    rows = frame(spark, "fills", (same_key + nulls) * 2).repartition(3)
+    tape = fills.fill_tape(rows)
+    assert_same(tape.drop("tape_position"), rows.distinct())
+    assert values(tape, "coin", "tape_position", "trade_id", "address") == [
+        ("AAA", 1, 2, "a"),
+        ("AAA", 2, None, "a"),
+        ("AAA", 3, 1, None),
+        *(("AAA", position, 1, "a") for position in range(4, 8)),
+        (None, 1, 3, "a"),
+    ]
+
+
+def test_tape_of_no_fills_is_empty(spark):
+    assert fills.fill_tape(frame(spark, "fills", [])).isEmpty()
+
+
 def test_candle_range_excludes_its_end_but_quote_range_includes_it(spark, tmp_path):
     times = ["2026-04-06 00:00", "2026-04-06 00:01", "2026-04-06 00:02"]
     source = write_tables(

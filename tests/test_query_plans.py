@@ -79,6 +79,11 @@ def test_tape_is_sorted_by_the_shuffle_that_numbers_it(plan):
     assert explained.index("Window") < explained.index("Exchange") == explained.index("Exchange rangepartitioning")
 
 
+def test_tape_is_only_ever_shuffled_by_market_and_slice(plan):
+    dealt_by = " ".join(re.findall(r"partitioning\((.*?)\)", plan("fill_tape")))
+    assert set(re.findall(r"(\w+)#", dealt_by)) == {"coin", "_slice"}
+
+
 def test_each_key_check_runs_in_a_stage_of_its_own(plan):
     top, *branches = re.split(r"\n {3}[:+]- ", plan("source_key_checks"))
     assert top.endswith("Union")

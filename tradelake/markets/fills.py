fill_tape: remove copies within market time slices

Symptom: A tape of 0.05 GB of fills wrote 409 MB of shuffle and read 827 MB.
Evidence: The distinct dealt rows out by all 29 columns, parting fills that share most values, so it and the sorting shuffle compressed poorly (209 and 196 MB).
Fix: Rows are dealt out by market and five-minute slice, and exact copies are sorted out there. Copies now cross the first shuffle, so a flood of copies of one fill lands in one task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 548 -> 530 s, shuffle 4.56 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 570 -> 319 MB; at 6 GB of input CPU 2565 -> 2129 s, shuffle 27.51 -> 16.42 GB, spill 11.00 -> 0.00 GB, read 2.97 -> 2.97 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 940 -> 244 MB; with hot keys, at 1 GB of input CPU 584 -> 521 s, shuffle 4.43 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 570 -> 319 MB.

@@ -8,7 +8,7 @@ from tradelake.functions.money import exact_sum, sum_where
 from tradelake.functions.utc import utc_day
 from tradelake.operators.ranking import top_per_group
 from tradelake.operators.rows import unique_fills
-from tradelake.operators.timeline import over_time, so_far
+from tradelake.operators.timeline import distinct_by_slice, over_time, so_far
 
 TAPE_ORDER = ("timestamp", "trade_id", "address")
 
@@ -17,7 +17,8 @@ def fill_tape(fills: DataFrame) -> DataFrame:
     """Each market's fills in time order, numbered from 1 as ``tape_position``."""
     position = so_far(F.sum, F.lit(1))
     # Counting and numbering both need all columns of a distinct, so they share its scan and its shuffle.
-    return over_time(fills.distinct(), ["coin"], TAPE_ORDER, sort=True, tape_position=position)
+    unique = distinct_by_slice(fills, ["coin"], TAPE_ORDER)
+    return over_time(unique, ["coin"], TAPE_ORDER, sort=True, tape_position=position)
 
 
 def first_fills(fills: DataFrame, n: int) -> DataFrame:

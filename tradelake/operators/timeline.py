@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tradelake.functions.utc import MILLISECOND, bucket_start, shifted
-from tradelake.operators.rows import stack
+from tradelake.operators.rows import one_per_key, stack
 
 SLICE_WIDTH = timedelta(minutes=5)
 
@@ -92,6 +92,17 @@ def over_time(
     return finished.where(F.col("_carried").isNull()).drop("_slice", "_carried")
 
 
+def distinct_by_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The distinct rows, found within each time slice of a key. ``order`` is as for ``over_time``.
+
+    ``distinct`` deals rows out by all their columns. Here neighbours in a key's history stay together, and as
+    they share many values, this shuffle and the next compress better. Copies go only after the shuffle.
+    """
+    sliced = rows.withColumn("_slice", bucket_start(order[0], SLICE_WIDTH)).repartition(*keys, "_slice")
+    others = [name for name in sliced.columns if name not in order]
+    return one_per_key(sliced, [*order, *others]).drop("_slice")
+
+
 def asof_join(probes: DataFrame, history: DataFrame, keys: Sequence[str], at: str, max_age: timedelta) -> DataFrame:
     """Give each probe the ``latest`` row of its key's history at or before its time ``at``.
 
